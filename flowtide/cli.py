@@ -1,0 +1,201 @@
+"""The command line: ``python -m flowtide <command>``. Spark is configured in the usual ways."""
+
+import argparse
+import inspect
+import logging
+from collections.abc import Callable, Sequence
+from dataclasses import fields
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+from flowtide.functions.epoch import midnight_of
+from flowtide.history.scores import parse_date
+from flowtide.ingest import dumps, incremental
+from flowtide.plans.catalog import REPORTS
+from flowtide.reports import on_demand, runs
+from flowtide.reports.combinations import ensure_reference_combinations
+from flowtide.reports.inputs import ReportInputs
+from flowtide.reports.job import ReportTables, RunOutcome, run_reports
+from flowtide.settings import Settings
+from flowtide.sources.formats import CSV, JSON, PARQUET
+from flowtide.sources.tables import read_feed, read_table
+from flowtide.sources.warehouse import Warehouse
+
+_QUERY_PACKAGES = (
+    "ingest",
+    "reports",
+    "history",
+    "diagnostics",
+    "profiling",
+    "learning",
+    "streaming",
+)
+_FORMATS = {file_format.name: file_format for file_format in (PARQUET, CSV, JSON)}
+_LOADERS = {"flows": dumps.load_flow_dump, "attributes": dumps.load_attribute_dump}
+_SWITCHED_RUNS = {"tracked": runs.tracked_run, "nightly": runs.nightly_run}
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Return every job that takes a data folder and gives a frame, by name."""
+    modules = [import_module(f"flowtide.{package}.queries") for package in _QUERY_PACKAGES]
+    return {
+        name: job
+        for module in modules
+        for name, job in inspect.getmembers(module, inspect.isfunction)
+        if job.__module__ == module.__name__
+        and job.__annotations__.get("return") is DataFrame
+        and not name.startswith("_")
+    }
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
+    options = _parser().parse_args(arguments)
+    if options.command == "list":
+        for name, job in named_queries().items():
+            print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
+        return 0
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("flowtide").setLevel(logging.INFO)
+    spark = SparkSession.builder.appName(f"flowtide {options.command}").getOrCreate()
+    return options.action(spark, options) or 0
+
+
+def _import(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Start the stores as copies of the folder's flow and endpoint tables."""
+    tables = (read_feed(spark, options.data, name) for name in ("datapoint", "target_attribute"))
+    incremental.import_stores(Warehouse(spark, options.warehouse), *tables)
+
+
+def _load(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load text exports into a typed table, setting damaged lines aside."""
+    _LOADERS[options.kind](dumps.read_lines(spark, options.files), options.output)
+
+
+def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Backfill or append to both stores from the feeds, then trim the flow store."""
+    warehouse, days = Warehouse(spark, options.warehouse), _settings(options).retention_days
+    incremental.ingest(warehouse, *_feeds(spark, options), days)
+
+
+def _run(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Run all reports of the hourly, tracked or nightly run."""
+    warehouse, settings = Warehouse(spark, options.warehouse), _settings(options)
+    if options.run == "hourly":
+        stores, excluded = _stores(warehouse), read_table(spark, options.data, "excluded_source")
+        outcome = runs.hourly_run(warehouse, stores.flows, stores.attributes, excluded, settings)
+        return _exit_status(outcome)
+    if not runs.is_switched_on(read_table(spark, options.data, "product_option")):
+        print(f"{runs.FEATURE_SWITCH} is off; nothing was done")
+        return 0
+    return _exit_status(_SWITCHED_RUNS[options.run](warehouse, *_feeds(spark, options), settings))
+
+
+def _report(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Run the named reports on the stores."""
+    warehouse, settings = Warehouse(spark, options.warehouse), _settings(options)
+    reports, stores, listed = [REPORTS[name] for name in options.names], _stores(warehouse), None
+    if any(report.listed_by for report in reports):
+        excluded = read_table(spark, options.data, "excluded_source")
+        listed = ensure_reference_combinations(warehouse, stores.flows, excluded, settings)
+    inputs = ReportInputs(stores.flows, stores.attributes, listed)
+    return _exit_status(run_reports(reports, inputs, warehouse, settings))
+
+
+def _series(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Report one series of the stores as JSON."""
+    stores, keys = _stores(Warehouse(spark, options.warehouse)), dict(options.keys)
+    frames = on_demand.one_series(REPORTS[options.name], keys, stores, _settings(options))
+    on_demand.write_json(frames, options.output)
+
+
+def _query(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run one of the listed jobs on a data folder, and show or write its result."""
+    result = named_queries()[options.name](spark, options.data)
+    if options.output:
+        _FORMATS[options.format].write(result, options.output)
+    else:
+        result.show(truncate=40)
+
+
+def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Print the expired, replaced and abandoned folders, which no table needs any more."""
+    warehouse = Warehouse(spark, options.warehouse)
+    outputs = (table for r in REPORTS.values() for table in ReportTables(warehouse, r).all())
+    for table in (*warehouse.tables(), *outputs):
+        for path in table.unused_paths():
+            print(path)
+
+
+def _stores(warehouse: Warehouse) -> ReportInputs:
+    if not warehouse.flows.exists():
+        raise SystemExit(f"there is no flow store in {warehouse.root}; run import or ingest first")
+    return ReportInputs(warehouse.flows.read(), warehouse.attributes.read())
+
+
+def _feeds(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
+    return [read_feed(spark, options.data, name) for name in ("datapoint_feed", "attribute_feed")]
+
+
+def _settings(options: argparse.Namespace) -> Settings:
+    given = {field.name: getattr(options, field.name, None) for field in fields(Settings)}
+    return Settings(**{name: value for name, value in given.items() if value is not None})
+
+
+def _exit_status(outcome: RunOutcome) -> int:
+    print(f"{len(outcome.finished)} reports finished; failed: {', '.join(outcome.failed) or 'none'}")
+    return 1 if outcome.failed else 0
+
+
+def _key_and_value(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
+def _parser() -> argparse.ArgumentParser:
+    data = argparse.ArgumentParser(add_help=False)
+    data.add_argument("--data", required=True, help="folder of the input tables")
+    warehouse = argparse.ArgumentParser(add_help=False)
+    warehouse.add_argument("--warehouse", required=True, help="folder of the stores and outputs")
+    settings = argparse.ArgumentParser(add_help=False)
+    settings.add_argument("--run-date", type=parse_date, help="year-month-day; default today")
+    settings.add_argument(
+        "--cut-off", type=lambda text: midnight_of(parse_date(text)), help="see flows before this"
+    )
+    settings.add_argument("--tracked-applications", type=lambda text: tuple(text.split(",")))
+    for number in ("--horizon", "--length-gate", "--retention-days"):
+        settings.add_argument(number, type=int)
+    for flag in ("--override-forecast", "--override-scores", "--resume"):
+        settings.add_argument(flag, action="store_true")
+    settings.add_argument("--scores-only", dest="write_outputs", action="store_false")
+
+    parser = argparse.ArgumentParser(prog="flowtide", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    def command(action: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        added = commands.add_parser(action.__name__[1:], help=action.__doc__, parents=parents)
+        added.set_defaults(action=action)
+        return added
+
+    command(_import, data, warehouse)
+    load = command(_load)
+    load.add_argument("kind", choices=_LOADERS)
+    load.add_argument("files")
+    load.add_argument("--output", required=True)
+    command(_ingest, data, warehouse).add_argument("--retention-days", type=int)
+    run = command(_run, data, warehouse, settings)
+    run.add_argument("run", choices=["hourly", *_SWITCHED_RUNS])
+    report = command(_report, data, warehouse, settings)
+    report.add_argument("names", nargs="+", choices=REPORTS, metavar="name")
+    series = command(_series, warehouse, settings)
+    series.add_argument("name", choices=REPORTS, metavar="name")
+    series.add_argument("keys", nargs="+", type=_key_and_value, metavar="key=value")
+    series.add_argument("--output", required=True)
+    query = command(_query, data)
+    query.add_argument("name", choices=named_queries(), metavar="name")
+    query.add_argument("--output")
+    query.add_argument("--format", choices=_FORMATS, default=PARQUET.name)
+    command(_unused, warehouse)
+    commands.add_parser("list", help="List the jobs that the query command can run.")
+    return parser

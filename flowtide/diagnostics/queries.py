@@ -9,7 +9,7 @@ from flowtide.diagnostics import baselines, dependence, order_search
 from flowtide.operators.fits import FORECAST, VALID, FitRules, prepare_fits
 from flowtide.operators.forecasting import predict_plain
 from flowtide.operators.scoring import score
-from flowtide.operators.series import Metric, daily_peaks, hourly_points
+from flowtide.operators.series import Keep, Metric, daily_peaks, hourly_points
 from flowtide.plans.catalog import HOURLY, REPORTS
 from flowtide.plans.metrics import (
     BY_APPLICATION,
@@ -59,7 +59,7 @@ def trend_season_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mean_baseline_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each combination's mean response time as its forecast: the bar for any model."""
-    points = _points(spark, data_dir, BY_COMBINATION, replace(ROW_RESPONSE, positive_only=True))
+    points = _points(spark, data_dir, BY_COMBINATION, replace(ROW_RESPONSE, keep=Keep.POSITIVE))
     return baselines.mean_baseline(points, BY_COMBINATION, _NEXT_DAY).selectExpr(
         *BY_COMBINATION,
         "series_length",

@@ -28,16 +28,24 @@ class Rollup(Enum):
     EACH_ROW = "{0}"
 
 
+class Keep(Enum):
+    """Which values are points, as the end of a SQL condition."""
+
+    ALL = "IS NOT NULL"
+    NONZERO = "!= 0"
+    POSITIVE = "> 0"
+
+
 @dataclass(frozen=True)
 class Metric:
-    """What a series measures. A value of zero is never a point.
+    """What a series measures.
 
     Attributes:
         name: The metric's column in a table of hourly metrics.
         column: The flow column that it reads.
         rollup: How the rows of an hour are combined.
         measured_only: Use only rows with a response-time measurement.
-        positive_only: Negative values are no points either.
+        keep: Which values are points.
         divisor: What a value is divided by to give ``y``.
     """
 
@@ -45,7 +53,7 @@ class Metric:
     column: str
     rollup: Rollup
     measured_only: bool = False
-    positive_only: bool = False
+    keep: Keep = Keep.NONZERO
     divisor: int = 1
 
     @property
@@ -67,7 +75,7 @@ class Metric:
     @property
     def is_point(self) -> str:
         """SQL that is true where the metric's column holds a point."""
-        return f"{self.name} {'>' if self.positive_only else '!='} 0"
+        return f"{self.name} {self.keep.value}"
 
 
 def of_applications(flows: DataFrame, applications: Iterable[str]) -> DataFrame:

@@ -1,6 +1,6 @@
 """The metrics and series keys that reports are made of."""
 
-from flowtide.operators.series import Metric, Rollup
+from flowtide.operators.series import Keep, Metric, Rollup
 
 BY_SOURCE = ("source",)
 BY_APPLICATION = ("source", "application")
@@ -16,11 +16,13 @@ USERS = Metric("n_users", "target_address", Rollup.DISTINCT)
 
 # The mean over all rows of an hour, in which unmeasured ones count as 0.
 RESPONSE = Metric("mean_response", "app_rsp_time", Rollup.MEAN)
-MEASURED_RESPONSE = Metric("measured_response", "app_rsp_time", Rollup.MEAN, measured_only=True)
+MEASURED_RESPONSE = Metric(
+    "measured_response", "app_rsp_time", Rollup.MEAN, measured_only=True, keep=Keep.ALL
+)
 ROW_RESPONSE = Metric("row_response", "app_rsp_time", Rollup.EACH_ROW, measured_only=True)
 
 BANDWIDTH = Metric(
-    "all_bytes", "byte_count", Rollup.SUM, positive_only=True, divisor=BANDWIDTH_DIVISOR
+    "all_bytes", "byte_count", Rollup.SUM, keep=Keep.POSITIVE, divisor=BANDWIDTH_DIVISOR
 )
 MEASURED_BANDWIDTH = Metric(
     "measured_bytes", "byte_count", Rollup.SUM, measured_only=True, divisor=BANDWIDTH_DIVISOR

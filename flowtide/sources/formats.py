@@ -13,6 +13,7 @@ _CSV_OPTIONS = {
     **UTC_TEXT_OPTIONS,
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

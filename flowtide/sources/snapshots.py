@@ -101,7 +101,8 @@ class SnapshotTable:
             for name, value in labels.items()
             if not isinstance(value, Column)
         ]
-        found = ["/".join(["data", uuid.uuid4().hex, *constants])]
+        own_folder = f"data/{uuid.uuid4().hex}"
+        found = ["/".join([own_folder, *constants])]
         layout = StructType([*self.schema, *columns(TEXT, *splits)])
         labelled = conform(rows.withColumns(splits) if splits else rows, layout)
         self._format.write(labelled, self.folder.path(found[0]), list(splits))
@@ -112,6 +113,8 @@ class SnapshotTable:
                 for name in self.folder.names(parent)
                 if name.startswith(f"{split}=")
             ]
+        if not found:
+            self.folder.remove(own_folder)
         staged = [Segment(path) for path in found]
         self._written.update(staged)
         return staged

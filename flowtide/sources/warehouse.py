@@ -33,6 +33,10 @@ class Warehouse:
         """Return an empty warehouse in the cluster's shared folder."""
         return cls(spark, new_folder(spark, "warehouse"))
 
+    def tables(self) -> list[SnapshotTable]:
+        """Return the stores and control tables."""
+        return [table for table in vars(self).values() if isinstance(table, SnapshotTable)]
+
     def path(self, name: str) -> str:
         """Return the folder of a table."""
         return f"{self.root}/{name}"

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from flowtide.sources.warehouse import Warehouse
+from tests.hostile import write_hostile_tables
 
 
 @pytest.fixture(scope="session")
@@ -39,6 +40,18 @@ def data_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(data_root) -> str:
+    """The tables with extra nulls, repeated rows and repeated keys, or else the smallest."""
+    odd = data_root / "odd"
+    return str(odd if odd.exists() else data_root / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def hostile_dir(tmp_path_factory) -> str:
+    return write_hostile_tables(tmp_path_factory.mktemp("hostile"))
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -19,6 +19,14 @@ from flowtide.sources import schemas
 START = 1_704_067_200_000
 
 
+class Stop(Exception):
+    """Stands for the process being stopped."""
+
+
+def stop(*_arguments, **_keywords):
+    raise Stop
+
+
 def at(hour: int) -> int:
     """The epoch milliseconds of an hour counted from `START`."""
     return START + hour * HOUR_MS

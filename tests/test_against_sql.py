@@ -24,6 +24,10 @@ def test_on_the_usual_tables(spark, data_dir, statement):
 
 
 @every_statement
-def test_on_odd_tables_with_large_plans(spark, data_root, as_if_large, statement):
-    odd = data_root / "odd"
-    check(spark, statement, str(odd if odd.exists() else data_root / "sf0.001"))
+def test_on_odd_tables_with_large_plans(spark, odd_dir, as_if_large, statement):
+    check(spark, statement, odd_dir)
+
+
+@every_statement
+def test_on_hostile_tables(spark, hostile_dir, statement):
+    check(spark, statement, hostile_dir)
