@@ -4,7 +4,7 @@
 that holds just the ranks of `quartile_ranks`. ``count`` is the number of values in the group.
 """
 
-from enum import Enum
+from enum import StrEnum
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,21 +16,21 @@ _SMALLEST_BIGINT = -(2**63)
 _ROUNDING_SLACK = 2.0**-49
 
 
-class OutlierRule(Enum):
-    """Which quartile, doubled, is the threshold for outliers."""
+class OutlierRule(StrEnum):
+    """Which quartile, doubled, is the threshold for outliers, as SQL for its number."""
 
-    NONE = None
-    MEDIAN = 2
-    UPPER_QUARTILE = 3
+    NONE = "int(NULL)"
+    MEDIAN = "2"
+    UPPER_QUARTILE = "3"
 
 
-def _neighbours(count: str, quarter: int) -> tuple[str, str, str]:
+def _neighbours(count: str, quarter: int | str) -> tuple[str, str, str]:
     """The ranks below and above a quartile, and its distance from the lower in quarters."""
     position = f"({quarter} * ({count} - 1))"
     return f"({position} div 4)", f"(({position} + 3) div 4)", f"({position} % 4)"
 
 
-def _times_four(ranked: str, count: str, quarter: int, number_type: str) -> str:
+def _times_four(ranked: str, count: str, quarter: int | str, number_type: str) -> str:
     below, above, distance = _neighbours(count, quarter)
     return (
         f"((4 - {distance}) * cast({ranked}[{below}] AS {number_type})"
@@ -48,18 +48,15 @@ def quartile(ranked: str, count: str, quarter: int) -> Column:
     return F.expr(f"{_times_four(ranked, count, quarter, 'double')} / 4")
 
 
-def outlier_threshold(ranked: str, count: str, rule: OutlierRule, whole_numbers: bool) -> Column:
+def outlier_threshold(ranked: str, count: str, rule: str, whole_numbers: bool) -> Column:
     """The least value that counts as an outlier, or null if the group has no outliers.
 
-    The threshold is twice the rule's quartile. It applies only if the maximum exceeds the median
-    by at least as much. Whole numbers are compared exactly at any size.
+    ``rule`` is an `OutlierRule`, or SQL that picks one. The threshold is twice its quartile, and
+    applies only if the maximum exceeds the median by at least as much. Whole numbers are compared
+    exactly at any size.
     """
-    if rule is OutlierRule.NONE:
-        return F.expr(f"cast(NULL AS {'bigint' if whole_numbers else 'double'})")
     number_type = "decimal(19)" if whole_numbers else "double"
-    maximum, median, base = (
-        _times_four(ranked, count, quarter, number_type) for quarter in (4, 2, rule.value)
-    )
+    maximum, median, base = (_times_four(ranked, count, k, number_type) for k in (4, 2, rule))
     if whole_numbers:
         slack = "0"
         threshold = f"try_cast(greatest(ceil({base} / 2), {_SMALLEST_BIGINT}) AS bigint)"

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowtide.functions.epoch import midnight_of
 from flowtide.history import forecasts, scores
+from flowtide.operators.joins import lookup_join
 from flowtide.operators.series import Metric, hourly_points, with_chart_columns
 from flowtide.plans.catalog import HOURLY_REPORTS
 from flowtide.plans.metrics import BY_APPLICATION, MEASURED_BANDWIDTH, USERS
 from flowtide.reports.combinations import without_sources
-from flowtide.runtime import checkpoint, new_folder
+from flowtide.runtime import checkpoint, new_folder, with_known_size
 from flowtide.sources.formats import JSON
 from flowtide.sources.run_tables import PER_DATE, PER_REPORT, RunTable
 from flowtide.sources.tables import read_table
@@ -61,7 +62,7 @@ def evaluation_chart_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     predicted = forecasts.delivered_by(stored, forecasts.newest_run(stored, "p3"))
     own_scores = read_table(spark, data_dir, "score_history").where("report = 'p3'")
     latest = scores.latest_scores(own_scores, BY_APPLICATION)
-    data = _charted(read_table(spark, data_dir, "datapoint"), USERS)
+    data = _charted(read_table(spark, data_dir, "datapoint"), USERS, predicted)
     return forecasts.evaluation_chart(data, predicted, latest, BY_APPLICATION)
 
 
@@ -70,8 +71,10 @@ def forecast_chart_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = read_table(spark, data_dir, "forecast_history")
     run = forecasts.newest_run(stored, "p10")
     before_run = f"time_stamp < {midnight_of(run.run_date)}" if run else "false"
-    data = _charted(read_table(spark, data_dir, "datapoint").where(before_run), MEASURED_BANDWIDTH)
-    chart = forecasts.forecast_chart(data, forecasts.delivered_by(stored, run), BY_APPLICATION)
+    flows = read_table(spark, data_dir, "datapoint").where(before_run)
+    forecast = forecasts.delivered_by(stored, run)
+    data = _charted(flows, MEASURED_BANDWIDTH, forecast)
+    chart = forecasts.forecast_chart(data, forecast, BY_APPLICATION)
     return chart.withColumnRenamed("y", "bandwidth")
 
 
@@ -81,8 +84,12 @@ def score_past_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.hindsight_scores(stored, read_table(spark, data_dir, "datapoint"))
 
 
-def _charted(flows: DataFrame, metric: Metric) -> DataFrame:
-    return with_chart_columns(hourly_points(flows, BY_APPLICATION, metric), metric.divisor)
+def _charted(flows: DataFrame, metric: Metric, forecast: DataFrame) -> DataFrame:
+    """Compute the points of the forecast's series; other flows are dropped before the shuffle."""
+    series = with_known_size(forecast.select(*BY_APPLICATION).distinct(), "charted-series")
+    needed = flows.select(*BY_APPLICATION, "time_stamp", *metric.reads)
+    own = lookup_join(needed, series, BY_APPLICATION, "semi")
+    return with_chart_columns(hourly_points(own, BY_APPLICATION, metric), metric.divisor)
 
 
 def _redeliver(spark: SparkSession, data_dir: str, name: str, keep: Sequence[str]) -> DataFrame:

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtide.learning.features import FEATURES, LABEL, Codebook
-from flowtide.runtime import literal_frame, run_together, shared_folder, task_count
+from flowtide.runtime import checkpoint, literal_frame, run_together, task_count
 from flowtide.sources.folder import Folder
 
 # Every level of every tree is a Spark job, so tasks smaller than this are mostly overhead.
-_ROWS_PER_TASK = 100_000
+_ROWS_PER_TASK = 20_000
 
 
 @dataclass(frozen=True)
@@ -87,14 +87,11 @@ class ResponseModel:
 
     def boost(self, train: DataFrame, boosting: Boosting) -> "ResponseModel":
         """Return this model plus more trees that are fitted to its residuals on ``train``."""
-        spark = train.sparkSession
-        n_rows = train.count()
-        if n_rows == 0:
+        residual = f"{LABEL} - predicted AS residual"
+        examples = checkpoint(self.predict(train).selectExpr("features", residual))
+        tasks = min(ceil(examples.count() / _ROWS_PER_TASK), task_count(train.sparkSession))
+        if tasks == 0:
             return self
-        # Training cuts its lineage in the shared folder every few trees.
-        shared_folder(spark)
-        tasks = min(ceil(n_rows / _ROWS_PER_TASK), task_count(spark))
-        examples = self.predict(train).selectExpr("features", f"{LABEL} - predicted AS residual")
         ensemble = boosting.estimator().fit(examples.repartition(tasks))
         return ResponseModel(self.codebook, (*self.ensembles, ensemble))
 

@@ -8,8 +8,8 @@ A frame of fits has one row for each: the series' keys, ``kind``, ``n_points`` i
 ``n_fit`` points learned from, and the arrays ``history`` and ``targets`` of (time_stamp, y).
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from flowtide.operators.joins import lookup_join
 from flowtide.operators.quantiles import quartile_points
 from flowtide.operators.ranking import first_rows
 from flowtide.operators.series import pack_series
-from flowtide.runtime import materialize
+from flowtide.runtime import materialize, spread
 
 FORECAST = "forecast"
 VALID = "valid"
@@ -48,10 +48,22 @@ class FitRules:
     horizon: int
     min_points: int
     last_points: int | None = None
-    forecast_rule: OutlierRule = OutlierRule.NONE
-    valid_rule: OutlierRule = OutlierRule.NONE
+    forecast_rule: str = OutlierRule.NONE
+    valid_rule: str = OutlierRule.NONE
     min_fit_points: int = 2
-    divisor: int = 1
+    divisor: int | str = 1
+
+    @staticmethod
+    def chosen_by(key: str, rules: Mapping[str, "FitRules"]) -> "FitRules":
+        """Merge rules, so that one pass gives each series those named by its column ``key``."""
+        choices = {}
+        for name in ("forecast_rule", "valid_rule", "divisor"):
+            cases = " ".join(f"WHEN '{k}' THEN {getattr(own, name)}" for k, own in rules.items())
+            choices[name] = f"(CASE {key} {cases} END)"
+        merged = {replace(own, **choices) for own in rules.values()}
+        if len(merged) != 1:
+            raise ValueError(f"rules may differ only in {', '.join(choices)}")
+        return merged.pop()
 
 
 def prepare_fits(
@@ -61,7 +73,7 @@ def prepare_fits(
     kinds: Sequence[str] = (FORECAST, VALID),
 ) -> DataFrame:
     """Turn series of bounded length into fits, with a single shuffle on the keys."""
-    series = pack_series(points, keys).where(f"size(points) >= {rules.min_points}")
+    series = pack_series(spread(points, keys), keys).where(f"size(points) >= {rules.min_points}")
     if rules.last_points:
         count = f"least(size(points), {rules.last_points})"
         series = series.withColumn("points", F.expr(f"slice(points, -{count}, {count})"))
@@ -154,11 +166,8 @@ def _prepare_large_fits(points: DataFrame, keys: Sequence[str], rules: FitRules)
 
 def _threshold(points: DataFrame, rules: FitRules, count: str) -> Column:
     whole_numbers = isinstance(points.schema["value"].dataType, IntegralType)
-    for_valid = outlier_threshold("ranked", count, rules.valid_rule, whole_numbers)
-    if rules.forecast_rule is rules.valid_rule:
-        return for_valid
-    for_forecast = outlier_threshold("ranked", count, rules.forecast_rule, whole_numbers)
-    return F.when(F.expr(f"kind = '{VALID}'"), for_valid).otherwise(for_forecast)
+    rule = f"if(kind = '{VALID}', {rules.valid_rule}, {rules.forecast_rule})"
+    return outlier_threshold("ranked", count, rule, whole_numbers)
 
 
 def _with_history_and_targets(fits: DataFrame, keys: Sequence[str], rules: FitRules) -> DataFrame:

@@ -1,7 +1,7 @@
 """Profiles of the columns of any table."""
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,25 +37,24 @@ def value_counts(table: DataFrame, text_columns: Sequence[str]) -> DataFrame:
 def correlations(table: DataFrame, variables: Sequence[str]) -> DataFrame:
     """Give Pearson's correlation of every two columns, over the rows in which both are filled.
 
-    One scan computes one triangle of the matrix; each task sends on one row per pair of columns.
+    One scan computes one triangle of the matrix; each task sends on one row per cell of it.
     The correlation is null where either column is constant.
     """
-    pairs = list(combinations_with_replacement(variables, 2))
-    cells = ", ".join(f"{index}, double({a}), double({b})" for index, (a, b) in enumerate(pairs))
-    moments = (
-        table.selectExpr(f"stack({len(pairs)}, {cells}) AS (pair, a, b)")
-        .where("a IS NOT NULL AND b IS NOT NULL")
-        .groupBy("pair")
+    triangle = (
+        table.select(F.array(*variables).cast("array<double>").alias("row"))
+        .selectExpr("row", "posexplode(row) AS (i, a)")
+        .selectExpr("i", "a", "posexplode(row) AS (j, b)")
+        .where("i <= j AND a IS NOT NULL AND b IS NOT NULL")
+        .groupBy("i", "j")
         .agg(
             F.expr("count(*) AS n_pairs"),
             F.expr("try_divide(covar_pop(a, b), sqrt(var_pop(a) * var_pop(b))) AS ratio"),
         )
     )
-    mirrored = {(index, *names) for index, pair in enumerate(pairs) for names in (pair, pair[::-1])}
-    matrix = literal_frame(
-        table.sparkSession, sorted(mirrored), "pair int, variable_a string, variable_b string"
-    )
-    return matrix.join(F.broadcast(moments), "pair", "left").selectExpr(
+    cells = [(a, b, *sorted([i, j])) for (i, a), (j, b) in product(enumerate(variables), repeat=2)]
+    layout = "variable_a string, variable_b string, i int, j int"
+    matrix = literal_frame(table.sparkSession, cells, layout)
+    return matrix.join(F.broadcast(triangle), ["i", "j"], "left").selectExpr(
         "variable_a",
         "variable_b",
         "coalesce(n_pairs, 0) AS n_pairs",

@@ -50,13 +50,14 @@ def hourly_table(
 ) -> DataFrame:
     """Compute the metrics of one group from `group_by_scan`, per series and hour.
 
-    ``only`` holds values of some key columns, and restricts the result to their series.
+    ``only`` holds distinct values of some key columns, and restricts the result to their series.
+    Any other columns that it has are passed on to the result.
     """
     lead = group[0]
     metrics = list(dict.fromkeys(report.metric for report in group))
     read = list(dict.fromkeys(column for metric in metrics for column in metric.reads))
     if only is None and lead.listed_by and inputs.combinations is not None:
-        only = inputs.combinations.select(*lead.listed_by)
+        only = inputs.combinations.select(*lead.listed_by).distinct()
 
     flows = inputs.flows
     if settings.cut_off is not None:
@@ -69,13 +70,14 @@ def hourly_table(
             raise ValueError(f"{lead.name} needs the endpoint attributes")
         located = with_location(flows, attribute_locations(inputs.attributes), read)
         hourly = hourly_metrics(located, lead.keys, metrics)
-        return hourly if only is None else hourly.join(only, only.columns, "semi")
+        return hourly if only is None else hourly.join(only, "location")
 
     flows = flows.select(*dict.fromkeys([*lead.keys, "time_stamp", *read]))
-    if only is not None:
-        wanted = with_known_size(only.distinct(), "wanted-series")
-        flows = lookup_join(flows, wanted, only.columns, "semi")
-    return hourly_metrics(flows, lead.keys, metrics)
+    if only is None:
+        return hourly_metrics(flows, lead.keys, metrics)
+    on = [column for column in only.columns if column in lead.keys]
+    flows = lookup_join(flows, with_known_size(only, "wanted-series"), on, "inner")
+    return hourly_metrics(flows, list(dict.fromkeys([*lead.keys, *only.columns])), metrics)
 
 
 def report_points(report: Report, hourly: DataFrame) -> DataFrame:
@@ -91,5 +93,5 @@ def stacked_points(group: Sequence[Report], hourly: DataFrame) -> DataFrame:
         f" 'value', {r.metric.name}, 'y', {r.metric.name} / {r.metric.divisor}), NULL)"
         for r in group
     )
-    stacked = hourly.selectExpr(*group[0].keys, "time_stamp", f"inline(array({cells}))")
-    return stacked.where("report IS NOT NULL")
+    stacked = hourly.selectExpr("*", f"inline(array({cells}))").where("report IS NOT NULL")
+    return stacked.drop(*(report.metric.name for report in group))

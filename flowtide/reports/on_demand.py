@@ -7,12 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowtide.operators.fits import FitRules, prepare_row_fits
 from flowtide.operators.forecasting import predict_additive
 from flowtide.operators.joins import lookup_join
 from flowtide.plans.catalog import HOURLY_REPORTS
 from flowtide.plans.report import Report
 from flowtide.reports.combinations import SLASH_STAND_IN
-from flowtide.reports.frames import ReportFrames, report_fits, report_frames, split_outputs
+from flowtide.reports.frames import ReportFrames, report_frames, split_outputs
 from flowtide.reports.inputs import (
     ReportInputs,
     group_by_scan,
@@ -27,6 +28,9 @@ from flowtide.sources.schemas import SERIES_KEYS
 
 _REQUESTED_SERIES = ("report", *SERIES_KEYS)
 
+# Structs compare null fields as equal, so the keys that a report doesn't use match in joins.
+_SERIES = f"struct({', '.join(_REQUESTED_SERIES)}) AS series"
+
 
 def one_series(
     report: Report, keys: Mapping[str, str], inputs: ReportInputs, settings: Settings
@@ -61,12 +65,11 @@ def answer_requests(
     asked = _name_series(requests)
     wanted = materialize(asked.select(*_REQUESTED_SERIES).distinct(), "requested-series")
     points = materialize(_requested_points(wanted, inputs, settings), "requested-points")
-    predictions = materialize(_predict(points, settings), "requested-predictions")
+    predictions = materialize(_predict(points, settings).hint("rebalance"), "requested-predictions")
     data = points.selectExpr(*_REQUESTED_SERIES, "timestamp_millis(time_stamp) AS ds", "y")
     frames = split_outputs(data, predictions, _REQUESTED_SERIES)
 
-    # Structs compare null fields as equal, so keys that a report doesn't use match.
-    series = F.struct(*_REQUESTED_SERIES).alias("series")
+    series = F.expr(_SERIES)
     lengths = data.groupBy(series).agg(F.expr("count(*) AS found"), F.expr("max(ds) AS last_ds"))
     one_horizon = F.expr("sort_array(collect_list(struct(ds, yhat)))")
     forecasts = frames.forecast.groupBy(series).agg(
@@ -98,23 +101,21 @@ def _name_series(requests: DataFrame) -> DataFrame:
 
 
 def _requested_points(wanted: DataFrame, inputs: ReportInputs, settings: Settings) -> DataFrame:
+    """Compute the points of the wanted series, with one scan for the reports that share keys."""
     parts = []
     for group in group_by_scan(HOURLY_REPORTS):
         of_group = wanted.where(F.col("report").isin([report.code for report in group]))
-        hourly = hourly_table(group, inputs, settings, only=of_group.select(*group[0].keys))
-        parts.append(stacked_points(group, hourly))
+        codes = F.expr("concat_ws(',', sort_array(collect_set(report))) AS asked_for")
+        only = of_group.groupBy(*group[0].keys).agg(codes)
+        points = stacked_points(group, hourly_table(group, inputs, settings, only))
+        parts.append(points.where("find_in_set(report, asked_for) > 0").drop("asked_for"))
     return union_all(parts)
 
 
 def _predict(points: DataFrame, settings: Settings) -> DataFrame:
-    """Fit every report's series by its own rules; reports with one model share its stage."""
-    fits_by_model = {}
-    for report in HOURLY_REPORTS:
-        own = points.where(f"report = '{report.code}'")
-        own = own.select("report", *report.keys, "time_stamp", "value")
-        fits = report_fits(report, own, settings, extra_keys=["report"])
-        fits_by_model.setdefault(report.model, []).append(fits)
-    return union_all(
-        predict_additive(union_all(fits), _REQUESTED_SERIES, model)
-        for model, fits in fits_by_model.items()
-    )
+    """Fit the series of all hourly reports in one pass, each by its own report's rules."""
+    (model,) = {report.model for report in HOURLY_REPORTS}
+    rules = {report.code: report.fit_rules(settings) for report in HOURLY_REPORTS}
+    keyed = points.selectExpr(_SERIES, "time_stamp", "value")
+    fits = prepare_row_fits(keyed, ["series"], FitRules.chosen_by("series.report", rules))
+    return predict_additive(fits, ["series"], model).select("series.*", "*").drop("series")

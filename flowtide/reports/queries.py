@@ -6,7 +6,8 @@ its stored predictions: ``kind`` is ``forecast`` for the steps after a series' l
 that the model learned from.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ from flowtide.plans.catalog import (
     TRACKED_REPORTS,
 )
 from flowtide.plans.metrics import BY_APPLICATION, BY_LOCATION
+from flowtide.plans.report import Report
 from flowtide.reports import combinations, on_demand, runs
 from flowtide.reports.inputs import ReportInputs, group_by_scan, hourly_table, stacked_points
 from flowtide.reports.job import ReportTables, RunOutcome, run_report
@@ -42,14 +44,12 @@ def deliver_report(
 ) -> ReportTables:
     """Run the named report into a fresh warehouse and return its tables."""
     report, warehouse, settings = REPORTS[name], Warehouse.fresh(spark), settings or Settings()
-    flows = read_table(spark, data_dir, "datapoint")
-    attributes = listed = None
-    if report.keys == BY_LOCATION:
-        attributes = read_table(spark, data_dir, "target_attribute")
+    inputs = _inputs(spark, data_dir, [report])
     if report.listed_by:
-        excluded = read_table(spark, data_dir, "excluded_source")
+        flows, excluded = inputs.flows, read_table(spark, data_dir, "excluded_source")
         listed = combinations.ensure_reference_combinations(warehouse, flows, excluded, settings)
-    return run_report(report, ReportInputs(flows, attributes, listed), warehouse, settings)
+        inputs = replace(inputs, combinations=listed)
+    return run_report(report, inputs, warehouse, settings)
 
 
 def hourly_response_per_app_target(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,7 +252,7 @@ def single_series_report(
     keys: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Report one series as JSON; give its data, back-test and forecast, marked by ``frame``."""
-    inputs = _stores(spark, data_dir)
+    inputs = _inputs(spark, data_dir, [REPORTS[name]])
     frames = on_demand.one_series(REPORTS[name], keys or _DEFAULT_SERIES, inputs, Settings())
     on_demand.write_json(frames, new_folder(spark, "series-report"))
     charted = ("data", "valid", "forecast")
@@ -263,7 +263,8 @@ def single_series_report(
 def answer_series_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer a batch of calls for one series each, and write the series' outputs as JSON."""
     requests = read_table(spark, data_dir, "series_request")
-    answers, frames = on_demand.answer_requests(requests, _stores(spark, data_dir), Settings())
+    inputs = _inputs(spark, data_dir, HOURLY_REPORTS)
+    answers, frames = on_demand.answer_requests(requests, inputs, Settings())
     on_demand.write_json(frames, new_folder(spark, "requested-reports"))
     return answers
 
@@ -272,7 +273,7 @@ def replay_earlier_runs(
     spark: SparkSession, data_dir: str, name: str = "daily_bandwidth_per_source", nights: int = 7
 ) -> DataFrame:
     """Reproduce a report's forecasts as each of the last ``nights`` would have made them."""
-    inputs = _stores(spark, data_dir)
+    inputs = _inputs(spark, data_dir, [REPORTS[name]])
     newest = newest_time(inputs.flows)
     run_dates = [] if newest is None else [date_of(newest) - timedelta(n) for n in range(nights)]
     return replay(REPORTS[name], run_dates, inputs, Settings())
@@ -290,9 +291,10 @@ def metric_peaks_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_day.agg(F.expr("max(y) AS peak"), F.expr("count(*) AS n_hours"))
 
 
-def _stores(spark: SparkSession, data_dir: str) -> ReportInputs:
-    flows = read_table(spark, data_dir, "datapoint")
-    return ReportInputs(flows, read_table(spark, data_dir, "target_attribute"))
+def _inputs(spark: SparkSession, data_dir: str, reports: Sequence[Report]) -> ReportInputs:
+    by_location = any(report.keys == BY_LOCATION for report in reports)
+    attributes = read_table(spark, data_dir, "target_attribute") if by_location else None
+    return ReportInputs(read_table(spark, data_dir, "datapoint"), attributes)
 
 
 def _measured_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -302,7 +304,7 @@ def _measured_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _nightly_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    inputs = _stores(spark, data_dir)
+    inputs = _inputs(spark, data_dir, DAILY_REPORTS)
     return union_all(
         stacked_points(group, hourly_table(group, inputs, Settings())).drop("value")
         for group in group_by_scan(DAILY_REPORTS)
@@ -316,8 +318,8 @@ def _run_if_switched_on(
     spark = warehouse.spark
     if not runs.is_switched_on(read_table(spark, data_dir, "product_option")):
         return False
-    stores = _stores(spark, data_dir)
-    import_stores(warehouse, stores.flows, stores.attributes)
+    stored = (read_table(spark, data_dir, name) for name in ("datapoint", "target_attribute"))
+    import_stores(warehouse, *stored)
     flow_feed = read_feed(spark, data_dir, "datapoint_feed")
     attribute_feed = read_feed(spark, data_dir, "attribute_feed")
     run(warehouse, flow_feed, attribute_feed, settings).raise_failures()

@@ -61,8 +61,7 @@ def estimated_bytes(frame: DataFrame) -> int:
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Tell whether ``frame`` is under the session's broadcast threshold."""
-    settings = frame.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(frame) <= settings.autoBroadcastJoinThreshold()
+    return estimated_bytes(frame) <= _sql_settings(frame.sparkSession).autoBroadcastJoinThreshold()
 
 
 def with_known_size(frame: DataFrame, purpose: str) -> DataFrame:
@@ -75,8 +74,7 @@ def with_known_size(frame: DataFrame, purpose: str) -> DataFrame:
 
 def task_count(spark: SparkSession) -> int:
     """Return how many tasks it takes to keep the cluster busy."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    return max(_sql_settings(spark).numShufflePartitions(), spark.sparkContext.defaultParallelism)
 
 
 def spread(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -111,3 +109,8 @@ def literal_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Da
     schema = StructType.fromDDL(ddl)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def _sql_settings(spark: SparkSession):
+    """The session's SQL settings as Spark resolves them, with units and fallbacks applied."""
+    return spark._jsparkSession.sessionState().conf()
