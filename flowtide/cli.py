@@ -144,7 +144,8 @@ def _settings(options: argparse.Namespace) -> Settings:
 
 
 def _exit_status(outcome: RunOutcome) -> int:
-    print(f"{len(outcome.finished)} reports finished; failed: {', '.join(outcome.failed) or 'none'}")
+    failed = ", ".join(outcome.failed) or "none"
+    print(f"{len(outcome.finished)} reports finished; failed: {failed}")
     return 1 if outcome.failed else 0
 
 

@@ -63,6 +63,14 @@ def mean_baseline(points: DataFrame, keys: Sequence[str], rules: FitRules) -> Da
     return scores.withColumnRenamed("yhat", "train_mean")
 
 
+def skill(model_scores: DataFrame, mean_scores: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Compare a model with `mean_baseline`; ``skill`` is the share of its RMSE that is removed."""
+    of_model = model_scores.select(*keys, "series_length", "test_rmse", "test_mape")
+    of_mean = mean_scores.selectExpr(*keys, "test_rmse AS mean_rmse", "test_mape AS mean_mape")
+    both = of_model.join(of_mean, list(keys))
+    return both.withColumn("skill", F.expr("1 - try_divide(test_rmse, mean_rmse)"))
+
+
 def model_components(
     points: DataFrame, keys: Sequence[str], rules: FitRules, model: AdditiveModel
 ) -> DataFrame:

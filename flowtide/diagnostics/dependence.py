@@ -80,7 +80,7 @@ def partial_autocorrelation(
 
     return (
         long_series(points, keys)
-        .select(*keys, F.expr("bigint(size(points)) AS n_points"), regress("points.value").alias("by_lag"))
+        .withColumns({"n_points": F.size("points").cast("long"), "by_lag": regress("points.value")})
         .selectExpr(*keys, "n_points", "posexplode(by_lag) AS (position, pacf)")
         .selectExpr(*keys, "position + 1 AS lag", "n_points", "pacf", _BAND)
     )

@@ -19,6 +19,8 @@ from flowtide.plans.metrics import (
     MEASURED_RESPONSE,
     ROW_RESPONSE,
 )
+from flowtide.profiling.flows import role_counts
+from flowtide.reports.queries import deliver_report
 from flowtide.settings import Settings
 from flowtide.sources.tables import read_table
 
@@ -70,6 +72,22 @@ def mean_baseline_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def forecast_skill_by_role(
+    spark: SparkSession, data_dir: str, name: str = "hourly_bandwidth_per_app_target"
+) -> DataFrame:
+    """Set each combination's model scores beside the mean's and beside its endpoint's roles.
+
+    This shows whether the model earns its cost, and whether it does so for servers or clients.
+    """
+    settings = Settings()
+    tables = deliver_report(spark, data_dir, name, settings)
+    points = tables.data.read().select(*BY_COMBINATION, "time_stamp", "value")
+    of_mean = baselines.mean_baseline(points, BY_COMBINATION, tables.report.fit_rules(settings))
+    compared = baselines.skill(tables.scores.read(), of_mean, BY_COMBINATION)
+    stores = (read_table(spark, data_dir, table) for table in ("datapoint", "target_attribute"))
+    return compared.join(role_counts(*stores), list(BY_COMBINATION))
+
+
 def changepoint_forecast_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the trend and seasons that the reports' model finds in each source's hourly users."""
     report = REPORTS["hourly_users_per_source"]

@@ -45,7 +45,8 @@ def quartile_ranks(count: str) -> list[str]:
 
 def quartile(ranked: str, count: str, quarter: int) -> Column:
     """A quartile, interpolated linearly between ranks."""
-    return F.expr(f"{_times_four(ranked, count, quarter, 'double')} / 4")
+    below, above, distance = _neighbours(count, quarter)
+    return F.expr(f"(1 - {distance} / 4) * {ranked}[{below}] + {distance} / 4 * {ranked}[{above}]")
 
 
 def outlier_threshold(ranked: str, count: str, rule: str, whole_numbers: bool) -> Column:

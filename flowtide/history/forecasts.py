@@ -5,11 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowtide.history.scores import latest_scores
 from flowtide.operators.scoring import score
 from flowtide.operators.series import hourly_metrics, with_date_age
 from flowtide.plans.catalog import TRACKED_REPORTS
 from flowtide.plans.metrics import BY_APPLICATION
 from flowtide.reports.inputs import stacked_points
+from flowtide.reports.job import ReportTables
+from flowtide.runtime import union_all
 from flowtide.sources.run_tables import Run
 from flowtide.sources.schemas import RUN_KEYS
 
@@ -70,6 +73,17 @@ def forecast_chart(
     )
 
 
+def report_charts(tables: ReportTables, n_dates: int = CHART_DATES) -> DataFrame:
+    """Give both charts of any report from its stored tables, told apart by ``chart``."""
+    keys, data = tables.report.keys, tables.data.read()
+    scores = latest_scores(tables.scores.read(), keys)
+    charts = {
+        "evaluation": evaluation_chart(data, tables.valid.read(), scores, keys, n_dates),
+        "forecast": forecast_chart(data, tables.forecast.read(), keys, n_dates),
+    }
+    return union_all(rows.select(F.lit(name).alias("chart"), "*") for name, rows in charts.items())
+
+
 def hindsight_scores(forecasts: DataFrame, flows: DataFrame) -> DataFrame:
     """Score every stored forecast of users or bandwidth per application against later flows.
 

@@ -11,6 +11,7 @@ from flowtide.operators.series import Metric, hourly_points, with_chart_columns
 from flowtide.plans.catalog import HOURLY_REPORTS
 from flowtide.plans.metrics import BY_APPLICATION, MEASURED_BANDWIDTH, USERS
 from flowtide.reports.combinations import without_sources
+from flowtide.reports.queries import deliver_report
 from flowtide.runtime import checkpoint, new_folder, with_known_size
 from flowtide.sources.formats import JSON
 from flowtide.sources.run_tables import PER_DATE, PER_REPORT, RunTable
@@ -78,6 +79,13 @@ def forecast_chart_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return chart.withColumnRenamed("y", "bandwidth")
 
 
+def report_chart_frames(
+    spark: SparkSession, data_dir: str, name: str = "daily_bandwidth_per_location"
+) -> DataFrame:
+    """Run a report and give its evaluation chart and its forecast chart, from its own tables."""
+    return forecasts.report_charts(deliver_report(spark, data_dir, name))
+
+
 def score_past_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every stored forecast against what was later observed."""
     stored = read_table(spark, data_dir, "forecast_history")

@@ -39,8 +39,7 @@ def upsert(table: SnapshotTable, feed: DataFrame) -> DataFrame:
         raise RuntimeError("an attribute id is not unique; the table is unchanged")
     table.commit(staged)
     return union_all(
-        table.read(s for s in staged if s.label("outcome") == name).withColumn("outcome", F.lit(name))
-        for name in OUTCOMES
+        table.read_labelled("outcome", name).withColumn("outcome", F.lit(name)) for name in OUTCOMES
     )
 
 

@@ -102,7 +102,8 @@ def merge_late(store: TimeStore, feed: DataFrame) -> DataFrame:
     days = [row[0] for row in overlap.select(period_start()).distinct().collect()]
     stored = store.read(store.overlapping(Period(day, day + DAY_MS) for day in days))
     lacking = missing_rows(overlap, stored.where(period_start().isin(days)))
-    inserted = store.stage_by_date(lacking.unionByName(feed.where(~is_late)), days_per_segment(feed))
+    new_rows = lacking.unionByName(feed.where(~is_late))
+    inserted = store.stage_by_date(new_rows, days_per_segment(feed))
     if inserted:
         store.swap([], inserted)
     return store.read(inserted).withColumn("late", is_late)

@@ -21,20 +21,26 @@ _ROWS_PER_TASK = 20_000
 
 @dataclass(frozen=True)
 class Boosting:
-    """How trees are grown; each corrects ``learning_rate`` of the squared-error residual."""
+    """How trees are grown; each corrects ``learning_rate`` of the squared-error residual.
+
+    Spark doesn't shrink the values of small leaves, so ``min_leaf_rows`` keeps a tree from
+    fitting single rows.
+    """
 
     trees: int = 30
     max_depth: int = 6
     learning_rate: float = 0.3
+    min_leaf_rows: int = 5
     seed: int = 0
 
-    def estimator(self) -> GBTRegressor:
-        """Return an estimator that learns the column ``residual``."""
+    def estimator(self, n_rows: int) -> GBTRegressor:
+        """Return an estimator that learns the column ``residual`` from ``n_rows`` rows."""
         return GBTRegressor(
             labelCol="residual",
             lossType="squared",
             maxIter=self.trees,
             maxDepth=self.max_depth,
+            minInstancesPerNode=min(self.min_leaf_rows, ceil(n_rows / 2**self.max_depth)),
             # Spark fits each tree to the loss gradient, which is twice the residual.
             stepSize=self.learning_rate / 2,
             seed=self.seed,
@@ -89,10 +95,11 @@ class ResponseModel:
         """Return this model plus more trees that are fitted to its residuals on ``train``."""
         residual = f"{LABEL} - predicted AS residual"
         examples = checkpoint(self.predict(train).selectExpr("features", residual))
-        tasks = min(ceil(examples.count() / _ROWS_PER_TASK), task_count(train.sparkSession))
-        if tasks == 0:
+        n_rows = examples.count()
+        if n_rows == 0:
             return self
-        ensemble = boosting.estimator().fit(examples.repartition(tasks))
+        tasks = min(ceil(n_rows / _ROWS_PER_TASK), task_count(train.sparkSession))
+        ensemble = boosting.estimator(n_rows).fit(examples.repartition(tasks))
         return ResponseModel(self.codebook, (*self.ensembles, ensemble))
 
     def feature_importance(self, spark: SparkSession) -> DataFrame:

@@ -69,8 +69,8 @@ class Codebook:
         """Add the calendar and code columns of `FEATURES`; a new text gets `UNKNOWN_CODE`."""
         for name in TEXT_FEATURES:
             # Each feature is read apart, so that the small ones are broadcast even if one is huge.
-            own = (s for s in self._table.segments() if s.label("feature") == name)
-            codes = self._table.read(own).selectExpr(f"text AS {name}", f"code AS {FEATURES[name]}")
+            own = self._table.read_labelled("feature", name)
+            codes = own.selectExpr(f"text AS {name}", f"code AS {FEATURES[name]}")
             rows = lookup_join(rows, codes, [name])
         coded = rows.fillna(UNKNOWN_CODE, [FEATURES[name] for name in TEXT_FEATURES])
         return coded.withColumns(calendar_columns())

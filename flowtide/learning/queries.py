@@ -91,8 +91,9 @@ def continue_boosted_model(
 
     first = ResponseModel.load(spark, f"{root}/first")
     late = checkpoint(first.with_features(rows.where("period = 2")))
+    late_train = late.where(_IS_TRAIN)
     continued, fresh = run_together(
-        spark, [partial(m.boost, late.where(_IS_TRAIN), further_boosting) for m in (first, untrained)]
+        spark, [partial(start.boost, late_train, further_boosting) for start in (first, untrained)]
     )
     continued.save(spark, f"{root}/continued")
 

@@ -74,12 +74,9 @@ def histograms(table: DataFrame, measures: Sequence[str], bins: int = 10) -> Dat
     ranges = values.groupBy("measure").agg(
         F.expr(f"min(value) - {widen} AS low"), F.expr(f"max(value) + {widen} AS high")
     )
-    edges = F.expr(f"transform(sequence(0, {bins}), k -> low + k * (high - low) / {bins})")
-    ranges = checkpoint(
-        ranges.select("measure", edges.alias("edges")).selectExpr(
-            "*", f"transform(slice(edges, 1, {bins}), edge -> try_cast(ceil(edge) AS bigint)) starts"
-        )
-    )
+    edges = f"transform(sequence(0, {bins}), k -> low + k * (high - low) / {bins}) AS edges"
+    starts = "transform(edges, edge -> try_cast(ceil(edge) AS bigint)) AS starts"
+    ranges = checkpoint(ranges.selectExpr("measure", edges).selectExpr("*", starts))
     passed = " + ".join(["0", *(f"if(value >= starts[{k}], 1, 0)" for k in range(1, bins))])
     placed = values.join(F.broadcast(ranges), "measure").selectExpr("measure", f"{passed} AS bin")
     counts = placed.groupBy("measure", "bin").agg(F.expr("count(*) AS n_values"))

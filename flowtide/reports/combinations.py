@@ -73,9 +73,7 @@ def shortlist(
     rank = F.row_number().over(Window.orderBy(*order)).alias("combination_rank")
     best = combinations.orderBy(*order).limit(size).select(rank, *COMBINATION_KEYS, "row_count")
     for column, count in (("application", n_applications), ("source", n_sources)):
-        best = (
-            best.selectExpr("*", f"min(combination_rank) OVER (PARTITION BY {column}) AS first_met")
-            .selectExpr("*", f"dense_rank() OVER (ORDER BY first_met) <= {count} AS {column}_chosen")
-            .drop("first_met")
-        )
-    return best
+        first_met = F.min("combination_rank").over(Window.partitionBy(column))
+        is_chosen = F.dense_rank().over(Window.orderBy("first_met")) <= count
+        best = best.withColumn("first_met", first_met).withColumn(f"{column}_chosen", is_chosen)
+    return best.drop("first_met")

@@ -86,6 +86,10 @@ class SnapshotTable:
         paths = [self.folder.path(segment.path) for segment in chosen]
         return self._format.read(self.spark, self.schema, *paths)
 
+    def read_labelled(self, name: str, value: str) -> DataFrame:
+        """Read the part of the table that was written under one value of a label."""
+        return self.read(segment for segment in self.segments() if segment.label(name) == value)
+
     def stage(self, rows: DataFrame, **labels: object) -> list[Segment]:
         """Write rows to new segments that no reader sees until they are committed.
 

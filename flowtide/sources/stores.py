@@ -60,11 +60,16 @@ class TimeStore(SnapshotTable):
     def stage_by_date(
         self, rows: DataFrame, days: int | None = None, **labels: object
     ) -> list[Segment]:
-        """Write rows to new segments of ``days`` days each; a busy day is spread over tasks."""
+        """Write rows to new segments of ``days`` days each.
+
+        Daily segments are gathered by a shuffle that splits busy days, or else every task would
+        leave a small file in every day. The few segments of a small write need no shuffle.
+        """
         rows = conform(rows, self.schema)
         days = days or days_per_segment(rows)
-        grouped = rows.withColumn("period", period_start(days=days)).hint("rebalance", "period")
-        return self.stage(grouped, **labels, days=days, first_day=utc_date(days=days))
+        if days == 1:
+            rows = rows.withColumn("midnight", period_start()).hint("rebalance", "midnight")
+        return self.stage(rows, **labels, days=days, first_day=utc_date(days=days))
 
     def append(self, rows: DataFrame, **notes: int | None) -> None:
         """Add all of ``rows`` or, if the write fails, none of them."""

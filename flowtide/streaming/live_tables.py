@@ -86,7 +86,9 @@ class LiveTable(ABC):
         totals = (F.expr(f"sum({name}) AS {name}") for name in self.sums)
         return rows.groupBy(*self.keys, "time_stamp").agg(*totals)
 
-    def _store_sums(self, rows: DataFrame, batch_id: int, replacing: Iterable[Segment] = ()) -> None:
+    def _store_sums(
+        self, rows: DataFrame, batch_id: int, replacing: Iterable[Segment] = ()
+    ) -> None:
         staged = self.state.stage_by_date(self._add_up(rows), self._days, batch=batch_id)
         self.state.swap(replacing, staged, batch=batch_id, days=self._days)
 

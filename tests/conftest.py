@@ -1,6 +1,7 @@
 """The Spark session and the data folders that tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -18,7 +19,9 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.ui.retainedExecutions", "20")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.checkpoint.dir", str(scratch / "shared"))
         .config("spark.sql.warehouse.dir", str(scratch / "catalog"))
@@ -57,6 +60,30 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture(scope="session")
+def _computed_cases() -> dict:
+    return {}
+
+
+@pytest.fixture
+def side_by_side(request, _computed_cases):
+    """Give ``compute(name)`` for this case, computing all selected cases of the test at once.
+
+    Small Spark jobs mostly wait, so this is several times faster than one case after another.
+    """
+
+    def result(compute):
+        if request.function not in _computed_cases:
+            cases = [item for item in request.session.items if item.function is request.function]
+            with ThreadPoolExecutor(6) as pool:
+                _computed_cases[request.function] = {
+                    case: pool.submit(compute, case.callspec.params["name"]) for case in cases
+                }
+        return _computed_cases[request.function].pop(request.node).result()
+
+    return result
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Plan as for big tables: nothing is broadcast and small partitions are not merged."""

@@ -98,9 +98,9 @@ def assert_same_rows(actual: Sequence[tuple], expected: Sequence[tuple]) -> None
         assert got == wanted or all(map(_same, got, wanted)), (got, wanted)
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
+def assert_matches_sql(actual: pa.Table, data_dir: str, sql: str) -> None:
     """Compare column names, types and rows with what DuckDB computes."""
-    actual, expected = result.toArrow(), run_sql(data_dir, sql)
+    expected = run_sql(data_dir, sql)
     assert actual.column_names == expected.column_names
     assert [kind.id for kind in actual.schema.types] == [kind.id for kind in expected.schema.types]
     assert_same_rows(rows_of(actual), rows_of(expected))

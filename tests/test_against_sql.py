@@ -1,33 +1,36 @@
 """Every job that has a SQL statement beside it returns what DuckDB computes from that statement."""
 
-from importlib import import_module
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 import flowtide
+from flowtide.cli import named_queries
 from tests.support import assert_matches_sql
 
-STATEMENTS = sorted(Path(flowtide.__file__).parent.glob("*/*.sql"))
+STATEMENTS = {file.stem: file for file in sorted(Path(flowtide.__file__).parent.glob("*/*.sql"))}
 
-every_statement = pytest.mark.parametrize("statement", STATEMENTS, ids=lambda path: path.stem)
+every_statement = pytest.mark.parametrize("name", STATEMENTS)
 
 
-def check(spark, statement: Path, data_dir: str) -> None:
-    job = getattr(import_module(f"flowtide.{statement.parent.name}.queries"), statement.stem)
-    assert_matches_sql(job(spark, data_dir), data_dir, statement.read_text())
+def run_job(spark, data_dir: str, name: str):
+    return named_queries()[name](spark, data_dir).toArrow()
 
 
 @every_statement
-def test_on_the_usual_tables(spark, data_dir, statement):
-    check(spark, statement, data_dir)
+def test_on_the_usual_tables(spark, data_dir, side_by_side, name):
+    result = side_by_side(partial(run_job, spark, data_dir))
+    assert_matches_sql(result, data_dir, STATEMENTS[name].read_text())
 
 
 @every_statement
-def test_on_odd_tables_with_large_plans(spark, odd_dir, as_if_large, statement):
-    check(spark, statement, odd_dir)
+def test_on_odd_tables_with_large_plans(spark, odd_dir, as_if_large, side_by_side, name):
+    result = side_by_side(partial(run_job, spark, odd_dir))
+    assert_matches_sql(result, odd_dir, STATEMENTS[name].read_text())
 
 
 @every_statement
-def test_on_hostile_tables(spark, hostile_dir, statement):
-    check(spark, statement, hostile_dir)
+def test_on_hostile_tables(spark, hostile_dir, side_by_side, name):
+    result = side_by_side(partial(run_job, spark, hostile_dir))
+    assert_matches_sql(result, hostile_dir, STATEMENTS[name].read_text())

@@ -31,7 +31,8 @@ def test_partial_autocorrelation(spark, odd_dir):
     series = response_series(odd_dir, "source, application")
     assert found.keys() == series.keys()
     for key, y in series.items():
-        expected = [(k, len(y), c, 1.96 / len(y) ** 0.5) for k, c in enumerate(textbook.pacf(y, 40), 1)]
+        band = 1.96 / len(y) ** 0.5
+        expected = [(lag, len(y), pacf, band) for lag, pacf in enumerate(textbook.pacf(y, 40), 1)]
         assert np.array(found[key]) == pytest.approx(np.array(expected), abs=1e-8)
 
 

@@ -22,5 +22,6 @@ def empty_dir(tmp_path_factory) -> str:
 
 
 @pytest.mark.parametrize("name", named_queries())
-def test_job_runs(spark, empty_dir, name):
-    assert len(rows_of(named_queries()[name](spark, empty_dir))) == FIXED_ROWS.get(name, 0)
+def test_job_runs(spark, empty_dir, side_by_side, name):
+    rows = side_by_side(lambda job: rows_of(named_queries()[job](spark, empty_dir)))
+    assert len(rows) == FIXED_ROWS.get(name, 0)

@@ -61,10 +61,12 @@ def test_partial_autocorrelation_equals_one_regression_per_lag(noise):
 
 
 @pytest.mark.parametrize(
-    ("y", "solvable"), [(np.full(120, 1 / 3), 0), (np.arange(120) / 7, 1), (np.arange(120.0) % 3, 2)]
+    ("y", "solvable"),
+    [(np.full(120, 1 / 3), 0), (np.arange(120) / 7, 1), (np.arange(120.0) % 3, 2)],
 )
 def test_dependent_regressors_have_no_partial_autocorrelation_and_no_test(y, solvable):
-    assert [c is not None for c in partial_autocorrelations(y, 5)] == [k < solvable for k in range(5)]
+    coefficients = partial_autocorrelations(y, 5)
+    assert [c is not None for c in coefficients] == [k < solvable for k in range(5)]
     assert dickey_fuller(y) is None
 
 

@@ -103,13 +103,14 @@ def test_a_failed_report_stops_no_other_and_a_restart_completes_the_run(warehous
 
 @pytest.mark.parametrize("run", [queries.run_tracked_reports, queries.run_nightly_reports])
 def test_nothing_is_written_while_the_feature_is_off(spark, tmp_path, monkeypatch, run):
-    options = [("analytics.beta_features", "tRue"), ("analytics.beta_features", None), ("x", "true")]
+    switch = "analytics.beta_features"
+    options = [(switch, "tRue"), (switch, None), ("another option", "true")]
     rows = [dict(zip(schemas.OPTION.names, option, strict=True)) for option in options]
     monkeypatch.setattr(SnapshotTable, "stage", stop)
     assert run(spark, write_tables(tmp_path, product_option=rows, datapoint=[flow(0)])).isEmpty()
 
 
-def test_reference_combinations_are_built_once_and_tracked_ones_every_time(spark, warehouse, inputs):
+def test_only_tracked_combinations_are_rebuilt(spark, warehouse, inputs):
     nobody = frame(spark, [], schemas.EXCLUDED_SOURCE)
     for flows in (inputs.flows, None):
         listed = combinations.ensure_reference_combinations(warehouse, flows, nobody, SETTINGS)

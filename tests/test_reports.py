@@ -7,6 +7,8 @@ from statistics import mean, median
 
 import pytest
 
+from flowtide.diagnostics.queries import forecast_skill_by_role
+from flowtide.history.queries import report_chart_frames
 from flowtide.plans.catalog import DAILY_REPORTS, HOURLY_REPORTS, NIGHTLY_REPORTS, REPORTS
 from flowtide.reports import queries
 from flowtide.reports.combinations import measured_combinations
@@ -51,8 +53,9 @@ def assert_right_targets(rows: list[tuple], data_dir: str, name: str) -> None:
 
 
 @every_report
-def test_targets_and_fit_sizes(spark, odd_dir, name):
-    assert_right_targets(rows_of(getattr(queries, name)(spark, odd_dir)), odd_dir, name)
+def test_targets_and_fit_sizes(spark, odd_dir, side_by_side, name):
+    rows = side_by_side(lambda report: rows_of(getattr(queries, report)(spark, odd_dir)))
+    assert_right_targets(rows, odd_dir, name)
 
 
 @every_report
@@ -121,9 +124,9 @@ def after_ingest(data_dir: str, tmp_path, days_kept: float) -> Folder:
     """The stores as they must be once the feeds are appended."""
     stores = {}
     for store, feed in (("datapoint", "datapoint_feed"), ("target_attribute", "attribute_feed")):
-        rows = folder_at(data_dir).table(store)
+        rows, offered = map(folder_at(data_dir).table, (store, feed))
         mark = max(row["time_stamp"] for row in rows)
-        stores[store] = rows + [r for r in folder_at(data_dir).table(feed) if r["time_stamp"] > mark]
+        stores[store] = rows + [row for row in offered if row["time_stamp"] > mark]
     cut = max(row["time_stamp"] for row in stores["datapoint"]) - days_kept * DAY
     stores["datapoint"] = [row for row in stores["datapoint"] if row["time_stamp"] >= cut]
     return Folder(write_tables(tmp_path, **stores))
@@ -219,3 +222,37 @@ def test_replayed_runs_see_only_their_past(spark, hostile_dir):
     then = queries.deliver_report(spark, hostile_dir, name, Settings(cut_off=cut_off)).forecast
     replayed = [(row[1], row[2], row[-1]) for row in rows if row[0] == moment(cut_off).date()]
     assert replayed == rows_of(then.read().select("source", "ds", "yhat"))
+
+
+def test_charts_show_a_reports_own_predictions_after_ten_dates(spark, hostile_dir):
+    name = "daily_bandwidth_per_location"
+    series, expected, first_tests = folder_at(hostile_dir).series(name), [], {}
+    for site, kind, ds, y, _, yhat in predictions(spark, hostile_dir, name):
+        if kind == "valid":
+            first_tests.setdefault(site, ds)
+            expected.append(("evaluation", site, "test", ds, y, yhat))
+        else:
+            expected.append(("forecast", site, "forecast", ds, yhat, None))
+    for site, first_test in first_tests.items():
+        history = [(site, "history", moment(time), float(y), None) for time, y in series[(site,)]]
+        expected += [("forecast", *row) for row in history[-10:]]
+        expected += [("evaluation", *row) for row in history if row[2] < first_test][-10:]
+    charts = report_chart_frames(spark, hostile_dir, name)
+    assert_same_rows(rows_of(charts.drop("test_rmse", "test_mape")), expected)
+
+
+def test_skill_compares_the_model_with_the_mean_on_the_same_points(spark, data_dir):
+    name = "hourly_bandwidth_per_app_target"
+    held_out, expected = {}, []
+    for *key, kind, _, y, _, yhat in predictions(spark, data_dir, name):
+        if kind == "valid":
+            held_out.setdefault(tuple(key), []).append((y, yhat))
+    for key, pairs in held_out.items():
+        level = float(mean(y for _, y in folder_at(data_dir).series(name)[key][:-24]))
+        of_model = math.sqrt(mean((y - yhat) ** 2 for y, yhat in pairs))
+        of_mean = math.sqrt(mean((y - level) ** 2 for y, _ in pairs))
+        expected.append((*key, of_model, of_mean, 1 - of_model / of_mean))
+    result = forecast_skill_by_role(spark, data_dir)
+    scores = result.select(*REPORTS[name].keys, "test_rmse", "mean_rmse", "skill")
+    assert_same_rows(rows_of(scores), expected)
+    assert result.columns[-2:] == ["server_count", "client_count"]

@@ -33,7 +33,8 @@ def stored_hours(store: TimeStore) -> list[int]:
 
 
 def test_first_ingest_backfills_whole_days_and_the_next_appends(spark, warehouse):
-    feeds = flows_at(spark, -1, 0, 0, DAYS_90 - 1, DAYS_90), attributes_at(spark, -1, 5, DAYS_90 + 30)
+    flows = flows_at(spark, -1, 0, 0, DAYS_90 - 1, DAYS_90)
+    feeds = flows, attributes_at(spark, -1, 5, DAYS_90 + 30)
     incremental.ingest(warehouse, *feeds)
     assert stored_hours(warehouse.flows) == [0, 0, DAYS_90 - 1]
     assert stored_hours(warehouse.attributes) == [5]
@@ -166,7 +167,8 @@ def test_applying_an_attribute_feed_again_changes_nothing(spark, warehouse):
 def test_export_files_load_with_bad_lines_in_quarantine(spark, tmp_path):
     # The header, the cut line and the quote-heavy value are made up for the test.
     quoted = '"' + '""' * 50_000 + '"'
-    lines = [",".join(schemas.ATTRIBUTE.names), f"1,0,,,,,,,,,,{quoted}", "2,0,cut", ",0" + "," * 10]
+    header = ",".join(schemas.ATTRIBUTE.names)
+    lines = [header, f"1,0,,,,,,,,,,{quoted}", "2,0,cut", ",0" + "," * 10]
     (tmp_path / "export.csv").write_text("\n".join(lines))
     export = dumps.read_lines(spark, str(tmp_path / "export.csv"))
     load = dumps.load_attribute_dump(export, str(tmp_path / "loaded"))
