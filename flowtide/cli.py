@@ -2,24 +2,28 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from importlib import import_module
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flowtide.functions.epoch import midnight_of
 from flowtide.history.scores import parse_date
 from flowtide.ingest import dumps, incremental
+from flowtide.ingest.upstream import new_feed_rows, read_upstream
 from flowtide.plans.catalog import REPORTS
 from flowtide.reports import on_demand, runs
 from flowtide.reports.combinations import ensure_reference_combinations
 from flowtide.reports.inputs import ReportInputs
 from flowtide.reports.job import ReportTables, RunOutcome, run_reports
+from flowtide.reports.publishing import publish_report
 from flowtide.settings import Settings
+from flowtide.sources.database import Database
 from flowtide.sources.formats import CSV, JSON, PARQUET
-from flowtide.sources.tables import read_feed, read_table
 from flowtide.sources.warehouse import Warehouse
 
 _QUERY_PACKAGES = (
@@ -63,8 +67,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _import(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Start the stores as copies of the folder's flow and endpoint tables."""
-    tables = (read_feed(spark, options.data, name) for name in ("datapoint", "target_attribute"))
+    """Start the stores as copies of existing flow and endpoint tables."""
+    tables = (_read(spark, options, name) for name in ("datapoint", "target_attribute"))
     incremental.import_stores(Warehouse(spark, options.warehouse), *tables)
 
 
@@ -75,21 +79,24 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Backfill or append to both stores from the feeds, then trim the flow store."""
-    warehouse, days = Warehouse(spark, options.warehouse), _settings(options).retention_days
-    incremental.ingest(warehouse, *_feeds(spark, options), days)
+    warehouse = Warehouse(spark, options.warehouse)
+    feeds = new_feed_rows(warehouse, _upstream(options))
+    incremental.ingest(warehouse, *feeds, _settings(options).retention_days)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run all reports of the hourly, tracked or nightly run."""
     warehouse, settings = Warehouse(spark, options.warehouse), _settings(options)
     if options.run == "hourly":
-        stores, excluded = _stores(warehouse), read_table(spark, options.data, "excluded_source")
+        stores, excluded = _stores(warehouse), _read(spark, options, "excluded_source")
         outcome = runs.hourly_run(warehouse, stores.flows, stores.attributes, excluded, settings)
-        return _exit_status(outcome)
-    if not runs.is_switched_on(read_table(spark, options.data, "product_option")):
+    elif runs.is_switched_on(_read(spark, options, "product_option")):
+        feeds = new_feed_rows(warehouse, _upstream(options))
+        outcome = _SWITCHED_RUNS[options.run](warehouse, *feeds, settings)
+    else:
         print(f"{runs.FEATURE_SWITCH} is off; nothing was done")
         return 0
-    return _exit_status(_SWITCHED_RUNS[options.run](warehouse, *_feeds(spark, options), settings))
+    return _finish(outcome, warehouse, options)
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -97,10 +104,10 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> int:
     warehouse, settings = Warehouse(spark, options.warehouse), _settings(options)
     reports, stores, listed = [REPORTS[name] for name in options.names], _stores(warehouse), None
     if any(report.listed_by for report in reports):
-        excluded = read_table(spark, options.data, "excluded_source")
+        excluded = _read(spark, options, "excluded_source")
         listed = ensure_reference_combinations(warehouse, stores.flows, excluded, settings)
     inputs = ReportInputs(stores.flows, stores.attributes, listed)
-    return _exit_status(run_reports(reports, inputs, warehouse, settings))
+    return _finish(run_reports(reports, inputs, warehouse, settings), warehouse, options)
 
 
 def _series(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -134,8 +141,17 @@ def _stores(warehouse: Warehouse) -> ReportInputs:
     return ReportInputs(warehouse.flows.read(), warehouse.attributes.read())
 
 
-def _feeds(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
-    return [read_feed(spark, options.data, name) for name in ("datapoint_feed", "attribute_feed")]
+def _read(spark: SparkSession, options: argparse.Namespace, name: str) -> DataFrame:
+    return read_upstream(spark, _upstream(options), name)
+
+
+def _upstream(options: argparse.Namespace) -> Database | str:
+    return _database(options.data, options) if options.data.startswith("jdbc:") else options.data
+
+
+def _database(url: str, options: argparse.Namespace) -> Database:
+    file = options.database_settings
+    return Database(url, **(json.loads(file.read_text()) if file else {}))
 
 
 def _settings(options: argparse.Namespace) -> Settings:
@@ -143,7 +159,12 @@ def _settings(options: argparse.Namespace) -> Settings:
     return Settings(**{name: value for name, value in given.items() if value is not None})
 
 
-def _exit_status(outcome: RunOutcome) -> int:
+def _finish(outcome: RunOutcome, warehouse: Warehouse, options: argparse.Namespace) -> int:
+    """Publish the finished reports if asked to, and return the run's exit status."""
+    if options.publish:
+        database = _database(options.publish, options)
+        for name in outcome.finished:
+            publish_report(database, ReportTables(warehouse, REPORTS[name]))
     failed = ", ".join(outcome.failed) or "none"
     print(f"{len(outcome.finished)} reports finished; failed: {failed}")
     return 1 if outcome.failed else 0
@@ -154,22 +175,33 @@ def _key_and_value(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _settings_arguments() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(add_help=False)
+    add = parser.add_argument
+    add("--run-date", type=parse_date, help="year-month-day that outputs carry; default today")
+    add("--cut-off", type=lambda day: midnight_of(parse_date(day)), help="see only earlier days")
+    add("--tracked-applications", type=lambda text: tuple(text.split(",")), metavar="A,B")
+    add("--horizon", type=int, help="points to forecast and to hold out")
+    add("--length-gate", type=int, help="a series needs more points than this")
+    add("--retention-days", type=int, help="history that the flow store keeps")
+    add("--override-forecast", action="store_true", help="replace even a newer forecast")
+    add("--override-scores", action="store_true", help="replace the score history")
+    add("--scores-only", dest="write_outputs", action="store_false", help="write no other outputs")
+    add("--resume", action="store_true", help="skip reports that finished under this date")
+    return parser
+
+
 def _parser() -> argparse.ArgumentParser:
     data = argparse.ArgumentParser(add_help=False)
-    data.add_argument("--data", required=True, help="folder of the input tables")
+    data.add_argument("--data", required=True, help="folder or JDBC address of the input tables")
+    data.add_argument(
+        "--database-settings", type=Path, help="JSON file with options, quote and connections"
+    )
     warehouse = argparse.ArgumentParser(add_help=False)
     warehouse.add_argument("--warehouse", required=True, help="folder of the stores and outputs")
-    settings = argparse.ArgumentParser(add_help=False)
-    settings.add_argument("--run-date", type=parse_date, help="year-month-day; default today")
-    settings.add_argument(
-        "--cut-off", type=lambda text: midnight_of(parse_date(text)), help="see flows before this"
-    )
-    settings.add_argument("--tracked-applications", type=lambda text: tuple(text.split(",")))
-    for number in ("--horizon", "--length-gate", "--retention-days"):
-        settings.add_argument(number, type=int)
-    for flag in ("--override-forecast", "--override-scores", "--resume"):
-        settings.add_argument(flag, action="store_true")
-    settings.add_argument("--scores-only", dest="write_outputs", action="store_false")
+    publish = argparse.ArgumentParser(add_help=False)
+    publish.add_argument("--publish", help="JDBC address to which finished reports are copied")
+    settings = _settings_arguments()
 
     parser = argparse.ArgumentParser(prog="flowtide", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -185,17 +217,18 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("files")
     load.add_argument("--output", required=True)
     command(_ingest, data, warehouse).add_argument("--retention-days", type=int)
-    run = command(_run, data, warehouse, settings)
+    run = command(_run, data, warehouse, settings, publish)
     run.add_argument("run", choices=["hourly", *_SWITCHED_RUNS])
-    report = command(_report, data, warehouse, settings)
+    report = command(_report, data, warehouse, settings, publish)
     report.add_argument("names", nargs="+", choices=REPORTS, metavar="name")
     series = command(_series, warehouse, settings)
     series.add_argument("name", choices=REPORTS, metavar="name")
     series.add_argument("keys", nargs="+", type=_key_and_value, metavar="key=value")
     series.add_argument("--output", required=True)
-    query = command(_query, data)
+    query = command(_query)
     query.add_argument("name", choices=named_queries(), metavar="name")
-    query.add_argument("--output")
+    query.add_argument("--data", required=True, help="folder of the input tables")
+    query.add_argument("--output", help="new folder for the result; by default it is shown")
     query.add_argument("--format", choices=_FORMATS, default=PARQUET.name)
     command(_unused, warehouse)
     commands.add_parser("list", help="List the jobs that the query command can run.")

@@ -81,7 +81,8 @@ def partial_autocorrelation(
     return (
         long_series(points, keys)
         .withColumns({"n_points": F.size("points").cast("long"), "by_lag": regress("points.value")})
-        .selectExpr(*keys, "n_points", "posexplode(by_lag) AS (position, pacf)")
+        # A plain explode would make Spark run the function again, to filter out empty arrays.
+        .selectExpr(*keys, "n_points", "posexplode_outer(by_lag) AS (position, pacf)")
         .selectExpr(*keys, "position + 1 AS lag", "n_points", "pacf", _BAND)
     )
 

@@ -29,7 +29,8 @@ def search_orders(
         _with_trials(points, keys, orders)
         .withColumn("n_test", F.expr("size(points) - n_train"))
         .withColumn("naive_mse", F.expr(f"{naive_total} / n_test"))
-        .selectExpr(*keys, "n_train", "n_test", "naive_mse", "winner", "explode(trials) AS trial")
+        # A plain explode would make Spark run the search again, to filter out empty arrays.
+        .withColumn("trial", F.explode_outer("trials"))
         .selectExpr(
             *keys,
             *(f"trial.{part}" for part in Order._fields),

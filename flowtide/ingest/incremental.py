@@ -35,6 +35,8 @@ def ingest(
     A backfill takes the whole days before the midnight that precedes the newest flow. With
     ``retention_days`` of ``None`` nothing expires.
     """
+    flow_feed = conform(flow_feed, warehouse.flows.schema)
+    attribute_feed = conform(attribute_feed, warehouse.attributes.schema)
     feeds = ((warehouse.flows, flow_feed), (warehouse.attributes, attribute_feed))
     window = None
     if not all(store.exists() for store, _ in feeds):
@@ -55,7 +57,7 @@ def backfill_window(flows: DataFrame, days: int = RETENTION_DAYS) -> Period | No
     newest = newest_time(flows)
     if newest is None:
         return None
-    last_midnight = int(newest) // DAY_MS * DAY_MS
+    last_midnight = newest // DAY_MS * DAY_MS
     return Period(last_midnight - days * DAY_MS, last_midnight)
 
 

@@ -20,7 +20,7 @@ from flowtide.learning.features import (
     with_split,
 )
 from flowtide.profiling.usage import with_period
-from flowtide.runtime import checkpoint, new_folder, run_together
+from flowtide.runtime import materialize, new_folder, run_together
 from flowtide.sources.formats import JSON
 from flowtide.sources.schemas import USAGE, USAGE_MEASURES
 from flowtide.sources.tables import read_table
@@ -65,7 +65,7 @@ def boosted_response_model(
 
     model = ResponseModel.load(spark, f"{root}/model")
     predictions = model.predict(model.with_features(rows)).selectExpr(*_SCORED_ROW, "predicted")
-    errors = checkpoint(evaluation.with_errors(predictions))
+    errors = materialize(evaluation.with_errors(predictions), "errors")
     JSON.write(evaluation.error_summary(errors), f"{root}/error_summary")
     JSON.write(evaluation.large_errors(errors, large_error), f"{root}/large_errors")
     return errors
@@ -90,7 +90,7 @@ def continue_boosted_model(
     untrained.boost(early, first_boosting).save(spark, f"{root}/first")
 
     first = ResponseModel.load(spark, f"{root}/first")
-    late = checkpoint(first.with_features(rows.where("period = 2")))
+    late = materialize(first.with_features(rows.where("period = 2")), "late-rows")
     late_train = late.where(_IS_TRAIN)
     continued, fresh = run_together(
         spark, [partial(start.boost, late_train, further_boosting) for start in (first, untrained)]
@@ -100,7 +100,7 @@ def continue_boosted_model(
     models = {"pred_first": first, "pred_continued": continued, "pred_fresh": fresh}
     for name, model in models.items():
         late = model.predict(late, name)
-    predictions = checkpoint(late.selectExpr(*_SCORED_ROW, *models))
+    predictions = materialize(late.selectExpr(*_SCORED_ROW, *models), "predictions")
     JSON.write(evaluation.rmse_by_model(predictions, list(models)), f"{root}/rmse")
     return predictions
 

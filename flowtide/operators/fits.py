@@ -25,8 +25,8 @@ from flowtide.runtime import materialize, spread
 FORECAST = "forecast"
 VALID = "valid"
 
-# The most points of one series that a task holds as an array, about 6 MB.
-MOST_PACKED_POINTS = 200_000
+# The most flow rows of one series that are sent to one task; over two years of one per hour.
+MOST_PACKED_POINTS = 20_000
 
 
 @dataclass(frozen=True)

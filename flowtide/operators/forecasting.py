@@ -50,12 +50,8 @@ def predict_plain(fits: DataFrame, keys: Sequence[str], effects: Sequence[str])
     fit_columns = [*keys, "kind", "n_points", "n_fit"]
     fit = ", ".join([*keys, "kind"])
     rows = (
-        fits.selectExpr(
-            *fit_columns,
-            "size(history) AS n_history",
-            "get(history, 0).time_stamp AS origin",
-            "posexplode(concat(history, targets)) AS (position, point)",
-        )
+        fits.selectExpr("*", "size(history) AS n_history", "get(history, 0).time_stamp AS origin")
+        .selectExpr("*", "posexplode(concat(history, targets)) AS (position, point)")
         .selectExpr(
             *fit_columns,
             "point.*",

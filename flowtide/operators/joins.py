@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from flowtide.runtime import fits_broadcast, literal_frame, task_count
 
-ROWS_PER_SALT = 50_000
+ROWS_PER_SALT = 10_000
 
 # Only the busiest keys are salted, which bounds the list that is broadcast. Any other key holds
 # less than a ten-thousandth of the rows and is joined as usual.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from flowtide.runtime import spread
 
-COPIES_PER_TASK = 50_000
+COPIES_PER_TASK = 10_000
 
 
 def missing_rows(
@@ -24,7 +24,9 @@ def missing_rows(
         signed.groupBy(*names)
         .agg(F.sum("_copies").alias("_copies"))
         .where("_copies > 0")
-        .withColumn("_first", F.expr(f"explode(sequence(1, _copies, {copies_per_task}))"))
+        # Lots grow with the square root of a huge count, which keeps both arrays short.
+        .withColumn("_lot", F.expr(f"greatest({copies_per_task}, ceil(sqrt(_copies)))"))
+        .withColumn("_first", F.expr("explode(sequence(1, _copies, _lot))"))
     )
-    copies = F.expr(f"explode(sequence(_first, least(_copies, _first + {copies_per_task - 1})))")
+    copies = F.expr("explode(sequence(_first, least(_copies, _first + _lot - 1)))")
     return spread(lots, ["_first", *names]).withColumn("_copy", copies).select(names)

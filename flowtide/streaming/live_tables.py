@@ -67,6 +67,8 @@ class LiveTable(ABC):
         applied = last_batch(self.result)
         changed = {period_of(s) for s in self.state.segments() if int(s.label("batch")) > applied}
         if changed:
+            # Readers of the result before the current one have had a whole batch to finish.
+            self.result.discard_superseded()
             rows, outdated = self.refresh(changed)
             staged = self.result.stage_by_date(rows, self._days)
             self.result.swap(outdated, staged, batch=batch_id)
