@@ -102,12 +102,7 @@ def prepare_fits(
     return _with_history_and_targets(fits, keys, rules)
 
 
-def prepare_row_fits(
-    points: DataFrame,
-    keys: Sequence[str],
-    rules: FitRules,
-    most_packed_points: int = MOST_PACKED_POINTS,
-) -> DataFrame:
+def prepare_row_fits(points: DataFrame, keys: Sequence[str], rules: FitRules) -> DataFrame:
     """Turn series in which every flow row is a point into fits; the keys must not be null.
 
     The calendar doesn't bound such series, so they are counted first. The rare one that is too
@@ -115,7 +110,7 @@ def prepare_row_fits(
     """
     if rules.last_points:
         raise ValueError("last_points needs series with one point per step")
-    oversized = points.groupBy(*keys).count().where(f"count > {most_packed_points}").select(*keys)
+    oversized = points.groupBy(*keys).count().where(f"count > {MOST_PACKED_POINTS}").select(*keys)
     if oversized.isEmpty():
         return prepare_fits(points, keys, rules)
     oversized = materialize(oversized, "oversized-series")

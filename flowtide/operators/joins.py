@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from flowtide.runtime import fits_broadcast, literal_frame, task_count
 
+# A key with more rows than this is hot, and is dealt out in shares of about this size.
 ROWS_PER_SALT = 10_000
 
 # Only the busiest keys are salted, which bounds the list that is broadcast. Any other key holds
@@ -21,7 +22,6 @@ def lookup_join(
     on: Sequence[str],
     how: str = "left",
     lookup_repeats: bool = False,
-    rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """Join like ``facts.join(lookup, on, how)`` without sending a hot key to one task.
 
@@ -35,8 +35,8 @@ def lookup_join(
     on = list(on)
     if fits_broadcast(lookup):
         return facts.join(lookup, on, how)
-    fact_salts = _hot_keys(facts, on, rows_per_salt)
-    lookup_salts = _hot_keys(lookup, on, rows_per_salt) if lookup_repeats else {}
+    fact_salts = _hot_keys(facts, on)
+    lookup_salts = _hot_keys(lookup, on) if lookup_repeats else {}
     if not fact_salts and not lookup_salts:
         return facts.join(lookup, on, how)
 
@@ -50,21 +50,19 @@ def lookup_join(
     cell = [*on, "_fact_salt", "_lookup_salt"]
     if how == "left" and lookup_salts:
         # A copy of a fact row can miss in its own cell and still match in another.
-        unmatched = lookup_join(
-            facts, lookup.select(on).distinct(), on, "anti", rows_per_salt=rows_per_salt
-        )
+        unmatched = lookup_join(facts, lookup.select(on).distinct(), on, "anti")
         joined = left.join(right, cell).unionByName(unmatched, allowMissingColumns=True)
     else:
         joined = left.join(right, cell, how)
     return joined.drop("_fact_salt", "_lookup_salt")
 
 
-def _hot_keys(frame: DataFrame, on: Sequence[str], rows_per_salt: int) -> dict[int, int]:
+def _hot_keys(frame: DataFrame, on: Sequence[str]) -> dict[int, int]:
     """Map the hash of each hot key to the number of salts that its rows are dealt over."""
-    counts = frame.groupBy(_key_hash(on).alias("_key")).count().where(f"count > {rows_per_salt}")
+    counts = frame.groupBy(_key_hash(on).alias("_key")).count().where(f"count > {ROWS_PER_SALT}")
     busiest = counts.orderBy(F.desc("count"), "_key").take(_MOST_HOT_KEYS)
     most_salts = 4 * task_count(frame.sparkSession)
-    return {key: min(ceil(count / rows_per_salt), most_salts) for key, count in busiest}
+    return {key: min(ceil(count / ROWS_PER_SALT), most_salts) for key, count in busiest}
 
 
 def _salt(

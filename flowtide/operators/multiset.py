@@ -8,9 +8,7 @@ from flowtide.runtime import spread
 COPIES_PER_TASK = 10_000
 
 
-def missing_rows(
-    wanted: DataFrame, present: DataFrame, copies_per_task: int = COPIES_PER_TASK
-) -> DataFrame:
+def missing_rows(wanted: DataFrame, present: DataFrame) -> DataFrame:
     """Return each row as many times as ``wanted`` has it more often than ``present``.
 
     This is ``exceptAll``, except that a row with very many copies is rebuilt by many tasks
@@ -25,7 +23,7 @@ def missing_rows(
         .agg(F.sum("_copies").alias("_copies"))
         .where("_copies > 0")
         # Lots grow with the square root of a huge count, which keeps both arrays short.
-        .withColumn("_lot", F.expr(f"greatest({copies_per_task}, ceil(sqrt(_copies)))"))
+        .withColumn("_lot", F.expr(f"greatest({COPIES_PER_TASK}, ceil(sqrt(_copies)))"))
         .withColumn("_first", F.expr("explode(sequence(1, _copies, _lot))"))
     )
     copies = F.expr("explode(sequence(_first, least(_copies, _first + _lot - 1)))")

@@ -7,9 +7,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from flowtide.operators import fits, joins, multiset
 from flowtide.sources.warehouse import Warehouse
 from tests.hostile import write_hostile_tables
 
+# Thousands of tiny jobs never repay the JVM's optimising compiler.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,6 +24,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", QUICK_START)
         .config("spark.sql.ui.retainedExecutions", "20")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -85,8 +90,11 @@ def side_by_side(request, _computed_cases):
 
 
 @pytest.fixture
-def as_if_large(spark):
-    """Plan as for big tables: nothing is broadcast and small partitions are not merged."""
+def as_if_large(spark, monkeypatch):
+    """Plan as for big tables: nothing is broadcast or merged, and small groups count as hot."""
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
+    monkeypatch.setattr(fits, "MOST_PACKED_POINTS", 100)
+    monkeypatch.setattr(multiset, "COPIES_PER_TASK", 1)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

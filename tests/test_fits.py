@@ -119,7 +119,7 @@ def test_oversized_series_get_the_same_fits(spark, as_if_large, rule):
     points = points_frame(spark, series)
     rules = FitRules(HOUR_MS, 24, 50, forecast_rule=rule, valid_rule=rule, divisor=10)
     packed, distributed = (
-        rows_of(predict_additive(prepare_row_fits(points, ["key"], rules, most), ["key"], MODEL))
-        for most in (10_000, 100)
+        rows_of(predict_additive(prepare(points, ["key"], rules), ["key"], MODEL))
+        for prepare in (prepare_fits, prepare_row_fits)
     )
     assert_same_rows(distributed, packed)

@@ -12,7 +12,10 @@ from flowtide.reports.inputs import ReportInputs, group_by_scan, hourly_table, r
 from flowtide.settings import Settings
 from flowtide.sources.tables import read_table
 
-# Jobs that are one lazy plan from the scan to the result.
+# The one thing that may be broadcast at any scale, since its length has a fixed bound.
+HOT_KEY_LIST = ["_key", "_fact_salts", "_lookup_salts"]
+
+# Jobs whose result's plan reaches back to the scan.
 LAZY_JOBS = [
     "approx_flow_quantiles",
     "approx_users_per_source",
@@ -52,7 +55,10 @@ def steps(plan: str) -> list[str]:
 @pytest.mark.parametrize("name", LAZY_JOBS)
 def test_nothing_is_gathered_or_broadcast_unchecked(spark, data_dir, as_if_large, plan_of, name):
     plan = plan_of(named_queries()[name](spark, data_dir))
-    assert not re.search("SinglePartition|Broadcast|CartesianProduct|BatchEvalPython", plan)
+    assert not re.search("SinglePartition|NestedLoop|CartesianProduct|BatchEvalPython", plan)
+    broadcasts = re.findall(r"BroadcastExchange\nInput \[\d+\]: (.*)", plan)
+    assert len(broadcasts) == steps(plan).count("BroadcastExchange")
+    assert all(re.findall(r"(\w+)#", columns) == HOT_KEY_LIST for columns in broadcasts)
     assert steps(plan).count("ArrowEvalPython") <= 1 + (name == "arima_fitted_values")
 
 

@@ -174,20 +174,23 @@ def test_single_series_by_location_and_unknown_series(spark, hostile_dir):
         queries.single_series_report(spark, hostile_dir, name, {"source": "s2"})
 
 
-def test_requests_get_their_reports_forecast(spark, hostile_dir):
+@pytest.mark.parametrize("large_plans", [False, True])
+def test_requests_get_their_reports_forecast(spark, hostile_dir, request, large_plans):
     folder, reports = folder_at(hostile_dir), {report.code: report for report in HOURLY_REPORTS}
     delivered = {code: predictions(spark, hostile_dir, r.name) for code, r in reports.items()}
+    if large_plans:
+        request.getfixturevalue("as_if_large")
     answers = rows_of(queries.answer_series_requests(spark, hostile_dir))
     compared = set()
-    for request, (number, *answer) in zip(folder.table("series_request"), answers, strict=True):
-        assert number == request["request_id"]
-        if request["report"] not in reports:
+    for call, (number, *answer) in zip(folder.table("series_request"), answers, strict=True):
+        assert number == call["request_id"]
+        if call["report"] not in reports:
             assert answer == ["unknown_report", 0, None, None]
             continue
-        report = reports[request["report"]]
-        if request["target_address"]:
-            request["target_address"] = request["target_address"].replace("!", "/")
-        key = tuple(request[column] for column in report.keys)
+        report = reports[call["report"]]
+        if call["target_address"]:
+            call["target_address"] = call["target_address"].replace("!", "/")
+        key = tuple(call[column] for column in report.keys)
         points = [] if None in key else folder.series(report.name, False).get(key, [])
         last = moment(points[-1][0]) if points else None
         if len(points) <= 1400:
@@ -256,3 +259,11 @@ def test_skill_compares_the_model_with_the_mean_on_the_same_points(spark, data_d
     scores = result.select(*REPORTS[name].keys, "test_rmse", "mean_rmse", "skill")
     assert_same_rows(rows_of(scores), expected)
     assert result.columns[-2:] == ["server_count", "client_count"]
+
+
+@pytest.mark.parametrize(
+    "name", ["hourly_bandwidth_per_app_target", "hourly_users_per_app", "daily_users_per_location"]
+)
+def test_large_plans_find_the_same_fits(spark, hostile_dir, as_if_large, side_by_side, name):
+    rows = side_by_side(lambda report: rows_of(getattr(queries, report)(spark, hostile_dir)))
+    assert_right_targets(rows, hostile_dir, name)
