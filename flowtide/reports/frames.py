@@ -55,4 +55,4 @@ def report_frames(report: Report, points: DataFrame, settings: Settings) -> Repo
     """Fit a report's series once and return its four outputs."""
     predictions = predict_additive(report_fits(report, points, settings), report.keys, report.model)
     data = with_chart_columns(points, report.metric.divisor)
-    return split_outputs(data, checkpoint(predictions.hint("rebalance")), report.keys)
+    return split_outputs(data, checkpoint(predictions.hint("rebalance", *report.keys)), report.keys)

@@ -65,7 +65,7 @@ def answer_requests(
     asked = _name_series(requests)
     wanted = materialize(asked.select(*_REQUESTED_SERIES).distinct(), "requested-series")
     points = materialize(_requested_points(wanted, inputs, settings), "requested-points")
-    predictions = materialize(_predict(points, settings).hint("rebalance"), "requested-predictions")
+    predictions = materialize(_predict(points, settings), "requested-predictions")
     data = points.selectExpr(*_REQUESTED_SERIES, "timestamp_millis(time_stamp) AS ds", "y")
     frames = split_outputs(data, predictions, _REQUESTED_SERIES)
 
@@ -118,4 +118,5 @@ def _predict(points: DataFrame, settings: Settings) -> DataFrame:
     rules = {report.code: report.fit_rules(settings) for report in HOURLY_REPORTS}
     keyed = points.selectExpr(_SERIES, "time_stamp", "value")
     fits = prepare_row_fits(keyed, ["series"], FitRules.chosen_by("series.report", rules))
-    return predict_additive(fits, ["series"], model).select("series.*", "*").drop("series")
+    predictions = predict_additive(fits, ["series"], model).hint("rebalance", "series")
+    return predictions.select("series.*", "*").drop("series")

@@ -13,8 +13,8 @@ from flowtide.sources.schemas import conform
 from flowtide.sources.snapshots import Segment, SnapshotTable
 
 # A write smaller than this would leave a tiny file for each day, so its days share a segment.
-_SMALL_WRITE_BYTES = 1 << 30
-_SMALL_WRITE_DAYS = 14
+SMALL_WRITE_BYTES = 1 << 30
+SMALL_WRITE_DAYS = 14
 
 
 class Period(NamedTuple):
@@ -36,7 +36,7 @@ def period_of(segment: Segment) -> Period:
 
 def days_per_segment(rows: DataFrame) -> int:
     """Choose how many days of ``rows`` go into one segment."""
-    return _SMALL_WRITE_DAYS if estimated_bytes(rows) < _SMALL_WRITE_BYTES else 1
+    return SMALL_WRITE_DAYS if estimated_bytes(rows) < SMALL_WRITE_BYTES else 1
 
 
 def newest_time(rows: DataFrame) -> int | None:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from flowtide.operators import fits, joins, multiset
+from flowtide.sources import stores
 from flowtide.sources.warehouse import Warehouse
 from tests.hostile import write_hostile_tables
 
@@ -95,6 +96,7 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
     monkeypatch.setattr(fits, "MOST_PACKED_POINTS", 100)
     monkeypatch.setattr(multiset, "COPIES_PER_TASK", 1)
+    monkeypatch.setattr(stores, "SMALL_WRITE_BYTES", 0)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
