@@ -3,7 +3,7 @@
 Everything is integer arithmetic, so results don't depend on the session's time zone.
 """
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -46,3 +46,8 @@ def midnight_of(day: date) -> int:
 def date_of(millis: int) -> date:
     """Return the date of a time given in epoch milliseconds."""
     return EPOCH + timedelta(days=millis // DAY_MS)
+
+
+def parse_date(text: str) -> date:
+    """Parse year-month-day; anything else is a ``ValueError``."""
+    return datetime.strptime(text, "%Y-%m-%d").date()

@@ -1,11 +1,11 @@
 """Questions to a score table, such as the one that every report appends to."""
 
 from collections.abc import Sequence
-from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowtide.functions.epoch import parse_date
 from flowtide.operators.joins import lookup_join
 from flowtide.operators.quantiles import describe
 from flowtide.operators.ranking import with_rank
@@ -29,11 +29,6 @@ _STATISTICS = {
 }
 
 
-def parse_date(text: str) -> date:
-    """Parse year-month-day; anything else is a ``ValueError``."""
-    return datetime.strptime(text, "%Y-%m-%d").date()
-
-
 def run_summary(scores: DataFrame, start: str, end: str, reports: Sequence[str]) -> DataFrame:
     """Give eight statistics of every score, per report and date from ``start`` up to ``end``."""
     in_range = (F.col("run_date") >= parse_date(start)) & (F.col("run_date") < parse_date(end))

@@ -63,7 +63,7 @@ class ResponseModel:
         folder = Folder(spark, root)
         if not folder.exists("complete"):
             raise FileNotFoundError(f"no complete model in {root}")
-        paths = [folder.path(f"trees/{name}") for name in folder.names("trees")]
+        paths = [folder.path(f"trees/{name}") for name in folder.subfolders("trees")]
         ensembles = run_together(spark, [partial(GBTRegressionModel.load, path) for path in paths])
         return cls(Codebook(spark, folder.path("codes")), tuple(ensembles))
 

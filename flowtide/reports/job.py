@@ -52,11 +52,6 @@ class ReportTables:
         table = getattr(self, output)
         return SnapshotTable(table.spark, f"{table.folder.root}_csv", table.schema, CSV)
 
-    def all(self) -> list[SnapshotTable]:
-        """Return the four outputs and their CSV copies."""
-        outputs = ReportFrames._fields
-        return [*(getattr(self, output) for output in outputs), *map(self.csv, outputs)]
-
     def next_run(self, settings: Settings) -> Run:
         """Name the coming run, one attempt after the last that delivered on its date."""
         delivered = (*self.forecast.runs(), *self.scores.runs())

@@ -23,10 +23,11 @@ class Folder:
 
     def names(self, relative: str) -> list[str]:
         """List a subfolder; one that doesn't exist is empty."""
-        if not self.exists(relative):
-            return []
-        entries = self._files.listStatus(self._locate(relative))
-        return sorted(entries[index].getPath().getName() for index in range(len(entries)))
+        return sorted(entry.getPath().getName() for entry in self._entries(relative))
+
+    def subfolders(self, relative: str) -> list[str]:
+        """List only the folders in a subfolder."""
+        return sorted(e.getPath().getName() for e in self._entries(relative) if e.isDirectory())
 
     def read_text(self, relative: str) -> str:
         """Read a small file."""
@@ -51,5 +52,8 @@ class Folder:
         """Remove a subfolder that the caller has made."""
         self._files.delete(self._locate(relative), True)
 
+    def _entries(self, relative: str) -> list:
+        return list(self._files.listStatus(self._locate(relative))) if self.exists(relative) else []
+
     def _locate(self, relative: str):
         return self._hadoop_path(self.path(relative))

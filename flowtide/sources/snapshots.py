@@ -23,6 +23,8 @@ from flowtide.sources.folder import Folder
 from flowtide.sources.formats import PARQUET, FileFormat
 from flowtide.sources.schemas import TEXT, columns, conform
 
+COMMITS = "commits"
+
 _LABEL_PREFIX = "by_"
 _EMPTY_LABEL = "__HIVE_DEFAULT_PARTITION__"
 
@@ -155,16 +157,16 @@ class SnapshotTable:
         unused, pending = [], ["data"]
         while pending:
             parent = pending.pop()
-            for name in self.folder.names(parent):
+            for name in self.folder.subfolders(parent):
                 child = f"{parent}/{name}"
                 if any(path.startswith(f"{child}/") for path in live):
                     pending.append(child)
-                elif child not in live and not name.startswith(("_", ".")):
+                elif child not in live:
                     unused.append(self.folder.path(child))
         return sorted(unused)
 
     def _load_newest(self) -> Snapshot:
-        commits = [name for name in self.folder.names("commits") if name.endswith(".json")]
+        commits = [name for name in self.folder.names(COMMITS) if name.endswith(".json")]
         if not commits:
             return Snapshot()
         version = int(commits[-1].removesuffix(".json"))
@@ -173,4 +175,4 @@ class SnapshotTable:
 
 
 def _commit_file(version: int) -> str:
-    return f"commits/{version:010d}.json"
+    return f"{COMMITS}/{version:010d}.json"

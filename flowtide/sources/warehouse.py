@@ -1,11 +1,13 @@
 """Where the stores and control tables of one installation lie."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from flowtide.runtime import new_folder
 from flowtide.sources import schemas
+from flowtide.sources.folder import Folder
 from flowtide.sources.run_tables import PER_DATE, RunTable
-from flowtide.sources.snapshots import SnapshotTable
+from flowtide.sources.snapshots import COMMITS, SnapshotTable
 from flowtide.sources.stores import TimeStore
 
 
@@ -33,10 +35,19 @@ class Warehouse:
         """Return an empty warehouse in the cluster's shared folder."""
         return cls(spark, new_folder(spark, "warehouse"))
 
-    def tables(self) -> list[SnapshotTable]:
-        """Return the stores and control tables."""
-        return [table for table in vars(self).values() if isinstance(table, SnapshotTable)]
-
     def path(self, name: str) -> str:
         """Return the folder of a table."""
         return f"{self.root}/{name}"
+
+    def unused_paths(self) -> list[str]:
+        """List the expired, replaced and abandoned folders of every table under the root."""
+        folder, unused, pending = Folder(self.spark, self.root), [], [""]
+        while pending:
+            parent = pending.pop()
+            names = folder.subfolders(parent)
+            if COMMITS in names:
+                table = SnapshotTable(self.spark, folder.path(parent), StructType())
+                unused += table.unused_paths()
+            else:
+                pending += [f"{parent}{name}/" for name in names]
+        return sorted(unused)

@@ -6,7 +6,7 @@ store instead: a batch appends its own sums, and only the days that it touches a
 
 from abc import ABC, abstractmethod
 from collections import Counter
-from collections.abc import Collection, Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from flowtide.runtime import with_known_size
 from flowtide.settings import TRACKED_APPLICATIONS
 from flowtide.sources.schemas import BIGINT, TEXT, columns
 from flowtide.sources.snapshots import Segment
-from flowtide.sources.stores import Period, TimeStore, period_of
+from flowtide.sources.stores import TimeStore, period_of
 from flowtide.streaming.sinks import last_batch, start_batches
 
 # The sums of a period are merged once this many batches have added to it.
@@ -65,11 +65,11 @@ class LiveTable(ABC):
         if batch_id > last_batch(self.state):
             self._store_sums(self.contributions(flows), batch_id)
         applied = last_batch(self.result)
-        changed = {period_of(s) for s in self.state.segments() if int(s.label("batch")) > applied}
-        if changed:
+        pending = [s for s in self.state.segments() if int(s.label("batch")) > applied]
+        if pending:
             # Readers of the result before the current one have had a whole batch to finish.
             self.result.discard_superseded()
-            rows, outdated = self.refresh(changed)
+            rows, outdated = self.refresh(pending)
             staged = self.result.stage_by_date(rows, self._days)
             self.result.swap(outdated, staged, batch=batch_id)
 
@@ -79,8 +79,9 @@ class LiveTable(ABC):
             self._store_sums(self.state.read(crowded), batch_id, replacing=crowded)
             self.state.discard_superseded()
 
-    def refresh(self, changed: Collection[Period]) -> tuple[DataFrame, Iterable[Segment]]:
-        """Return the new result rows, and the result's segments that they replace."""
+    def refresh(self, pending: Sequence[Segment]) -> tuple[DataFrame, Sequence[Segment]]:
+        """Given the newest sums, return new result rows and the segments that they replace."""
+        changed = set(map(period_of, pending))
         totals = self._add_up(self.state.read(self.state.overlapping(changed)))
         return self.derive(totals), self.result.overlapping(changed)
 
@@ -148,6 +149,16 @@ class UsersPerLocation(LiveTable):
     def derive(self, totals: DataFrame) -> DataFrame:
         return totals.groupBy("location", "time_stamp").agg(F.expr("count(*) AS user_count"))
 
+    def refresh(self, pending: Sequence[Segment]) -> tuple[DataFrame, Sequence[Segment]]:
+        """Recount only the hours that received rows, since a day holds all its endpoints."""
+        counts, outdated = super().refresh(pending)
+        if not outdated:
+            return counts, outdated
+        hours = self.state.read(pending).select("time_stamp").distinct().collect()
+        received = F.col("time_stamp").isin([hour for (hour,) in hours])
+        untouched = self.result.read(outdated).where(~received)
+        return counts.where(received).unionByName(untouched), outdated
+
 
 class RecentResponsePoints(_TrackedLiveTable):
     """The newest hourly mean response times of each series: the 48-hour report's input."""
@@ -166,14 +177,14 @@ class RecentResponsePoints(_TrackedLiveTable):
         measured = totals.where("app_rsp_time != 0")
         return measured.selectExpr(*self.keys, "time_stamp", "app_rsp_time / n_rows AS y")
 
-    def refresh(self, changed: Collection[Period]) -> tuple[DataFrame, Iterable[Segment]]:
+    def refresh(self, pending: Sequence[Segment]) -> tuple[DataFrame, Sequence[Segment]]:
         """Choose among the changed days and the points kept so far.
 
         Older hours matter only if a kept point vanishes, which takes late rows that cancel its
         mean to zero. Then all sums are read again.
         """
-        is_changed = period_start(days=self._days).isin([period.start for period in changed])
-        points, _ = super().refresh(changed)
+        is_changed = period_start(days=self._days).isin([period_of(s).start for s in pending])
+        points, _ = super().refresh(pending)
         kept = self.result.read().select(points.columns)
         if kept.where(is_changed).join(points, [*self.keys, "time_stamp"], "anti").isEmpty():
             points = points.unionByName(kept.where(~is_changed))

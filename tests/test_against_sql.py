@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 import flowtide
-from flowtide.cli import named_queries
+from flowtide.queries import named_queries
 from tests.support import assert_matches_sql
 
 STATEMENTS = {file.stem: file for file in sorted(Path(flowtide.__file__).parent.glob("*/*.sql"))}

@@ -2,7 +2,7 @@
 
 import pytest
 
-from flowtide.cli import named_queries
+from flowtide.queries import named_queries
 from tests.support import rows_of, write_tables
 
 # The jobs that give one row for each report, measure or feature, whatever the data.

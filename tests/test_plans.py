@@ -4,9 +4,9 @@ import re
 
 import pytest
 
-from flowtide.cli import named_queries
 from flowtide.operators.forecasting import predict_additive
 from flowtide.plans.catalog import NIGHTLY_REPORTS, REPORTS
+from flowtide.queries import named_queries
 from flowtide.reports.frames import report_fits
 from flowtide.reports.inputs import ReportInputs, group_by_scan, hourly_table, report_points
 from flowtide.settings import Settings

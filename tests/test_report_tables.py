@@ -31,6 +31,11 @@ def inputs(spark) -> ReportInputs:
     return ReportInputs(flows_frame(spark, rows))
 
 
+def every_table(tables: job.ReportTables) -> list[SnapshotTable]:
+    outputs = ReportFrames._fields
+    return [*(getattr(tables, output) for output in outputs), *map(tables.csv, outputs)]
+
+
 def runs_in(table) -> list[tuple]:
     return rows_of(table.read().select("run_date", "attempt").distinct())
 
@@ -58,7 +63,7 @@ def test_hourly_reruns_append_scores_unless_overridden(warehouse, inputs):
     for _ in range(2):
         tables = job.run_report(HOURLY, inputs, warehouse, scores_only)
     assert runs_in(tables.scores) == [(MONDAY, 1), (MONDAY, 2)]
-    assert [table for table in tables.all() if table.exists()] == [tables.scores]
+    assert [table for table in every_table(tables) if table.exists()] == [tables.scores]
     assert warehouse.run_times.read().count() == 1
 
     job.run_report(HOURLY, inputs, warehouse, replace(scores_only, override_scores=True))
@@ -79,11 +84,11 @@ def test_dated_reports_keep_one_forecast_and_one_score_per_date(warehouse, input
 
 def test_a_stopped_report_leaves_the_previous_outputs(warehouse, inputs, monkeypatch):
     tables = job.run_report(TRACKED, inputs, warehouse, SETTINGS)
-    before = [table.snapshot() for table in tables.all()]
+    before = [table.snapshot() for table in every_table(tables)]
     monkeypatch.setattr(job, "report_frames", stop)
     with pytest.raises(Stop):
         job.run_report(TRACKED, inputs, warehouse, replace(SETTINGS, run_date=TUESDAY))
-    assert [table.snapshot() for table in tables.all()] == before
+    assert [table.snapshot() for table in every_table(tables)] == before
 
 
 def test_a_failed_report_stops_no_other_and_a_restart_completes_the_run(warehouse, inputs):
