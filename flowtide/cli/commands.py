@@ -99,8 +99,8 @@ def summary(options: Namespace) -> None:
     warehouse = _warehouse(options)
     of_mode = [each for each in REPORTS.values() if each.mode.name == options.mode]
     scores = union_all(ReportTables(warehouse, each).scores.read() for each in of_mode)
-    codes = [each.code for each in of_mode]
-    _show_or_write(run_summary(scores, options.start, options.end, codes), options)
+    statistics = run_summary(scores, options.start, options.end, [each.code for each in of_mode])
+    _show_or_write(statistics.orderBy("report", "run_date", "statistic"), options)
 
 
 def stream(options: Namespace) -> None:

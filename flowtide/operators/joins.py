@@ -6,7 +6,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowtide.runtime import fits_broadcast, literal_frame, task_count
+from flowtide.runtime import estimated_bytes, fits_broadcast, literal_frame, task_count
 
 # A key with more rows than this is hot, and is dealt out in shares of about this size.
 ROWS_PER_SALT = 10_000
@@ -15,6 +15,10 @@ ROWS_PER_SALT = 10_000
 # less than a ten-thousandth of the rows and is joined as usual.
 _MOST_HOT_KEYS = 10_000
 
+# How much of a frame is counted to find its hot keys.
+_COUNTED_BYTES = 1 << 30
+_LEAST_COUNTED_SHARE = 0.001
+
 
 def lookup_join(
     facts: DataFrame,
@@ -58,11 +62,16 @@ def lookup_join(
 
 
 def _hot_keys(frame: DataFrame, on: Sequence[str]) -> dict[int, int]:
-    """Map the hash of each hot key to the number of salts that its rows are dealt over."""
-    counts = frame.groupBy(_key_hash(on).alias("_key")).count().where(f"count > {ROWS_PER_SALT}")
-    busiest = counts.orderBy(F.desc("count"), "_key").take(_MOST_HOT_KEYS)
-    most_salts = 4 * task_count(frame.sparkSession)
-    return {key: min(ceil(count / ROWS_PER_SALT), most_salts) for key, count in busiest}
+    """Map the hash of each hot key to the number of salts that its rows are dealt over.
+
+    The counts of a large frame are estimated. They decide only where rows are joined, not which.
+    """
+    share = min(max(_COUNTED_BYTES / max(estimated_bytes(frame), 1), _LEAST_COUNTED_SHARE), 1)
+    keys = frame.select(_key_hash(on).alias("_key"))
+    counts = (keys.sample(share, seed=0) if share < 1 else keys).groupBy("_key").count()
+    per_salt, most_salts = ROWS_PER_SALT * share, 4 * task_count(frame.sparkSession)
+    busiest = counts.where(f"count > {per_salt}").orderBy(F.desc("count"), "_key")
+    return {key: min(ceil(n / per_salt), most_salts) for key, n in busiest.take(_MOST_HOT_KEYS)}
 
 
 def _salt(

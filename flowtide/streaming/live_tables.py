@@ -1,7 +1,8 @@
 """Result tables that follow a stream of flows and never drop a late row.
 
-Without a watermark Spark's state store would grow for ever. The running sums live in a dated
-store instead: a batch appends its own sums, and only the days that it touches are recomputed.
+That rules out a watermark, and without one executors would hold the state of all history. The
+running sums live in a dated store instead: a batch appends its own sums, and only the days that it
+touches are read and recomputed.
 """
 
 from abc import ABC, abstractmethod
@@ -23,7 +24,7 @@ from flowtide.settings import TRACKED_APPLICATIONS
 from flowtide.sources.schemas import BIGINT, TEXT, columns
 from flowtide.sources.snapshots import Segment
 from flowtide.sources.stores import TimeStore, period_of
-from flowtide.streaming.sinks import last_batch, start_batches
+from flowtide.streaming.sinks import is_new_batch, last_batch, start_batches
 
 # The sums of a period are merged once this many batches have added to it.
 MOST_SEGMENTS_PER_PERIOD = 16
@@ -62,29 +63,33 @@ class LiveTable(ABC):
 
     def apply(self, flows: DataFrame, batch_id: int) -> None:
         """Take in one batch; after a stop at any step, the same call finishes the rest."""
-        if batch_id > last_batch(self.state):
+        if is_new_batch(self.state, batch_id):
             self._store_sums(self.contributions(flows), batch_id)
+        self._update_result(batch_id)
+        self._compact_sums(batch_id)
+
+    def refresh(self, pending: Sequence[Segment]) -> tuple[DataFrame, Sequence[Segment]]:
+        """Given the newest sums, return new result rows and the segments that they replace."""
+        changed = set(map(period_of, pending))
+        totals = self._add_up(self.state.read(self.state.overlapping(changed)))
+        return self.derive(totals), self.result.overlapping(changed)
+
+    def _update_result(self, batch_id: int) -> None:
         applied = last_batch(self.result)
         pending = [s for s in self.state.segments() if int(s.label("batch")) > applied]
         if pending:
             # Readers of the result before the current one have had a whole batch to finish.
             self.result.discard_superseded()
             rows, outdated = self.refresh(pending)
-            staged = self.result.stage_by_date(rows, self._days)
-            self.result.swap(outdated, staged, batch=batch_id)
+            self.result.swap(outdated, self.result.stage_by_date(rows, self._days), batch=batch_id)
 
+    def _compact_sums(self, batch_id: int) -> None:
         sizes = Counter(map(period_of, self.state.segments()))
         crowded = self.state.overlapping(p for p in sizes if sizes[p] >= MOST_SEGMENTS_PER_PERIOD)
         if crowded:
             self._store_sums(self.state.read(crowded), batch_id, replacing=crowded)
             self.state.discard_superseded()
 
-    def refresh(self, pending: Sequence[Segment]) -> tuple[DataFrame, Sequence[Segment]]:
-        """Given the newest sums, return new result rows and the segments that they replace."""
-        changed = set(map(period_of, pending))
-        totals = self._add_up(self.state.read(self.state.overlapping(changed)))
-        return self.derive(totals), self.result.overlapping(changed)
-
     def _add_up(self, rows: DataFrame) -> DataFrame:
         totals = (F.expr(f"sum({name}) AS {name}") for name in self.sums)
         return rows.groupBy(*self.keys, "time_stamp").agg(*totals)

@@ -19,6 +19,13 @@ def last_batch(table: SnapshotTable) -> int:
     return table.snapshot().notes.get("batch", -1)
 
 
+def is_new_batch(table: SnapshotTable, batch_id: int) -> bool:
+    """Tell whether a batch still has to be stored; only the newest one can come again."""
+    if batch_id < last_batch(table):
+        raise RuntimeError(f"the saved progress of {table.folder.root} is older than its rows")
+    return batch_id > last_batch(table)
+
+
 def start_batches(
     stream: DataFrame,
     table: SnapshotTable,
@@ -42,7 +49,7 @@ def ingest_stream(store: TimeStore, feed: DataFrame, interval: str | None = None
     mark = store.snapshot().notes["mark"]
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > last_batch(store):
+        if is_new_batch(store, batch_id):
             store.append(batch, batch=batch_id)
 
     new_rows = feed if mark is None else feed.where(f"time_stamp > {mark}")

@@ -102,6 +102,21 @@ def test_fits_with_too_few_points_predict_nothing(spark):
     assert kinds == {("10", "forecast"), ("12", "forecast"), ("13", "forecast"), ("13", "valid")}
 
 
+def test_one_pass_can_apply_each_series_own_rules(spark):
+    points = points_frame(spark, dict.fromkeys(["masked", "halved"], [2, 2, 2, 2, 90]))
+    rules = {
+        "masked": replace(RULES, forecast_rule=OutlierRule.MEDIAN),
+        "halved": replace(RULES, divisor=2),
+    }
+    fits = prepare_fits(points, ["key"], FitRules.chosen_by("key", rules), [FORECAST])
+    assert rows_of(fits.select("key", "history.y")) == [
+        ("halved", [1.0, 1.0, 1.0, 1.0, 45.0]),
+        ("masked", [2.0, 2.0, 2.0, 2.0]),
+    ]
+    with pytest.raises(ValueError, match="may differ only"):
+        FitRules.chosen_by("key", {**rules, "longer": replace(RULES, horizon=9)})
+
+
 @pytest.mark.parametrize("rule", OutlierRule)
 def test_oversized_series_get_the_same_fits(spark, as_if_large, rule):
     dice = random.Random(2)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from flowtide.history import scores
 from flowtide.plans.catalog import REPORTS
-from flowtide.reports import combinations, job, queries
+from flowtide.reports import combinations, job, on_demand, queries
 from flowtide.reports.frames import ReportFrames
 from flowtide.reports.inputs import ReportInputs
 from flowtide.settings import Settings
@@ -124,3 +124,24 @@ def test_only_tracked_combinations_are_rebuilt(spark, warehouse, inputs):
     assert combinations.rebuild_tracked_combinations(warehouse, inputs.flows, SETTINGS).count() == 1
     others = replace(SETTINGS, tracked_applications=("dns",))
     assert combinations.rebuild_tracked_combinations(warehouse, inputs.flows, others).isEmpty()
+
+
+def test_only_requested_series_are_fitted_and_written(spark, inputs, tmp_path):
+    calls = [("p8", "long"), ("p8", "long"), ("p9", "short"), ("p0", "long")]
+    rows = [{"request_id": n, "report": r, "source": s} for n, (r, s) in enumerate(calls)]
+    inputs = replace(inputs, attributes=frame(spark, [], schemas.ATTRIBUTE))
+    requests = frame(spark, rows, schemas.REQUEST)
+    answers, frames = on_demand.answer_requests(requests, inputs, SETTINGS)
+    assert [row[1] for row in rows_of(answers)] == ["ok", "ok", "too_short", "unknown_report"]
+
+    on_demand.write_json(frames, str(tmp_path))
+    written = {
+        output: rows_of(spark.read.json(f"{tmp_path}/{output}").groupBy("report", "source").count())
+        for output in ReportFrames._fields
+    }
+    assert written == {
+        "data": [("p8", "long", 21), ("p9", "short", 20)],
+        "valid": [("p8", "long", 4)],
+        "forecast": [("p8", "long", 4)],
+        "scores": [("p8", "long", 1)],
+    }

@@ -126,6 +126,15 @@ def test_trim_gives_nothing_up_if_rows_went_missing(spark, warehouse, monkeypatc
     assert stored_hours(warehouse.flows) == [4, 5, DAYS_90 + 5]
 
 
+def test_a_commit_is_never_overwritten_and_readers_see_new_ones(spark, warehouse):
+    reader = Warehouse(spark, warehouse.root).flows
+    assert not reader.exists()
+    warehouse.flows.append(flows_at(spark, 1))
+    with pytest.raises(FileExistsError):
+        reader.folder.publish_text("commits/0000000001.json", "{}")
+    assert reader.high_water_mark() == at(1)
+
+
 def test_run_table_shows_one_whole_run_at_any_moment(spark, tmp_path, monkeypatch):
     table = RunTable(spark, str(tmp_path), schemas.RUN_TIME, PER_REPORT)
     minutes = spark.range(2).selectExpr("id AS minutes")
