@@ -34,9 +34,10 @@ class Boosting:
     seed: int = 0
 
     def estimator(self, n_rows: int) -> GBTRegressor:
-        """Return an estimator that learns the column ``residual`` from ``n_rows`` rows."""
+        """Return an estimator that learns ``residual`` from ``n_rows`` weighted examples."""
         return GBTRegressor(
             labelCol="residual",
+            weightCol="count",
             lossType="squared",
             maxIter=self.trees,
             maxDepth=self.max_depth,
@@ -92,14 +93,20 @@ class ResponseModel:
         return rows
 
     def boost(self, train: DataFrame, boosting: Boosting) -> "ResponseModel":
-        """Return this model plus more trees that are fitted to its residuals on ``train``."""
-        residual = f"{LABEL} - predicted AS residual"
-        examples = checkpoint(self.predict(train).selectExpr("features", residual))
+        """Return this model plus more trees that are fitted to its residuals on ``train``.
+
+        Copies become one weighted example, and examples are placed and ordered by their content,
+        so the trees don't depend on the order or the files in which the rows come.
+        """
+        example = ["features", "residual"]
+        residuals = self.predict(train).withColumn("residual", F.expr(f"{LABEL} - predicted"))
+        examples = checkpoint(residuals.groupBy(example).count())
         n_rows = examples.count()
         if n_rows == 0:
             return self
         tasks = min(ceil(n_rows / _ROWS_PER_TASK), task_count(train.sparkSession))
-        ensemble = boosting.estimator(n_rows).fit(examples.repartition(tasks))
+        ordered = examples.repartition(tasks, *example).sortWithinPartitions(example)
+        ensemble = boosting.estimator(n_rows).fit(ordered)
         return ResponseModel(self.codebook, (*self.ensembles, ensemble))
 
     def feature_importance(self, spark: SparkSession) -> DataFrame:

@@ -58,7 +58,7 @@ def test_model_beats_the_mean_on_held_out_rows(spark, data_dir, tmp_path):
     assert listed == sum(abs(actual - predicted) > 100 for _, actual, predicted in rows) > 0
 
 
-def test_test_labels_never_reach_the_model(spark, tmp_path):
+def test_neither_test_labels_nor_row_order_reach_the_model(spark, tmp_path):
     def predict(name: str, rows: list[dict]) -> list[tuple]:
         folder = write_tables(tmp_path / name, application_usage=rows)
         result = queries.boosted_response_model(spark, folder, boosting=FEW_TREES)
@@ -68,7 +68,7 @@ def test_test_labels_never_reach_the_model(spark, tmp_path):
     original = predict("original", rows)
     for row, (_, split, _) in zip(rows, original, strict=True):
         row["app_rsp_time"] += 999 * (split == "test")
-    assert predict("relabelled", rows) == original
+    assert predict("relabelled", rows[::-1]) == original
 
 
 def test_continued_model_keeps_its_trees_and_learns_the_drift(spark, tmp_path):
