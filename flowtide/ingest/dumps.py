@@ -99,8 +99,9 @@ def _load(
     )
     if n_stored + n_rejected != n_lines:
         raise RuntimeError(f"{n_stored} stored and {n_rejected} rejected of {n_lines} lines")
-    table.commit(staged)
-    log.info("stored %d lines and rejected %d in %s", n_stored, n_rejected, root)
+    table.commit(staged, n_stored=n_stored, n_rejected=n_rejected)
+    level = logging.WARNING if n_rejected else logging.INFO
+    log.log(level, "stored %d lines and rejected %d in %s", n_stored, n_rejected, root)
     return Load(
         stored.select("line_id", *schema.names),
         quarantined.select(*schemas.DUMP.names, "status"),

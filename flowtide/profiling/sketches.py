@@ -10,11 +10,10 @@ from flowtide.functions.epoch import DAY_MS
 # HyperLogLog with 2^13 registers has a standard error of about 1.2%.
 _LOG2_REGISTERS = 13
 
-# Ranks are off by at most one part in this many.
-_QUANTILE_ACCURACY = 10_000
+# A KLL sketch of this size is exact up to as many values, and within 0.04% in rank beyond.
+_QUANTILE_SKETCH_SIZE = 8192
 
-# The quantile sketch holds doubles, which cannot tell all larger whole numbers apart.
-_EXACT_IN_DOUBLE = 2**53
+_SKETCHES_PER_MERGE = 1000
 
 
 def distinct_users(flows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -34,32 +33,26 @@ def distinct_users(flows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def positive_quantiles(
     table: DataFrame, keys: Sequence[str], measures: Sequence[str], percents: Sequence[int]
 ) -> DataFrame:
-    """Estimate quantiles of each measure's positive values; every estimate is one of them."""
+    """Estimate quantiles of each measure's positive values; every estimate is one of them.
+
+    A busy group gets a sketch from every task of the scan, so they are merged in two steps.
+    """
     group = [*keys, "measure"]
-    fractions = [percent / 100 for percent in percents]
-    estimates = (
-        _values_from(table, keys, measures, 1)
+    sketches = (
+        table.withColumn("bundle", F.expr(f"spark_partition_id() div {_SKETCHES_PER_MERGE}"))
+        .unpivot([*keys, "bundle"], list(measures), "measure", "value")
+        .where("value > 0")
+        .groupBy(*group, "bundle")
+        .agg(F.expr(f"kll_sketch_agg_bigint(value, {_QUANTILE_SKETCH_SIZE}) AS sketch"))
         .groupBy(group)
-        .agg(
-            F.expr("count(*) AS n_values"),
-            F.percentile_approx(F.expr("double(value)"), fractions, _QUANTILE_ACCURACY).alias("at"),
-        )
-        .withColumn("percent", F.lit(list(percents)))
-        .selectExpr(*group, "n_values", "inline(arrays_zip(percent, at))")
-    )
-    # This second scan skips every file whose statistics rule such huge values out.
-    huge = (
-        _values_from(table, keys, measures, _EXACT_IN_DOUBLE)
-        .groupBy(*group, F.expr("double(value) AS at"))
-        .agg(F.expr("min(value) AS value"))
+        .agg(F.expr("kll_merge_agg_bigint(sketch) AS sketch"))
     )
-    return estimates.join(huge, [*group, "at"], "left").selectExpr(
-        *group, "percent", "n_values", "coalesce(value, try_cast(at AS bigint)) AS estimate"
+    ranks = ", ".join(f"{percent} / 100" for percent in percents)
+    estimates = sketches.select(
+        *group,
+        F.lit(list(percents)).alias("percent"),
+        F.expr("kll_sketch_get_n_bigint(sketch) AS n_values"),
+        F.expr(f"kll_sketch_get_quantile_bigint(sketch, array({ranks})) AS estimate"),
     )
-
-
-def _values_from(
-    table: DataFrame, keys: Sequence[str], measures: Sequence[str], least: int
-) -> DataFrame:
-    rows = table.where(" OR ".join(f"{name} >= {least}" for name in measures))
-    return rows.unpivot(list(keys), list(measures), "measure", "value").where(f"value >= {least}")
+    by_percent = estimates.selectExpr(*group, "n_values", "inline(arrays_zip(percent, estimate))")
+    return by_percent.select(*group, "percent", "n_values", "estimate")

@@ -219,18 +219,23 @@ def run_nightly_reports(
     return summary if ran else summary.where("false")
 
 
-def reference_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
+def reference_combinations(
+    spark: SparkSession, data_dir: str, settings: Settings | None = None
+) -> DataFrame:
     """Build the table of combinations with enough measured history to forecast."""
     flows = read_table(spark, data_dir, "datapoint")
     excluded = read_table(spark, data_dir, "excluded_source")
-    warehouse = Warehouse.fresh(spark)
-    return combinations.ensure_reference_combinations(warehouse, flows, excluded, Settings())
+    warehouse, settings = Warehouse.fresh(spark), settings or Settings()
+    return combinations.ensure_reference_combinations(warehouse, flows, excluded, settings)
 
 
-def tracked_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
+def tracked_combinations(
+    spark: SparkSession, data_dir: str, settings: Settings | None = None
+) -> DataFrame:
     """Rebuild the table of combinations with enough history among the tracked applications."""
     flows = read_table(spark, data_dir, "datapoint")
-    return combinations.rebuild_tracked_combinations(Warehouse.fresh(spark), flows, Settings())
+    warehouse, settings = Warehouse.fresh(spark), settings or Settings()
+    return combinations.rebuild_tracked_combinations(warehouse, flows, settings)
 
 
 def list_available_combinations(spark: SparkSession, data_dir: str) -> DataFrame:

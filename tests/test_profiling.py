@@ -4,6 +4,7 @@ import random
 from bisect import bisect_left, bisect_right
 
 import pytest
+from pyspark.sql import functions as F
 
 from flowtide.profiling import columns, queries, sketches, usage
 from flowtide.runtime import literal_frame
@@ -47,6 +48,14 @@ def test_quantile_estimates_are_values_of_nearly_the_right_rank(spark, odd_dir):
         assert smaller <= rank + slack and not_larger >= rank - slack
 
 
+def test_quantile_sketches_stay_accurate_through_both_merges(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "_SKETCHES_PER_MERGE", 6)
+    table = spark.range(1, 2_000_001, 1, 40).withColumn("g", F.lit("all"))
+    rows = rows_of(sketches.positive_quantiles(table, ["g"], ["id"], [25, 50, 98]))
+    assert [row[2:4] for row in rows] == [(percent, 2_000_000) for percent in (25, 50, 98)]
+    assert [row[4] for row in rows] == pytest.approx([500_000, 1_000_000, 1_960_000], abs=2000)
+
+
 def test_quantile_estimates_of_huge_values_are_not_rounded(spark):
     table = literal_frame(spark, [("a", 2**60 + 1), ("b", 2**63 - 1)], "g string, x bigint")
     estimates = sketches.positive_quantiles(table, ["g"], ["x"], [50]).select("estimate")
