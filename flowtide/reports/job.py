@@ -117,9 +117,16 @@ def run_report(
 
 
 def run_reports(
-    reports: Sequence[Report], inputs: ReportInputs, warehouse: Warehouse, settings: Settings
+    reports: Sequence[Report],
+    inputs: ReportInputs,
+    warehouse: Warehouse,
+    settings: Settings,
+    shared_table: Callable[[Sequence[Report]], DataFrame] | None = None,
 ) -> RunOutcome:
-    """Run reports side by side, sharing scans; one that fails doesn't stop the others."""
+    """Run reports side by side; one that fails doesn't stop the others.
+
+    Reports that can share a scan do so. ``shared_table`` may supply such a group's hourly table.
+    """
     stored = warehouse.run_times.runs() if settings.resume else []
     done = {run.report for run in stored if run.run_date == settings.run_date}
 
@@ -133,7 +140,14 @@ def run_reports(
         return {}
 
     def run_group(group: Sequence[Report]) -> list[dict[str, Exception]]:
-        hourly = _shared_hourly_table(group, inputs, settings)
+        hourly = None
+        try:
+            if shared_table:
+                hourly = shared_table(group)
+            elif len(group) > 1:
+                hourly = materialize(hourly_table(group, inputs, settings), "hourly-metrics")
+        except Exception:
+            log.exception("the scan shared by %s failed; each tries alone", [r.name for r in group])
         return run_together(warehouse.spark, [partial(attempt, r, hourly) for r in group])
 
     groups = group_by_scan(report for report in reports if report.name not in done)
@@ -142,19 +156,6 @@ def run_reports(
     return RunOutcome(tuple(r.name for r in reports if r.name not in failed), failed)
 
 
-def _shared_hourly_table(
-    group: Sequence[Report], inputs: ReportInputs, settings: Settings
-) -> DataFrame | None:
-    """Compute a group's hourly table once; ``None`` leaves each report to compute its own."""
-    if len(group) == 1:
-        return None
-    try:
-        return materialize(hourly_table(group, inputs, settings), "hourly-metrics")
-    except Exception:
-        log.exception("the shared scan of %s failed", ", ".join(r.name for r in group))
-        return None
-
-
 def _deliveries(
     tables: ReportTables, frames: ReportFrames, run: Run, settings: Settings
 ) -> list[Callable[[], None]]:

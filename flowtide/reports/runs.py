@@ -9,8 +9,9 @@ from flowtide.ingest.incremental import ingest
 from flowtide.plans.catalog import HOURLY_REPORTS, NIGHTLY_REPORTS, TRACKED_REPORTS
 from flowtide.plans.report import Report
 from flowtide.reports.combinations import ensure_reference_combinations
-from flowtide.reports.inputs import ReportInputs
+from flowtide.reports.inputs import ReportInputs, group_by_scan
 from flowtide.reports.job import ReportTables, RunOutcome, run_reports
+from flowtide.reports.stored_metrics import stored_hourly_table
 from flowtide.runtime import literal_frame, union_all
 from flowtide.settings import Settings
 from flowtide.sources.schemas import SERIES_KEYS
@@ -45,19 +46,15 @@ def tracked_run(
 ) -> RunOutcome:
     """Ingest both feeds, letting nothing expire, then run the two tracked reports."""
     ingest(warehouse, flow_feed, attribute_feed, retention_days=None)
-    return run_reports(TRACKED_REPORTS, ReportInputs(warehouse.flows.read()), warehouse, settings)
+    return _run_on_stores(TRACKED_REPORTS, warehouse, settings)
 
 
 def nightly_run(
     warehouse: Warehouse, flow_feed: DataFrame, attribute_feed: DataFrame, settings: Settings
 ) -> RunOutcome:
-    """Ingest both feeds and trim the flow store, then run the sixteen nightly reports.
-
-    The sixteen share four scans of the flow store.
-    """
+    """Ingest both feeds and trim the flow store, then run the sixteen nightly reports."""
     ingest(warehouse, flow_feed, attribute_feed, settings.retention_days)
-    inputs = ReportInputs(warehouse.flows.read(), warehouse.attributes.read())
-    return run_reports(NIGHTLY_REPORTS, inputs, warehouse, settings)
+    return _run_on_stores(NIGHTLY_REPORTS, warehouse, settings)
 
 
 def delivered_series(
@@ -109,3 +106,17 @@ def delivered_reports(
             F.expr("avg(test_mape) AS mean_mape"),
         )
     )
+
+
+def _run_on_stores(
+    reports: Sequence[Report], warehouse: Warehouse, settings: Settings
+) -> RunOutcome:
+    """Run reports from hourly metrics that are kept between runs."""
+    # A resumed run may have only part of a group left, and still finds the whole group's table.
+    group_of = {report: group for group in group_by_scan(reports) for report in group}
+
+    def shared_table(unfinished: Sequence[Report]) -> DataFrame:
+        return stored_hourly_table(group_of[unfinished[0]], warehouse, settings)
+
+    inputs = ReportInputs(warehouse.flows.read(), warehouse.attributes.read())
+    return run_reports(reports, inputs, warehouse, settings, shared_table)

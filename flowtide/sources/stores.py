@@ -52,10 +52,20 @@ class TimeStore(SnapshotTable):
         wanted = set(periods)
         return [s for s in self.segments() if any(map(period_of(s).overlaps, wanted))]
 
+    def periods(self) -> list[Period]:
+        """Divide the stored time, oldest first, so that no segment spans two periods."""
+        merged: list[Period] = []
+        for period in sorted(map(period_of, self.segments())):
+            if merged and merged[-1].overlaps(period):
+                merged[-1] = Period(merged[-1].start, max(merged[-1].end, period.end))
+            else:
+                merged.append(period)
+        return merged
+
     def high_water_mark(self) -> int | None:
         """Return the greatest stored time, reading only the newest segments."""
-        periods = [period_of(segment) for segment in self.segments()]
-        return newest_time(self.read(self.overlapping([max(periods)]))) if periods else None
+        newest = max(map(period_of, self.segments()), default=None)
+        return newest_time(self.read(self.overlapping([newest]))) if newest else None
 
     def stage_by_date(
         self, rows: DataFrame, days: int | None = None, **labels: object
