@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flowtide.functions.epoch import midnight_of
 from flowtide.history import forecasts, scores
 from flowtide.operators.joins import lookup_join
-from flowtide.operators.series import Metric, hourly_points, with_chart_columns
+from flowtide.operators.series import Metric, hourly_points, rows_used_by, with_chart_columns
 from flowtide.plans.catalog import HOURLY_REPORTS
 from flowtide.plans.metrics import BY_APPLICATION, MEASURED_BANDWIDTH, USERS
 from flowtide.reports.combinations import without_sources
@@ -95,7 +95,7 @@ def score_past_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _charted(flows: DataFrame, metric: Metric, forecast: DataFrame) -> DataFrame:
     """Compute the points of the forecast's series; other flows are dropped before the shuffle."""
     series = with_known_size(forecast.select(*BY_APPLICATION).distinct(), "charted-series")
-    needed = flows.select(*BY_APPLICATION, "time_stamp", *metric.reads)
+    needed = rows_used_by(flows, [metric]).select(*BY_APPLICATION, "time_stamp", *metric.reads)
     own = lookup_join(needed, series, BY_APPLICATION, "semi")
     return with_chart_columns(hourly_points(own, BY_APPLICATION, metric), metric.divisor)
 

@@ -6,7 +6,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowtide.runtime import estimated_bytes, fits_broadcast, literal_frame, task_count
+from flowtide.runtime import estimated_bytes, fits_broadcast, literal_frame, task_count, union_all
 
 # A key with more rows than this is hot, and is dealt out in shares of about this size.
 ROWS_PER_SALT = 10_000
@@ -51,14 +51,16 @@ def lookup_join(
     )
     left = _salt(facts, on, widths, own="_fact_salt", other="_lookup_salt")
     right = _salt(lookup, on, widths, own="_lookup_salt", other="_fact_salt")
-    cell = [*on, "_fact_salt", "_lookup_salt"]
+    salts = ["_fact_salt", "_lookup_salt"]
+    joined = left.join(right.withColumn("_found", F.lit(True)), [*on, *salts], how)
     if how == "left" and lookup_salts:
-        # A copy of a fact row can miss in its own cell and still match in another.
-        unmatched = lookup_join(facts, lookup.select(on).distinct(), on, "anti")
-        joined = left.join(right, cell).unionByName(unmatched, allowMissingColumns=True)
-    else:
-        joined = left.join(right, cell, how)
-    return joined.drop("_fact_salt", "_lookup_salt")
+        # A copied fact row can miss under one salt and match under another, so for these keys
+        # the rows without any match are found apart.
+        is_copied = _key_hash(on).isin(list(lookup_salts))
+        known = lookup.where(is_copied).select(on).distinct()
+        unmatched = lookup_join(facts.where(is_copied), known, on, "anti")
+        joined = union_all([joined.where(F.col("_found") | ~is_copied), unmatched])
+    return joined.drop("_found", *salts)
 
 
 def _hot_keys(frame: DataFrame, on: Sequence[str]) -> dict[int, int]:

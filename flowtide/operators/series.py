@@ -95,10 +95,14 @@ def with_location(flows: DataFrame, locations: DataFrame, columns: Sequence[str]
     return lookup_join(needed, locations, ["target_attribute_id"]).drop("target_attribute_id")
 
 
+def rows_used_by(flows: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
+    """Drop the flows that none of the metrics uses."""
+    return flows.where(MEASURED) if all(metric.measured_only for metric in metrics) else flows
+
+
 def hourly_metrics(flows: DataFrame, keys: Sequence[str], metrics: Sequence[Metric]) -> DataFrame:
     """Compute several metrics of the same series in one pass, one column for each."""
-    if all(metric.measured_only for metric in metrics):
-        flows = flows.where(MEASURED)
+    flows = rows_used_by(flows, metrics)
     formulas = [F.expr(metric.formula) for metric in metrics]
     if all(metric.per_row for metric in metrics):
         return flows.select(*keys, "time_stamp", *formulas)

@@ -13,6 +13,7 @@ from flowtide.operators.series import (
     hourly_metrics,
     of_applications,
     points_of,
+    rows_used_by,
     with_location,
 )
 from flowtide.plans.metrics import BY_LOCATION
@@ -59,7 +60,8 @@ def hourly_table(
     if only is None and lead.listed_by and inputs.combinations is not None:
         only = inputs.combinations.select(*lead.listed_by).distinct()
 
-    flows = inputs.flows
+    # Spark cannot push a filter through a salted join, so all filters come first.
+    flows = rows_used_by(inputs.flows, metrics)
     if settings.cut_off is not None:
         flows = flows.where(f"time_stamp < {settings.cut_off}")
     if lead.tracked_only:

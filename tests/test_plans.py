@@ -79,5 +79,13 @@ def test_a_report_prunes_its_scan_and_fits_after_one_more_shuffle(spark, data_di
     assert plan.count("sort_array(") == 2
 
 
+def test_filters_reach_the_scan_below_a_salted_join(spark, data_dir, as_if_large, plan_of):
+    stores = (read_table(spark, data_dir, name) for name in ("datapoint", "target_attribute"))
+    group = [REPORTS["daily_bandwidth_per_location"]]
+    plan = plan_of(hourly_table(group, ReportInputs(*stores), Settings()))
+    assert "_fact_salt" in plan
+    assert re.search(r"PushedFilters: .*EqualTo\(app_rsp_time,0\).*In\(application", plan)
+
+
 def test_nightly_reports_share_four_scans():
     assert sorted(map(len, group_by_scan(NIGHTLY_REPORTS))) == [2, 4, 4, 6]
