@@ -63,7 +63,8 @@ def delivered_series(
     """Describe each series that is long enough to forecast, from the reports' written tables.
 
     Gives ``report``, ``mode``, the series keys, ``n_points``, the newest point as ``last_ds``
-    and ``last_y``, and the ``test_mape`` stored under the run date, if there is one.
+    and ``last_y``, and the ``test_mape`` stored under the run date, if there is one. After a run
+    that wrote only scores, the scored series are still listed.
     """
     rows = []
     for report in reports:
@@ -76,12 +77,12 @@ def delivered_series(
         data = tables.data.read().dropna(subset=list(report.keys))
         scores = tables.scores.read_date(settings.run_date)
         rows.append(data.selectExpr(*constants, *report.keys, "ds", "y"))
-        rows.append(scores.selectExpr(*constants, *SERIES_KEYS, "test_mape"))
+        rows.append(scores.selectExpr(*constants, *SERIES_KEYS, "series_length", "test_mape"))
     return (
         union_all(rows)
         .groupBy("report", "mode", "min_points", *SERIES_KEYS)
         .agg(
-            F.expr("count(ds) AS n_points"),
+            F.expr("greatest(count(ds), max(series_length)) AS n_points"),
             F.expr("max(ds) AS last_ds"),
             F.expr("max_by(y, ds) AS last_y"),
             F.expr("max(test_mape) AS test_mape"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from flowtide.history import scores
 from flowtide.plans.catalog import REPORTS
-from flowtide.reports import combinations, job, on_demand, queries
+from flowtide.reports import combinations, job, on_demand, queries, runs
 from flowtide.reports.frames import ReportFrames
 from flowtide.reports.inputs import ReportInputs
 from flowtide.settings import Settings
@@ -65,6 +65,9 @@ def test_hourly_reruns_append_scores_unless_overridden(warehouse, inputs):
     assert runs_in(tables.scores) == [(MONDAY, 1), (MONDAY, 2)]
     assert [table for table in every_table(tables) if table.exists()] == [tables.scores]
     assert warehouse.run_times.read().count() == 1
+    mape = tables.scores.read().first().test_mape
+    summary = runs.delivered_reports(warehouse, [HOURLY], scores_only)
+    assert rows_of(summary) == [("p9", "hourly", 1, 21, pytest.approx(mape))]
 
     job.run_report(HOURLY, inputs, warehouse, replace(scores_only, override_scores=True))
     assert runs_in(tables.scores) == [(MONDAY, 3)]
