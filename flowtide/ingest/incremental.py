@@ -14,7 +14,7 @@ from flowtide.operators.multiset import missing_rows
 from flowtide.runtime import run_together
 from flowtide.settings import RETENTION_DAYS
 from flowtide.sources.schemas import conform
-from flowtide.sources.stores import Period, TimeStore, days_per_segment, newest_time, period_of
+from flowtide.sources.stores import Period, TimeStore, newest_time, period_of
 from flowtide.sources.warehouse import Warehouse
 
 
@@ -105,7 +105,7 @@ def merge_late(store: TimeStore, feed: DataFrame) -> DataFrame:
     stored = store.read(store.overlapping(Period(day, day + DAY_MS) for day in days))
     lacking = missing_rows(overlap, stored.where(period_start().isin(days)))
     new_rows = lacking.unionByName(feed.where(~is_late))
-    inserted = store.stage_by_date(new_rows, days_per_segment(feed))
+    inserted = store.stage_by_date(new_rows, store.days_for(feed))
     if inserted:
         store.swap([], inserted)
     return store.read(inserted).withColumn("late", is_late)

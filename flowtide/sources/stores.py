@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from datetime import date
+from functools import lru_cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -28,6 +29,7 @@ class Period(NamedTuple):
         return self.start < other.end and other.start < self.end
 
 
+@lru_cache(maxsize=1 << 16)
 def period_of(segment: Segment) -> Period:
     """Return the period in which all rows of a store's segment lie."""
     start = midnight_of(date.fromisoformat(segment.label("first_day")))
@@ -67,6 +69,11 @@ class TimeStore(SnapshotTable):
         newest = max(map(period_of, self.segments()), default=None)
         return newest_time(self.read(self.overlapping([newest]))) if newest else None
 
+    def days_for(self, rows: DataFrame) -> int:
+        """Choose the span of new segments; once a store has daily ones, it keeps to them."""
+        is_daily = any(segment.label("days") == "1" for segment in self.segments())
+        return 1 if is_daily else days_per_segment(rows)
+
     def stage_by_date(
         self, rows: DataFrame, days: int | None = None, **labels: object
     ) -> list[Segment]:
@@ -76,7 +83,7 @@ class TimeStore(SnapshotTable):
         leave a small file in every day. The few segments of a small write need no shuffle.
         """
         rows = conform(rows, self.schema)
-        days = days or days_per_segment(rows)
+        days = days or self.days_for(rows)
         if days == 1:
             rows = rows.withColumn("midnight", period_start()).hint("rebalance", "midnight")
         return self.stage(rows, **labels, days=days, first_day=utc_date(days=days))

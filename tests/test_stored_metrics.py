@@ -7,12 +7,17 @@ from flowtide.plans.catalog import REPORTS
 from flowtide.reports.inputs import ReportInputs, hourly_table
 from flowtide.reports.stored_metrics import stored_hourly_table
 from flowtide.settings import Settings
-from flowtide.sources import schemas, stores
+from flowtide.sources import schemas
 from tests.support import attribute, flow, flows_frame, frame, rows_of
 
 SETTINGS = Settings()
 
 
+def store_flows(warehouse, rows, days: int) -> None:
+    staged = warehouse.flows.stage_by_date(flows_frame(warehouse.spark, rows), days)
+    warehouse.flows.swap([], staged)
+
+
 def refresh(warehouse, name: str, settings: Settings = SETTINGS) -> set[str]:
     """Update a report's stored metrics, check them, and return their folders."""
     group = [REPORTS[name]]
@@ -22,9 +27,8 @@ def refresh(warehouse, name: str, settings: Settings = SETTINGS) -> set[str]:
     return {file.rsplit("/", 1)[0] for file in stored.inputFiles()}
 
 
-def test_only_new_late_and_cut_days_are_recomputed(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(stores, "SMALL_WRITE_BYTES", 0)
-    warehouse.flows.append(flows_frame(spark, map(flow, range(0, 6 * 24, 6))))
+def test_only_new_late_and_cut_days_are_recomputed(spark, warehouse):
+    store_flows(warehouse, map(flow, range(0, 6 * 24, 6)), days=1)
     first_night = refresh(warehouse, "daily_users_per_source")
     assert len(first_night) == 6
     assert refresh(warehouse, "daily_users_per_source") == first_night
@@ -36,11 +40,10 @@ def test_only_new_late_and_cut_days_are_recomputed(spark, warehouse, monkeypatch
     assert (len(second_night & first_night), len(second_night - first_night)) == (3, 3)
 
 
-def test_an_hour_spread_over_segments_of_different_spans_is_counted_once(spark, warehouse):
-    rows = flows_frame(spark, [flow(0), flow(30), flow(900)])
-    warehouse.flows.commit(warehouse.flows.stage_by_date(rows, days=1))
+def test_an_hour_spread_over_segments_of_different_spans_is_counted_once(warehouse):
+    store_flows(warehouse, [flow(0), flow(30), flow(900)], days=1)
     assert len(refresh(warehouse, "daily_users_per_source")) == 3
-    warehouse.flows.append(flows_frame(spark, [flow(30), flow(30, target_address="other")]))
+    store_flows(warehouse, [flow(30), flow(30, target_address="other")], days=14)
     assert len(refresh(warehouse, "daily_users_per_source")) == 2
 
 
