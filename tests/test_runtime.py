@@ -1,9 +1,15 @@
-"""Where intermediate data goes, and how concurrent actions fail."""
+"""Where intermediate data goes, what tasks need, and how concurrent actions fail."""
 
+import subprocess
+import sys
+from functools import partial
 from types import SimpleNamespace
 
+import numpy as np
 import pytest
+from pyspark import cloudpickle
 
+from flowtide.models.additive import AdditiveModel
 from flowtide.runtime import materialize, run_together, shared_folder
 from flowtide.settings import Settings
 from tests.support import Stop, stop
@@ -32,6 +38,13 @@ def test_only_a_local_session_may_lack_a_shared_folder():
             shared_folder(session_without_folder(master))
 
 
+def test_a_model_runs_where_the_package_cannot_be_imported():
+    hours = np.arange(200)
+    task = cloudpickle.dumps(partial(AdditiveModel(0.2).components, hours, 1.0 * hours, hours))
+    worker = "import pickle, sys; sys.modules['flowtide'] = None; pickle.load(sys.stdin.buffer)()"
+    subprocess.run([sys.executable, "-c", worker], input=task, check=True, timeout=120)
+
+
 def test_every_action_runs_before_a_failure_is_raised(spark):
     finished = []
     with pytest.raises(Stop):
