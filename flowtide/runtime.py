@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import reduce
 from typing import TypeVar
 
@@ -13,10 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from flowtide.sources.folder import Folder
+
 Result = TypeVar("Result")
 
 _BYTES_PER_BUSY_TASK = 8 << 20
 
+# The folders of intermediate data made inside the innermost `scratch_scope`.
+_scratch_folders: ContextVar[list[str]] = ContextVar("scratch_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder for intermediate data that every executor can reach.
@@ -41,17 +48,45 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove what `checkpoint` and `materialize` wrote inside, and nothing else.
+
+    Wrap work whose outputs are stored by then; frames built inside must not be read afterwards.
+    """
+    made: list[str] = []
+    outer = _scratch_folders.set(made)
+    try:
+        yield
+    finally:
+        _scratch_folders.reset(outer)
+        for path in made:
+            parent, _, name = path.rpartition("/")
+            Folder(spark, parent).remove(name)
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once, into the shared folder, keeping its partitions as they are."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    saved = frame.checkpoint()
+    _note_scratch(saved._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return saved
 
 
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     """Compute ``frame`` once, as Parquet, so that its readers can prune it and know its size."""
-    path = new_folder(frame.sparkSession, purpose)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return materialize_result(frame.sparkSession, lambda: frame, purpose)
+
+
+def materialize_result(
+    spark: SparkSession, build: Callable[[], DataFrame], purpose: str
+) -> DataFrame:
+    """Materialize the frame that ``build`` gives, and release the data it made along the way."""
+    path = _note_scratch(new_folder(spark, purpose))
+    with scratch_scope(spark):
+        frame = build()
+        frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -95,7 +130,10 @@ def run_together(
     Every action runs to its end; the first failure is raised afterwards.
     """
     with ThreadPoolExecutor(max_workers=at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [future.result() for future in futures]
 
 
@@ -111,6 +149,11 @@ def literal_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Da
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def _note_scratch(path: str) -> str:
+    _scratch_folders.get([]).append(path)
+    return path
+
+
 def _sql_settings(spark: SparkSession):
     """The session's SQL settings as Spark resolves them, with units and fallbacks applied."""
     return spark._jsparkSession.sessionState().conf()
