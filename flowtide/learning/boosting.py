@@ -4,7 +4,6 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from functools import partial
-from math import ceil
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
@@ -12,36 +11,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtide.learning.features import FEATURES, LABEL, Codebook
-from flowtide.runtime import checkpoint, literal_frame, run_together, task_count
+from flowtide.runtime import checkpoint, literal_frame, run_together, scratch_scope
 from flowtide.sources.folder import Folder
 
-# Every level of every tree is a Spark job, so tasks smaller than this are mostly overhead.
-_ROWS_PER_TASK = 20_000
-
 
 @dataclass(frozen=True)
 class Boosting:
-    """How trees are grown; each corrects ``learning_rate`` of the squared-error residual.
-
-    Spark doesn't shrink the values of small leaves, so ``min_leaf_rows`` keeps a tree from
-    fitting single rows.
+    """How trees are grown. With the rows, these settings alone decide the model.
+
+    Attributes:
+        trees: How many trees are added.
+        max_depth: The most splits from a tree's root to a leaf.
+        learning_rate: The share of the squared-error residual that each tree corrects.
+        partitions: How many tasks share the examples. Spark samples its split candidates per
+            partition, so this is part of the model. Allow one per million examples or so.
+        seed: Fixes that sample.
     """
 
     trees: int = 30
     max_depth: int = 6
     learning_rate: float = 0.3
-    min_leaf_rows: int = 5
+    partitions: int = 2
     seed: int = 0
 
-    def estimator(self, n_rows: int) -> GBTRegressor:
-        """Return an estimator that learns ``residual`` from ``n_rows`` weighted examples."""
+    def estimator(self) -> GBTRegressor:
+        """Return an estimator that learns ``residual`` from examples weighted by ``count``."""
         return GBTRegressor(
             labelCol="residual",
             weightCol="count",
             lossType="squared",
             maxIter=self.trees,
             maxDepth=self.max_depth,
-            minInstancesPerNode=min(self.min_leaf_rows, ceil(n_rows / 2**self.max_depth)),
             # Spark fits each tree to the loss gradient, which is twice the residual.
             stepSize=self.learning_rate / 2,
             seed=self.seed,
@@ -100,13 +100,12 @@ class ResponseModel:
         """
         example = ["features", "residual"]
         residuals = self.predict(train).withColumn("residual", F.expr(f"{LABEL} - predicted"))
-        examples = checkpoint(residuals.groupBy(example).count())
-        n_rows = examples.count()
-        if n_rows == 0:
-            return self
-        tasks = min(ceil(n_rows / _ROWS_PER_TASK), task_count(train.sparkSession))
-        ordered = examples.repartition(tasks, *example).sortWithinPartitions(example)
-        ensemble = boosting.estimator(n_rows).fit(ordered)
+        counted = residuals.repartition(boosting.partitions, *example).groupBy(example).count()
+        with scratch_scope(train.sparkSession):
+            examples = checkpoint(counted.sortWithinPartitions(example))
+            if examples.isEmpty():
+                return self
+            ensemble = boosting.estimator().fit(examples)
         return ResponseModel(self.codebook, (*self.ensembles, ensemble))
 
     def feature_importance(self, spark: SparkSession) -> DataFrame:

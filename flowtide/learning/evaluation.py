@@ -5,7 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowtide.profiling.columns import value_histograms
+
+# The absolute errors above which a row is listed, and above which it is charted apart.
 LARGE_ERROR = 20_000_000
+CHARTED_LARGE_ERROR = 18_609_000
 
 
 def with_errors(predictions: DataFrame) -> DataFrame:
@@ -39,6 +43,17 @@ def large_errors(errors: DataFrame, threshold: float = LARGE_ERROR) -> DataFrame
     return errors.where(F.col("abs_error") > threshold)
 
 
+def error_histograms(errors: DataFrame, threshold: float = CHARTED_LARGE_ERROR) -> DataFrame:
+    """Count each split's absolute and percentage errors in ten bins.
+
+    ``large_error_percent`` is the percentage error where the absolute one exceeds ``threshold``.
+    """
+    of_large = F.when(F.col("abs_error") > threshold, F.col("error_percent"))
+    measures = ["abs_error", "error_percent", of_large.alias("large_error_percent")]
+    values = errors.select("split", *measures).unpivot("split", None, "measure", "value")
+    return value_histograms(values, ["split", "measure"])
+
+
 def rmse_by_model(predictions: DataFrame, models: Sequence[str]) -> DataFrame:
     """Give the RMSE of each prediction column in ``models`` on each split."""
     stacked = predictions.unpivot(["split", "actual"], list(models), "model", "predicted")

@@ -67,12 +67,13 @@ class Codebook:
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the calendar and code columns of `FEATURES`; a new text gets `UNKNOWN_CODE`."""
+        joined = rows
         for name in TEXT_FEATURES:
             # Each feature is read apart, so that the small ones are broadcast even if one is huge.
             own = self._table.read_labelled("feature", name)
             codes = own.selectExpr(f"text AS {name}", f"code AS {FEATURES[name]}")
-            rows = lookup_join(rows, codes, [name])
-        coded = rows.fillna(UNKNOWN_CODE, [FEATURES[name] for name in TEXT_FEATURES])
+            joined = lookup_join(joined, codes, [name], fact_keys=rows)
+        coded = joined.fillna(UNKNOWN_CODE, [FEATURES[name] for name in TEXT_FEATURES])
         return coded.withColumns(calendar_columns())
 
     @classmethod

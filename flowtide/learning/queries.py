@@ -71,6 +71,17 @@ def boosted_response_model(
     return errors
 
 
+def boosted_error_histograms(
+    spark: SparkSession,
+    data_dir: str,
+    boosting: Boosting = FIRST_BOOSTING,
+    large_error: float = evaluation.CHARTED_LARGE_ERROR,
+) -> DataFrame:
+    """Show how the response-time model's absolute and percentage errors are distributed."""
+    errors = boosted_response_model(spark, data_dir, boosting=boosting)
+    return evaluation.error_histograms(errors, large_error)
+
+
 def continue_boosted_model(
     spark: SparkSession,
     data_dir: str,

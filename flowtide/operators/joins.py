@@ -26,20 +26,22 @@ def lookup_join(
     on: Sequence[str],
     how: str = "left",
     lookup_repeats: bool = False,
+    fact_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Join like ``facts.join(lookup, on, how)`` without sending a hot key to one task.
 
     A lookup under the broadcast threshold needs no shuffle, so skew does no harm. Otherwise one
     pass over the key columns finds the hot keys, null included; their fact rows are dealt out
     over several salts and their lookup rows are copied to each. With ``lookup_repeats``, keys that
-    are hot in the lookup are split the other way as well.
+    are hot in the lookup are split the other way as well. ``fact_keys`` may be a frame with the
+    same keys as ``facts`` that is cheaper to pass over.
     """
     if how not in (("inner", "left") if lookup_repeats else ("inner", "left", "semi", "anti")):
         raise ValueError(f"unsupported join type: {how}")
     on = list(on)
     if fits_broadcast(lookup):
         return facts.join(lookup, on, how)
-    fact_salts = _hot_keys(facts, on)
+    fact_salts = _hot_keys(facts if fact_keys is None else fact_keys, on)
     lookup_salts = _hot_keys(lookup, on) if lookup_repeats else {}
     if not fact_salts and not lookup_salts:
         return facts.join(lookup, on, how)

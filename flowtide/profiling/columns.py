@@ -5,6 +5,7 @@ from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from flowtide.operators.quantiles import describe
 from flowtide.operators.ranking import with_rank
@@ -63,26 +64,34 @@ def correlations(table: DataFrame, variables: Sequence[str]) -> DataFrame:
 
 
 def histograms(table: DataFrame, measures: Sequence[str], bins: int = 10) -> DataFrame:
-    """Count each whole-number measure in equal-width bins, of which only the last is closed.
+    """Give the `value_histograms` of a table's columns, each named in ``measure``."""
+    values = table.unpivot([], list(measures), "measure", "value")
+    return value_histograms(values, ["measure"], bins)
 
-    The first scan finds the ranges, one row per measure. From them comes the least whole number
-    of each bin, so the second scan places values exactly by comparing integers.
+
+def value_histograms(values: DataFrame, keys: Sequence[str], bins: int = 10) -> DataFrame:
+    """Count ``value`` in equal-width bins, of which only the last is closed, for a few ``keys``.
+
+    The first scan finds the ranges, one row per histogram, which are broadcast. The second places
+    each value by comparing it with where the bins start; whole numbers are compared exactly.
     """
-    values = table.unpivot([], list(measures), "measure", "value").where("value IS NOT NULL")
+    keys, values = list(keys), values.where("value IS NOT NULL")
     # A constant measure gets a range of 1 around its value.
     widen = "if(min(value) = max(value), 0.5, 0.0)"
-    ranges = values.groupBy("measure").agg(
+    ranges = values.groupBy(keys).agg(
         F.expr(f"min(value) - {widen} AS low"), F.expr(f"max(value) + {widen} AS high")
     )
-    edges = f"transform(sequence(0, {bins}), k -> low + k * (high - low) / {bins}) AS edges"
-    starts = "transform(edges, edge -> try_cast(ceil(edge) AS bigint)) AS starts"
-    ranges = checkpoint(ranges.selectExpr("measure", edges).selectExpr("*", starts))
+    edge = f"if(k = {bins}, high, low + k * (high - low) / {bins})"
+    edges = f"transform(sequence(0, {bins}), k -> {edge}) AS edges"
+    is_whole = isinstance(values.schema["value"].dataType, IntegralType)
+    starts = "transform(edges, edge -> try_cast(ceil(edge) AS bigint))" if is_whole else "edges"
+    ranges = checkpoint(ranges.selectExpr(*keys, edges).selectExpr("*", f"{starts} AS starts"))
     passed = " + ".join(["0", *(f"if(value >= starts[{k}], 1, 0)" for k in range(1, bins))])
-    placed = values.join(F.broadcast(ranges), "measure").selectExpr("measure", f"{passed} AS bin")
-    counts = placed.groupBy("measure", "bin").agg(F.expr("count(*) AS n_values"))
+    placed = values.join(F.broadcast(ranges), keys).selectExpr(*keys, f"{passed} AS bin")
+    counts = placed.groupBy(*keys, "bin").agg(F.expr("count(*) AS n_values"))
     every_bin = ranges.selectExpr("*", f"explode(sequence(0, {bins - 1})) AS bin")
-    return every_bin.join(F.broadcast(counts), ["measure", "bin"], "left").selectExpr(
-        "measure",
+    return every_bin.join(F.broadcast(counts), [*keys, "bin"], "left").selectExpr(
+        *keys,
         "bin",
         "double(edges[bin]) AS lower_edge",
         "double(edges[bin + 1]) AS upper_edge",

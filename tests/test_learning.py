@@ -6,14 +6,16 @@ from collections import defaultdict
 from statistics import mean
 
 import pytest
+from pyspark.sql import functions as F
 
 from flowtide.learning import evaluation, queries
 from flowtide.learning.boosting import Boosting, ResponseModel
-from flowtide.learning.features import UNKNOWN_CODE, Codebook
+from flowtide.learning.features import UNKNOWN_CODE, Codebook, complete_rows
 from flowtide.runtime import literal_frame
 from flowtide.sources import schemas
+from flowtide.sources.tables import read_table
 from tests.brute_force import Folder
-from tests.support import frame, rows_of, usage_row, write_tables
+from tests.support import assert_same_rows, frame, rows_of, usage_row, write_tables
 
 FEW_TREES = Boosting(trees=3, max_depth=3)
 
@@ -109,6 +111,51 @@ def test_importance_goes_to_the_feature_that_decides(spark, tmp_path):
     assert [row[1:] for row in sorted(others)] == [(0, 0.0, rank) for rank in range(2, 18)]
 
 
+def test_a_feature_that_decides_only_for_repeated_rows_gets_the_split(spark, tmp_path):
+    varied = [usage_row(n, byte_count=n, tcp_rsp_time=0, app_rsp_time=10) for n in range(1000)]
+    copies = [usage_row(500, app_rsp_time=1000, zone=str(n)) for n in range(300)]
+    folder = write_tables(tmp_path, application_usage=varied + copies)
+    result = queries.boosted_feature_importance(spark, folder, FEW_TREES)
+    assert [row.feature for row in result.where("n_splits > 0").collect()] == ["tcp_rsp_time"]
+
+
+def test_the_trees_do_not_depend_on_the_clusters_size(spark, tmp_path):
+    measures = {name: F.hash("id", F.lit(name)) % 5000 for name in schemas.USAGE_MEASURES}
+    constants = {name: F.lit(value) for name, value in usage_row(0).items()}
+    table = spark.range(45_000).withColumns(constants | measures)
+    empty, trees = ResponseModel(Codebook.build(table, str(tmp_path))), []
+    for tasks in (1, 8):
+        spark.conf.set("spark.sql.shuffle.partitions", tasks)
+        model = empty.boost(empty.with_features(table.repartition(tasks)), FEW_TREES)
+        trees.append(model.ensembles[0].toDebugString.splitlines()[1:])
+    assert trees[0] == trees[1]
+
+
+def test_error_histograms_by_hand(spark):
+    pairs = [("test", 10, 10.0), ("test", 10, 13.0), ("test", 0, 10.0), ("train", -1, 4.0)]
+    rows = literal_frame(spark, pairs, "split string, actual bigint, predicted double")
+    histograms = evaluation.error_histograms(evaluation.with_errors(rows), threshold=3)
+    assert histograms.count() == 50 and histograms.where("log_count IS NULL").count() == 42
+    assert_same_rows(
+        rows_of(histograms.where("n_values > 0").drop("n_values", "log_count")),
+        [
+            *[("test", "abs_error", k, k + 0.0, k + 1.0) for k in (0, 3, 9)],
+            *[("test", "error_percent", k, 3.0 * k, 3.0 * k + 3) for k in (0, 9)],
+            ("train", "abs_error", 5, 5.0, 5.1),
+            ("train", "error_percent", 5, -500.0, -499.9),
+            ("train", "large_error_percent", 5, -500.0, -499.9),
+        ],
+    )
+
+
+def test_error_histograms_count_every_kept_row(spark, odd_dir):
+    kept = complete_rows(read_table(spark, odd_dir, "application_usage"))
+    histograms = queries.boosted_error_histograms(spark, odd_dir, FEW_TREES)
+    totals = dict(rows_of(histograms.groupBy("measure").sum("n_values")))
+    assert totals["abs_error"] == kept.count()
+    assert totals["error_percent"] == kept.where("app_rsp_time != 0").count()
+
+
 def test_new_texts_get_the_unknown_code(spark, tmp_path):
     known = frame(spark, [usage_row(0, source=source) for source in ("b", "", "a")], schemas.USAGE)
     later = frame(spark, [usage_row(0, source=source) for source in ("b", "new")], schemas.USAGE)
