@@ -2,7 +2,7 @@
 
 This is the decomposable model of Taylor and Letham, "Forecasting at Scale" (2018). Slope changes
 have a Laplace prior and seasonal terms a normal one. The most probable parameters are found by
-iteratively reweighted ridge regression.
+solving for the weights exactly and for the noise variance in turn, until that variance is settled.
 """
 
 from dataclasses import dataclass
@@ -13,8 +13,7 @@ import numpy as np
 MOST_BENDS = 25
 BEND_RANGE = 0.8
 
-_MOST_ITERATIONS = 100
-_TOLERANCE = 1e-4
+_VARIANCE_TOLERANCE = 1e-7
 _LEAST_VARIANCE = 1e-10
 
 
@@ -45,16 +44,20 @@ class AdditiveModel:
     season_scale: float = 10.0
     seasons: tuple[Season, ...] = (DAILY_SEASON, WEEKLY_SEASON)
 
-    def components(self, hours: np.ndarray, y: np.ndarray, at: np.ndarray) -> dict[str, np.ndarray]:
+    def components(
+        self, hours: np.ndarray, y: np.ndarray, at: np.ndarray, repeats: np.ndarray | None = None
+    ) -> dict[str, np.ndarray]:
         """Learn from ``y`` at whole epoch ``hours`` and give each component at the hours ``at``.
 
-        Points that share an hour enter as their mean.
+        Every point counts, also if it shares its hour. ``repeats`` may say how many points each
+        one is the mean of.
         """
         parts = {name: np.zeros(len(at)) for name in COMPONENTS}
         if len(at) == 0:
             return parts
         hours, slots = np.unique(hours, return_inverse=True)
-        y = np.bincount(slots, weights=y) / np.bincount(slots)
+        counts = np.bincount(slots, repeats)
+        y = np.bincount(slots, y if repeats is None else y * repeats) / counts
         n, span, size = len(y), hours[-1] - hours[0], np.abs(y).max() or 1.0
 
         every_hour = np.concatenate([hours, at])
@@ -64,9 +67,11 @@ class AdditiveModel:
         blocks.update({s.name: _waves(every_hour, s) for s in self.seasons if span >= s.period})
 
         # The straight line carries no penalty, so it is projected out of everything else.
-        columns = np.column_stack([*(block[:n] for block in blocks.values()), y / size])
-        on_line = np.linalg.pinv(line[:n].T @ line[:n]) @ (line[:n].T @ columns)
-        off_line = columns - line[:n] @ on_line
+        stress = np.sqrt(counts / counts.mean())[:, None]
+        columns = stress * np.column_stack([*(block[:n] for block in blocks.values()), y / size])
+        known_line = stress * line[:n]
+        on_line = np.linalg.pinv(known_line.T @ known_line) @ (known_line.T @ columns)
+        off_line = columns - known_line @ on_line
         weights = self._most_probable(off_line.T @ off_line, n, blocks["trend"].shape[1])
 
         borders = np.cumsum([block.shape[1] for block in blocks.values()])
@@ -76,21 +81,47 @@ class AdditiveModel:
         return parts
 
     def _most_probable(self, products: np.ndarray, n: int, n_bends: int) -> np.ndarray:
-        """Solve for the penalised weights, given the cross products of their columns and y."""
+        """Solve for the penalised weights, given the cross products of their columns and y.
+
+        A smaller variance weakens the priors, which lowers the variance again. So it only falls,
+        and since it has a floor, the loop ends.
+        """
         gram, with_y, squares = products[:-1, :-1], products[:-1, -1], products[-1, -1]
-        weights, identity = np.zeros(len(gram)), np.eye(len(gram))
-        spread = np.full(len(gram), self.season_scale)
-        spread[:n_bends] = self.changepoint_scale
-        for _ in range(_MOST_ITERATIONS):
+        is_bend = np.arange(len(gram)) < n_bends
+        ridge, tolls = np.diag(~is_bend / self.season_scale**2), is_bend / self.changepoint_scale
+        weights, previous = np.zeros(len(gram)), np.inf
+        while True:
             residual = squares - weights @ (2 * with_y - gram @ weights)
             variance = max(residual / n, _LEAST_VARIANCE)
-            system = gram * np.outer(spread, spread) + variance * identity
-            previous, weights = weights, spread * np.linalg.solve(system, spread * with_y)
-            if np.abs(weights - previous).max(initial=0) < _TOLERANCE:
-                break
-            # Near its current value, a Laplace prior acts as a normal one of this deviation.
-            spread[:n_bends] = np.sqrt(self.changepoint_scale * np.abs(weights[:n_bends]))
-        return weights
+            if not variance < previous * (1 - _VARIANCE_TOLERANCE):
+                return weights
+            weights = lasso(gram + variance * ridge, with_y, variance * tolls, weights)
+            previous = variance
+
+
+def lasso(gram: np.ndarray, target: np.ndarray, tolls: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Minimise ``w @ gram @ w / 2 - target @ w + tolls @ abs(w)`` exactly, by an active set.
+
+    With the signs of the weights fixed this is a linear system. A weight that would change sign is
+    held at zero instead, and one that is pulled harder than its toll is set free. The loss falls
+    each time, so no pattern of signs comes back (Osborne, Presnell and Turlach, 2000).
+    """
+    weights, signs, least_loss = start, np.sign(start * tolls), np.inf
+    while True:
+        active, paid = (signs != 0) | (tolls == 0), target - tolls * signs
+        aim = np.zeros(len(target))
+        aim[active] = np.linalg.solve(gram[active][:, active], paid[active])
+        crossing = np.flatnonzero(aim * signs < 0)
+        if len(crossing):
+            reach = weights[crossing] / (weights[crossing] - aim[crossing])
+            signs[crossing[reach.argmin()]] = 0
+            weights = weights + reach.min() * (aim - weights)
+            continue
+        weights, pull, loss = aim, target - gram @ aim, -aim @ paid / 2
+        excess = np.where(active, 0, np.abs(pull) - tolls)
+        if excess.max(initial=0) <= 0 or not loss < least_loss:
+            return weights
+        signs[excess.argmax()], least_loss = np.sign(pull[excess.argmax()]), loss
 
 
 def _bend_positions(n: int) -> np.ndarray:

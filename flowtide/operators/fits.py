@@ -6,6 +6,7 @@ of them that lie within the horizon, which is the back-test. Each fit drops its
 
 A frame of fits has one row for each: the series' keys, ``kind``, ``n_points`` in the series,
 ``n_fit`` points learned from, and the arrays ``history`` and ``targets`` of (time_stamp, y).
+Where the history holds hourly means, ``repeats`` counts the points behind each; else it is null.
 """
 
 from collections.abc import Mapping, Sequence
@@ -72,7 +73,9 @@ def prepare_fits(
     rules: FitRules,
     kinds: Sequence[str] = (FORECAST, VALID),
 ) -> DataFrame:
-    """Turn series of bounded length into fits, with a single shuffle on the keys."""
+    """Turn series of bounded length into fits, gathering only the points that can matter."""
+    if rules.last_points:
+        points = newest_points(points, keys, max(rules.last_points, rules.min_points)).drop("age")
     series = pack_series(spread(points, keys), keys).where(f"size(points) >= {rules.min_points}")
     if rules.last_points:
         count = f"least(size(points), {rules.last_points})"
@@ -97,7 +100,7 @@ def prepare_fits(
         .withColumn("ranked", F.expr("sort_array(seen.value)"))
         .withColumn("threshold", _threshold(points, rules, "n_seen"))
         .withColumn("kept", F.expr("filter(seen, p -> threshold IS NULL OR p.value < threshold)"))
-        .withColumn("n_fit", F.expr("bigint(size(kept))"))
+        .selectExpr("*", "bigint(size(kept)) AS n_fit", "CAST(NULL AS array<bigint>) AS repeats")
     )
     return _with_history_and_targets(fits, keys, rules)
 
@@ -148,15 +151,16 @@ def _prepare_large_fits(points: DataFrame, keys: Sequence[str], rules: FitRules)
             F.expr("try_divide(sum(double(value) * n_kept), sum(n_kept)) AS value"),
         )
     )
+    kept_hour = "if(n_kept > 0, struct(time_stamp, value, n_kept), NULL)"
     fits = hours.groupBy(*fit_keys).agg(
         F.expr(f"sum(copies) + if(kind = '{VALID}', {rules.horizon}, 0) AS n_points"),
         F.expr("sum(n_kept) AS n_fit"),
         F.expr("max(time_stamp) AS last_seen"),
-        F.expr("sort_array(collect_list(if(n_kept > 0, struct(time_stamp, value), NULL))) AS kept"),
+        F.expr(f"sort_array(collect_list({kept_hour})) AS kept"),
     )
     packed = pack_series(held_out, keys).withColumnRenamed("points", "held_out")
     fits = fits.where(f"n_points >= {rules.min_points}").join(packed, list(keys))
-    return _with_history_and_targets(fits, keys, rules)
+    return _with_history_and_targets(fits.withColumn("repeats", F.col("kept.n_kept")), keys, rules)
 
 
 def _threshold(points: DataFrame, rules: FitRules, count: str) -> Column:
@@ -180,5 +184,6 @@ def _with_history_and_targets(fits: DataFrame, keys: Sequence[str], rules: FitRu
         "n_points",
         "n_fit",
         f"transform(kept, {as_point}) AS history",
+        "repeats",
         f"{targets} AS targets",
     )

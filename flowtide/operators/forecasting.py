@@ -18,17 +18,20 @@ def predict_additive(fits: DataFrame, keys: Sequence[str], model: AdditiveModel)
     """
 
     @F.pandas_udf(", ".join(f"{name} array<double>" for name in COMPONENTS))
-    def solve(times: pd.Series, values: pd.Series, target_times: pd.Series) -> pd.DataFrame:
+    def solve(
+        times: pd.Series, values: pd.Series, repeats: pd.Series, target_times: pd.Series
+    ) -> pd.DataFrame:
         solved = [
-            model.components(known // HOUR_MS, y, wanted // HOUR_MS)
-            for known, y, wanted in zip(times, values, target_times, strict=True)
+            model.components(known // HOUR_MS, y, wanted // HOUR_MS, counts)
+            for known, y, counts, wanted in zip(times, values, repeats, target_times, strict=True)
         ]
         return pd.DataFrame(solved, columns=COMPONENTS)
 
     fit_columns = [*keys, "kind", "n_points", "n_fit"]
     zipped = ", ".join(f"parts.{name}" for name in COMPONENTS)
+    parts = solve("history.time_stamp", "history.y", "repeats", "targets.time_stamp")
     return (
-        fits.withColumn("parts", solve("history.time_stamp", "history.y", "targets.time_stamp"))
+        fits.withColumn("parts", parts)
         .selectExpr(*fit_columns, f"inline(arrays_zip(targets, {zipped}))")
         .selectExpr(
             *fit_columns,

@@ -5,10 +5,13 @@ import math
 import numpy as np
 import pytest
 
-from flowtide.models.additive import AdditiveModel
+from flowtide.models import additive
+from flowtide.models.additive import AdditiveModel, lasso
 from flowtide.models.arima import Order, one_step_errors
 from flowtide.models.autoregression import dickey_fuller, partial_autocorrelations
+from flowtide.plans.catalog import REPORTS
 from tests import textbook
+from tests.brute_force import HOUR, Folder
 
 
 @pytest.fixture
@@ -55,6 +58,38 @@ def test_a_single_hour_or_all_zeros_give_a_level_forecast(hours, y):
     assert sum(parts.values()) == pytest.approx([np.mean(y)] * 3)
 
 
+def test_repeated_points_pull_the_forecast_by_their_number():
+    hours, y = np.arange(200), np.tile([100.0, 200.0], 100)
+    repeats, future = np.tile([1, 9], 100), np.arange(200, 224)
+    copied = AdditiveModel(0.2).components(hours.repeat(repeats), y.repeat(repeats), future)
+    counted = AdditiveModel(0.2).components(hours, y, future, repeats)
+    assert sum(copied.values()) == pytest.approx(sum(counted.values()))
+    assert sum(copied.values()).mean() == pytest.approx(190, abs=2)
+
+
+@pytest.mark.parametrize("toll", [0.1, 3, 30, 1000])
+def test_lasso_meets_the_conditions_of_the_optimum(noise, toll):
+    design = np.cumsum(noise[:1200].reshape(60, 20), axis=1)
+    gram, target, tolls = design.T @ design, design.T @ noise[-60:], toll * (np.arange(20) > 2)
+    weights = lasso(gram, target, tolls, noise[:20])
+    pull = target - gram @ weights
+    assert pull[weights != 0] == pytest.approx((tolls * np.sign(weights))[weights != 0], abs=1e-8)
+    assert (np.abs(pull) <= tolls + 1e-8).all()
+
+
+def test_every_fit_of_every_report_has_converged(data_dir, monkeypatch):
+    def predict(name, fit):
+        hours, y = np.array([t // HOUR for t, _ in fit.history]), [float(y) for _, y in fit.history]
+        parts = REPORTS[name].model.components(hours, np.array(y), hours[-1] + np.arange(48))
+        return sum(parts.values()) / np.abs(y).max()
+
+    folder = Folder(data_dir)
+    fits = [(name, fit) for name in REPORTS for fit in folder.fits(name)]
+    usual = np.array([predict(*fit) for fit in fits])
+    monkeypatch.setattr(additive, "_VARIANCE_TOLERANCE", 1e-14)
+    assert np.abs(usual - [predict(*fit) for fit in fits]).max() < 1e-6
+
+
 def test_partial_autocorrelation_equals_one_regression_per_lag(noise):
     y = 1000 + arma(noise[:101], 0.6)
     assert partial_autocorrelations(y, 40) == pytest.approx(textbook.pacf(y, 40), abs=1e-8)
