@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -89,14 +89,15 @@ def _load(
     layout = StructType([*schemas.DUMP, *schemas.columns(schemas.TEXT, "status"), *schema])
     table = SnapshotTable(spark, root, layout)
     folder = F.expr("if(status = 'ok', 'store', 'quarantine')")
-    staged = table.stage(_parse(lines, schema, fields, required), outcome=folder)
+    read = Observation()
+    counted = lines.observe(read, F.count("*").alias("n_lines"))
+    staged = table.stage(_parse(counted, schema, fields, required), outcome=folder)
     stored, quarantined = (
         table.read(segment for segment in staged if segment.label("outcome") == outcome)
         for outcome in ("store", "quarantine")
     )
-    n_lines, n_stored, n_rejected = run_together(
-        spark, [lines.count, stored.count, quarantined.count]
-    )
+    n_lines = read.get["n_lines"]
+    n_stored, n_rejected = run_together(spark, [stored.count, quarantined.count])
     if n_stored + n_rejected != n_lines:
         raise RuntimeError(f"{n_stored} stored and {n_rejected} rejected of {n_lines} lines")
     table.commit(staged, n_stored=n_stored, n_rejected=n_rejected)

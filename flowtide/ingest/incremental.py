@@ -1,12 +1,15 @@
 """Keeping the flow and endpoint stores up to date.
 
 Each step changes a store in one commit, so a stop at any moment leaves it as it was before or
-after, and each step can simply be run again.
+after, and each step can simply be run again. A store that a stream feeds takes its new rows from
+the stream alone; otherwise both would store them.
 """
 
+from collections import Counter
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowtide.functions.epoch import DAY_MS, period_start
@@ -14,6 +17,7 @@ from flowtide.operators.multiset import missing_rows
 from flowtide.runtime import run_together
 from flowtide.settings import RETENTION_DAYS
 from flowtide.sources.schemas import conform
+from flowtide.sources.snapshots import Segment
 from flowtide.sources.stores import Period, TimeStore, newest_time, period_of
 from flowtide.sources.warehouse import Warehouse
 
@@ -30,7 +34,7 @@ def ingest(
     attribute_feed: DataFrame,
     retention_days: int | None = RETENTION_DAYS,
 ) -> None:
-    """Append to each store that exists, backfill each that doesn't, and trim the flow store.
+    """Append to each store that exists, backfill each that doesn't, and keep up the flow store.
 
     A backfill takes the whole days before the midnight that precedes the newest flow. With
     ``retention_days`` of ``None`` nothing expires.
@@ -42,14 +46,25 @@ def ingest(
     if not all(store.exists() for store, _ in feeds):
         window = backfill_window(flow_feed, retention_days or RETENTION_DAYS)
     steps = [
-        partial(append_newer, store, feed)
-        if store.exists()
-        else partial(backfill, store, feed, window)
+        partial(catch_up, store, feed) if store.exists() else partial(backfill, store, feed, window)
         for store, feed in feeds
     ]
     run_together(warehouse.spark, steps)
+    keep_up(warehouse.flows, retention_days)
+
+
+def catch_up(store: TimeStore, feed: DataFrame) -> None:
+    """Append the feed's newer rows, unless a stream sees to that."""
+    if not store.is_streamed():
+        append_newer(store, feed)
+
+
+def keep_up(store: TimeStore, retention_days: int | None = RETENTION_DAYS) -> None:
+    """Let old rows expire, and merge the small files that a stream's batches have left."""
     if retention_days is not None:
-        trim(warehouse.flows, retention_days)
+        trim(store, retention_days)
+    if store.is_streamed():
+        merge_closed_days(store)
 
 
 def backfill_window(flows: DataFrame, days: int = RETENTION_DAYS) -> Period | None:
@@ -70,7 +85,7 @@ def backfill(store: TimeStore, upstream: DataFrame, window: Period | None) -> No
 
 def append_newer(store: TimeStore, feed: DataFrame) -> int | None:
     """Append the feed rows above the store's high-water mark, and return that mark."""
-    feed = conform(feed, store.schema)
+    feed = _batch_feed(store, feed)
     mark = store.high_water_mark()
     store.append(feed if mark is None else feed.where(f"time_stamp > {mark}"))
     return mark
@@ -82,7 +97,7 @@ def resume(store: TimeStore, feed: DataFrame) -> None:
     Only the store's newest hour can be incomplete. It receives the feed rows that it lacks,
     counting repeats, and later hours are appended whole.
     """
-    feed = conform(feed, store.schema)
+    feed = _batch_feed(store, feed)
     mark = store.high_water_mark()
     if mark is not None:
         lacking = missing_rows(feed.where(f"time_stamp = {mark}"), store.read_after(mark - 1))
@@ -97,7 +112,7 @@ def merge_late(store: TimeStore, feed: DataFrame) -> DataFrame:
     stored days that they fall on. Returns the inserted rows, with ``late`` true for those that a
     high-water mark would have missed.
     """
-    feed = conform(feed, store.schema)
+    feed = _batch_feed(store, feed)
     mark = store.high_water_mark()
     is_late = F.lit(False) if mark is None else F.col("time_stamp") <= mark
     overlap = feed.where(is_late)
@@ -105,7 +120,7 @@ def merge_late(store: TimeStore, feed: DataFrame) -> DataFrame:
     stored = store.read(store.overlapping(Period(day, day + DAY_MS) for day in days))
     lacking = missing_rows(overlap, stored.where(period_start().isin(days)))
     new_rows = lacking.unionByName(feed.where(~is_late))
-    inserted = store.stage_by_date(new_rows, store.days_for(feed))
+    inserted = store.stage_by_date(new_rows)
     if inserted:
         store.swap([], inserted)
     return store.read(inserted).withColumn("late", is_late)
@@ -125,11 +140,39 @@ def trim(store: TimeStore, days: int = RETENTION_DAYS) -> None:
     old = store.read(reaching_back)
     stays = F.col("time_stamp") >= cut
     n_kept, n_expired = old.agg(F.count_if(stays), F.count_if(~stays)).first()
-    if n_expired == 0:
-        return
-    rewritten = store.stage_by_date(old.where(stays))
+    if n_expired:
+        _rewrite(store, reaching_back, old.where(stays), n_kept)
+
+
+def merge_closed_days(store: TimeStore) -> None:
+    """Rewrite each period that has several segments as one; the newest period is still open."""
+    sizes = Counter(map(period_of, store.segments()))
+    crowded = {period for period in sizes if sizes[period] > 1} - {max(sizes, default=None)}
+    scattered = [segment for segment in store.segments() if period_of(segment) in crowded]
+    if scattered:
+        rows = store.read(scattered)
+        _rewrite(store, scattered, rows, rows.count())
+
+
+def is_left_to_stream(store: TimeStore) -> Column:
+    """Whether a feed row is one that only the store's stream may add."""
+    if store.is_streamed() and store.stream_mark() is not None:
+        return F.col("time_stamp") > store.stream_mark()
+    return F.lit(store.is_streamed())
+
+
+def _batch_feed(store: TimeStore, feed: DataFrame) -> DataFrame:
+    """Align a feed to the store, and refuse it if the store's stream would add its rows again."""
+    feed = conform(feed, store.schema)
+    if store.is_streamed() and not feed.where(is_left_to_stream(store)).isEmpty():
+        raise RuntimeError(f"a stream feeds {store.folder.root}; deliver new rows to the stream")
+    return feed
+
+
+def _rewrite(store: TimeStore, old: Sequence[Segment], rows: DataFrame, n_rows: int) -> None:
+    rewritten = store.stage_by_date(rows)
     n_rewritten = store.read(rewritten).count()
-    if n_rewritten != n_kept:
-        raise RuntimeError(f"trim wrote {n_rewritten} of {n_kept} rows; the store is unchanged")
-    store.swap(reaching_back, rewritten)
+    if n_rewritten != n_rows:
+        raise RuntimeError(f"wrote {n_rewritten} of {n_rows} rows; the store is unchanged")
+    store.swap(old, rewritten)
     store.discard_superseded()

@@ -1,7 +1,7 @@
 """Tables that receive the output of report runs, where a newer run displaces an older one."""
 
 import threading
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from itertools import groupby
 from typing import NamedTuple
@@ -57,9 +57,16 @@ class RunTable(SnapshotTable):
         of_date = [s for s in self.segments() if run_of(s).run_date == run_date]
         return self.read({run_of(s).report: s for s in sorted(of_date, key=run_of)}.values())
 
-    def deliver(self, rows: DataFrame, run: Run, override: bool = False) -> None:
+    def deliver(
+        self, rows: DataFrame, run: Run, override: bool = False, **notes: int | None
+    ) -> None:
         """Store the rows of one run; with ``override`` they become the whole table."""
-        self._admit(self.stage(with_run(rows, run), **run._asdict()), override)
+        self._admit(self.stage(with_run(rows, run), **run._asdict()), lambda _: override, **notes)
+
+    def replace_date(self, rows: DataFrame, run: Run) -> None:
+        """Store the rows of one run in the place of its report's other attempts on that date."""
+        staged = self.stage(with_run(rows, run), **run._asdict())
+        self._admit(staged, lambda other: other._replace(attempt=run.attempt) == run)
 
     def deliver_all(self, rows: DataFrame) -> None:
         """Store many runs, told apart by their run columns, and admit them from oldest to newest.
@@ -69,13 +76,15 @@ class RunTable(SnapshotTable):
         labels = {name: F.col(name) for name in RUN_KEYS}
         staged = self.stage(rows.hint("rebalance", *RUN_KEYS), **labels)
         for _, wave in groupby(sorted(staged, key=self._recency), key=self._recency):
-            self._admit(list(wave), override=False)
+            self._admit(list(wave), lambda _: False)
 
-    def _admit(self, arrivals: Sequence[Segment], override: bool) -> None:
+    def _admit(
+        self, arrivals: Sequence[Segment], gives_way: Callable[[Run], bool], **notes: int | None
+    ) -> None:
         with self._lock:
-            candidates = [*(() if override else self.segments()), *arrivals]
+            candidates = [*(s for s in self.segments() if not gives_way(run_of(s))), *arrivals]
             newest = {self._slot(s): s for s in sorted(candidates, key=self._recency)}
-            self.commit(newest.values())
+            self.commit(newest.values(), **notes)
 
     def _slot(self, segment: Segment) -> tuple:
         return run_of(segment)[: self._width]

@@ -127,16 +127,12 @@ class SnapshotTable:
 
     def commit(self, segments: Iterable[Segment], **notes: int | None) -> None:
         """Make ``segments`` the whole content of the table; earlier notes are carried over."""
-        current = self.snapshot()
-        following = Snapshot(current.version + 1, tuple(segments), {**current.notes, **notes})
-        content = {"segments": [s.path for s in following.segments], "notes": following.notes}
-        self.folder.publish_text(_commit_file(following.version), json.dumps(content, indent=1))
-        self._known = following
+        self._follow(self.snapshot(), segments, notes)
 
     def swap(self, old: Iterable[Segment], new: Iterable[Segment], **notes: int | None) -> None:
         """Put the segments ``new`` in the place of ``old``, keeping all others."""
-        leaving = set(old)
-        self.commit([*(s for s in self.segments() if s not in leaving), *new], **notes)
+        current, leaving = self.snapshot(), set(old)
+        self._follow(current, [*(s for s in current.segments if s not in leaving), *new], notes)
 
     def replace(self, rows: DataFrame, **labels: object) -> None:
         """Make ``rows`` the whole content of the table."""
@@ -165,6 +161,13 @@ class SnapshotTable:
                     unused.append(self.folder.path(child))
         return sorted(unused)
 
+    def _follow(self, current: Snapshot, segments: Iterable[Segment], notes: Mapping) -> None:
+        """Commit the version after ``current``; this fails if another writer has done so."""
+        following = Snapshot(current.version + 1, tuple(segments), {**current.notes, **notes})
+        content = {"segments": [s.path for s in following.segments], "notes": following.notes}
+        self.folder.publish_text(_commit_file(following.version), json.dumps(content, indent=1))
+        self._known = following
+
     def _load_newest(self) -> Snapshot:
         commits = [name for name in self.folder.names(COMMITS) if name.endswith(".json")]
         if not commits:

@@ -5,18 +5,14 @@ from datetime import date
 from functools import lru_cache
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from flowtide.functions.epoch import DAY_MS, midnight_of, period_start, utc_date
-from flowtide.runtime import estimated_bytes
 from flowtide.sources.schemas import conform
 from flowtide.sources.snapshots import Segment, SnapshotTable
 
-# A write smaller than this would leave a tiny file for each day, so its days share a segment.
-SMALL_WRITE_BYTES = 1 << 30
-SMALL_WRITE_DAYS = 14
-
 
 class Period(NamedTuple):
     """The times from ``start`` up to but not including ``end``, in epoch milliseconds."""
@@ -36,18 +32,33 @@ def period_of(segment: Segment) -> Period:
     return Period(start, start + int(segment.label("days")) * DAY_MS)
 
 
-def days_per_segment(rows: DataFrame) -> int:
-    """Choose how many days of ``rows`` go into one segment."""
-    return SMALL_WRITE_DAYS if estimated_bytes(rows) < SMALL_WRITE_BYTES else 1
-
-
 def newest_time(rows: DataFrame) -> int | None:
     """Return the greatest ``time_stamp`` of ``rows``, or ``None`` if there are no rows."""
     return rows.agg(F.max("time_stamp")).first()[0]
 
 
 class TimeStore(SnapshotTable):
-    """A table with a ``time_stamp`` column whose segments each cover a known period."""
+    """A table with a ``time_stamp`` column whose segments each cover a known period.
+
+    New segments span ``days_per_segment`` days. A longer span gives a small store fewer files, and
+    makes every trim, merge and refresh touch that many days.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, schema: StructType, days_per_segment: int = 1
+    ) -> None:
+        if days_per_segment < 1:
+            raise ValueError("days_per_segment must be at least 1")
+        super().__init__(spark, root, schema)
+        self.days_per_segment = days_per_segment
+
+    def is_streamed(self) -> bool:
+        """Tell whether a stream has taken over all rows above its `stream_mark`."""
+        return "mark" in self.snapshot().notes
+
+    def stream_mark(self) -> int | None:
+        """Return the high-water mark at the stream's first start."""
+        return self.snapshot().notes["mark"]
 
     def overlapping(self, periods: Iterable[Period]) -> list[Segment]:
         """Return the segments that may hold rows of any of the periods."""
@@ -69,24 +80,18 @@ class TimeStore(SnapshotTable):
         newest = max(map(period_of, self.segments()), default=None)
         return newest_time(self.read(self.overlapping([newest]))) if newest else None
 
-    def days_for(self, rows: DataFrame) -> int:
-        """Choose the span of new segments; once a store has daily ones, it keeps to them."""
-        is_daily = any(segment.label("days") == "1" for segment in self.segments())
-        return 1 if is_daily else days_per_segment(rows)
-
     def stage_by_date(
         self, rows: DataFrame, days: int | None = None, **labels: object
     ) -> list[Segment]:
-        """Write rows to new segments of ``days`` days each.
+        """Write rows to new segments of ``days`` days each, by default the store's own span.
 
-        Daily segments are gathered by a shuffle that splits busy days, or else every task would
-        leave a small file in every day. The few segments of a small write need no shuffle.
+        Segments are gathered by a shuffle that splits busy ones, or else every task would leave a
+        small file in each.
         """
-        rows = conform(rows, self.schema)
-        days = days or self.days_for(rows)
-        if days == 1:
-            rows = rows.withColumn("midnight", period_start()).hint("rebalance", "midnight")
-        return self.stage(rows, **labels, days=days, first_day=utc_date(days=days))
+        days = days or self.days_per_segment
+        rows = conform(rows, self.schema).withColumn("start", period_start(days=days))
+        gathered = rows.hint("rebalance", "start")
+        return self.stage(gathered, **labels, days=days, first_day=utc_date(days=days))
 
     def append(self, rows: DataFrame, **notes: int | None) -> None:
         """Add all of ``rows`` or, if the write fails, none of them."""

@@ -6,19 +6,24 @@ from pyspark.sql.types import StructType
 from flowtide.runtime import new_folder
 from flowtide.sources import schemas
 from flowtide.sources.folder import Folder
-from flowtide.sources.run_tables import PER_DATE, RunTable
+from flowtide.sources.run_tables import PER_ATTEMPT, RunTable
 from flowtide.sources.snapshots import COMMITS, SnapshotTable
 from flowtide.sources.stores import TimeStore
 
 
 class Warehouse:
-    """The tables under one root folder; each is created by its first write."""
+    """The tables under one root folder; each is created by its first write.
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    ``days_per_segment`` is the span of the folders that the two stores write.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, days_per_segment: int = 1) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self.flows = TimeStore(spark, self.path("datapoint"), schemas.FLOW)
-        self.attributes = TimeStore(spark, self.path("target_attribute"), schemas.ATTRIBUTE)
+        self.flows = TimeStore(spark, self.path("datapoint"), schemas.FLOW, days_per_segment)
+        self.attributes = TimeStore(
+            spark, self.path("target_attribute"), schemas.ATTRIBUTE, days_per_segment
+        )
         self.current_attributes = SnapshotTable(
             spark, self.path("current_attribute"), schemas.ATTRIBUTE
         )
@@ -28,7 +33,7 @@ class Warehouse:
         self.tracked_combinations = SnapshotTable(
             spark, self.path("tracked_combination"), schemas.COMBINATION
         )
-        self.run_times = RunTable(spark, self.path("run_time"), schemas.RUN_TIME, PER_DATE)
+        self.run_times = RunTable(spark, self.path("run_time"), schemas.RUN_TIME, PER_ATTEMPT)
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> "Warehouse":

@@ -15,11 +15,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from flowtide.functions.epoch import period_start, utc_date
+from flowtide.operators.joins import lookup_join
 from flowtide.operators.ranking import first_rows
 from flowtide.operators.series import MEASURED, attribute_locations, of_applications, with_location
 from flowtide.plans.catalog import NEXT48
 from flowtide.plans.metrics import BANDWIDTH_DIVISOR, BY_APPLICATION, BY_SOURCE
-from flowtide.runtime import with_known_size
+from flowtide.runtime import scratch_scope, with_known_size
 from flowtide.settings import TRACKED_APPLICATIONS
 from flowtide.sources.schemas import BIGINT, TEXT, columns
 from flowtide.sources.snapshots import Segment
@@ -65,7 +66,8 @@ class LiveTable(ABC):
         """Take in one batch; after a stop at any step, the same call finishes the rest."""
         if is_new_batch(self.state, batch_id):
             self._store_sums(self.contributions(flows), batch_id)
-        self._update_result(batch_id)
+        with scratch_scope(self.state.spark):
+            self._update_result(batch_id)
         self._compact_sums(batch_id)
 
     def refresh(self, pending: Sequence[Segment]) -> tuple[DataFrame, Sequence[Segment]]:
@@ -186,15 +188,17 @@ class RecentResponsePoints(_TrackedLiveTable):
         """Choose among the changed days and the points kept so far.
 
         Older hours matter only if a kept point vanishes, which takes late rows that cancel its
-        mean to zero. Then all sums are read again.
+        mean to zero. Then all sums of that series are added up again.
         """
         is_changed = period_start(days=self._days).isin([period_of(s).start for s in pending])
         points, _ = super().refresh(pending)
         kept = self.result.read().select(points.columns)
-        if kept.where(is_changed).join(points, [*self.keys, "time_stamp"], "anti").isEmpty():
-            points = points.unionByName(kept.where(~is_changed))
-        else:
-            points = self.derive(self._add_up(self.state.read()))
+        vanished = kept.where(is_changed).join(points, [*self.keys, "time_stamp"], "anti")
+        points = points.unionByName(kept.where(~is_changed))
+        if not vanished.isEmpty():
+            short = with_known_size(vanished.select(*self.keys).distinct(), "short-series")
+            history = self._add_up(lookup_join(self.state.read(), short, self.keys, "semi"))
+            points = points.join(short, list(self.keys), "anti").unionByName(self.derive(history))
         recent = first_rows(points, self.keys, [F.desc("time_stamp")], self.n_points, "recency")
         is_full = f"count(*) OVER (PARTITION BY {', '.join(self.keys)}) = {self.n_points}"
         return recent.withColumn("ready", F.expr(is_full)), self.result.segments()

@@ -6,7 +6,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from flowtide.runtime import new_folder
-from flowtide.sources.stores import days_per_segment
 from flowtide.sources.tables import read_table, stream_table
 from flowtide.streaming.live_tables import (
     DailyPeakBandwidth,
@@ -40,7 +39,6 @@ def stream_recent_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def _follow_to_end(
     spark: SparkSession, data_dir: str, make_table: Callable[..., LiveTable]
 ) -> DataFrame:
-    days = days_per_segment(read_table(spark, data_dir, "datapoint"))
-    table = make_table(spark, new_folder(spark, "live-table"), days_per_segment=days)
+    table = make_table(spark, new_folder(spark, "live-table"))
     table.follow(stream_table(spark, data_dir, "datapoint")).awaitTermination()
     return table.result.read()

@@ -42,11 +42,12 @@ def start_batches(
 def ingest_stream(store: TimeStore, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Append every streamed row that is newer than the store was at the very first start.
 
-    That mark is saved with the store and never moves, so rows may arrive in any order.
+    That mark is saved with the store and never moves, so rows may arrive in any order. From then
+    on the nightly ingest leaves those rows to the stream, and merges the files of closed days.
     """
-    if "mark" not in store.snapshot().notes:
-        store.commit(store.segments(), mark=store.high_water_mark())
-    mark = store.snapshot().notes["mark"]
+    if not store.is_streamed():
+        store.swap([], [], mark=store.high_water_mark())
+    mark = store.stream_mark()
 
     def append(batch: DataFrame, batch_id: int) -> None:
         if is_new_batch(store, batch_id):

@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import SparkSession
 
 from flowtide.operators import fits, joins, multiset
-from flowtide.sources import stores
 from flowtide.sources.warehouse import Warehouse
 from tests.hostile import write_hostile_tables
 
@@ -41,6 +40,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -96,7 +97,6 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
     monkeypatch.setattr(fits, "MOST_PACKED_POINTS", 100)
     monkeypatch.setattr(multiset, "COPIES_PER_TASK", 1)
-    monkeypatch.setattr(stores, "SMALL_WRITE_BYTES", 0)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

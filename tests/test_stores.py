@@ -51,7 +51,7 @@ def test_first_ingest_backfills_whole_days_and_the_next_appends(spark, warehouse
 def test_a_stopped_backfill_is_not_a_store(spark, warehouse, monkeypatch):
     feeds = flows_at(spark, 1, 2, 30), attributes_at(spark, 1)
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(SnapshotTable, "commit", stop)
+        patch.setattr(SnapshotTable, "swap", stop)
         incremental.ingest(warehouse, *feeds)
     restarted = Warehouse(spark, warehouse.root)
     assert not restarted.flows.exists()
@@ -60,6 +60,13 @@ def test_a_stopped_backfill_is_not_a_store(spark, warehouse, monkeypatch):
     assert len(restarted.flows.unused_paths()) == 1
 
 
+@pytest.mark.parametrize(("span", "n_segments"), [({}, 28), ({"days_per_segment": 14}, 3)])
+def test_the_span_of_segments_is_a_setting(spark, tmp_path, span, n_segments):
+    store = Warehouse(spark, str(tmp_path), **span).flows
+    store.append(flows_at(spark, *range(0, 28 * 24, 12)))
+    assert len(store.segments()) == len(store.read().inputFiles()) == n_segments
+
+
 def test_append_crosses_gaps_and_aligns_the_feed(spark, warehouse):
     warehouse.flows.append(flows_at(spark, 3))
     feed = flows_at(spark, 2, 3, 4, 10, 10).withColumn("extra", F.lit(1))
