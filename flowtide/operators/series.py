@@ -89,10 +89,15 @@ def attribute_locations(attributes: DataFrame) -> DataFrame:
     return known.selectExpr("attribute_id AS target_attribute_id", "location").distinct()
 
 
-def with_location(flows: DataFrame, locations: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Give the time and ``columns`` of each flow once per location, or once under null."""
+def with_location(
+    flows: DataFrame, locations: DataFrame, columns: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Give the time and ``columns`` of each flow once per location.
+
+    A flow without any comes once under null, or not at all if ``how`` is ``inner``.
+    """
     needed = flows.select("target_attribute_id", "time_stamp", *columns)
-    return lookup_join(needed, locations, ["target_attribute_id"]).drop("target_attribute_id")
+    return lookup_join(needed, locations, ["target_attribute_id"], how).drop("target_attribute_id")
 
 
 def rows_used_by(flows: DataFrame, metrics: Sequence[Metric]) -> DataFrame:

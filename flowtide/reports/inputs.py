@@ -70,9 +70,11 @@ def hourly_table(
     if lead.keys == BY_LOCATION:
         if inputs.attributes is None:
             raise ValueError(f"{lead.name} needs the endpoint attributes")
-        located = with_location(flows, attribute_locations(inputs.attributes), read)
-        hourly = hourly_metrics(located, lead.keys, metrics)
-        return hourly if only is None else hourly.join(only, "location")
+        locations = attribute_locations(inputs.attributes)
+        if only is None:
+            return hourly_metrics(with_location(flows, locations, read), lead.keys, metrics)
+        wanted = with_known_size(locations.join(only, "location"), "wanted-endpoints")
+        return hourly_metrics(with_location(flows, wanted, read, "inner"), only.columns, metrics)
 
     flows = flows.select(*dict.fromkeys([*lead.keys, "time_stamp", *read]))
     if only is None:

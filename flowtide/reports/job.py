@@ -15,7 +15,7 @@ from flowtide.operators.series import Rollup, with_chart_columns
 from flowtide.plans.report import Report
 from flowtide.reports.frames import ReportFrames, report_frames
 from flowtide.reports.inputs import ReportInputs, group_by_scan, hourly_table, report_points
-from flowtide.runtime import literal_frame, materialize, run_together, union_all
+from flowtide.runtime import literal_frame, materialize, run_together, scratch_scope, union_all
 from flowtide.settings import Settings
 from flowtide.sources import schemas
 from flowtide.sources.formats import CSV
@@ -91,28 +91,19 @@ def run_report(
 
     The flows are aggregated once, into the data table, and the model reads that. No output is
     committed before all series are fitted, and the run-time row comes last: it marks the report
-    as finished.
+    as finished. The run's intermediate data is released.
     """
     started = time.monotonic()
     tables = ReportTables(warehouse, report)
     run = tables.next_run(settings)
-    if hourly is None:
-        hourly = hourly_table([report], inputs, settings)
-    points = report_points(report, hourly)
-
-    writes = []
-    if settings.write_outputs:
-        staged = tables.data.stage(with_chart_columns(points, report.metric.divisor))
-        points = tables.data.read(staged).select(points.columns)
-        writes.append(partial(tables.data.commit, staged))
-    frames = report_frames(report, points, settings)
-    constants = {key: F.lit(None) for key in schemas.SERIES_KEYS if key not in report.keys}
-    constants["total_run_time"] = F.lit(_minutes_since(started))
-    frames = frames._replace(scores=frames.scores.withColumns(constants))
-    run_together(warehouse.spark, [*_deliveries(tables, frames, run, settings), *writes])
+    with scratch_scope(warehouse.spark):
+        if hourly is None:
+            hourly = hourly_table([report], inputs, settings)
+        _fit_and_deliver(tables, report_points(report, hourly), run, settings, started)
 
     minutes = literal_frame(warehouse.spark, [(_minutes_since(started),)], "minutes double")
-    warehouse.run_times.deliver(minutes, run._replace(report=report.name))
+    record = warehouse.run_times.replace_date if report.mode.dated else warehouse.run_times.deliver
+    record(minutes, run._replace(report=report.name))
     return tables
 
 
@@ -151,11 +142,29 @@ def run_reports(
         return run_together(warehouse.spark, [partial(attempt, r, hourly) for r in group])
 
     groups = group_by_scan(report for report in reports if report.name not in done)
-    results = run_together(warehouse.spark, [partial(run_group, group) for group in groups])
+    with scratch_scope(warehouse.spark):
+        results = run_together(warehouse.spark, [partial(run_group, group) for group in groups])
     failed = {name: error for group in results for one in group for name, error in one.items()}
     return RunOutcome(tuple(r.name for r in reports if r.name not in failed), failed)
 
 
+def _fit_and_deliver(
+    tables: ReportTables, points: DataFrame, run: Run, settings: Settings, started: float
+) -> None:
+    report, writes = tables.report, []
+    if settings.write_outputs:
+        staged = tables.data.stage(with_chart_columns(points, report.metric.divisor))
+        points = tables.data.read(staged).select(points.columns)
+        writes.append(partial(tables.data.commit, staged))
+    else:
+        points = materialize(points, "points")
+    frames = report_frames(report, points, settings)
+    constants = {key: F.lit(None) for key in schemas.SERIES_KEYS if key not in report.keys}
+    constants["total_run_time"] = F.lit(_minutes_since(started))
+    frames = frames._replace(scores=frames.scores.withColumns(constants))
+    run_together(points.sparkSession, [*_deliveries(tables, frames, run, settings), *writes])
+
+
 def _deliveries(
     tables: ReportTables, frames: ReportFrames, run: Run, settings: Settings
 ) -> list[Callable[[], None]]:
@@ -163,7 +172,7 @@ def _deliveries(
     mode = tables.report.mode
     writes = [partial(tables.scores.deliver, frames.scores, run, settings.override_scores)]
     if not settings.write_outputs:
-        return writes
+        return [partial(writes[0], **_series_totals(tables.report, frames.data, settings))]
     replace_forecast = settings.override_forecast or not mode.dated
     writes.append(partial(tables.forecast.deliver, frames.forecast, run, replace_forecast))
     writes.append(partial(tables.valid.replace, frames.valid))
@@ -173,5 +182,13 @@ def _deliveries(
     return writes
 
 
+def _series_totals(report: Report, data: DataFrame, settings: Settings) -> dict[str, int]:
+    """Count the series that are long enough and their points, for a run that stores no data."""
+    lengths = data.dropna(subset=list(report.keys)).groupBy(*report.keys).count()
+    long_enough = lengths.where(F.col("count") >= report.fit_rules(settings).min_points)
+    totals = long_enough.selectExpr("count(*) AS n_series", "coalesce(sum(count), 0) AS n_points")
+    return totals.first().asDict()
+
+
 def _minutes_since(started: float) -> float:
     return round((time.monotonic() - started) / 60, 2)

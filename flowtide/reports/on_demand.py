@@ -102,8 +102,9 @@ def _name_series(requests: DataFrame) -> DataFrame:
 
 def _requested_points(wanted: DataFrame, inputs: ReportInputs, settings: Settings) -> DataFrame:
     """Compute the points of the wanted series, with one scan for the reports that share keys."""
-    parts = []
-    for group in group_by_scan(HOURLY_REPORTS):
+    asked = {code for (code,) in wanted.select("report").distinct().collect()}
+    parts = [wanted.selectExpr("*", "0L AS time_stamp", "0L AS value", "0D AS y").where("false")]
+    for group in group_by_scan(report for report in HOURLY_REPORTS if report.code in asked):
         of_group = wanted.where(F.col("report").isin([report.code for report in group]))
         codes = F.expr("concat_ws(',', sort_array(collect_set(report))) AS asked_for")
         only = of_group.groupBy(*group[0].keys).agg(codes)

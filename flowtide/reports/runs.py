@@ -1,6 +1,6 @@
 """The three scheduled runs, and what each of them has delivered."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -95,20 +95,31 @@ def delivered_series(
 def delivered_reports(
     warehouse: Warehouse, reports: Sequence[Report], settings: Settings
 ) -> DataFrame:
-    """Sum `delivered_series` up to one row per report, also for a report without series."""
-    names = [(report.code, report.mode.name) for report in reports]
-    every_report = literal_frame(warehouse.spark, names, "report string, mode string")
+    """Sum `delivered_series` up to one row per report, also for a report without series.
+
+    A run that wrote only scores has noted its totals with them, so unscored series count too.
+    """
+    noted = []
+    for report in reports:
+        notes = {} if settings.write_outputs else _score_notes(warehouse, report)
+        noted.append((report.code, report.mode.name, notes.get("n_series"), notes.get("n_points")))
+    layout = "report string, mode string, all_series bigint, all_points bigint"
+    every_report = literal_frame(warehouse.spark, noted, layout)
     return (
         union_all([delivered_series(warehouse, reports, settings), every_report])
         .groupBy("report", "mode")
         .agg(
-            F.expr("count(n_points) AS n_series"),
-            F.expr("coalesce(sum(n_points), 0) AS n_points"),
+            F.expr("coalesce(max(all_series), count(n_points)) AS n_series"),
+            F.expr("coalesce(max(all_points), sum(n_points), 0) AS n_points"),
             F.expr("avg(test_mape) AS mean_mape"),
         )
     )
 
 
+def _score_notes(warehouse: Warehouse, report: Report) -> Mapping[str, int | None]:
+    return ReportTables(warehouse, report).scores.snapshot().notes
+
+
 def _run_on_stores(
     reports: Sequence[Report], warehouse: Warehouse, settings: Settings
 ) -> RunOutcome:

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from flowtide.plans.catalog import REPORTS
 from flowtide.reports import combinations, job, on_demand, queries, runs
 from flowtide.reports.frames import ReportFrames
 from flowtide.reports.inputs import ReportInputs
+from flowtide.runtime import shared_folder
 from flowtide.settings import Settings
 from flowtide.sources import schemas
 from flowtide.sources.snapshots import SnapshotTable
@@ -64,7 +66,7 @@ def test_hourly_reruns_append_scores_unless_overridden(warehouse, inputs):
         tables = job.run_report(HOURLY, inputs, warehouse, scores_only)
     assert runs_in(tables.scores) == [(MONDAY, 1), (MONDAY, 2)]
     assert [table for table in every_table(tables) if table.exists()] == [tables.scores]
-    assert warehouse.run_times.read().count() == 1
+    assert runs_in(warehouse.run_times) == [(MONDAY, 1), (MONDAY, 2)]
     mape = tables.scores.read().first().test_mape
     summary = runs.delivered_reports(warehouse, [HOURLY], scores_only)
     assert rows_of(summary) == [("p9", "hourly", 1, 21, pytest.approx(mape))]
@@ -73,6 +75,23 @@ def test_hourly_reruns_append_scores_unless_overridden(warehouse, inputs):
     assert runs_in(tables.scores) == [(MONDAY, 3)]
 
 
+def test_a_run_that_writes_only_scores_still_counts_unscored_series(spark, warehouse):
+    held_out_far_ahead = [*range(20), *range(100, 104)]
+    inputs = ReportInputs(flows_frame(spark, map(flow, held_out_far_ahead)))
+    scores_only = replace(SETTINGS, write_outputs=False)
+    job.run_report(HOURLY, inputs, warehouse, scores_only)
+    summary = runs.delivered_reports(warehouse, [HOURLY], scores_only)
+    assert rows_of(summary) == [("p9", "hourly", 1, 24, None)]
+
+
+def test_a_run_releases_its_intermediate_data(spark, warehouse, inputs):
+    shared = Path(shared_folder(spark))
+    before = {*shared.glob("*"), *shared.glob("*/*")}
+    reports = [TRACKED, REPORTS["tracked_users_per_app"]]
+    job.run_reports(reports, inputs, warehouse, SETTINGS).raise_failures()
+    assert {*shared.glob("*"), *shared.glob("*/*")} <= before
+
+
 def test_dated_reports_keep_one_forecast_and_one_score_per_date(warehouse, inputs):
     for run_date in (MONDAY, TUESDAY, MONDAY):
         tables = job.run_report(TRACKED, inputs, warehouse, replace(SETTINGS, run_date=run_date))
@@ -148,3 +167,16 @@ def test_only_requested_series_are_fitted_and_written(spark, inputs, tmp_path):
         "forecast": [("p8", "long", 4)],
         "scores": [("p8", "long", 1)],
     }
+
+
+def test_only_the_requested_kinds_of_series_are_scanned(spark, inputs, monkeypatch):
+    scanned, hourly_table = [], on_demand.hourly_table
+
+    def recording(group, *rest):
+        scanned.append([report.code for report in group])
+        return hourly_table(group, *rest)
+
+    monkeypatch.setattr(on_demand, "hourly_table", recording)
+    requests = frame(spark, [{"request_id": 1, "report": "p9", "source": "long"}], schemas.REQUEST)
+    answers, _ = on_demand.answer_requests(requests, inputs, SETTINGS)
+    assert (scanned, answers.first().status) == ([["p9"]], "ok")

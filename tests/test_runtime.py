@@ -3,14 +3,23 @@
 import subprocess
 import sys
 from functools import partial
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 from pyspark import cloudpickle
 
 from flowtide.models.additive import AdditiveModel
-from flowtide.runtime import materialize, run_together, shared_folder
+from flowtide.runtime import (
+    checkpoint,
+    materialize,
+    materialize_result,
+    run_together,
+    scratch_scope,
+    shared_folder,
+)
 from flowtide.settings import Settings
 from tests.support import Stop, stop
 
@@ -56,3 +65,19 @@ def test_every_action_runs_before_a_failure_is_raised(spark):
 def test_senseless_settings_are_rejected(setting):
     with pytest.raises(ValueError, match=next(iter(setting))):
         Settings(**setting)
+
+
+def test_a_scope_removes_only_what_was_made_inside_it(spark):
+    def on_disk(frame) -> bool:
+        return Path(urlparse(frame.inputFiles()[0]).path).exists()
+
+    def build():
+        inner.extend(run_together(spark, [partial(materialize, older, "inner")]))
+        return checkpoint(inner[0])
+
+    older, inner = materialize(spark.range(3), "older"), []
+    with pytest.raises(Stop), scratch_scope(spark):
+        result = materialize_result(spark, build, "result")
+        assert result.count() == 3 and not on_disk(inner[0])
+        stop()
+    assert on_disk(older) and not on_disk(result)
