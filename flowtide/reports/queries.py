@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtide.functions.epoch import date_of, utc_date
-from flowtide.ingest.incremental import import_stores
+from flowtide.ingest.incremental import import_stores, ingest
 from flowtide.plans.catalog import (
     DAILY_REPORTS,
     HOURLY_REPORTS,
@@ -24,7 +24,7 @@ from flowtide.plans.catalog import (
 )
 from flowtide.plans.metrics import BY_APPLICATION, BY_LOCATION
 from flowtide.plans.report import Report
-from flowtide.reports import combinations, on_demand, runs
+from flowtide.reports import combinations, on_demand, runs, stored_metrics
 from flowtide.reports.inputs import ReportInputs, group_by_scan, hourly_table, stacked_points
 from flowtide.reports.job import ReportTables, RunOutcome, run_report
 from flowtide.reports.replay import replay
@@ -44,7 +44,7 @@ def deliver_report(
 ) -> ReportTables:
     """Run the named report into a fresh warehouse and return its tables."""
     report, warehouse, settings = REPORTS[name], Warehouse.fresh(spark), settings or Settings()
-    inputs = _inputs(spark, data_dir, [report])
+    inputs = report_inputs(spark, data_dir, [report])
     if report.listed_by:
         flows, excluded = inputs.flows, read_table(spark, data_dir, "excluded_source")
         listed = combinations.ensure_reference_combinations(warehouse, flows, excluded, settings)
@@ -257,7 +257,7 @@ def single_series_report(
     keys: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Report one series as JSON; give its data, back-test and forecast, marked by ``frame``."""
-    inputs = _inputs(spark, data_dir, [REPORTS[name]])
+    inputs = report_inputs(spark, data_dir, [REPORTS[name]])
     frames = on_demand.one_series(REPORTS[name], keys or _DEFAULT_SERIES, inputs, Settings())
     on_demand.write_json(frames, new_folder(spark, "series-report"))
     charted = ("data", "valid", "forecast")
@@ -268,7 +268,7 @@ def single_series_report(
 def answer_series_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer a batch of calls for one series each, and write the series' outputs as JSON."""
     requests = read_table(spark, data_dir, "series_request")
-    inputs = _inputs(spark, data_dir, HOURLY_REPORTS)
+    inputs = report_inputs(spark, data_dir, HOURLY_REPORTS)
     answers, frames = on_demand.answer_requests(requests, inputs, Settings())
     on_demand.write_json(frames, new_folder(spark, "requested-reports"))
     return answers
@@ -278,7 +278,7 @@ def replay_earlier_runs(
     spark: SparkSession, data_dir: str, name: str = "daily_bandwidth_per_source", nights: int = 7
 ) -> DataFrame:
     """Reproduce a report's forecasts as each of the last ``nights`` would have made them."""
-    inputs = _inputs(spark, data_dir, [REPORTS[name]])
+    inputs = report_inputs(spark, data_dir, [REPORTS[name]])
     newest = newest_time(inputs.flows)
     run_dates = [] if newest is None else [date_of(newest) - timedelta(n) for n in range(nights)]
     return replay(REPORTS[name], run_dates, inputs, Settings())
@@ -296,7 +296,19 @@ def metric_peaks_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_day.agg(F.expr("max(y) AS peak"), F.expr("count(*) AS n_hours"))
 
 
-def _inputs(spark: SparkSession, data_dir: str, reports: Sequence[Report]) -> ReportInputs:
+def refresh_location_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the stored users and bandwidth per location after a night; show what changed."""
+    warehouse, settings = Warehouse.fresh(spark), Settings()
+    group = [report for report in DAILY_REPORTS if report.keys == BY_LOCATION]
+    _import_stores(warehouse, data_dir)
+    before = stored_metrics.stored_hourly_table(group, warehouse, settings)
+    ingest(warehouse, *_feeds(spark, data_dir), settings.retention_days)
+    after = stored_metrics.stored_hourly_table(group, warehouse, settings)
+    return stored_metrics.location_changes(before, after)
+
+
+def report_inputs(spark: SparkSession, data_dir: str, reports: Sequence[Report]) -> ReportInputs:
+    """Read the tables that the given reports need."""
     by_location = any(report.keys == BY_LOCATION for report in reports)
     attributes = read_table(spark, data_dir, "target_attribute") if by_location else None
     return ReportInputs(read_table(spark, data_dir, "datapoint"), attributes)
@@ -309,7 +321,7 @@ def _measured_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _nightly_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    inputs = _inputs(spark, data_dir, DAILY_REPORTS)
+    inputs = report_inputs(spark, data_dir, DAILY_REPORTS)
     return union_all(
         stacked_points(group, hourly_table(group, inputs, Settings())).drop("value")
         for group in group_by_scan(DAILY_REPORTS)
@@ -323,9 +335,15 @@ def _run_if_switched_on(
     spark = warehouse.spark
     if not runs.is_switched_on(read_table(spark, data_dir, "product_option")):
         return False
-    stored = (read_table(spark, data_dir, name) for name in ("datapoint", "target_attribute"))
-    import_stores(warehouse, *stored)
-    flow_feed = read_feed(spark, data_dir, "datapoint_feed")
-    attribute_feed = read_feed(spark, data_dir, "attribute_feed")
-    run(warehouse, flow_feed, attribute_feed, settings).raise_failures()
+    _import_stores(warehouse, data_dir)
+    run(warehouse, *_feeds(spark, data_dir), settings).raise_failures()
     return True
+
+
+def _import_stores(warehouse: Warehouse, data_dir: str) -> None:
+    names = ("datapoint", "target_attribute")
+    import_stores(warehouse, *(read_table(warehouse.spark, data_dir, name) for name in names))
+
+
+def _feeds(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [read_feed(spark, data_dir, name) for name in ("datapoint_feed", "attribute_feed")]

@@ -2,19 +2,23 @@
 
 A store's segments never change, so the names of those that cover a day identify its content. Each
 day's metrics are stored under a digest of these names, and are reused for as long as it matches.
-A revised endpoint can move the flows of any day, so location metrics last only until the endpoint
-store changes.
+
+A revised endpoint can move the flows of any day. So the attribute ids of each day are kept in the
+same way, and the digest of a day's location metrics also covers where just those ids lie now.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from hashlib import sha256
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowtide.plans.metrics import BY_LOCATION
+from flowtide.functions.epoch import period_start
+from flowtide.operators.series import attribute_locations, of_applications
+from flowtide.plans.metrics import BY_LOCATION, MEASURED_BANDWIDTH, USERS
 from flowtide.plans.report import Report
 from flowtide.reports.inputs import ReportInputs, hourly_table
+from flowtide.runtime import union_all
 from flowtide.settings import Settings
 from flowtide.sources.snapshots import SnapshotTable
 from flowtide.sources.stores import Period
@@ -25,41 +29,82 @@ def stored_hourly_table(
     group: Sequence[Report], warehouse: Warehouse, settings: Settings
 ) -> DataFrame:
     """Bring a group's `hourly_table` up to date with the warehouse's stores, and return it."""
-    attributes = warehouse.attributes.read() if group[0].keys == BY_LOCATION else None
+    applications = sorted(settings.tracked_applications) if group[0].tracked_only else None
+    common = [sorted({report.metric.formula for report in group}), settings.cut_off, applications]
+    attributes, placements = None, {}
+    if group[0].keys == BY_LOCATION:
+        attributes = warehouse.attributes.read()
+        placements = _placements(warehouse, attributes, applications)
 
-    def compute(periods: Sequence[Period]) -> DataFrame:
-        flows = warehouse.flows.read(warehouse.flows.overlapping(periods))
+    def compute(flows: DataFrame) -> DataFrame:
         return hourly_table(group, ReportInputs(flows, attributes), settings)
 
-    schema = compute([]).schema
+    return _kept_by_day(warehouse, compute, _periods_by_digest(warehouse, common, placements))
+
+
+def location_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Set two states of the location metrics side by side, with each hour's ``outcome``."""
+    bandwidth = f"nullif({MEASURED_BANDWIDTH.name}, 0) / {MEASURED_BANDWIDTH.divisor}"
+    sides = union_all(
+        metrics.selectExpr(
+            "location",
+            "timestamp_millis(time_stamp) AS ds",
+            f"{USERS.name} AS {prefix}user_count",
+            f"{bandwidth} AS {prefix}bandwidth",
+        )
+        for prefix, metrics in (("old_", before), ("", after))
+    )
+    outcome = """
+        CASE WHEN old_user_count IS NULL THEN 'inserted' WHEN user_count IS NULL THEN 'deleted'
+             WHEN user_count = old_user_count AND bandwidth <=> old_bandwidth THEN 'unchanged'
+             ELSE 'updated' END"""
+    hours = sides.groupBy("location", "ds").agg(*(F.max(c).alias(c) for c in sides.columns[2:]))
+    return hours.withColumn("outcome", F.expr(outcome))
+
+
+def _placements(
+    warehouse: Warehouse, attributes: DataFrame, applications: Sequence[str] | None
+) -> dict[int, int]:
+    """Map each day to a checksum of the locations of the attribute ids that its flows use."""
+
+    def ids_used(flows: DataFrame) -> DataFrame:
+        flows = flows if applications is None else of_applications(flows, applications)
+        return flows.select("target_attribute_id", period_start().alias("time_stamp")).distinct()
+
+    used = _kept_by_day(warehouse, ids_used, _periods_by_digest(warehouse, [applications], {}))
+    located = used.join(attribute_locations(attributes), "target_attribute_id")
+    checksum = F.bit_xor(F.xxhash64("target_attribute_id", "location"))
+    return dict(located.groupBy("time_stamp").agg(checksum).collect())
+
+
+def _kept_by_day(
+    warehouse: Warehouse, compute: Callable[[DataFrame], DataFrame], periods: Mapping[str, Period]
+) -> DataFrame:
+    """Return ``compute`` of all flows, running it only on the periods whose digest is new."""
+    schema = compute(warehouse.flows.read([])).schema
     root = warehouse.path(f"metrics/{'-'.join(schema.names)}")
     table = SnapshotTable(warehouse.spark, root, schema)
-    periods = _periods_by_digest(group, warehouse, settings)
-    kept = [segment for segment in table.segments() if segment.label("digest") in periods]
-    for segment in kept:
-        del periods[segment.label("digest")]
+    kept = {s.label("digest"): s for s in table.segments() if s.label("digest") in periods}
+    missing = {digest: period for digest, period in periods.items() if digest not in kept}
 
     staged = []
-    if periods:
-        cases = " ".join(f"WHEN time_stamp < {p.end} THEN '{name}'" for name, p in periods.items())
-        rows = compute(list(periods.values())).withColumn("digest", F.expr(f"CASE {cases} END"))
+    if missing:
+        cases = " ".join(f"WHEN time_stamp < {p.end} THEN '{name}'" for name, p in missing.items())
+        flows = warehouse.flows.read(warehouse.flows.overlapping(missing.values()))
+        rows = compute(flows).withColumn("digest", F.expr(f"CASE {cases} END"))
         staged = table.stage(rows.hint("rebalance", "digest"), digest=F.col("digest"))
-    table.commit([*kept, *staged])
+    if staged or len(kept) < len(table.segments()):
+        table.commit([*kept.values(), *staged])
     return table.read()
 
 
 def _periods_by_digest(
-    group: Sequence[Report], warehouse: Warehouse, settings: Settings
+    warehouse: Warehouse, common: Sequence, by_day: Mapping[int, int]
 ) -> dict[str, Period]:
-    """Name each period of the flow store, oldest first, by all that its metrics depend on."""
-    common = [
-        sorted({report.metric.formula for report in group}),
-        settings.cut_off,
-        sorted(settings.tracked_applications) if group[0].tracked_only else None,
-        warehouse.attributes.paths() if group[0].keys == BY_LOCATION else None,
-    ]
+    """Name each period of the flow store, oldest first, by all that its result depends on."""
     digests = {}
     for period in warehouse.flows.periods():
         own = sorted(segment.path for segment in warehouse.flows.overlapping([period]))
-        digests[sha256(repr([common, own]).encode()).hexdigest()[:32]] = period
+        days = sorted(day for day in by_day.items() if period.start <= day[0] < period.end)
+        digests[sha256(repr([common, own, days]).encode()).hexdigest()[:32]] = period
     return digests

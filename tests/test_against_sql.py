@@ -1,15 +1,16 @@
 """Every job that has a SQL statement beside it returns what DuckDB computes from that statement."""
 
+import inspect
 from functools import partial
 from pathlib import Path
 
 import pytest
 
-import flowtide
 from flowtide.queries import named_queries
 from tests.support import assert_matches_sql
 
-STATEMENTS = {file.stem: file for file in sorted(Path(flowtide.__file__).parent.glob("*/*.sql"))}
+_BESIDE = (Path(inspect.getfile(job)).with_name(f"{n}.sql") for n, job in named_queries().items())
+STATEMENTS = {file.stem: file for file in _BESIDE if file.exists()}
 
 every_statement = pytest.mark.parametrize("name", STATEMENTS)
 

@@ -2,13 +2,16 @@
 
 from dataclasses import replace
 
+import pytest
+
 from flowtide.ingest import incremental
 from flowtide.plans.catalog import REPORTS
 from flowtide.reports.inputs import ReportInputs, hourly_table
 from flowtide.reports.stored_metrics import stored_hourly_table
 from flowtide.settings import Settings
 from flowtide.sources import schemas
-from tests.support import attribute, flow, flows_frame, frame, rows_of
+from flowtide.sources.snapshots import SnapshotTable
+from tests.support import Stop, attribute, flow, flows_frame, frame, rows_of, stop
 
 SETTINGS = Settings()
 
@@ -56,3 +59,28 @@ def test_other_settings_or_endpoints_are_never_answered_from_old_metrics(spark,
     seen |= refresh(warehouse, name)
     seen |= refresh(warehouse, name, replace(SETTINGS, tracked_applications=("Chat",)))
     assert len(seen) == 3
+
+
+def test_location_metrics_are_recomputed_only_on_the_days_of_changed_ids(spark, warehouse):
+    def night(*endpoints: dict) -> set[str]:
+        warehouse.attributes.append(frame(spark, endpoints, schemas.ATTRIBUTE))
+        return refresh(warehouse, "daily_users_per_location")
+
+    ids_by_day = [1, 1, 2, 3, None]
+    flows = [flow(24 * day, target_attribute_id=used) for day, used in enumerate(ids_by_day)]
+    store_flows(warehouse, [*flows, flow(96, application="Chat", target_attribute_id=1)], days=1)
+    first = night(attribute(1, location="a"), attribute(2, location="a"))
+    assert night(attribute(9, location="unused"), attribute(1, 5, location="a")) == first
+    with_new_id = night(attribute(3, location="b"))
+    assert len(with_new_id - first) == 1
+    assert len(night(attribute(1, 9, location="moved")) - with_new_id) == 2
+
+
+def test_a_stopped_refresh_leaves_the_old_metrics_and_a_rerun_completes_it(warehouse, monkeypatch):
+    store_flows(warehouse, [flow(0)], days=1)
+    first = refresh(warehouse, "daily_users_per_location")
+    store_flows(warehouse, [flow(24)], days=1)
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(SnapshotTable, "commit", stop)
+        refresh(warehouse, "daily_users_per_location")
+    assert first < refresh(warehouse, "daily_users_per_location")
