@@ -18,8 +18,12 @@ REGRESSION_GATE = 100
 # Correlations inside this band are consistent with white noise at the 5% level.
 _BAND = "1.96 / sqrt(n_points) AS band"
 
-# MacKinnon (2010): the 5% critical value of the unit-root statistic for n_obs observations.
-_CRITICAL_5 = "-2.86154D - 2.8903D / n_obs - 4.234D / pow(n_obs, 2) - 40.04D / pow(n_obs, 3)"
+# MacKinnon (2010): the critical values of the unit-root statistic for n_obs observations, by level.
+_CRITICAL = {
+    1: "-3.43035D - 6.5393D / n_obs - 16.786D / pow(n_obs, 2) - 79.433D / pow(n_obs, 3)",
+    5: "-2.86154D - 2.8903D / n_obs - 4.234D / pow(n_obs, 2) - 40.04D / pow(n_obs, 3)",
+    10: "-2.56677D - 1.5384D / n_obs - 2.809D / pow(n_obs, 2)",
+}
 
 
 def long_series(points: DataFrame, keys: Sequence[str], gate: int = REGRESSION_GATE) -> DataFrame:
@@ -103,8 +107,19 @@ def stationarity(points: DataFrame, keys: Sequence[str]) -> DataFrame:
             "lags_used",
             "n_obs",
             "statistic",
-            f"{_CRITICAL_5} AS critical_5",
-            f"statistic < {_CRITICAL_5} AS stationary",
+            f"{_CRITICAL[5]} AS critical_5",
+            f"statistic < {_CRITICAL[5]} AS stationary",
             "p_value",
         )
     )
+
+
+def stationarity_by_level(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Judge each statistic of `stationarity` at the levels of 1, 5 and 10 percent."""
+    levels = ", ".join(f"{percent}, {critical}" for percent, critical in _CRITICAL.items())
+    return (
+        stationarity(points, keys)
+        .selectExpr("*", f"explode(map({levels})) AS (level_percent, critical_value)")
+        .select(*keys, "level_percent", "n_obs", "statistic", "critical_value")
+        .withColumn("stationary", F.expr("statistic < critical_value"))
+    )

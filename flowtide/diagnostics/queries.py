@@ -5,7 +5,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowtide.diagnostics import baselines, dependence, order_search
+from flowtide.diagnostics import baselines, dependence, order_search, tuning
 from flowtide.operators.fits import FORECAST, VALID, FitRules, prepare_fits
 from flowtide.operators.forecasting import predict_plain
 from flowtide.operators.scoring import score
@@ -20,9 +20,11 @@ from flowtide.plans.metrics import (
     ROW_RESPONSE,
 )
 from flowtide.profiling.flows import role_counts
-from flowtide.reports.queries import deliver_report
+from flowtide.reports.inputs import hourly_table, report_points
+from flowtide.reports.queries import deliver_report, report_inputs
 from flowtide.settings import Settings
 from flowtide.sources.tables import read_table
+from flowtide.sources.warehouse import Warehouse
 
 _NEXT_DAY = FitRules(HOURLY.step_ms, HOURLY.horizon, min_points=HOURLY.length_gate + 1)
 
@@ -96,6 +98,17 @@ def changepoint_forecast_components(spark: SparkSession, data_dir: str) -> DataF
     return baselines.model_components(points, report.keys, rules, report.model)
 
 
+def tune_forecast_priors(
+    spark: SparkSession, data_dir: str, name: str = "daily_bandwidth_per_app"
+) -> DataFrame:
+    """Back-test each series under all four pairs of prior scales, and store the best pair."""
+    report, settings = REPORTS[name], Settings()
+    hourly = hourly_table([report], report_inputs(spark, data_dir, [report]), settings)
+    trials = tuning.backtest_priors(report, report_points(report, hourly), settings)
+    tuning.store_best_priors(Warehouse.fresh(spark), report, trials)
+    return trials
+
+
 def rolling_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the 12-point rolling mean and deviation of each application's response time."""
     return dependence.rolling_statistics(_points(spark, data_dir), BY_APPLICATION)
@@ -116,6 +129,11 @@ def stationarity_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return dependence.stationarity(_points(spark, data_dir), BY_APPLICATION)
 
 
+def stationarity_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge each application's unit-root statistic at the levels of 1, 5 and 10 percent."""
+    return dependence.stationarity_by_level(_points(spark, data_dir), BY_APPLICATION)
+
+
 def arima_order_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try 32 ARIMA orders on each source's response time and mark the best."""
     return order_search.search_orders(_points(spark, data_dir, BY_SOURCE), BY_SOURCE)

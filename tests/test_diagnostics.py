@@ -5,9 +5,11 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from flowtide.diagnostics import queries
+from flowtide.diagnostics import queries, tuning
+from flowtide.plans.catalog import REPORTS
+from flowtide.reports.queries import daily_bandwidth_per_app
 from tests import textbook
-from tests.support import flow, rows_of, run_sql, write_tables
+from tests.support import assert_same_rows, flow, rows_of, run_sql, write_tables
 
 
 def response_series(data_dir: str, keys: str) -> dict[tuple, np.ndarray]:
@@ -48,6 +50,45 @@ def test_stationarity(spark, odd_dir):
         assert 0 <= p_value < 0.05 if stationary else 0.04 < p_value <= 1
 
 
+def test_three_levels_judge_the_same_statistic(spark, odd_dir):
+    levels = by_key(queries.stationarity_by_level(spark, odd_dir), 2)
+    tests = by_key(queries.stationarity_test(spark, odd_dir), 2)
+    assert levels.keys() == tests.keys()
+    for key, ((_, n, statistic, critical_5, *_),) in tests.items():
+        critical = {
+            1: -3.43035 - 6.5393 / n - 16.786 / n**2 - 79.433 / n**3,
+            5: critical_5,
+            10: -2.56677 - 1.5384 / n - 2.809 / n**2,
+        }
+        expected = [(level, n, statistic, c, statistic < c) for level, c in critical.items()]
+        assert_same_rows(levels[key], expected)
+
+
+def test_tuning_repeats_the_reports_backtest_and_marks_the_least_error(spark, data_dir):
+    trials = queries.tune_forecast_priors(spark, data_dir)
+    own = daily_bandwidth_per_app(spark, data_dir).where("kind = 'valid'").drop("kind")
+    assert_same_rows(rows_of(trials.where("setting = 2").select(own.columns)), rows_of(own))
+    for rows in by_key(trials, 2).values():
+        errors = {n: [100 * abs(1 - r[4] / r[2]) for r in rows if r[0] == n] for n in range(1, 5)}
+        mapes = {setting: np.mean(values) for setting, values in errors.items()}
+        # Settings 3 and 4 share their season scale, so they tie where neither bends the trend.
+        assert len({mapes[1], mapes[2], mapes[3]}) == len({mapes[1], mapes[2], mapes[4]}) == 3
+        best = min(mapes, key=mapes.get)
+        assert all(row[5:] == (pytest.approx(mapes[row[0]]), row[0] == best) for row in rows)
+    stiff, supple = (rows_of(trials.where(f"setting = {n}").select("yhat")) for n in (3, 4))
+    assert stiff != supple
+
+
+def test_tuning_continues_a_line_and_stores_the_chosen_scales(spark, tmp_path, warehouse):
+    flows = [flow(24 * day, byte_count=28800 * (100 + day)) for day in range(61)]
+    trials = queries.tune_forecast_priors(spark, write_tables(tmp_path / "data", datapoint=flows))
+    assert trials.where("n_fit = 31 AND abs(yhat - y) < 1e-6").count() == trials.count() == 4 * 30
+    best = trials.where("best").first()
+    stored = tuning.store_best_priors(warehouse, REPORTS["daily_bandwidth_per_app"], trials)
+    expected = ("s1", "DNS", *tuning.PRIORS[best.setting - 1], best.test_mape)
+    assert rows_of(stored.read()) == [expected]
+
+
 def test_constant_series_have_no_correlation_but_can_be_forecast(spark, tmp_path):
     flows = [flow(h, source=f"s{n}", app_rsp_time=9) for n in (100, 101) for h in range(n)]
     folder = write_tables(tmp_path, datapoint=flows)
