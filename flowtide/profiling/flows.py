@@ -35,17 +35,22 @@ def time_coverage(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def repeated_hours(flows: DataFrame) -> DataFrame:
-    """Count, per combination, the hours with several rows and those whose rows differ."""
-    versions = flows.groupBy(flows.columns).count()
-    hours = versions.groupBy(*COMBINATION_KEYS, "time_stamp").agg(
-        F.expr("sum(count) AS in_hour"), F.expr("count(*) AS n_versions")
+    """Count, per combination, the hours with several rows and those whose rows differ.
+
+    Rows are compared by a 64-bit hash, so only their keys and three numbers are shuffled.
+    """
+    # The hash skips nulls, so it is also told where they are.
+    content = F.xxhash64(*flows.columns, *(F.col(name).isNull() for name in flows.columns))
+    hashed = flows.select(*COMBINATION_KEYS, "time_stamp", content.alias("content"))
+    hours = hashed.groupBy(*COMBINATION_KEYS, "time_stamp").agg(
+        F.expr("count(*) AS in_hour"), F.expr("min(content) != max(content) AS conflicting")
     )
     return hours.groupBy(*COMBINATION_KEYS).agg(
         F.expr("sum(in_hour) AS n_rows"),
         F.expr("count(*) AS n_hours"),
         F.expr("max(in_hour) AS max_rows_per_hour"),
         F.expr("count_if(in_hour > 1) AS n_repeated_hours"),
-        F.expr("count_if(n_versions > 1) AS n_conflicting_hours"),
+        F.expr("count_if(conflicting) AS n_conflicting_hours"),
     )
 
 

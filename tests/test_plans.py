@@ -9,8 +9,10 @@ from flowtide.plans.catalog import NIGHTLY_REPORTS, REPORTS
 from flowtide.queries import named_queries
 from flowtide.reports.frames import report_fits
 from flowtide.reports.inputs import ReportInputs, group_by_scan, hourly_table, report_points
+from flowtide.runtime import literal_frame
 from flowtide.settings import Settings
 from flowtide.sources.tables import read_table
+from tests.support import rows_of
 
 # The one thing that may be broadcast at any scale, since its length has a fixed bound.
 HOT_KEY_LIST = ["_key", "_fact_salts", "_lookup_salts"]
@@ -31,6 +33,7 @@ LAZY_JOBS = [
     "partial_autocorrelation",
     "score_past_forecasts",
     "score_trend",
+    "stationarity_by_level",
     "stationarity_test",
     "target_role_counts",
     "time_coverage",
@@ -87,5 +90,28 @@ def test_filters_reach_the_scan_below_a_salted_join(spark, data_dir, as_if_large
     assert re.search(r"PushedFilters: .*EqualTo\(app_rsp_time,0\).*In\(application", plan)
 
 
+def test_requested_locations_restrict_the_flows_before_they_are_aggregated(spark, data_dir):
+    stores = (read_table(spark, data_dir, name) for name in ("datapoint", "target_attribute"))
+    wanted = literal_frame(spark, [("Remote Access",)], "location string")
+    group = [REPORTS["hourly_bandwidth_per_location"]]
+    hourly = hourly_table(group, ReportInputs(*stores), Settings(), wanted)
+    plan = hourly._jdf.queryExecution().optimizedPlan().toString()
+    assert re.match(r"Aggregate .*\n.*Project .*\n.*Join Inner, \(target_attribute_id", plan)
+    assert rows_of(hourly.select("location").distinct()) == [("Remote Access",)]
+
+
+def test_the_duplicate_check_shuffles_no_wide_rows(spark, data_dir, plan_of):
+    plan = plan_of(named_queries()["duplicate_hour_check"](spark, data_dir))
+    widths = [int(width) for width in re.findall(r"Exchange\nInput \[(\d+)\]", plan)]
+    assert len(widths) == 2 and max(widths) <= 8
+    assert not re.search(r"Exchange\nInput .*user_data", plan)
+
+
+def test_only_the_last_points_are_shuffled_by_series(spark, data_dir, plan_of):
+    report, inputs = REPORTS["next48_users_per_app"], read_table(spark, data_dir, "datapoint")
+    points = report_points(report, hourly_table([report], ReportInputs(inputs), Settings()))
+    assert "row_number(), 90, Partial" in plan_of(report_fits(report, points, Settings()))
+
+
 def test_nightly_reports_share_four_scans():
     assert sorted(map(len, group_by_scan(NIGHTLY_REPORTS))) == [2, 4, 4, 6]
