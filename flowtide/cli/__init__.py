@@ -2,13 +2,22 @@
 
 import logging
 from collections.abc import Sequence
+from contextlib import nullcontext
 
+from flowtide.cli import commands
 from flowtide.cli.arguments import build_parser
+from flowtide.history.dashboard import Unavailable
+from flowtide.runtime import scratch_scope
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit status."""
+    """Run one command, release its intermediate data, and return its exit status."""
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("flowtide").setLevel(logging.INFO)
-    return options.action(options) or 0
+    needs_spark = options.action is not commands.list_queries
+    try:
+        with scratch_scope(commands.session()) if needs_spark else nullcontext():
+            return options.action(options) or 0
+    except Unavailable as missing:
+        raise SystemExit(str(missing)) from missing

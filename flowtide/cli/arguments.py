@@ -6,6 +6,7 @@ from pathlib import Path
 
 from flowtide.cli import commands
 from flowtide.functions.epoch import midnight_of, parse_date
+from flowtide.history.forecasts import CHART_DATES
 from flowtide.plans.catalog import REPORTS
 from flowtide.queries import named_queries
 
@@ -47,6 +48,11 @@ def build_parser() -> ArgumentParser:
     summary.add_argument("start", help="first run date, as year-month-day")
     summary.add_argument("end", help="the date after the last")
 
+    command("combinations", commands.combinations, _warehouse, _output)
+    command("trend", commands.trend, _warehouse, _stored_series, _output)
+    charts = command("charts", commands.charts, _warehouse, _stored_series, _output)
+    charts.add_argument("--dates", type=int, default=CHART_DATES, help="dates of history, 1 to 30")
+
     stream = command("stream", commands.stream, _data_folder, _warehouse)
     stream.add_argument("into", choices=["store", *commands.LIVE_TABLES])
     stream.add_argument("--interval", help='such as "10 minutes"; by default, stop when caught up')
@@ -70,7 +76,14 @@ def _upstream(parser: ArgumentParser) -> None:
 
 
 def _warehouse(parser: ArgumentParser) -> None:
-    parser.add_argument("--warehouse", required=True, help="folder of the stores and outputs")
+    add = parser.add_argument
+    add("--warehouse", required=True, help="folder of the stores and outputs")
+    add("--days-per-segment", type=int, default=1, help="days in each new folder of a store")
+
+
+def _stored_series(parser: ArgumentParser) -> None:
+    parser.add_argument("name", choices=REPORTS, metavar="name")
+    parser.add_argument("keys", nargs="*", type=_key_and_value, metavar="key=value")
 
 
 def _retention(parser: ArgumentParser) -> None:

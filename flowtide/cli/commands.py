@@ -7,6 +7,7 @@ from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowtide.history import dashboard
 from flowtide.history.scores import run_summary
 from flowtide.ingest import dumps, incremental
 from flowtide.ingest.upstream import new_feed_rows, read_upstream
@@ -53,10 +54,11 @@ def load(options: Namespace) -> None:
 
 
 def ingest(options: Namespace) -> None:
-    """Backfill or append to both stores from the feeds, then trim the flow store."""
+    """Backfill or append to both stores from the feeds, then trim and tidy the flow store."""
     warehouse = _warehouse(options)
     if options.late_rows and warehouse.flows.exists():
-        incremental.merge_late(warehouse.flows, _read(options, "datapoint_feed"))
+        unstreamed = ~incremental.is_left_to_stream(warehouse.flows)
+        incremental.merge_late(warehouse.flows, _read(options, "datapoint_feed").where(unstreamed))
     feeds = new_feed_rows(warehouse, _upstream(options))
     incremental.ingest(warehouse, *feeds, _settings(options).retention_days)
 
@@ -103,6 +105,23 @@ def summary(options: Namespace) -> None:
     _show_or_write(statistics.orderBy("report", "run_date", "statistic"), options)
 
 
+def combinations(options: Namespace) -> None:
+    """List the combinations of source, application and endpoint that hourly reports cover."""
+    _show_or_write(dashboard.stored_combinations(_warehouse(options)), options)
+
+
+def charts(options: Namespace) -> None:
+    """Give the chart data of a stored report, or of one of its series."""
+    warehouse, keys = _warehouse(options), dict(options.keys)
+    _show_or_write(dashboard.report_panels(warehouse, options.name, options.dates, keys), options)
+
+
+def trend(options: Namespace) -> None:
+    """Follow the MAPE of a stored report's series from run to run."""
+    warehouse, keys = _warehouse(options), dict(options.keys)
+    _show_or_write(dashboard.stored_trend(warehouse, options.name, keys), options)
+
+
 def stream(options: Namespace) -> None:
     """Follow the files of the flow feed, into the flow store or into a live table."""
     warehouse = _warehouse(options)
@@ -118,7 +137,7 @@ def stream(options: Namespace) -> None:
 
 def query(options: Namespace) -> None:
     """Run one of the listed jobs on a data folder."""
-    _show_or_write(named_queries()[options.name](_spark(), options.data), options)
+    _show_or_write(named_queries()[options.name](session(), options.data), options)
 
 
 def list_queries(options: Namespace) -> None:
@@ -133,12 +152,13 @@ def unused(options: Namespace) -> None:
         print(path)
 
 
-def _spark() -> SparkSession:
+def session() -> SparkSession:
+    """Return the active session, or start one."""
     return SparkSession.getActiveSession() or SparkSession.builder.appName("flowtide").getOrCreate()
 
 
 def _warehouse(options: Namespace) -> Warehouse:
-    return Warehouse(_spark(), options.warehouse)
+    return Warehouse(session(), options.warehouse, options.days_per_segment)
 
 
 def _stores(warehouse: Warehouse) -> ReportInputs:
@@ -148,7 +168,7 @@ def _stores(warehouse: Warehouse) -> ReportInputs:
 
 
 def _read(options: Namespace, name: str) -> DataFrame:
-    return read_upstream(_spark(), _upstream(options), name)
+    return read_upstream(session(), _upstream(options), name)
 
 
 def _upstream(options: Namespace) -> Database | str:

@@ -41,11 +41,19 @@ def evaluation_chart(
     scores: DataFrame,
     keys: Sequence[str],
     n_dates: int = CHART_DATES,
+) -> DataFrame:
+    """Label the `evaluation_points` with ``scores``, which holds one row per series."""
+    points = evaluation_points(data, predicted, keys, n_dates)
+    return points.join(scores.select(*keys, "test_rmse", "test_mape"), list(keys), "left")
+
+
+def evaluation_points(
+    data: DataFrame, predicted: DataFrame, keys: Sequence[str], n_dates: int = CHART_DATES
 ) -> DataFrame:
     """Show how predictions fared: ``test`` points with both values, after recent ``history``.
 
-    ``data`` holds a report's points, ``predicted`` one ``yhat`` per series and ``ds``, and
-    ``scores`` one row per series. A series without a test point is left out.
+    ``data`` holds a report's points and ``predicted`` one ``yhat`` per series and ``ds``. A series
+    without a test point is left out.
     """
     known = predicted.where("yhat IS NOT NULL").select(*keys, "ds", "yhat")
     first_test = f"min(if(yhat IS NULL, NULL, ds)) OVER (PARTITION BY {', '.join(keys)})"
@@ -57,8 +65,7 @@ def evaluation_chart(
     return (
         with_date_age(points, [*keys, "role"])
         .where(f"role = 'test' OR date_age <= {n_dates}")
-        .join(scores.select(*keys, "test_rmse", "test_mape"), list(keys), "left")
-        .select(*keys, "role", "ds", "y", "yhat", "test_rmse", "test_mape")
+        .select(*keys, "role", "ds", "y", "yhat")
     )
 
 

@@ -1,21 +1,27 @@
 """The jobs on past scores and forecasts, each run on the input tables of a data folder."""
 
 from collections.abc import Sequence
+from dataclasses import replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowtide.functions.epoch import midnight_of
-from flowtide.history import forecasts, scores
+from flowtide.functions.epoch import date_of, midnight_of
+from flowtide.history import dashboard, forecasts, scores
 from flowtide.operators.joins import lookup_join
 from flowtide.operators.series import Metric, hourly_points, rows_used_by, with_chart_columns
-from flowtide.plans.catalog import HOURLY_REPORTS
+from flowtide.plans.catalog import HOURLY_REPORTS, REPORTS
 from flowtide.plans.metrics import BY_APPLICATION, MEASURED_BANDWIDTH, USERS
-from flowtide.reports.combinations import without_sources
-from flowtide.reports.queries import deliver_report
-from flowtide.runtime import checkpoint, new_folder, with_known_size
+from flowtide.reports.combinations import ensure_reference_combinations, without_sources
+from flowtide.reports.job import run_reports
+from flowtide.reports.queries import deliver_report, report_inputs
+from flowtide.runtime import checkpoint, new_folder, union_all, with_known_size
+from flowtide.settings import Settings
 from flowtide.sources.formats import JSON
 from flowtide.sources.run_tables import PER_DATE, PER_REPORT, RunTable
+from flowtide.sources.stores import newest_time
 from flowtide.sources.tables import read_table
+from flowtide.sources.warehouse import Warehouse
 
 
 def run_score_summary(
@@ -86,6 +92,32 @@ def report_chart_frames(
     return forecasts.report_charts(deliver_report(spark, data_dir, name))
 
 
+def warehouse_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    names: Sequence[str] = ("daily_users_per_app", "daily_bandwidth_per_app"),
+    n_dates: int = dashboard.MOST_DATES,
+) -> DataFrame:
+    """Fill a warehouse over the last three nights; give its reports' charts and score trends.
+
+    The warehouse's combinations are also listed as JSON.
+    """
+    warehouse = Warehouse(spark, root) if root else Warehouse.fresh(spark)
+    reports = [REPORTS[name] for name in names]
+    inputs = report_inputs(spark, data_dir, reports)
+    excluded = read_table(spark, data_dir, "excluded_source")
+    listed = ensure_reference_combinations(warehouse, inputs.flows, excluded, Settings())
+    inputs = replace(inputs, combinations=listed)
+    last_date = date_of(newest_time(inputs.flows) or 0)
+    for run_date in (last_date - timedelta(age) for age in (2, 1, 0)):
+        settings = Settings(run_date=run_date, cut_off=midnight_of(run_date))
+        run_reports(reports, inputs, warehouse, settings).raise_failures()
+
+    JSON.write(dashboard.stored_combinations(warehouse), new_folder(spark, "combinations"))
+    return union_all(dashboard.report_panels(warehouse, name, n_dates) for name in names)
+
+
 def score_past_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every stored forecast against what was later observed."""
     stored = read_table(spark, data_dir, "forecast_history")
