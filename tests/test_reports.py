@@ -240,8 +240,16 @@ def test_charts_show_a_reports_own_predictions_after_ten_dates(spark, hostile_di
         history = [(site, "history", moment(time), float(y), None) for time, y in series[(site,)]]
         expected += [("forecast", *row) for row in history[-10:]]
         expected += [("evaluation", *row) for row in history if row[2] < first_test][-10:]
+
+    def scores(chart: str, site: str) -> tuple:
+        tested = [row[-2:] for row in expected if row[:3] == (chart, site, "test")]
+        if not tested:
+            return None, None
+        rmse = math.sqrt(mean((y - yhat) ** 2 for y, yhat in tested))
+        return rmse, mean(100 * abs(y - yhat) / abs(y) for y, yhat in tested)
+
     charts = report_chart_frames(spark, hostile_dir, name)
-    assert_same_rows(rows_of(charts.drop("test_rmse", "test_mape")), expected)
+    assert_same_rows(rows_of(charts), [(*row, *scores(*row[:2])) for row in expected])
 
 
 def test_skill_compares_the_model_with_the_mean_on_the_same_points(spark, data_dir):
@@ -258,7 +266,15 @@ def test_skill_compares_the_model_with_the_mean_on_the_same_points(spark, data_d
     result = forecast_skill_by_role(spark, data_dir)
     scores = result.select(*REPORTS[name].keys, "test_rmse", "mean_rmse", "skill")
     assert_same_rows(rows_of(scores), expected)
-    assert result.columns[-2:] == ["server_count", "client_count"]
+    folder, keys = folder_at(data_dir), REPORTS[name].keys
+    for *key, servers, clients in rows_of(result.select(*keys, "server_count", "client_count")):
+        ids = {row["target_attribute_id"] for row in folder.flows if [row[k] for k in keys] == key}
+        roles = [
+            row["target_type"]
+            for row in folder.table("target_attribute")
+            if row["attribute_id"] in ids and [row["source"], row["target_address"]] == key[::2]
+        ]
+        assert (servers, clients) == (roles.count("SERVER") or None, roles.count("CLIENT") or None)
 
 
 @pytest.mark.parametrize(
