@@ -13,6 +13,9 @@ SLICE_BYTES = 1 << 17
 
 SPACE = ord(" ")
 
+# Classes of Unicode categories: letters with their marks; punctuation and symbols.
+LETTERS, SIGNS = "LM", "PS"
+
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -41,17 +44,17 @@ def binary_array(data: np.ndarray, borders: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(borders) - 1, [None, offsets, pa.py_buffer(data)])
 
 
-def flat_letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def flat_characters(texts: pa.Array, classes: str = LETTERS) -> tuple[np.ndarray, np.ndarray]:
     """Return the texts as lower-case code points in a row, and the offsets of their borders.
 
-    All but letters and their marks become spaces, and each text gets a space at either end.
+    Characters outside the Unicode ``classes`` become spaces, and each text gets one at either end.
     """
     padded = [f" {text or ''} " for text in texts.to_pylist()]
     points = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
     seen = np.flatnonzero(np.bincount(points))
     folded = np.zeros(seen[-1] + 1, np.uint32)
     folded[seen] = [
-        ord(char.lower()[0]) if unicodedata.category(char)[0] in "LM" else SPACE
+        ord(char.lower()[0]) if unicodedata.category(char)[0] in classes else SPACE
         for char in map(chr, seen)
     ]
     return folded[points], borders_of([len(text) for text in padded])

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowtide.llm.arrays import GOLDEN, SPACE, flat_letters, slices
+from flowtide.llm.arrays import GOLDEN, SPACE, flat_characters, slices
 from flowtide.llm.broadcasting import model_function
 from flowtide.runtime import materialize, scratch_scope
 
@@ -38,7 +38,7 @@ class CharacterGrams:
 
     def of(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Yield a sparse matrix per length: each n-gram's bucket, and the borders between texts."""
-        points, borders = flat_letters(texts)
+        points, borders = flat_characters(texts)
         kept = points != SPACE
         kept[1:] |= points[:-1] != SPACE
         kept[borders[:-1]] = True

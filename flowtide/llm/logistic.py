@@ -23,14 +23,19 @@ class WordSets:
 
     @classmethod
     def of(cls, texts: pa.Array) -> "WordSets":
-        """Take the lower-case words of whole texts, and their stems."""
-        points, borders = arrays.flat_letters(texts)
-        starts, ends = arrays.true_runs(points != arrays.SPACE, borders)
-        rows = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, borders)))
-        # A whole word includes the space after it, which tells it from a stem.
-        lasts = [ends + 1, *(np.minimum(starts + n, ends + 1) for n in STEM_LETTERS)]
-        hashes = [arrays.span_hashes(points.view(np.uint8), 4 * starts, 4 * last) for last in lasts]
-        cells = arrays.distinct(np.ravel(rows.astype(np.uint64) << 32 | np.array(hashes) >> 32))
+        """Take the words, stems and runs of signs of whole texts, and how they stutter.
+
+        That is the share of words that equal the word before, in quarters.
+        """
+        rows, words = _runs(texts, arrays.LETTERS, STEM_LETTERS)
+        sign_rows, signs = _runs(texts, arrays.SIGNS, ())
+        stutters = rows[~arrays.is_first(words[0]) & ~arrays.is_first(rows)]
+        stuttering, counts = np.unique(stutters, return_counts=True)
+        quarters = 4 * counts // np.bincount(rows)[stuttering]
+        shares = arrays.mix(quarters.astype(np.uint64))
+        found = (rows, words), (sign_rows, signs), (stuttering, shares)
+        cells = [np.ravel(owner.astype(np.uint64) << 32 | hashes >> 32) for owner, hashes in found]
+        cells = arrays.distinct(np.concatenate(cells))
         borders = np.searchsorted(cells, np.arange(len(texts) + 1, dtype=np.uint64) << 32)
         return cls(cells.astype(np.int32), borders)
 
@@ -93,6 +98,17 @@ def fit_logistic(
     return Logistic(vocabulary, _minimize(loss_and_gradient, len(scales)) * scales)
 
 
+def _runs(texts: pa.Array, classes: str, stems: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """Return the text of each run of characters, and hashes of the runs and of their stems."""
+    points, borders = arrays.flat_characters(texts, classes)
+    starts, ends = arrays.true_runs(points != arrays.SPACE, borders)
+    rows = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, borders)))
+    # A whole run includes the space after it, which tells it from a stem.
+    lasts = [ends + 1, *(np.minimum(starts + length, ends + 1) for length in stems)]
+    data = points.view(np.uint8)
+    return rows, np.array([arrays.span_hashes(data, 4 * starts, 4 * last) for last in lasts])
+
+
 def _telling_features(
     words: WordSets, positive: np.ndarray, negative: np.ndarray, least_evidence: float
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -104,7 +104,7 @@ def fit_links(
 def score_toxicity(docs: DataFrame, chain: Chain) -> DataFrame:
     """Add or replace ``scores``, a struct with each category's probability for the whole ``text``.
 
-    A text that is null or has no word scores 0 throughout. Each row is scored on its own.
+    A text that is null or has no word or sign scores 0 throughout. Each row is scored on its own.
     """
     result = StructType([StructField(name, DoubleType()) for name in chain.categories])
     predict = model_function(docs.sparkSession, lambda: chain, Chain.predict, result)
