@@ -37,8 +37,8 @@ class Part:
         kind: Its name in the findings.
         role: `IDENTIFIER`, `SECRET` or `ENDPOINT`.
         pattern: A Java pattern, which never matches the empty string.
-        alone_if: A pattern that a match needs in order to be reported alone; without it, all of
-            its matches are weak.
+        alone_if: A pattern that a match needs in order to be reported alone; the others are of
+            the kind ``weak_<kind>``. Without such a pattern, all matches are weak.
         needs: Strings of which every match holds one; texts without any are not searched.
     """
 
@@ -74,6 +74,8 @@ PARTS = (
         rf"(?i)(?<![a-z])(?:user(?:_?name|_?id)?|uid|login|(?:client|key|app)_?id){_IS}[\w.@-]+",
         needs=(":", "="),
     ),
+    Part("email", IDENTIFIER, r"(?<![\w.+-])[\w.+-]++@[\w-]++\.[\w.-]*[A-Za-z]", needs=("@",)),
+    Part("ip_address", ENDPOINT, r"\d(?<![\d.]\d)\d{0,2}(?:\.\d{1,3}){3}(?::\d+)?(?!\d)"),
     Part("url", ENDPOINT, r"""(?i)(?<![a-z0-9+])[a-z][a-z0-9+]*+://[^\s"'<>]+""", needs=("://",)),
     Part(
         "host",
@@ -97,8 +99,9 @@ def scan_secrets(docs: DataFrame, parts: Sequence[Part] = PARTS, reach: int = RE
     partners = _partners(located, reach)
     linked = located.join(partners, ["row", "part", "start"], "left")
 
+    kinds = F.lit([[p.kind, f"weak_{p.kind}" if p.alone_if else p.kind] for p in parts])
     finding = F.struct(
-        F.lit([part.kind for part in parts])[F.col("part")].alias("kind"),
+        kinds[F.col("part")][F.col("weak").cast("int")].alias("kind"),
         *("role", "start", "end", "weak"),
         F.coalesce("partners", F.array()).alias("partners"),
     )

@@ -17,7 +17,7 @@ BARE_KEY = "MadeUp/Key0" * 3 + "MadeUp0"
 FRAGMENTS = [
     *[ACCESS, ACCESS[:15], BARE_KEY, "ab12" * 8, "f" * 31, "Token", "api_key", "secret", "pwd"],
     *["user", "host", "=", "=", ": ", '"', " ", " ", "madeup12", "é😀", "\n", "\n\n", "\n[db]\n"],
-    *["db://me:madeup@example.test/x", "x" * 30],
+    *["db://me:madeup@example.test/x", "x" * 30, "me@example.test", "192.0.2.7"],
 ]
 
 
@@ -42,7 +42,8 @@ def brute_force(text: str, reach: int) -> list[tuple]:
         }
         weak = (part.kind, *match.span()) not in alone
         if partners or not weak:
-            findings.append((part.kind, part.role, *match.span(), weak, sorted(partners)))
+            kind = f"weak_{part.kind}" if weak and part.alone_if else part.kind
+            findings.append((kind, part.role, *match.span(), weak, sorted(partners)))
     return findings
 
 
@@ -84,9 +85,12 @@ def test_weak_parts_need_a_complement_nearby_in_their_scope(spark):
         "user=me\nhost=example.test\npassword=abc",
         "[one]\nuser=me\n[two]\npwd=abc",
         "db://me:madeup@example.test",
+        "me@example.test at 192.0.2.7:22",
+        "me@example.test at 192.0.2.7:22, token: madeup12",
     ) == [
         *[[], ["access", "bare_key"], ["access"], ["access"]],
-        *[[], ["user", "host", "assign"], [], ["url", "url_login"]],
+        *[[], ["user", "host", "weak_assign"], [], ["url", "url_login", "email"]],
+        *[[], ["email", "ip_address", "assign"]],
     ]
 
 
