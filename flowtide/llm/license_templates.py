@@ -2,9 +2,23 @@
 
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
+# The GNU licences: the words before "Public License", what the notice covers, and the versions.
+_GNU_FAMILIES = {
+    "AGPL": ("Affero General", "program", ["3.0"]),
+    "GPL": ("General", "program", ["1.0", "2.0", "3.0"]),
+    "LGPL": ("Lesser General", "library", ["2.0", "2.1", "3.0"]),
+}
+_GNU_LICENSES = {
+    f"{short}-{number}": dict(short=short, kind=kind, work=work, version=number.removesuffix(".0"))
+    for short, (kind, work, numbers) in _GNU_FAMILIES.items()
+    for number in numbers
+}
+_GNU_LICENSES["LGPL-2.0"]["kind"] = "Library General"
+_GNU_NAMES = ["GNU {kind} Public License, version {version}", "GNU {short} v{version}"]
+
 # The names that one-line notices use for each licence.
 _NAMES = {
-    "AGPL-3.0": ["GNU Affero General Public License, version 3", "GNU AGPL v3"],
+    **{spdx: [name.format(**own) for name in _GNU_NAMES] for spdx, own in _GNU_LICENSES.items()},
     "Apache-2.0": ["Apache License, Version 2.0", "Apache 2.0 License"],
     "BSD-2-Clause": ["BSD 2-Clause License", "Simplified BSD License"],
     "BSD-3-Clause": ["BSD 3-Clause License", "New BSD License"],
@@ -26,24 +40,24 @@ _NAMES = {
         "CC BY-SA 4.0",
     ],
     "CC0-1.0": ["CC0 1.0 Universal Public Domain Dedication", "CC0 1.0"],
-    "GPL-2.0": ["GNU General Public License, version 2", "GNU GPL v2"],
-    "GPL-3.0": ["GNU General Public License, version 3", "GNU GPL v3"],
+    "EPL-2.0": ["Eclipse Public License, version 2.0"],
+    "GFDL-1.2": ["GNU Free Documentation License, version 1.2"],
+    "GFDL-1.3": ["GNU Free Documentation License, version 1.3"],
     "ISC": ["ISC License"],
-    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1", "GNU LGPL v2.1"],
-    "LGPL-3.0": ["GNU Lesser General Public License, version 3", "GNU LGPL v3"],
     "MIT": ["MIT License"],
+    "MPL-1.1": ["Mozilla Public License, version 1.1", "MPL 1.1"],
     "MPL-2.0": ["Mozilla Public License, version 2.0", "MPL 2.0"],
     "Unlicense": ["Unlicense"],
 }
 
 # The licences' own standard notices, and the whole text of the short ones.
-_GNU = """This program is free software: you can redistribute it and/or modify it under the terms
+_GNU = """This {work} is free software: you can redistribute it and/or modify it under the terms
 of the GNU {kind} Public License as published by the Free Software Foundation, either version
-{version} of the License, or (at your option) any later version. This program is distributed in the
+{version} of the License, or (at your option) any later version. This {work} is distributed in the
 hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of
 MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {kind} Public License for more
 details. You should have received a copy of the GNU {kind} Public License along with this
-program."""
+{work}."""
 
 _APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this
 file except in compliance with the License. You may obtain a copy of the License at
@@ -98,15 +112,11 @@ https://mozilla.org/MPL/2.0/."""
 _UNLICENSE = """This is free and unencumbered software released into the public domain."""
 
 _NOTICES = {
-    "AGPL-3.0": _GNU.format(kind="Affero General", version="3"),
+    **{spdx: _GNU.format(**own) for spdx, own in _GNU_LICENSES.items()},
     "Apache-2.0": _APACHE,
     "BSD-2-Clause": _BSD.format(third=""),
     "BSD-3-Clause": _BSD.format(third=_BSD_THIRD_CLAUSE),
-    "GPL-2.0": _GNU.format(kind="General", version="2"),
-    "GPL-3.0": _GNU.format(kind="General", version="3"),
     "ISC": _ISC,
-    "LGPL-2.1": _GNU.format(kind="Lesser General", version="2.1"),
-    "LGPL-3.0": _GNU.format(kind="Lesser General", version="3"),
     "MIT": _MIT,
     "MPL-2.0": _MOZILLA,
     "Unlicense": _UNLICENSE,

@@ -1,9 +1,10 @@
 """Licence scans: TF-IDF cosine against templates, then inheritance down the directory tree.
 
-A file's *passages* are its lines and paragraphs that speak of licensing, wherever they stand, all
-such paragraphs together, and for a licence file also its whole text. Each distinct passage is
+A file's *passages* are its sentences and paragraphs that speak of licensing, wherever they stand;
+runs of a few such paragraphs; and for a licence file also its whole text. Each distinct passage is
 compared once with the templates, as a sparse vector of words and word pairs. Weights come from the
-templates alone, so a file's result does not change with the rest of the corpus.
+templates alone, so a file's result does not change with the rest of the corpus. A licence or
+version without a template can pass for its nearest relative.
 
 Everything here is built-in Spark functions. Texts are read once, and only passages are shuffled.
 """
@@ -14,6 +15,7 @@ from math import log
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowtide.llm.expressions import let
 from flowtide.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES
 from flowtide.operators.joins import lookup_join
 from flowtide.runtime import literal_frame, materialize
@@ -25,8 +27,12 @@ LEAST_COSINE = 0.7
 MOST_TEMPLATE_BYTES = 4 << 20
 
 _LICENSE_FILE = r"(?i)^(?:(?:un)?licen[sc]e|copying)(?:[-_][^.]*)?(?:\.(?:txt|md|rst|lesser))?$"
-_CUES = ("licen", "copyright", "rights reserved", "public domain", "warrant", "permission", "cc by")
-_CUES += ("redistribution", "creative commons")
+_CUES = ("licen", "copyright", "rights reserved", "public domain", "warrant", "permission")
+_CUES += ("redistribution", "creative commons", "cc by", "cc0")
+
+# A paragraph ends at a line that is blank but for comment marks. Notices have up to five.
+_PARAGRAPH_BREAK = r"\n[ \t\r#*/;%=-]*+\n"
+_RUN_LENGTHS = (1, 3, 5)
 
 # Words that notices put around a licence's name, and that say nothing about which one it is.
 _FILLERS = """a available code covered distributed file is it licenced licensed of only or later
@@ -83,14 +89,20 @@ def _with_passages(files: DataFrame) -> DataFrame:
     def has_cue(lowered: Column) -> Column:
         return F.exists(F.lit(list(_CUES)), lambda cue: lowered.contains(cue))
 
+    def runs_of(paragraphs: Column) -> Column:
+        def starting_at(_: Column, index: Column) -> Column:
+            return F.array(*(F.slice(paragraphs, index + 1, length) for length in _RUN_LENGTHS))
+
+        runs = F.flatten(F.transform(paragraphs, starting_at))
+        return F.transform(runs, lambda run: F.array_join(run, "\n"))
+
     text, steps = F.col("text"), F.col("steps")
     name = F.try_element_at(steps, F.lit(-1))
     is_license_file = F.coalesce(name.rlike(_LICENSE_FILE), F.lit(False))
-    paragraphs = F.filter(F.split(text, r"\n[ \t\r]*+\n"), has_cue)
     passages = F.concat(
         F.filter(F.split(text, r"\n|\. (?!\d)"), has_cue),
-        paragraphs,
-        F.array(F.array_join(paragraphs, "\n"), F.when(is_license_file, text)),
+        let(F.filter(F.split(text, _PARAGRAPH_BREAK), has_cue), runs_of),
+        F.array(F.when(is_license_file, text)),
     )
     cleaned = F.filter(F.split("path", "/"), lambda step: ~step.isin("", "."))
     lowered = files.select("doc_id", "path", F.lower("text").alias("text"), cleaned.alias("steps"))

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowtide.llm.expressions import let
 from flowtide.llm.prefix_join import PrefixJoin
 from flowtide.operators.joins import lookup_join
 from flowtide.runtime import materialize
@@ -50,7 +51,7 @@ class SpotSignatures:
         is null or has no letter or digit has no signatures.
         """
         words = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-        chains = _let(F.coalesce(words, F.array()), self._chains)
+        chains = let(F.coalesce(words, F.array()), self._chains)
         return F.sort_array(F.array_distinct(F.transform(chains, self._hash)))
 
     def _chains(self, words: Column) -> Column:
@@ -59,7 +60,7 @@ class SpotSignatures:
         marked = F.transform(words, lambda w: F.when(w.isin(*self.anchors), "*").otherwise(w))
         spots = F.regexp_extract_all(F.array_join(marked, " "), F.lit(rf"\* {chain}"))
         everywhere = F.regexp_extract_all(F.concat_ws(" ", F.lit(""), words), F.lit(f" {chain}"))
-        return _let(spots, lambda found: F.when(F.size(found) > 0, found).otherwise(everywhere))
+        return let(spots, lambda found: F.when(F.size(found) > 0, found).otherwise(everywhere))
 
     def _hash(self, chain: Column) -> Column:
         content = F.replace(chain, F.lit("* "))
@@ -83,7 +84,7 @@ def likeness(one: Column, other: Column) -> Column:
     """Return the Jaccard similarity of two sets of signatures; two empty sets are alike."""
     sizes = F.size(one) + F.size(other)
     overlap = F.size(F.array_intersect(one, other))
-    return F.coalesce(_let(overlap, lambda n: F.try_divide(n, sizes - n)), F.lit(1.0))
+    return F.coalesce(let(overlap, lambda n: F.try_divide(n, sizes - n)), F.lit(1.0))
 
 
 def signature_join(signed: DataFrame, percent: int = 75) -> PrefixJoin:
@@ -112,8 +113,3 @@ def length_limits(percent: int) -> Iterator[int]:
     while limit < 1 << 31:
         yield limit
         limit = max(limit * 100 // percent, limit + 1 + limit // 8)
-
-
-def _let(value: Column, use) -> Column:
-    """Compute ``value`` once, however often ``use`` refers to it."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]

@@ -1,5 +1,6 @@
 """Licence scans of small made-up source trees."""
 
+import re
 import textwrap
 from collections import Counter
 from math import hypot, log
@@ -35,6 +36,14 @@ def test_every_template_is_recognised_in_a_comment_header(spark):
     assert licenses_of(spark, [header(text) for _, text in worded]) == [name for name, _ in worded]
 
 
+def test_a_notice_is_found_among_other_comment_paragraphs(spark):
+    about = "Made-up module that frobnicates widgets, gadgets and sprockets of every colour."
+    names = ["GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0"]
+    paragraphs = [[about * 9, *re.split(r"\.\s(?=[TY])", NOTICES[name]), about] for name in names]
+    texts = [" *\n".join(f" * {paragraph}\n" for paragraph in own) for own in paragraphs]
+    assert licenses_of(spark, texts) == names
+
+
 def test_short_notices_are_found_anywhere_and_mere_mentions_are_not(spark):
     notices = {
         "Released under the MIT License.": "MIT",
