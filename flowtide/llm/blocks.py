@@ -8,46 +8,71 @@ it costs one record per block, so no address is hot.
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
-from math import ceil
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from flowtide.llm.arrays import is_first, look_up
 from flowtide.runtime import task_count
 
 BLOCK_BYTES = 8 << 20
-PARCELS = "address bigint, n_records bigint, payload binary"
+PARCELS = "address bigint, width bigint, n_records bigint, payload binary"
+
+# With more blocks than this, parcels go through relays.
+MOST_DIRECT_ADDRESSES = 8192
 
 _LEAST_BLOCK_BYTES = 1 << 17
 _BYTES_PER_ROW = 64
 _TALLY = np.dtype([("key", "u8"), ("count", "u4"), ("block", "u4")])
 
 
-def pack(records: np.ndarray, addresses: np.ndarray) -> pa.Table:
-    """Return one parcel per address. Records are stored byte by byte, which compresses well."""
-    order = np.argsort(addresses, kind="stable")
-    addresses = addresses[order].astype(np.int64)
-    rows = records.take(order).view(np.uint8).reshape(-1, records.itemsize)
-    borders = np.append(np.flatnonzero(is_first(addresses)), len(rows))
-    codec = pa.Codec("zstd")
-    payloads = [codec.compress(rows[a:b].T.tobytes(), asbytes=True) for a, b in pairwise(borders)]
-    columns = [addresses[borders[:-1]], np.diff(borders), pa.array(payloads, pa.binary())]
-    return pa.table(columns, ["address", "n_records", "payload"])
+@dataclass(frozen=True)
+class Post:
+    """Carries NumPy records from and to the numbers below ``n_addresses``.
+
+    A sender that wrote to each of millions of addresses would send single records. So beyond
+    `MOST_DIRECT_ADDRESSES`, it writes to √n relays, and each of those repacks the records of √n
+    senders for √n addresses. That takes one more shuffle and delivers the same records.
+    """
+
+    n_addresses: int
+    n_relays: int
+
+    @classmethod
+    def between(cls, n_addresses: int) -> "Post":
+        """Choose the way for so many addresses."""
+        is_direct = n_addresses <= MOST_DIRECT_ADDRESSES
+        return cls(n_addresses, 0 if is_direct else ceil(sqrt(n_addresses)))
+
+    def pack(self, records: np.ndarray, addresses: np.ndarray, sender: int) -> pa.Table:
+        """Return the parcels that take each record to its address."""
+        rows = records.view(np.uint8).reshape(-1, records.itemsize)
+        addresses = addresses.astype(np.int64)
+        if not self.n_relays:
+            return _parcels(rows, addresses)
+        labelled = np.hstack([rows, addresses.view(np.uint8).reshape(-1, 8)])
+        return _parcels(labelled, sender - sender % self.n_relays + addresses % self.n_relays)
+
+    def deliver(self, parcels: DataFrame) -> GroupedData:
+        """Group packed parcels by their addresses."""
+        if self.n_relays:
+            parcels = parcels.groupBy("address", "width").applyInArrow(_relay, PARCELS)
+        return parcels.groupBy("address")
+
+    def answer(self, parcels: DataFrame, reply: Callable[[pa.Table, int], pa.Table]) -> DataFrame:
+        """Let ``reply`` pack new parcels from those of each address and from that address."""
+        return self.deliver(parcels).applyInArrow(
+            lambda key, received: reply(received, key[0].as_py()), PARCELS
+        )
 
 
 def unpack(parcels: pa.Table, kind: np.dtype) -> np.ndarray:
-    """Return the records of all ``parcels``."""
-    counts = parcels["n_records"].to_pylist()
-    rows = np.empty((sum(counts), kind.itemsize), np.uint8)
-    codec, filled = pa.Codec("zstd"), 0
-    for count, payload in zip(counts, parcels["payload"], strict=True):
-        planes = codec.decompress(payload.as_buffer(), count * kind.itemsize, asbytes=True)
-        rows[filled : filled + count] = np.frombuffer(planes, np.uint8).reshape(-1, count).T
-        filled += count
-    return rows.reshape(-1).view(kind)
+    """Return the delivered records of one kind; kinds sent together must differ in width."""
+    return _rows(parcels, kind.itemsize).reshape(-1).view(kind)
 
 
 def records_of(kind: np.dtype, first: np.ndarray, *others: np.ndarray | int) -> np.ndarray:
@@ -84,8 +109,7 @@ class TextBlocks:
     """Documents dealt evenly into blocks. All passes of one plan share one shuffle of the texts."""
 
     frame: DataFrame
-    n_blocks: int
-    n_bytes: int
+    post: Post
 
     @classmethod
     def of(cls, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> "TextBlocks":
@@ -96,13 +120,13 @@ class TextBlocks:
         keeps_busy = min(task_count(docs.sparkSession), n_bytes // _LEAST_BLOCK_BYTES)
         n_blocks = max(ceil(n_bytes / block_bytes), keeps_busy)
         block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks))
-        return cls(texts.withColumn("block", block), n_blocks, n_bytes)
+        return cls(texts.withColumn("block", block), Post.between(n_blocks))
 
     def map_with(
         self, parcels: DataFrame, function: Callable[[pa.Table, pa.Table], pa.Table], schema: str
     ) -> DataFrame:
         """Apply ``function`` to each block's documents and the parcels addressed to that block."""
-        together = self.frame.groupBy("block").cogroup(parcels.groupBy("address"))
+        together = self.frame.groupBy("block").cogroup(self.post.deliver(parcels))
         return together.applyInArrow(lambda docs, received: function(docs, received), schema)
 
     def map_with_frequencies(
@@ -112,14 +136,18 @@ class TextBlocks:
         schema: str,
     ) -> DataFrame:
         """Count the 64-bit items of all blocks, then apply ``function`` to each with its counts."""
-        n_blocks = self.n_blocks
+        post, n_blocks = self.post, self.post.n_addresses
 
         def tally(docs: pa.Table) -> pa.Table:
+            block = docs["block"][0].as_py()
             keys, counts = np.unique(_short_keys(items_of(docs), n_blocks), return_counts=True)
-            return pack(records_of(_TALLY, keys, counts, docs["block"][0].as_py()), keys >> 32)
+            return post.pack(records_of(_TALLY, keys, counts, block), keys >> 32, block)
+
+        def add_up(parcels: pa.Table, address: int) -> pa.Table:
+            repeated = _repeated_totals(unpack(parcels, _TALLY))
+            return post.pack(repeated, repeated["block"], address)
 
-        tallies = self.frame.groupBy("block").applyInArrow(tally, PARCELS)
-        totals = tallies.groupBy("address").applyInArrow(_answer_tallies, PARCELS)
+        totals = post.answer(self.frame.groupBy("block").applyInArrow(tally, PARCELS), add_up)
         return self.map_with(
             totals, lambda docs, parcels: function(docs, Frequencies(parcels, n_blocks)), schema
         )
@@ -130,12 +158,44 @@ def _short_keys(hashes: np.ndarray, n_addresses: int) -> np.ndarray:
     return ((hashes >> 32) * np.uint64(n_addresses) >> 32 << 32) | (hashes & 0xFFFFFFFF)
 
 
-def _answer_tallies(parcels: pa.Table) -> pa.Table:
-    """Add up the tallies of one address, and tell each block the totals that exceed one."""
-    tallies = unpack(parcels, _TALLY)
+def _repeated_totals(tallies: np.ndarray) -> np.ndarray:
+    """Give each block's tally its key's total instead, and keep those that exceed one."""
     tallies = tallies.take(np.argsort(tallies["key"]))
     starts = np.flatnonzero(is_first(tallies["key"]))
     totals = np.add.reduceat(tallies["count"], starts, dtype=np.uint64).clip(max=0xFFFFFFFF)
     tallies["count"] = np.repeat(totals, np.diff(starts, append=len(tallies)))
-    repeated = tallies[tallies["count"] > 1]
-    return pack(repeated, repeated["block"])
+    return tallies[tallies["count"] > 1]
+
+
+def _parcels(rows: np.ndarray, addresses: np.ndarray) -> pa.Table:
+    """Make one parcel per address. Rows of bytes are stored by column, which compresses well."""
+    order = np.argsort(addresses, kind="stable")
+    rows, addresses = rows.take(order, axis=0), addresses[order]
+    borders = np.append(np.flatnonzero(is_first(addresses)), len(rows))
+    codec = pa.Codec("zstd")
+    payloads = [codec.compress(rows[a:b].T.tobytes(), asbytes=True) for a, b in pairwise(borders)]
+    return pa.table(
+        {
+            "address": addresses[borders[:-1]],
+            "width": np.full(len(payloads), rows.shape[1]),
+            "n_records": np.diff(borders),
+            "payload": pa.array(payloads, pa.binary()),
+        }
+    )
+
+
+def _rows(parcels: pa.Table, width: int) -> np.ndarray:
+    parcels = parcels.filter(pc.equal(parcels["width"], width))
+    counts = parcels["n_records"].to_pylist()
+    rows = np.empty((sum(counts), width), np.uint8)
+    codec, filled = pa.Codec("zstd"), 0
+    for count, payload in zip(counts, parcels["payload"], strict=True):
+        columns = codec.decompress(payload.as_buffer(), count * width, asbytes=True)
+        rows[filled : filled + count] = np.frombuffer(columns, np.uint8).reshape(width, count).T
+        filled += count
+    return rows
+
+
+def _relay(parcels: pa.Table) -> pa.Table:
+    labelled = _rows(parcels, parcels["width"][0].as_py())
+    return _parcels(labelled[:, :-8], labelled[:, -8:].copy().view(np.int64).ravel())

@@ -6,16 +6,17 @@ bounded part of it:
 1. A *window* is the first ``min_bytes`` bytes of a suffix, and its *anchor* is the least hash of
    its shorter substrings. Equal windows have equal anchors, so a suffix whose anchor occurs once
    in the corpus has no previous factor that long, and is left out.
-2. Neighbouring windows with one anchor travel as one *piece* of text to that anchor's shard.
-   Windows with a frequent anchor are spread by their own hash instead. A block sends equal pieces
-   once.
+2. Neighbouring windows with one anchor travel as one *piece* of text to that anchor's shard. A
+   block sends equal pieces once.
 3. Each shard sorts its suffixes and reads their previous factors off the suffix order. It
    compares the bytes themselves, so hashes decide only where work is done.
-4. The findings go back to the blocks, which cut their texts.
+4. A frequent anchor would overload its shard. Its pieces are spread by their content, and only the
+   earliest of equal ones go on, window by window, to a second round of shards.
+5. The findings go back to the blocks, which cut their texts.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +29,8 @@ from flowtide.llm.blocks import (
     BLOCK_BYTES,
     PARCELS,
     Frequencies,
+    Post,
     TextBlocks,
-    pack,
     records_of,
     unpack,
 )
@@ -40,12 +41,15 @@ MIN_BYTES = 50
 # An anchor with more pieces than this in the corpus is frequent.
 MOST_PIECES_PER_ANCHOR = 1_000
 
-# A sorted suffix takes far more memory than a byte of text, so shards are smaller than blocks.
-_SHARDS_PER_BLOCK = 8
+# A sorted suffix takes far more memory than a byte of text, so a task sorts its pieces as several
+# shards, one after another. Pieces of frequent anchors carry the number after the last.
+_SHARDS_PER_TASK = 16
+_FREQUENT = _SHARDS_PER_TASK
+_PIECES_AT_ONCE = 20_000
 
 # The ``count`` windows from byte ``start`` of a block on. They occur in an earlier document if
 # ``like`` is `_FOUND`; otherwise they share the fate of the equal windows at that byte.
-_FINDING = np.dtype([("start", "i8"), ("count", "i4"), ("like", "i8")])
+_FINDING = np.dtype([("start", "i8"), ("count", "i4"), ("block", "u4"), ("like", "i8")])
 _FOUND = -1
 
 _RESULT = "doc_id bigint, n_bytes bigint, spans array<struct<start:bigint,end:bigint>>, kept binary"
@@ -67,11 +71,10 @@ def remove_repeated_passages(
     if min_bytes < 8:
         raise ValueError("min_bytes must be at least 8")
     blocks = TextBlocks.of(docs, block_bytes)
-    n_shards = max(ceil(_SHARDS_PER_BLOCK * blocks.n_bytes / block_bytes), blocks.n_blocks)
-    search = _Search(min_bytes, n_shards, MOST_PIECES_PER_ANCHOR)
-
+    search = _Search(min_bytes, MOST_PIECES_PER_ANCHOR, blocks.post)
     pieces = blocks.map_with_frequencies(search.anchors, search.send_pieces, PARCELS)
-    findings = pieces.groupBy("address").applyInArrow(lambda shard: search.answer(shard), PARCELS)
+    windows_and_findings = blocks.post.answer(pieces, search.sort_shards)
+    findings = blocks.post.answer(windows_and_findings, search.sort_shards)
     result = blocks.map_with(findings, search.cut, _RESULT)
     return result.withColumn("kept_text", F.make_valid_utf8(F.col("kept").cast("string")))
 
@@ -97,8 +100,8 @@ class _Search:
     """The steps that tasks run on one block or one shard."""
 
     window: int
-    n_shards: int
     most_pieces: int
+    post: Post
 
     @property
     def anchor_bytes(self) -> int:
@@ -112,7 +115,8 @@ class _Search:
     @property
     def piece(self) -> np.dtype:
         text = ("text", "u1", self.window + self.most_windows - 1)
-        return np.dtype([("start", "i8"), ("count", "i4"), ("doc_id", "i8"), ("block", "u4"), text])
+        place = [("start", "i8"), ("count", "i4"), ("block", "u4")]
+        return np.dtype([*place, ("doc_id", "i8"), ("shard", "u1"), text])
 
     def anchors(self, docs: pa.Table) -> np.ndarray:
         """Return the anchor of each piece of a block."""
@@ -122,59 +126,36 @@ class _Search:
         """Address a block's distinct pieces to their shards, with a note of the copies left out."""
         block = _Block(docs)
         starts, counts, anchors = self._split(block)
-        repeated = frequencies.of(anchors) > 1
-        pieces = self._pieces(block, starts[repeated], counts[repeated])
-        firsts, copies = _collapse(pieces)
-        pieces, anchors = pieces[firsts], anchors[repeated][firsts]
-
-        frequent = frequencies.of(anchors) > self.most_pieces
-        starts = arrays.ranges(pieces["start"][frequent], pieces["count"][frequent])
-        windows = self._pieces(block, starts, np.ones_like(starts))
-        firsts, window_copies = _collapse(windows)
-        hashes = arrays.span_hashes(block.data, starts[firsts], starts[firsts] + self.window)
-
-        sent = np.concatenate([pieces[~frequent], windows[firsts]])
-        shards = np.concatenate([anchors[~frequent], hashes]) % self.n_shards
-        note = np.concatenate([copies, window_copies])
-        return pa.concat_tables([pack(sent, shards), pack(note, np.full(len(note), ~block.number))])
-
-    def answer(self, parcels: pa.Table) -> pa.Table:
-        """Tell each block which of its windows in this shard have a full previous factor.
-
-        A negative address is not a shard but a block's note to itself, and is handed on.
-        """
-        if parcels["address"][0].as_py() < 0:
-            return parcels.set_column(0, "address", [~parcels["address"].to_numpy()])
-        pieces = unpack(parcels, self.piece)
-        pieces = pieces.take(np.argsort(pieces["doc_id"]))
-        first = _first_equal(pieces)
-        n_sorted = np.where(first == np.arange(len(pieces)), pieces["count"], 0)
-
-        owners = np.repeat(np.arange(len(pieces)), n_sorted)
-        windows = sliding_window_view(pieces["text"], self.window, axis=1)
-        suffixes = np.ascontiguousarray(windows[owners, arrays.ranges(0, n_sorted)])
-        factors = longest_previous_factors(suffixes, pieces["doc_id"][owners])
+        in_corpus = frequencies.of(anchors)
+        pieces = self._pieces(block, starts[in_corpus > 1], counts[in_corpus > 1])
+        anchors, frequent = anchors[in_corpus > 1], in_corpus[in_corpus > 1] > self.most_pieces
+        anchors[frequent] = self._content_hashes(pieces[frequent])
+        pieces["shard"] = np.where(frequent, _FREQUENT, anchors % _SHARDS_PER_TASK)
 
-        # A copy has the factors of its first piece, and that piece itself if it lies earlier.
-        counts = pieces["count"]
-        found = factors[arrays.ranges(arrays.borders_of(n_sorted)[first], counts)] == self.window
-        found |= np.repeat(pieces["doc_id"][first] < pieces["doc_id"], counts)
-        borders = arrays.borders_of(counts)
-        starts, ends = arrays.true_runs(found, borders)
-        owners = np.searchsorted(borders, starts, side="right") - 1
-        places = pieces["start"][owners] + starts - borders[owners]
-        return pack(records_of(_FINDING, places, ends - starts, _FOUND), pieces["block"][owners])
+        first = _first_equal(pieces)
+        is_first = first == np.arange(len(pieces))
+        like = np.where(pieces["doc_id"][first] < pieces["doc_id"], _FOUND, pieces["start"][first])
+        note = self._report(pieces[~is_first], block.number, like[~is_first])
+        sent = self._send(pieces[is_first], anchors[is_first], block.number)
+        return pa.concat_tables([note, sent])
+
+    def sort_shards(self, parcels: pa.Table, address: int) -> pa.Table:
+        """Settle the pieces of one address, and hand on the findings that have come so far."""
+        pieces, findings = unpack(parcels, self.piece), [unpack(parcels, _FINDING)]
+        for shard in np.unique(pieces["shard"][pieces["shard"] != _FREQUENT]):
+            findings.append(self._with_previous_factor(pieces[pieces["shard"] == shard]))
+        findings = np.concatenate(findings)
+        spread = self._spread(pieces[pieces["shard"] == _FREQUENT], address)
+        return pa.concat_tables([self.post.pack(findings, findings["block"], address), *spread])
 
     def cut(self, docs: pa.Table, parcels: pa.Table) -> pa.Table:
         """Remove from a block's texts the bytes under the windows that were found earlier."""
         block, findings = _Block(docs), unpack(parcels, _FINDING)
         sure, alike = findings[findings["like"] == _FOUND], findings[findings["like"] != _FOUND]
         found = _covered(sure["start"], sure["start"] + sure["count"], len(block.data))
-        # A piece can be like one whose single windows are in turn like others, so those go first.
-        for part in (alike[alike["count"] == 1], alike):
-            for some in np.array_split(part, len(part) // 10_000 + 1):
-                originals = found[arrays.ranges(some["like"], some["count"])]
-                found[arrays.ranges(some["start"], some["count"])] = originals
+        for some in _in_portions(alike):
+            originals = found[arrays.ranges(some["like"], some["count"])]
+            found[arrays.ranges(some["start"], some["count"])] = originals
 
         starts, ends = arrays.true_runs(found, block.borders)
         removed = _covered(starts, ends + self.window - 1, len(block.data))
@@ -192,6 +173,50 @@ class _Search:
             }
         )
 
+    def _with_previous_factor(self, pieces: np.ndarray) -> np.ndarray:
+        """Find the runs of one shard's windows whose longest previous factor is a whole window."""
+        owners, _, suffixes = self._windows(pieces)
+        factors = longest_previous_factors(suffixes, pieces["doc_id"][owners])
+        borders = arrays.borders_of(pieces["count"])
+        starts, ends = arrays.true_runs(factors == self.window, borders)
+        owners = owners[starts]
+        places = pieces["start"][owners] + starts - borders[owners]
+        return records_of(_FINDING, places, ends - starts, pieces["block"][owners], _FOUND)
+
+    def _spread(self, pieces: np.ndarray, address: int) -> Iterator[pa.Table]:
+        """Send the windows of frequent anchors on singly, but none with an earlier copy here."""
+        pieces, later = _earliest_and_later(pieces)
+        yield self._report(later, address)
+        for some in _in_portions(pieces):
+            owners, offsets, texts = self._windows(some)
+            windows = some[owners]
+            windows["start"], windows["count"] = windows["start"] + offsets, 1
+            windows["text"] = np.pad(texts, ((0, 0), (0, self.most_windows - 1)))
+            windows, later = _earliest_and_later(windows)
+            hashes = self._content_hashes(windows)
+            windows["shard"] = hashes % _SHARDS_PER_TASK
+            yield self._report(later, address)
+            yield self._send(windows, hashes, address)
+
+    def _send(self, pieces: np.ndarray, hashes: np.ndarray, sender: int) -> pa.Table:
+        return self.post.pack(pieces, hashes // _SHARDS_PER_TASK % self.post.n_addresses, sender)
+
+    def _report(self, pieces: np.ndarray, sender: int, like: np.ndarray | int = _FOUND) -> pa.Table:
+        findings = records_of(_FINDING, pieces["start"], pieces["count"], pieces["block"], like)
+        return self.post.pack(findings, pieces["block"], sender)
+
+    def _windows(self, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Return each window's piece, its offset in that piece, and its bytes."""
+        owners = np.repeat(np.arange(len(pieces)), pieces["count"])
+        offsets = arrays.ranges(0, pieces["count"])
+        texts = sliding_window_view(pieces["text"], self.window, axis=1)[owners, offsets]
+        return owners, offsets, np.ascontiguousarray(texts)
+
+    def _content_hashes(self, pieces: np.ndarray) -> np.ndarray:
+        starts = np.arange(len(pieces)) * self.piece["text"].itemsize
+        ends = starts + pieces["count"] + self.window - 1
+        return arrays.span_hashes(pieces["text"].ravel(), starts, ends)
+
     def _split(self, block: _Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Return the first byte, the number of windows and the anchor of each piece."""
         is_border = np.zeros(len(block.data) + 1, bool)
@@ -231,7 +256,7 @@ class _Search:
         (width,) = self.piece["text"].shape
         texts = sliding_window_view(np.pad(block.data, (0, width)), width)[starts]
         texts *= np.arange(width) < (counts + self.window - 1)[:, None]
-        return records_of(self.piece, starts, counts, block.id_at(starts), block.number, texts)
+        return records_of(self.piece, starts, counts, block.number, block.id_at(starts), 0, texts)
 
 
 def _first_equal(pieces: np.ndarray) -> np.ndarray:
@@ -242,12 +267,19 @@ def _first_equal(pieces: np.ndarray) -> np.ndarray:
     return firsts[kinds]
 
 
-def _collapse(pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Flag the first of a block's equal pieces, and return the findings that settle the others."""
-    first = _first_equal(pieces)
-    firsts = first == np.arange(len(pieces))
-    like = np.where(pieces["doc_id"][first] < pieces["doc_id"], _FOUND, pieces["start"][first])
-    return firsts, records_of(_FINDING, pieces["start"], pieces["count"], like)[~firsts]
+def _earliest_and_later(pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Part the pieces by whether an equal one comes from an earlier document.
+
+    The order is total, so that a retried task sends the same records however its parcels arrive.
+    """
+    pieces = pieces.take(np.lexsort([pieces["start"], pieces["block"], pieces["doc_id"]]))
+    is_later = pieces["doc_id"][_first_equal(pieces)] < pieces["doc_id"]
+    return pieces[~is_later], pieces[is_later]
+
+
+def _in_portions(records: np.ndarray) -> Iterator[np.ndarray]:
+    for first in range(0, len(records), _PIECES_AT_ONCE):
+        yield records[first : first + _PIECES_AT_ONCE]
 
 
 def _covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
