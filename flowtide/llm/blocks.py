@@ -20,13 +20,14 @@ from flowtide.llm.arrays import is_first, look_up
 from flowtide.runtime import task_count
 
 BLOCK_BYTES = 8 << 20
-PARCELS = "address bigint, width bigint, n_records bigint, payload binary"
+PARCELS = "address int, width bigint, n_records bigint, payload binary"
 
 # With more blocks than this, parcels go through relays.
 MOST_DIRECT_ADDRESSES = 8192
 
 _LEAST_BLOCK_BYTES = 1 << 17
 _BYTES_PER_ROW = 64
+_MOST_WAVES_OF_TASKS = 4
 _TALLY = np.dtype([("key", "u8"), ("count", "u4"), ("block", "u4")])
 
 
@@ -41,12 +42,13 @@ class Post:
 
     n_addresses: int
     n_relays: int
+    n_tasks: int
 
     @classmethod
-    def between(cls, n_addresses: int) -> "Post":
+    def between(cls, n_addresses: int, most_tasks: int) -> "Post":
         """Choose the way for so many addresses."""
-        is_direct = n_addresses <= MOST_DIRECT_ADDRESSES
-        return cls(n_addresses, 0 if is_direct else ceil(sqrt(n_addresses)))
+        n_relays = 0 if n_addresses <= MOST_DIRECT_ADDRESSES else ceil(sqrt(n_addresses))
+        return cls(n_addresses, n_relays, min(n_addresses, most_tasks))
 
     def pack(self, records: np.ndarray, addresses: np.ndarray, sender: int) -> pa.Table:
         """Return the parcels that take each record to its address."""
@@ -60,8 +62,12 @@ class Post:
     def deliver(self, parcels: DataFrame) -> GroupedData:
         """Group packed parcels by their addresses."""
         if self.n_relays:
-            parcels = parcels.groupBy("address", "width").applyInArrow(_relay, PARCELS)
-        return parcels.groupBy("address")
+            parcels = self.gather(parcels, "address", "width").applyInArrow(_relay, PARCELS)
+        return self.gather(parcels, "address")
+
+    def gather(self, frame: DataFrame, address: str, *more: str) -> GroupedData:
+        """Deal addresses to tasks in turn; hashing them would leave the tasks uneven."""
+        return frame.repartitionById(self.n_tasks, address).groupBy(address, *more)
 
     def answer(self, parcels: DataFrame, reply: Callable[[pa.Table, int], pa.Table]) -> DataFrame:
         """Let ``reply`` pack new parcels from those of each address and from that address."""
@@ -108,7 +114,7 @@ class Frequencies:
 class TextBlocks:
     """Documents dealt evenly into blocks. All passes of one plan share one shuffle of the texts."""
 
-    frame: DataFrame
+    blocks: GroupedData
     post: Post
 
     @classmethod
@@ -117,16 +123,17 @@ class TextBlocks:
         texts = docs.select(F.col("doc_id").cast("bigint"), "text")
         row_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + _BYTES_PER_ROW
         n_bytes = texts.agg(F.sum(row_bytes)).first()[0] or 1
-        keeps_busy = min(task_count(docs.sparkSession), n_bytes // _LEAST_BLOCK_BYTES)
-        n_blocks = max(ceil(n_bytes / block_bytes), keeps_busy)
-        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks))
-        return cls(texts.withColumn("block", block), Post.between(n_blocks))
+        n_tasks = task_count(docs.sparkSession)
+        n_blocks = max(ceil(n_bytes / block_bytes), min(n_tasks, n_bytes // _LEAST_BLOCK_BYTES))
+        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int")
+        post = Post.between(n_blocks, _MOST_WAVES_OF_TASKS * n_tasks)
+        return cls(post.gather(texts.withColumn("block", block), "block"), post)
 
     def map_with(
         self, parcels: DataFrame, function: Callable[[pa.Table, pa.Table], pa.Table], schema: str
     ) -> DataFrame:
         """Apply ``function`` to each block's documents and the parcels addressed to that block."""
-        together = self.frame.groupBy("block").cogroup(self.post.deliver(parcels))
+        together = self.blocks.cogroup(self.post.deliver(parcels))
         return together.applyInArrow(lambda docs, received: function(docs, received), schema)
 
     def map_with_frequencies(
@@ -147,7 +154,7 @@ class TextBlocks:
             repeated = _repeated_totals(unpack(parcels, _TALLY))
             return post.pack(repeated, repeated["block"], address)
 
-        totals = post.answer(self.frame.groupBy("block").applyInArrow(tally, PARCELS), add_up)
+        totals = post.answer(self.blocks.applyInArrow(tally, PARCELS), add_up)
         return self.map_with(
             totals, lambda docs, parcels: function(docs, Frequencies(parcels, n_blocks)), schema
         )
@@ -176,7 +183,7 @@ def _parcels(rows: np.ndarray, addresses: np.ndarray) -> pa.Table:
     payloads = [codec.compress(rows[a:b].T.tobytes(), asbytes=True) for a, b in pairwise(borders)]
     return pa.table(
         {
-            "address": addresses[borders[:-1]],
+            "address": addresses[borders[:-1]].astype(np.int32),
             "width": np.full(len(payloads), rows.shape[1]),
             "n_records": np.diff(borders),
             "payload": pa.array(payloads, pa.binary()),
