@@ -44,6 +44,8 @@ class Boosting:
             maxDepth=self.max_depth,
             # Spark fits each tree to the loss gradient, which is twice the residual.
             stepSize=self.learning_rate / 2,
+            # Every task carries the trees since the last checkpoint.
+            checkpointInterval=5,
             seed=self.seed,
         )
 

@@ -88,6 +88,16 @@ def test_continued_model_keeps_its_trees_and_learns_the_drift(spark, tmp_path):
         new.save(spark, str(tmp_path / "first"))
 
 
+def test_production_settings_add_240_trees_to_30(spark, tmp_path):
+    folder = write_tables(tmp_path / "data", application_usage=drifting_usage())
+    result = queries.continue_boosted_model(spark, folder, str(tmp_path))
+    continued = ResponseModel.load(spark, str(tmp_path / "continued"))
+    assert [ensemble.getNumTrees for ensemble in continued.ensembles] == [30, 240]
+    rows = rows_of(result.select("actual", "pred_first", "pred_continued", "pred_fresh"))
+    first, continued, fresh = (rmse((row[0], row[n]) for row in rows) for n in (1, 2, 3))
+    assert max(continued, fresh) < 0.01 * first
+
+
 def test_a_later_tree_corrects_the_learning_rates_share(spark, tmp_path):
     rows = [
         usage_row(0, flow_count=a, byte_count=b, app_rsp_time=100 * a + 20 * b)
