@@ -70,7 +70,7 @@ class PrefixJoin:
 
         Their number is quadratic in a cluster of near copies; `components` doesn't list them.
         """
-        postings = self._postings(self._groups(self._sets))
+        postings = self._postings(self._sets)
         pairs = self._group_pairs(postings.where(self._is_indexed()), postings, ["token"])
         members = self._sets.select("group", "set_id")
         return self._verified(self._expand(pairs, members, ["group"]))
@@ -109,7 +109,7 @@ class PrefixJoin:
 
     def _pairs_with_leaders(self) -> DataFrame:
         """Pair each set with the leaders of its prefix: the sets with the fewest earlier items."""
-        postings = self._postings(self._groups(self._sets))
+        postings = self._postings(self._sets)
         rank = F.struct(F.expr("size - room AS earlier"), "set_id", "size", "room")
         leaders = (
             postings.groupBy("token")
@@ -129,7 +129,7 @@ class PrefixJoin:
 
         The postings of an item's main component are never joined with each other.
         """
-        postings = self._postings(self._groups(sets, "component"))
+        postings = self._postings(sets, "component")
         contested = (
             postings.groupBy("token", "component")
             .count()
@@ -139,7 +139,7 @@ class PrefixJoin:
             .select("token", F.col("main.component").alias("main"))
         )
         postings = lookup_join(postings, materialize(contested, "contested"), ["token"], "inner")
-        postings = materialize(postings.withColumn("main", F.expr("component = main")), "postings")
+        postings = materialize(postings.withColumn("main", F.expr("component = main")), "sides")
         sides_to_meet = F.expr("explode(if(main, array(false), array(false, true)))")
         indexed = postings.where(self._is_indexed()).withColumn("main", sides_to_meet)
         pairs = self._group_pairs(indexed, postings, ["token", "main"])
@@ -147,21 +147,21 @@ class PrefixJoin:
         members = sets.select(*keys, "set_id")
         return self._expand(pairs.where("a_component != b_component"), members, keys)
 
-    def _groups(self, sets: DataFrame, *within: str) -> DataFrame:
-        """Collapse the sets of equal size and prefix."""
-        groups = sets.groupBy("group", "size", "n_shared", "prefix", *within)
-        summary = groups.agg(F.min("set_id").alias("set_id"), F.count("*").alias("n_sets"))
-        return materialize(summary, "prefix-groups")
+    def _postings(self, sets: DataFrame, *within: str) -> DataFrame:
+        """Collapse the sets of equal size and prefix, and list each group under its prefix items.
 
-    def _postings(self, groups: DataFrame) -> DataFrame:
-        """List each group under its prefix items; ``room`` counts its items from that one on."""
-        return (
-            groups.withColumn("partition", F.explode(self._partitions))
+        ``room`` counts the group's items from that one on.
+        """
+        postings = (
+            sets.groupBy("group", "size", "n_shared", "prefix", *within)
+            .agg(F.min("set_id").alias("set_id"), F.count("*").alias("n_sets"))
+            .withColumn("partition", F.explode(self._partitions))
             .select("*", F.posexplode("prefix").alias("position", "item"))
             .withColumn("token", F.xxhash64("item", "partition"))
             .withColumn("room", F.col("n_shared") - F.col("position"))
             .drop("prefix", "partition", "position", "item", "n_shared")
         )
+        return materialize(postings, "postings")
 
     def _is_indexed(self) -> Column:
         """Whether a posting can be the first item that its set shares with one no smaller."""
