@@ -1,8 +1,9 @@
 """An exact Jaccard self-join of sets by grouped prefix filtering (Bouros et al., 2012).
 
 With all sets in one order, rarest item first, two similar sets share an item among their first
-few. Sets of equal size and prefix form a group. Pairs of groups are found and filtered on their
-prefixes alone; only the pairs that remain are expanded to their members and verified.
+few. Sets of equal size and prefix form a group. Pairs of groups are found by their prefixes and
+filtered by length, position and a small bitmap of their items; only the pairs that remain are
+expanded to their members and verified.
 
 An item that only one document has can match nothing, so it counts in the size and is not listed.
 That drops most documents at once, and lets near copies with private edits share a group.
@@ -12,9 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowtide.llm.components import connected_components, relabel
+from flowtide.llm.expressions import let
 from flowtide.operators.joins import lookup_join
 from flowtide.runtime import materialize, materialize_result
 
+_BITMAP_WORDS = 8
+
 
 class PrefixJoin:
     """Links documents when 100 * intersection >= ``percent`` * union.
@@ -57,7 +61,8 @@ class PrefixJoin:
             .agg(F.min("doc_id").alias("set_id"), F.first("shared").alias("shared"))
             .withColumn("n_shared", F.size("shared").cast("bigint"))
             .withColumn("prefix", F.expr(f"slice(shared, 1, int(n_shared - {least_overlap} + 1))"))
-            .withColumn("group", F.xxhash64("size", "n_shared", "prefix")),
+            .withColumn("group", F.xxhash64("size", "n_shared", "prefix"))
+            .withColumn("bitmap", _bitmap(F.col("shared"))),
             "distinct-sets",
         )
 
@@ -119,7 +124,8 @@ class PrefixJoin:
         )
         leaders = materialize(_side(leaders, "b", ["token"]), "leaders")
         met = lookup_join(_side(postings, "a", ["token"]), leaders, ["token"], "inner")
-        led = met.where(self._has_room()).selectExpr("a_group AS group", "b_set_id AS b")
+        led = met.where(self._can_link(by_bitmap=False))
+        led = led.selectExpr("a_group AS group", "b_set_id AS b")
         members = self._sets.selectExpr("group", "set_id AS a")
         led = materialize(led.distinct(), "led-groups")
         return lookup_join(members, led, ["group"], "inner").where("a != b").select("a", "b")
@@ -150,16 +156,23 @@ class PrefixJoin:
     def _postings(self, sets: DataFrame, *within: str) -> DataFrame:
         """Collapse the sets of equal size and prefix, and list each group under its prefix items.
 
-        ``room`` counts the group's items from that one on.
+        ``room`` counts the group's items from that one on. ``in_all`` and ``in_any`` are the bits
+        that all of its sets have, and that any has.
         """
+        words = [F.col("bitmap")[word] for word in range(_BITMAP_WORDS)]
         postings = (
             sets.groupBy("group", "size", "n_shared", "prefix", *within)
-            .agg(F.min("set_id").alias("set_id"), F.count("*").alias("n_sets"))
+            .agg(
+                F.min("set_id").alias("set_id"),
+                F.count("*").alias("n_sets"),
+                F.struct(*map(F.bit_and, words)).alias("in_all"),
+                F.struct(*map(F.bit_or, words)).alias("in_any"),
+            )
             .withColumn("partition", F.explode(self._partitions))
             .select("*", F.posexplode("prefix").alias("position", "item"))
             .withColumn("token", F.xxhash64("item", "partition"))
             .withColumn("room", F.col("n_shared") - F.col("position"))
-            .drop("prefix", "partition", "position", "item", "n_shared")
+            .drop("prefix", "partition", "position", "item")
         )
         return materialize(postings, "postings")
 
@@ -167,15 +180,23 @@ class PrefixJoin:
         """Whether a posting can be the first item that its set shares with one no smaller."""
         return F.expr(f"room * {100 + self._percent} >= size * {2 * self._percent}")
 
-    def _has_room(self) -> Column:
-        """The length and position filters: enough items remain on both sides."""
-        needed = f"(a_size + b_size) * {self._percent}"
-        return F.expr(f"least(a_room, b_room) * {100 + self._percent} >= {needed}")
+    def _can_link(self, by_bitmap: bool = True) -> Column:
+        """Whether two groups that meet at an item can share enough.
+
+        They share no more than remains of either, nor any item whose bit the other lacks.
+        """
+        bounds = ["a_room", "b_room"]
+        for own, other in ("ab", "ba") if by_bitmap else ():
+            words = (f"col{word + 1}" for word in range(_BITMAP_WORDS))
+            lacking = (f"bit_count({own}_in_all.{word} & ~{other}_in_any.{word})" for word in words)
+            bounds.append(" - ".join([f"{own}_n_shared", *lacking]))
+        enough = f"* {100 + self._percent} >= (a_size + b_size) * {self._percent}"
+        return F.expr(" AND ".join(f"({bound}) {enough}" for bound in bounds))
 
     def _group_pairs(self, indexed: DataFrame, probing: DataFrame, on: list[str]) -> DataFrame:
         smaller, larger = _side(indexed, "a", on), _side(probing, "b", on)
         met = lookup_join(larger, smaller, on, "inner", lookup_repeats=True)
-        return met.where("a_size <= b_size").where(self._has_room())
+        return met.where("a_size <= b_size").where(self._can_link())
 
     def _expand(self, pairs: DataFrame, members: DataFrame, keys: list[str]) -> DataFrame:
         """Turn pairs of groups, named by ``keys``, into distinct pairs of sets ``a`` < ``b``."""
@@ -214,6 +235,21 @@ class PrefixJoin:
         return self._loners.withColumn(label, F.col("doc_id")).unionByName(labelled.drop("digest"))
 
 
+def _bitmap(items: Column) -> Column:
+    """Set one bit for each item, chosen by its hash."""
+
+    def words_of(bits: Column) -> Column:
+        def word(number: int) -> Column:
+            own = F.filter(bits, lambda bit: F.shiftright(bit, 6) == number)
+            ones = F.transform(own, lambda bit: F.call_function("shiftleft", F.expr("1L"), bit))
+            return F.aggregate(ones, F.expr("0L"), lambda so_far, one: so_far.bitwiseOR(one))
+
+        return F.array(*map(word, range(_BITMAP_WORDS)))
+
+    bits = F.transform(items, lambda item: F.pmod(F.hash(item), F.lit(64 * _BITMAP_WORDS)))
+    return let(F.array_distinct(bits), words_of)
+
+
 def _side(frame: DataFrame, side: str, common: list[str]) -> DataFrame:
     """Prefix all columns but the ``common`` ones with the name of a pair's side."""
     return frame.toDF(*(name if name in common else f"{side}_{name}" for name in frame.columns))

@@ -77,10 +77,11 @@ def test_salted_joins_give_the_same_components(spark, as_if_large):
     assert rows_of(groups.drop("n_shingles")) == sorted(labels.items())
 
 
-def test_a_large_cluster_costs_a_linear_number_of_comparisons(spark, monkeypatch):
+def test_a_cluster_with_near_misses_costs_few_comparisons_per_text(spark, monkeypatch):
     rng, compared, verified = random.Random(4), [], PrefixJoin._verified
     original = words(rng, 150)
-    texts = {n: " ".join(edited(rng, original, 0 if n == 700 else 2)) for n in range(1500)}
+    texts = {n: " ".join(edited(rng, original, n % 11)) for n in range(600)}
+    labels = smallest_reachable(texts, all_links({n: shingles(t) for n, t in texts.items()}, 75))
 
     def counting(join, pairs):
         compared.append(pairs.count())
@@ -88,8 +89,8 @@ def test_a_large_cluster_costs_a_linear_number_of_comparisons(spark, monkeypatch
 
     monkeypatch.setattr(PrefixJoin, "_verified", counting)
     groups = near_duplicate_groups(documents(spark, texts))
-    assert rows_of(groups.groupBy("component_id").count()) == [(0, 1500)]
-    assert sum(compared) < 10 * len(texts)
+    assert rows_of(groups.drop("n_shingles")) == sorted(labels.items())
+    assert sum(compared) < 3 * len(texts)
 
 
 def test_the_threshold_is_inclusive(spark):
