@@ -11,7 +11,7 @@ bounded part of it:
 3. Each shard sorts its suffixes and reads their previous factors off the suffix order. It
    compares the bytes themselves, so hashes decide only where work is done.
 4. A frequent anchor would overload its shard. Its pieces are spread by their content, and only the
-   earliest of equal ones go on, window by window, to a second round of shards.
+   earliest of equal ones go on, window by window, to a second set of shards.
 5. The findings go back to the blocks, which cut their texts.
 """
 
@@ -21,6 +21,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -130,23 +131,28 @@ class _Search:
         pieces = self._pieces(block, starts[in_corpus > 1], counts[in_corpus > 1])
         anchors, frequent = anchors[in_corpus > 1], in_corpus[in_corpus > 1] > self.most_pieces
         anchors[frequent] = self._content_hashes(pieces[frequent])
-        pieces["shard"] = np.where(frequent, _FREQUENT, anchors % _SHARDS_PER_TASK)
 
         first = _first_equal(pieces)
         is_first = first == np.arange(len(pieces))
         like = np.where(pieces["doc_id"][first] < pieces["doc_id"], _FOUND, pieces["start"][first])
-        note = self._report(pieces[~is_first], block.number, like[~is_first])
-        sent = self._send(pieces[is_first], anchors[is_first], block.number)
-        return pa.concat_tables([note, sent])
+        note = _findings(pieces[~is_first], like[~is_first])
+        sent = self._send(pieces[is_first], anchors[is_first], block.number, frequent[is_first])
+        return pa.concat_tables([self.post.pack(note, note["block"], block.number), sent])
 
     def sort_shards(self, parcels: pa.Table, address: int) -> pa.Table:
         """Settle the pieces of one address, and hand on the findings that have come so far."""
         pieces, findings = unpack(parcels, self.piece), [unpack(parcels, _FINDING)]
         for shard in np.unique(pieces["shard"][pieces["shard"] != _FREQUENT]):
             findings.append(self._with_previous_factor(pieces[pieces["shard"] == shard]))
+
+        earliest, later = _earliest_and_later(pieces[pieces["shard"] == _FREQUENT])
+        findings, sent = [*findings, _findings(later)], []
+        for some in _in_portions(earliest):
+            windows, later = _earliest_and_later(self._single_windows(some))
+            findings.append(_findings(later))
+            sent.append(self._send(windows, self._content_hashes(windows), address))
         findings = np.concatenate(findings)
-        spread = self._spread(pieces[pieces["shard"] == _FREQUENT], address)
-        return pa.concat_tables([self.post.pack(findings, findings["block"], address), *spread])
+        return pa.concat_tables([self.post.pack(findings, findings["block"], address), *sent])
 
     def cut(self, docs: pa.Table, parcels: pa.Table) -> pa.Table:
         """Remove from a block's texts the bytes under the windows that were found earlier."""
@@ -183,27 +189,19 @@ class _Search:
         places = pieces["start"][owners] + starts - borders[owners]
         return records_of(_FINDING, places, ends - starts, pieces["block"][owners], _FOUND)
 
-    def _spread(self, pieces: np.ndarray, address: int) -> Iterator[pa.Table]:
-        """Send the windows of frequent anchors on singly, but none with an earlier copy here."""
-        pieces, later = _earliest_and_later(pieces)
-        yield self._report(later, address)
-        for some in _in_portions(pieces):
-            owners, offsets, texts = self._windows(some)
-            windows = some[owners]
-            windows["start"], windows["count"] = windows["start"] + offsets, 1
-            windows["text"] = np.pad(texts, ((0, 0), (0, self.most_windows - 1)))
-            windows, later = _earliest_and_later(windows)
-            hashes = self._content_hashes(windows)
-            windows["shard"] = hashes % _SHARDS_PER_TASK
-            yield self._report(later, address)
-            yield self._send(windows, hashes, address)
-
-    def _send(self, pieces: np.ndarray, hashes: np.ndarray, sender: int) -> pa.Table:
+    def _send(
+        self, pieces: np.ndarray, hashes: np.ndarray, sender: int, frequent: ArrayLike = False
+    ) -> pa.Table:
+        pieces["shard"] = np.where(frequent, _FREQUENT, hashes % _SHARDS_PER_TASK)
         return self.post.pack(pieces, hashes // _SHARDS_PER_TASK % self.post.n_addresses, sender)
 
-    def _report(self, pieces: np.ndarray, sender: int, like: np.ndarray | int = _FOUND) -> pa.Table:
-        findings = records_of(_FINDING, pieces["start"], pieces["count"], pieces["block"], like)
-        return self.post.pack(findings, pieces["block"], sender)
+    def _single_windows(self, pieces: np.ndarray) -> np.ndarray:
+        """Cut pieces into pieces of one window each."""
+        owners, offsets, texts = self._windows(pieces)
+        windows = pieces[owners]
+        windows["start"], windows["count"] = windows["start"] + offsets, 1
+        windows["text"] = np.pad(texts, ((0, 0), (0, self.most_windows - 1)))
+        return windows
 
     def _windows(self, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Return each window's piece, its offset in that piece, and its bytes."""
@@ -259,6 +257,10 @@ class _Search:
         return records_of(self.piece, starts, counts, block.number, block.id_at(starts), 0, texts)
 
 
+def _findings(pieces: np.ndarray, like: ArrayLike = _FOUND) -> np.ndarray:
+    return records_of(_FINDING, pieces["start"], pieces["count"], pieces["block"], like)
+
+
 def _first_equal(pieces: np.ndarray) -> np.ndarray:
     """Return for each piece the index of the first with the same bytes."""
     contents = np.hstack([pieces["text"], pieces["count"].copy().view(np.uint8).reshape(-1, 4)])
