@@ -17,14 +17,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     The smallest nodes themselves are not listed.
     """
 
-    def contract() -> DataFrame:
+    def shrink() -> DataFrame:
         downward = links.selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
         edges = _distinct_edges(downward)
         while not _is_stars(edges):
             edges = _small_star(_large_star(edges))
         return edges.withColumnRenamed("parent", "component")
 
-    return materialize_result(links.sparkSession, contract, "components")
+    return materialize_result(links.sparkSession, shrink, "components")
 
 
 def relabel(frame: DataFrame, components: DataFrame) -> DataFrame:

@@ -106,9 +106,9 @@ class PrefixJoin:
             alone = self._sets.drop("shared").withColumn("component", F.col("set_id"))
             first = connected_components(self._verified(self._pairs_with_leaders()))
             sets = materialize(relabel(alone, first), "led-sets")
-            bridges = self._verified(self._pairs_across_components(sets))
-            rest = connected_components(bridges.selectExpr("a_component AS a", "b_component AS b"))
-            return self._per_document(relabel(sets, rest), "component")
+            bridges = self._verified(self._pairs_across_components(sets)).select("a", "b")
+            final = connected_components(bridges.union(first))
+            return self._per_document(relabel(alone, final), "component")
 
         return materialize_result(self._sets.sparkSession, connect, "document-components")
 
@@ -200,30 +200,27 @@ class PrefixJoin:
 
     def _expand(self, pairs: DataFrame, members: DataFrame, keys: list[str]) -> DataFrame:
         """Turn pairs of groups, named by ``keys``, into distinct pairs of sets ``a`` < ``b``."""
-        for side in "ab":
-            on = [f"{side}_{key}" for key in keys]
-            named = [name for name in pairs.columns if name[2:] in keys or name == "a"]
-            pairs = materialize(pairs.select(named).distinct(), "group-pairs")
+
+        def with_members(rows: DataFrame, side: str, on: list[str]) -> DataFrame:
             own = _side(members, side, []).withColumnRenamed(f"{side}_set_id", side)
-            pairs = lookup_join(own, pairs, on, "inner", lookup_repeats=True)
-        kept = ["", *(f"_{key}" for key in keys[1:])]
-        in_order = [
-            F.expr(f"if(a < b, {one}{name}, {other}{name}) AS {one}{name}")
-            for one, other in ("ab", "ba")
-            for name in kept
-        ]
-        return pairs.where("a != b").select(in_order).distinct()
+            distinct = materialize(rows.distinct(), "group-pairs")
+            return lookup_join(own, distinct, on, "inner", lookup_repeats=True).drop(*on)
+
+        a_keys, b_keys = ([f"{side}_{key}" for key in keys] for side in "ab")
+        half = with_members(pairs.select(*a_keys, *b_keys), "a", a_keys)
+        whole = with_members(half, "b", b_keys).where("a != b")
+        return whole.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """Keep the pairs of set ids whose whole sets are similar enough."""
-        joined = pairs = materialize(pairs, "candidate-pairs")
+        joined = materialize(pairs, "candidate-pairs")
         for side in "ab":
             sets = _side(self._sets.select("set_id", "size", "shared"), side, ["set_id"])
             joined = lookup_join(joined, sets.withColumnRenamed("set_id", side), [side], "inner")
         # As a generator's output the intersection is computed once, not again for the filter.
         overlap = F.expr("explode(array(bigint(size(array_intersect(a_shared, b_shared)))))")
         return (
-            joined.select(*pairs.columns, "a_size", "b_size", overlap.alias("overlap"))
+            joined.select("a", "b", "a_size", "b_size", overlap.alias("overlap"))
             .withColumn("union", F.expr("a_size + b_size - overlap"))
             .where(100 * F.col("overlap") >= self._percent * F.col("union"))
             .drop("a_size", "b_size")
