@@ -10,12 +10,14 @@ in which training jobs map them into memory.
 
 import base64
 import struct
+import sys
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -34,15 +36,24 @@ MOST_RANK = 1 << 24
 _SPELLING = "".join(map(chr, range(0x100, 0x200)))
 _CACHED_PRE_TOKENS = 200_000
 _LONGEST_CACHED = 64
+_NEVER_ASSIGNED = 0xFFFF
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A serialised SentencePiece model, the id of each of its pieces, and the split pattern."""
+    """All that a task needs to encode and decode.
+
+    Attributes:
+        model: The serialised SentencePiece model.
+        ids: The id of each of its pieces.
+        pattern: The split pattern.
+        too_new: The code points that the pattern takes as unassigned; see `too_new_characters`.
+    """
 
     model: bytes
     ids: np.ndarray
-    pattern: str = SPLIT_PATTERN
+    pattern: str
+    too_new: np.ndarray
 
     @classmethod
     def from_rank_file(cls, path: str, pattern: str = SPLIT_PATTERN) -> "Vocabulary":
@@ -60,7 +71,8 @@ class Vocabulary:
             raise ValueError(f"ranks must differ and lie from 0 to {MOST_RANK}")
         tokens = sorted(filter(None, ranks), key=ranks.get)
         model = _model_proto({_spell(token): -ranks[token] for token in tokens})
-        return cls(model, np.array([ranks[token] for token in tokens], "<u4"), pattern)
+        ids = np.array([ranks[token] for token in tokens], "<u4")
+        return cls(model, ids, pattern, too_new_characters())
 
 
 class Codec:
@@ -69,6 +81,8 @@ class Codec:
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._processor = sentencepiece.SentencePieceProcessor(model_proto=vocabulary.model)
         self._pattern = regex.compile(vocabulary.pattern)
+        self._is_too_new = np.zeros(sys.maxunicode + 1, bool)
+        self._is_too_new[vocabulary.too_new] = True
         self._ids = vocabulary.ids
         self._packed_ids = [id_.tobytes() for id_ in vocabulary.ids]
         pieces = self._processor.id_to_piece(list(range(len(vocabulary.ids))))
@@ -81,7 +95,7 @@ class Codec:
         """Return the packed ids of each text."""
         if len(self._cache) > _CACHED_PRE_TOKENS:
             self._cache.clear()
-        split = [self._pattern.findall(text or "") for text in texts.to_pylist()]
+        split = [self._split(text or "") for text in texts.to_pylist()]
         new = list(set(chain.from_iterable(split)).difference(self._cache))
         self._cache.update(zip(new, self._merge(new), strict=True))
         packed = [b"".join(map(self._cache.__getitem__, pre_tokens)) for pre_tokens in split]
@@ -106,6 +120,14 @@ class Codec:
         ids = self.encode(texts)
         return pa.StructArray.from_arrays([ids, self.decode(ids)], ["ids", "decoded"])
 
+    def _split(self, text: str) -> list[str]:
+        """Return the pre-tokens; the pattern sees a stand-in for each character that is too new."""
+        if text.isascii() or not self._is_too_new[points := _code_points(text)].any():
+            return self._pattern.findall(text)
+        masked = np.where(self._is_too_new[points], _NEVER_ASSIGNED, points)
+        matches = self._pattern.finditer(masked.tobytes().decode("utf-32-le"))
+        return [text[match.start() : match.end()] for match in matches]
+
     def _merge(self, pre_tokens: list[str]) -> Iterator[bytes]:
         """Yield each pre-token's ids. One that is a token is that, even if no merges lead to it."""
         spelled = [_spell(pre_token.encode()) for pre_token in pre_tokens]
@@ -119,9 +141,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add or replace ``ids`` and ``n_tokens`` for each row's whole ``text``.
 
     A null or empty text has no tokens. There are no special tokens, so their names are plain text.
-    Bytes that are not valid UTF-8 are read as U+FFFD. Each row is encoded on its own. Letters and
-    numbers are those of the ``regex`` package's Unicode version; a tokenizer with older tables
-    splits differently next to characters that it does not know yet.
+    Bytes that are not valid UTF-8 are read as U+FFFD. Each row is encoded on its own.
     """
     ids = _per_task(docs, vocabulary, Codec.encode, "binary")(F.make_valid_utf8("text"))
     return _with_token_count(docs.withColumn("ids", ids))
@@ -140,6 +160,21 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return _with_token_count(coded.withColumns({n: F.col("ids")[n] for n in ("ids", "decoded")}))
 
 
+def too_new_characters() -> np.ndarray:
+    """Return the letters and numbers that the ``regex`` package knows and Arrow does not yet.
+
+    That package takes up new Unicode versions ahead of the tokenizers that models are served with,
+    whose tables are those of Arrow (Unicode 16 at present). Texts must be split as these do.
+    """
+    everything = "".join(map(chr, range(sys.maxunicode + 1)))
+    known = pa.array(regex.findall(r"[\p{L}\p{N}]", everything))
+    return _code_points("".join(known.filter(pc.invert(pc.utf8_is_printable(known))).to_pylist()))
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
 def _with_token_count(encoded: DataFrame) -> DataFrame:
     return encoded.withColumn("n_tokens", F.expr("length(ids) div 4"))
 

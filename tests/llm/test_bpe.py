@@ -6,7 +6,6 @@ import random
 import struct
 from hashlib import sha256
 from pathlib import Path
-from unicodedata import category
 
 import pyarrow as pa
 import pytest
@@ -21,7 +20,6 @@ from tests.llm.corpus import ODD_TEXTS, documents, stored_texts, with_clashing_c
 from tests.support import rows_of
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
-ASSIGNED = st.characters(exclude_categories=["Cn", "Cs"])
 
 
 def encoding_of(ranks: dict[bytes, int]) -> tiktoken.Encoding:
@@ -53,17 +51,16 @@ def test_query_equals_tiktoken(spark, odd_dir, expected):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.text(ASSIGNED) | st.text("ab'stl \n\x1c\x85▁Ā1é", max_size=60), max_size=4))
+@given(st.lists(st.text() | st.text("ab'stl \n\x1c\x85▁Ā1é", max_size=60), max_size=4))
 def test_any_text_is_encoded_like_tiktoken_and_comes_back(codec, expected, texts):
     result = codec.round_trip(pa.array(texts, pa.string())).to_pylist()
     assert result == [{"ids": packed(expected, text), "decoded": text.encode()} for text in texts]
 
 
-def test_every_token_and_assigned_character_is_encoded_like_tiktoken(codec, expected):
+def test_every_token_and_code_point_is_encoded_like_tiktoken(codec, expected):
     texts = [token.decode(errors="ignore") for token in expected.token_byte_values()]
-    # The two libraries' Unicode tables differ for code points that have only just been assigned.
-    assigned = [c for c in map(chr, range(0x110000)) if category(c) not in ("Cn", "Co", "Cs")]
-    texts += ["'s ".join(assigned[i : i + 64]) for i in range(0, len(assigned), 63)]
+    characters = list(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    texts += ["'s ".join(characters[i : i + 64]) for i in range(0, len(characters), 63)]
     encoded = zip(texts, codec.encode(pa.array(texts)).to_pylist(), strict=True)
     assert [text[0] for text, ids in encoded if ids != packed(expected, text)] == []
 
