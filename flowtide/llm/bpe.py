@@ -9,25 +9,20 @@ in which training jobs map them into memory.
 """
 
 import base64
+import codecs
 import struct
-import sys
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import regex
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowtide.llm import arrays
 from flowtide.llm.broadcasting import model_function
-
-# The split pattern of the public byte-level vocabularies: contractions, words, numbers, the rest.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from flowtide.llm.pre_tokens import SPLIT_PATTERN, Splitter
 
 # Scores are 32-bit floats, which hold ranks exactly up to here. This also bounds the broadcast.
 MOST_RANK = 1 << 24
@@ -36,24 +31,18 @@ MOST_RANK = 1 << 24
 _SPELLING = "".join(map(chr, range(0x100, 0x200)))
 _CACHED_PRE_TOKENS = 200_000
 _LONGEST_CACHED = 64
-_NEVER_ASSIGNED = 0xFFFF
+
+# Equal pre-tokens within this much text are looked up once.
+_SLICE_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """All that a task needs to encode and decode.
-
-    Attributes:
-        model: The serialised SentencePiece model.
-        ids: The id of each of its pieces.
-        pattern: The split pattern.
-        too_new: The code points that the pattern takes as unassigned; see `too_new_characters`.
-    """
+    """A serialised SentencePiece model, the id of each of its pieces, and how texts are split."""
 
     model: bytes
     ids: np.ndarray
-    pattern: str
-    too_new: np.ndarray
+    splitter: Splitter
 
     @classmethod
     def from_rank_file(cls, path: str, pattern: str = SPLIT_PATTERN) -> "Vocabulary":
@@ -71,8 +60,7 @@ class Vocabulary:
             raise ValueError(f"ranks must differ and lie from 0 to {MOST_RANK}")
         tokens = sorted(filter(None, ranks), key=ranks.get)
         model = _model_proto({_spell(token): -ranks[token] for token in tokens})
-        ids = np.array([ranks[token] for token in tokens], "<u4")
-        return cls(model, ids, pattern, too_new_characters())
+        return cls(model, np.array([ranks[token] for token in tokens], "<u4"), Splitter(pattern))
 
 
 class Codec:
@@ -80,38 +68,34 @@ class Codec:
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._processor = sentencepiece.SentencePieceProcessor(model_proto=vocabulary.model)
-        self._pattern = regex.compile(vocabulary.pattern)
-        self._is_too_new = np.zeros(sys.maxunicode + 1, bool)
-        self._is_too_new[vocabulary.too_new] = True
-        self._ids = vocabulary.ids
-        self._packed_ids = [id_.tobytes() for id_ in vocabulary.ids]
-        pieces = self._processor.id_to_piece(list(range(len(vocabulary.ids))))
-        self._whole_tokens = dict(zip(pieces, self._packed_ids, strict=True))
+        self._splitter, self._ids = vocabulary.splitter, vocabulary.ids
+        # The last place stands for all greater ids.
+        self._piece_of_id = np.full(self._ids[-1] + 2, -1, np.int32)
+        self._piece_of_id[self._ids] = np.arange(len(self._ids))
+        pieces = self._processor.id_to_piece(list(range(len(self._ids))))
         inverse = {ord(letter): byte for byte, letter in enumerate(_SPELLING)}
-        self._bytes = pa.array([piece.translate(inverse).encode("latin-1") for piece in pieces])
-        self._cache: dict[str, bytes] = {}
+        tokens = [piece.translate(inverse).encode("latin-1") for piece in pieces]
+        self._bytes = pa.array(tokens)
+        # A pre-token that is a token is encoded as that, even if no merges lead to it.
+        self._whole_tokens = dict(zip(tokens, self._ids.view("V4").tolist(), strict=True))
+        self._cache = dict(self._whole_tokens)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Return the packed ids of each text."""
-        if len(self._cache) > _CACHED_PRE_TOKENS:
-            self._cache.clear()
-        split = [self._split(text or "") for text in texts.to_pylist()]
-        new = list(set(chain.from_iterable(split)).difference(self._cache))
-        self._cache.update(zip(new, self._merge(new), strict=True))
-        packed = [b"".join(map(self._cache.__getitem__, pre_tokens)) for pre_tokens in split]
-        for pre_token in new:
-            if len(pre_token) > _LONGEST_CACHED:
-                del self._cache[pre_token]
-        return pa.array(packed, pa.binary())
+        split = self._splitter.split(texts)
+        distinct = split.values.dictionary_encode()
+        packed = self._packed_ids(np.asarray(distinct.dictionary).tolist())
+        data, borders = arrays.flat_bytes(packed.take(distinct.indices))
+        return arrays.binary_array(data, borders[split.offsets.to_numpy()])
 
     def decode(self, packed: pa.Array) -> pa.Array:
         """Return the bytes that each value's ids stand for."""
         data, borders = arrays.flat_bytes(packed)
         if (borders % 4).any():
             raise ValueError("packed ids must have four bytes each")
-        known, pieces = arrays.look_up(self._ids, data.view("<u4"))
-        if not known.all():
-            raise ValueError(f"id {data.view('<u4')[~known][0]} is not in the vocabulary")
+        pieces = self._piece_of_id.take(data.view("<u4"), mode="clip")
+        if (pieces < 0).any():
+            raise ValueError(f"id {data.view('<u4')[pieces < 0][0]} is not in the vocabulary")
         decoded, token_borders = arrays.flat_bytes(self._bytes.take(pieces))
         return arrays.binary_array(decoded, token_borders[borders // 4])
 
@@ -120,21 +104,25 @@ class Codec:
         ids = self.encode(texts)
         return pa.StructArray.from_arrays([ids, self.decode(ids)], ["ids", "decoded"])
 
-    def _split(self, text: str) -> list[str]:
-        """Return the pre-tokens; the pattern sees a stand-in for each character that is too new."""
-        if text.isascii() or not self._is_too_new[points := _code_points(text)].any():
-            return self._pattern.findall(text)
-        masked = np.where(self._is_too_new[points], _NEVER_ASSIGNED, points)
-        matches = self._pattern.finditer(masked.tobytes().decode("utf-32-le"))
-        return [text[match.start() : match.end()] for match in matches]
-
-    def _merge(self, pre_tokens: list[str]) -> Iterator[bytes]:
-        """Yield each pre-token's ids. One that is a token is that, even if no merges lead to it."""
-        spelled = [_spell(pre_token.encode()) for pre_token in pre_tokens]
+    def _packed_ids(self, pre_tokens: list[bytes]) -> pa.Array:
+        """Return the ids of distinct pre-tokens, merging only those that are not remembered."""
+        if len(self._cache) > len(self._whole_tokens) + _CACHED_PRE_TOKENS:
+            self._cache = dict(self._whole_tokens)
+        new = [pre_token for pre_token in pre_tokens if pre_token not in self._cache]
+        self._cache.update(zip(new, np.asarray(self._merge(new)), strict=True))
+        packed = pa.array(list(map(self._cache.__getitem__, pre_tokens)), pa.binary())
+        for pre_token in new:
+            if len(pre_token) > _LONGEST_CACHED:
+                del self._cache[pre_token]
+        return packed
+
+    def _merge(self, pre_tokens: list[bytes]) -> pa.Array:
+        """Let SentencePiece merge the bytes of each pre-token, and pack the ids of its pieces."""
+        spelled = list(map(_spell, pre_tokens))
         merged = self._processor.encode(spelled, num_threads=1) if spelled else []
-        for letters, pieces in zip(spelled, merged, strict=True):
-            whole = self._whole_tokens.get(letters)
-            yield whole or b"".join(map(self._packed_ids.__getitem__, pieces))
+        pieces = pa.array(merged, pa.list_(pa.int32()))
+        ids = self._ids[pieces.values.to_numpy()]
+        return arrays.binary_array(ids.view(np.uint8), 4 * pieces.offsets.to_numpy())
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -160,32 +148,17 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return _with_token_count(coded.withColumns({n: F.col("ids")[n] for n in ("ids", "decoded")}))
 
 
-def too_new_characters() -> np.ndarray:
-    """Return the letters and numbers that the ``regex`` package knows and Arrow does not yet.
-
-    That package takes up new Unicode versions ahead of the tokenizers that models are served with,
-    whose tables are those of Arrow (Unicode 16 at present). Texts must be split as these do.
-    """
-    everything = "".join(map(chr, range(sys.maxunicode + 1)))
-    known = pa.array(regex.findall(r"[\p{L}\p{N}]", everything))
-    return _code_points("".join(known.filter(pc.invert(pc.utf8_is_printable(known))).to_pylist()))
-
-
-def _code_points(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode("utf-32-le"), "<u4")
-
-
 def _with_token_count(encoded: DataFrame) -> DataFrame:
     return encoded.withColumn("n_tokens", F.expr("length(ids) div 4"))
 
 
 def _per_task(frame: DataFrame, vocabulary: Vocabulary, step: Callable, schema: str) -> Callable:
     """Turn a method of `Codec` into a column function."""
-    return model_function(frame.sparkSession, lambda: Codec(vocabulary), step, schema)
+    return model_function(frame.sparkSession, lambda: Codec(vocabulary), step, schema, _SLICE_BYTES)
 
 
 def _spell(token: bytes) -> str:
-    return token.decode("latin-1").translate(_SPELLING)
+    return codecs.charmap_decode(token, "strict", _SPELLING)[0]
 
 
 def _model_proto(scores: Mapping[str, float]) -> bytes:

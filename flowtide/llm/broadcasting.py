@@ -10,7 +10,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from flowtide.llm.arrays import slices
+from flowtide.llm.arrays import SLICE_BYTES, slices
 
 Model = TypeVar("Model")
 
@@ -20,6 +20,7 @@ def model_function(
     load: Callable[[], Model],
     apply: Callable[[Model, pa.Array], pa.Array],
     result: DataType | str,
+    slice_bytes: int = SLICE_BYTES,
 ) -> Callable[[Column | str], Column]:
     """Return a column function that loads a model once per task and applies it slice by slice.
 
@@ -31,7 +32,7 @@ def model_function(
     @F.arrow_udf(result)
     def apply_model(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = pickle.loads(shared.value)()
-        for values in slices(batches):
+        for values in slices(batches, slice_bytes):
             yield apply(model, values)
 
     # Marked so that a later filter on the result does not make Spark apply the model twice.

@@ -5,16 +5,19 @@ import os
 import random
 import struct
 from hashlib import sha256
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from flowtide.llm import bpe
-from flowtide.llm.bpe import SPLIT_PATTERN, Codec, Vocabulary
+from flowtide.llm.bpe import Codec, Vocabulary
+from flowtide.llm.pre_tokens import SPLIT_PATTERN, Splitter
 from flowtide.llm.queries import RANK_FILE, bpe_round_trip, production_vocabulary
 from tests.llm.corpus import ODD_TEXTS, documents, stored_texts, with_clashing_columns
 from tests.support import rows_of
@@ -22,8 +25,8 @@ from tests.support import rows_of
 BYTES = {bytes([byte]): byte for byte in range(256)}
 
 
-def encoding_of(ranks: dict[bytes, int]) -> tiktoken.Encoding:
-    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+def encoding_of(ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
+    return tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
 def packed(encoding: tiktoken.Encoding, text: str | None) -> bytes:
@@ -65,6 +68,21 @@ def test_every_token_and_code_point_is_encoded_like_tiktoken(codec, expected):
     assert [text[0] for text, ids in encoded if ids != packed(expected, text)] == []
 
 
+def test_all_short_texts_are_split_as_the_pattern_says():
+    texts = ["".join(text) for size in range(6) for text in product("'sle \n1é!", repeat=size)]
+    texts += [f"we'{a}{b}{c}" for a, b, c in product("strevmldS", repeat=3)]
+    found = Splitter().split(pa.array(texts)).cast(pa.list_(pa.string())).to_pylist()
+    matches = map(regex.compile(SPLIT_PATTERN).findall, texts)
+    assert [pair for pair in zip(found, matches, strict=True) if pair[0] != pair[1]] == []
+
+
+def test_another_split_pattern():
+    pattern, ranks = r"\p{N}{1,2}|\p{L}+|[^\p{L}\p{N}]", BYTES | {b"11": 256, b"a\xf0": 257}
+    texts = [None, "", "2111 a1", "a\U00020000 a\U000323b0"]
+    encoded = Codec(Vocabulary.from_ranks(ranks, pattern)).encode(pa.array(texts))
+    assert encoded.to_pylist() == [packed(encoding_of(ranks, pattern), text) for text in texts]
+
+
 def test_every_code_point_comes_back(codec):
     text = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000, 7)]))
     assert codec.round_trip(pa.array([text]))[0]["decoded"].as_py() == text.encode()
