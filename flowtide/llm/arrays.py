@@ -101,9 +101,12 @@ def look_up(known: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values, one to one."""
-    values = (values ^ (values >> 30)) * _MIXERS[0]
-    values = (values ^ (values >> 27)) * _MIXERS[1]
-    return values ^ (values >> 31)
+    values = values ^ (values >> 30)
+    values *= _MIXERS[0]
+    values ^= values >> 27
+    values *= _MIXERS[1]
+    values ^= values >> 31
+    return values
 
 
 def eight_bytes(data: np.ndarray) -> np.ndarray:

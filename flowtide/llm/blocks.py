@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from flowtide.llm.arrays import is_first, look_up
+from flowtide.llm.arrays import borders_of, is_first
 from flowtide.runtime import task_count
 
 BLOCK_BYTES = 8 << 20
@@ -98,16 +98,23 @@ class Frequencies:
 
     def __init__(self, parcels: pa.Table, n_blocks: int) -> None:
         tallies = unpack(parcels, _TALLY)
-        order = np.argsort(tallies["key"])
-        self._keys, self._counts = tallies["key"][order], tallies["count"][order]
+        order, past_all = np.argsort(tallies["key"]), np.uint64(n_blocks << 32)
+        self._keys = np.append(tallies["key"][order], past_all)
+        self._counts = np.append(tallies["count"][order], np.uint32(1))
         self._n_blocks = n_blocks
+        # Keys lie evenly, so a search from the first of a narrow range ends within a step or two.
+        self._range = past_all // len(self._keys) + 1
+        self._firsts = borders_of(np.bincount((self._keys // self._range).view(np.int64)))
 
     def of(self, hashes: np.ndarray) -> np.ndarray:
         """Return the count of each item."""
-        found, places = look_up(self._keys, _short_keys(hashes, self._n_blocks))
-        counts = np.ones(len(hashes), np.uint32)
-        counts[found] = self._counts[places]
-        return counts
+        keys = _short_keys(hashes, self._n_blocks)
+        places = self._firsts[(keys // self._range).view(np.int64)]
+        searching = np.flatnonzero(self._keys[places] < keys)
+        while len(searching):
+            places[searching] += 1
+            searching = searching[self._keys[places[searching]] < keys[searching]]
+        return np.where(self._keys[places] == keys, self._counts[places], 1)
 
 
 @dataclass(frozen=True)
@@ -180,7 +187,7 @@ def _parcels(rows: np.ndarray, addresses: np.ndarray) -> pa.Table:
     rows, addresses = rows.take(order, axis=0), addresses[order]
     borders = np.append(np.flatnonzero(is_first(addresses)), len(rows))
     codec = pa.Codec("zstd")
-    payloads = [codec.compress(rows[a:b].T.tobytes(), asbytes=True) for a, b in pairwise(borders)]
+    payloads = [codec.compress(rows[a:b].T.ravel(), asbytes=True) for a, b in pairwise(borders)]
     return pa.table(
         {
             "address": addresses[borders[:-1]].astype(np.int32),

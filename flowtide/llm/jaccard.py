@@ -37,13 +37,13 @@ def shingle_join(
         return np.concatenate(list(shingle_sets(block["text"], width)))
 
     def profile(block: pa.Table, frequencies: Frequencies) -> pa.Table:
-        sizes, shared = [], []
-        for shingles in shingle_sets(block["text"], width):
-            counts = frequencies.of(shingles)
+        sets = list(shingle_sets(block["text"], width))
+        sizes, shared = list(map(len, sets)), []
+        all_counts = np.split(frequencies.of(np.concatenate(sets)), np.cumsum(sizes)[:-1])
+        for shingles, counts in zip(sets, all_counts, strict=True):
             known = np.flatnonzero(counts > 1)
             if 100 * len(known) < percent * len(shingles):
                 known = known[:0]
-            sizes.append(len(shingles))
             shared.append(shingles[known[np.argsort(counts[known], kind="stable")]].view(np.int64))
         columns = [block["doc_id"], sizes, pa.array(shared, pa.list_(pa.int64()))]
         return pa.table(columns, ["doc_id", "size", "shared"])

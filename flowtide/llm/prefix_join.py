@@ -23,8 +23,8 @@ _BITMAP_WORDS = 8
 class PrefixJoin:
     """Links documents when 100 * intersection >= ``percent`` * union.
 
-    Equal sets are compared once, under their smallest id, the ``set_id``. Empty sets and rows
-    without an id link with nothing. Rows that share an id are one node.
+    Equal sets, told by 128 bits of hash, are compared once, under their smallest id, the
+    ``set_id``. Empty sets and rows without an id link with nothing. Rows of one id are one node.
 
     Args:
         profiles: For each document ``doc_id``, the ``size`` of its set, and ``shared``: its items
@@ -41,7 +41,8 @@ class PrefixJoin:
 
         can_link = f"doc_id IS NOT NULL AND size > 0 AND 100L * size(shared) >= {percent} * size"
         # A set with private items equals no other, so its id is part of its digest.
-        content = "concat_ws(',', if(size > size(shared), doc_id, NULL), string(shared))"
+        owner = "if(size > size(shared), doc_id, NULL)"
+        content = f"concat_ws(',', {owner}, xxhash64(1, shared), xxhash64(2, shared))"
         documents = materialize(
             profiles.selectExpr(
                 "doc_id",

@@ -4,11 +4,13 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from flowtide.llm import blocks
 from flowtide.llm.components import connected_components
 from flowtide.llm.jaccard import (
     drop_near_duplicates,
@@ -123,6 +125,19 @@ def test_hashed_shingles_overlap_like_the_shingles(texts):
     assert [len(a & b) for a in found for b in found] == [len(a & b) for a in plain for b in plain]
 
 
+@pytest.mark.parametrize("n_blocks", [1, 7, 10**7])
+@pytest.mark.parametrize("n_repeated", [0, 1, 60, 2000])
+def test_frequencies_are_found_also_for_crowded_and_extreme_hashes(n_blocks, n_repeated):
+    rng = random.Random(8)
+    hashes = [2**64 - 1, *range(1, 99, 2), *(rng.getrandbits(64) for _ in range(3000))]
+    hashes = np.array([*hashes, *range(0, 100, 2)], np.uint64)
+    keys, counts = blocks._short_keys(hashes[:n_repeated], n_blocks), 2 + np.arange(n_repeated)
+    tallies = blocks.records_of(blocks._TALLY, keys, counts, 0)
+    parcels = blocks.Post.between(1, 1).pack(tallies, tallies["block"], 0)
+    found = blocks.Frequencies(parcels, n_blocks).of(hashes)
+    assert found.tolist() == [*counts, *[1] * (len(hashes) - n_repeated)]
+
+
 def test_components_of_a_long_shuffled_chain_and_a_star(spark):
     chain = random.Random(7).sample(range(200), 200)
     links = [*zip(chain, chain[1:]), *((999, n) for n in range(500, 600)), (5000, 5000)]
