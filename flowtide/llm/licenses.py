@@ -1,18 +1,23 @@
 """Licence scans: TF-IDF cosine against templates, then inheritance down the directory tree.
 
-A file's *passages* are its sentences and paragraphs that speak of licensing, wherever they stand;
-runs of a few such paragraphs; and for a licence file also its whole text. Each distinct passage is
-compared once with the templates, as a sparse vector of words and word pairs. Weights come from the
-templates alone, so a file's result does not change with the rest of the corpus. A licence or
-version without a template can pass for its nearest relative.
+A file's *passages* are its sentences and paragraphs, wherever they stand; runs of a few paragraphs;
+and for a licence file also its whole text. A passage is set aside only if a bound proves that it
+cannot reach the least cosine with any template. Each other distinct passage is compared once with
+the templates, as a sparse vector of words and word pairs. Weights come from the templates alone, so
+a file's result does not change with the rest of the corpus. A licence or version without a template
+can pass for its nearest relative.
 
 Everything here is built-in Spark functions. Texts are read once, and only passages are shuffled.
 """
 
-from collections.abc import Sequence
-from math import log
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import pairwise
+from math import e, log
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowtide.llm.expressions import let
@@ -27,18 +32,28 @@ LEAST_COSINE = 0.7
 MOST_TEMPLATE_BYTES = 4 << 20
 
 _LICENSE_FILE = r"(?i)^(?:(?:un)?licen[sc]e|copying)(?:[-_][^.]*)?(?:\.(?:txt|md|rst|lesser))?$"
-_CUES = ("licen", "copyright", "rights reserved", "public domain", "warrant", "permission")
-_CUES += ("redistribution", "creative commons", "cc by", "cc0")
+_SENTENCE_BREAK = r"\n|\. (?!\d)"
 
 # A paragraph ends at a line that is blank but for comment marks. Notices have up to five.
 _PARAGRAPH_BREAK = r"\n[ \t\r#*/;%=-]*+\n"
-_RUN_LENGTHS = (1, 3, 5)
+_LONGEST_RUN = 5
+
+# For a term that occurs n times, (1 + log n) ** 2 is at most n times this.
+_MOST_SQUARED_TF = 4 / e
 
 # Words that notices put around a licence's name, and that say nothing about which one it is.
 _FILLERS = """a available code covered distributed file is it licenced licensed of only or later
 project provided published released subject terms the this to under v version work""".split()
 
 
+class _Term(NamedTuple):
+    """A template's word or word pair, with its share of the template's squared norm."""
+
+    key: int
+    words: tuple[str, ...]
+    share: float
+
+
 def scan_licenses(
     files: DataFrame,
     templates: Sequence[tuple[str, str]] = TEMPLATES,
@@ -58,7 +73,8 @@ def scan_licenses(
     """
     if not 0 < sum(len(text.encode()) for _, text in templates) <= MOST_TEMPLATE_BYTES:
         raise ValueError(f"templates must hold from 1 to {MOST_TEMPLATE_BYTES} bytes")
-    listed = materialize(_with_passages(files), "license-passages")
+    vectors = _template_terms(_wordings(files.sparkSession, templates), _n_licenses(templates))
+    listed = materialize(_with_passages(files, vectors, least_cosine), "license-passages")
     examined = listed.where("is_license_file OR size(passages) > 0")
     passages = examined.select("row", F.explode("passages").alias("text"))
     passages = passages.withColumn("passage", F.unhex(F.md5("text")))
@@ -85,73 +101,167 @@ def scan_licenses(
     )
 
 
-def _with_passages(files: DataFrame) -> DataFrame:
-    def has_cue(lowered: Column) -> Column:
-        return F.exists(F.lit(list(_CUES)), lambda cue: lowered.contains(cue))
-
-    def runs_of(paragraphs: Column) -> Column:
-        def starting_at(_: Column, index: Column) -> Column:
-            return F.array(*(F.slice(paragraphs, index + 1, length) for length in _RUN_LENGTHS))
-
-        runs = F.flatten(F.transform(paragraphs, starting_at))
-        return F.transform(runs, lambda run: F.array_join(run, "\n"))
-
+def _with_passages(files: DataFrame, vectors: list[set[_Term]], least_cosine: float) -> DataFrame:
     text, steps = F.col("text"), F.col("steps")
     name = F.try_element_at(steps, F.lit(-1))
     is_license_file = F.coalesce(name.rlike(_LICENSE_FILE), F.lit(False))
-    passages = F.concat(
-        F.filter(F.split(text, r"\n|\. (?!\d)"), has_cue),
-        let(F.filter(F.split(text, _PARAGRAPH_BREAK), has_cue), runs_of),
-        F.array(F.when(is_license_file, text)),
-    )
+    whole = F.array(F.when(is_license_file, text))
+    passages = F.concat(_possible_notices(text, vectors, least_cosine), whole)
     cleaned = F.filter(F.split("path", "/"), lambda step: ~step.isin("", "."))
-    lowered = files.select("doc_id", "path", F.lower("text").alias("text"), cleaned.alias("steps"))
-    return lowered.select(
+    spelled = files.select("doc_id", "path", _spelled(text).alias("text"), cleaned.alias("steps"))
+    return spelled.select(
         F.monotonically_increasing_id().alias("row"),
         "doc_id",
         "path",
         _directory(steps, F.greatest(F.size(steps) - 1, F.lit(0))).alias("directory"),
         is_license_file.alias("is_license_file"),
-        F.when(has_cue(text), F.array_distinct(F.array_compact(passages)))
-        .otherwise(F.array())
-        .alias("passages"),
+        F.coalesce(F.array_distinct(F.array_compact(passages)), F.array()).alias("passages"),
     )
 
 
+def _needed_words(vector: set[_Term], least_share: float) -> Iterator[str]:
+    """Yield words of which every match of a template has one, the long and so rarer ones first.
+
+    The terms without them hold under ``least_share``, which bounds the squared cosine.
+    """
+    users, left, share = defaultdict(set), set(vector), 1.0
+    for term in vector:
+        for word in term.words:
+            users[word].add(term)
+    for word in sorted(users, key=lambda word: (-len(word), word)):
+        if share < least_share - 1e-6:
+            return
+        yield word
+        share -= sum(term.share for term in users[word] & left)
+        left -= users[word]
+
+
+def _possible_notices(text: Column, vectors: list[set[_Term]], least_cosine: float) -> Column:
+    """Return all sentences and runs of paragraphs that might reach ``least_cosine``.
+
+    The squared cosine is at most the share of a passage's squared norm that lies on the known
+    terms, those of the templates. In units of the greatest squared idf, each use of a known term
+    adds at most `_MOST_SQUARED_TF` to that norm, and any other term at least 1 for each paragraph
+    of a run that has it. So a passage can match only if its ``surplus`` is not negative.
+    """
+    needed = max(least_cosine, 0.0) ** 2
+    gain = (1 - needed) * _MOST_SQUARED_TF
+    known = sorted({term.key for vector in vectors for term in vector})
+    cues = sorted({word for vector in vectors for word in _needed_words(vector, needed)})
+
+    def weigh(piece: Column) -> Column:
+        def describe(terms: Column, foreign: Column) -> Column:
+            n_known = F.size(terms) - F.size(foreign)
+            surplus = gain * n_known - needed * F.size(F.array_distinct(foreign))
+            fields = {"text": piece, "surplus": surplus, "familiar": n_known >= F.size(foreign)}
+            return F.when(F.size(terms) > 0, F.struct(*(v.alias(k) for k, v in fields.items())))
+
+        def from_terms(terms: Column) -> Column:
+            return let(F.filter(terms, lambda term: ~term.isin(known)), partial(describe, terms))
+
+        return let(_terms(piece), from_terms)
+
+    def pieces(border: Column) -> Column:
+        return F.array_compact(F.transform(F.split(text, border), weigh))
+
+    def may_match(run: Column) -> Column:
+        # Where two paragraphs meet there is one more word pair, which may be known.
+        return F.aggregate(run["surplus"], gain * (F.size(run) - 1), lambda a, b: a + b) >= 0
+
+    def beginnings(run: Column) -> Column:
+        return F.transform(run, lambda _, last: F.slice(run, 1, last + 1))
+
+    def runs_of(paragraphs: Column) -> Column:
+        def starting_at(_: Column, index: Column) -> Column:
+            longest = F.array(*(F.get(paragraphs, index + step) for step in range(_LONGEST_RUN)))
+            return F.filter(let(F.array_compact(longest), beginnings), may_match)
+
+        runs = F.flatten(F.transform(paragraphs, starting_at))
+        return F.transform(runs, lambda run: F.array_join(run["text"], "\n"))
+
+    def choose(both: Column) -> Column:
+        sentences, paragraphs = F.filter(both[0], lambda piece: piece["surplus"] >= 0), both[1]
+        # Runs of familiar paragraphs alone find a notice that other paragraphs interrupt.
+        familiar = F.filter(paragraphs, lambda piece: piece["familiar"])
+        return F.concat(sentences["text"], runs_of(paragraphs), let(familiar, runs_of))
+
+    chosen = let(F.transform(F.lit([_SENTENCE_BREAK, _PARAGRAPH_BREAK]), pieces), choose)
+    has_cue = F.arrays_overlap(_words(text), F.split(F.lit(" ".join(cues)), " "))
+    return F.when(has_cue, chosen).otherwise(F.array())
+
+
 def _directory(steps: Column, depth: Column) -> Column:
     return F.array_join(F.slice(steps, 1, depth), "/")
 
 
+def _spelled(text: Column) -> Column:
+    return F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
+
+
+def _words(spelled: Column) -> Column:
+    return F.regexp_extract_all(spelled, F.lit(r"\p{L}+|\d+(?:\.\d+)?"), 0)
+
+
+def _terms(spelled: Column) -> Column:
+    """Return the hash of every word but the fillers, and of every two neighbouring words."""
+
+    def with_pairs(words: Column) -> Column:
+        seconds = F.slice(words, 2, F.size(words))
+        return F.concat(words, F.transform(seconds, lambda w, i: F.xxhash64(F.get(words, i), w)))
+
+    telling = F.filter(_words(spelled), lambda word: ~word.isin(_FILLERS))
+    return let(F.transform(telling, lambda word: F.xxhash64(word)), with_pairs)
+
+
 def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
     """Return the damped frequency ``tf`` of each ``term``: a word, or two neighbouring words."""
-    spelled = F.replace(F.lower("text"), F.lit("licence"), F.lit("license"))
-    words = F.regexp_extract_all(spelled, F.lit(r"\p{L}+|\d+(?:\.\d+)?"), 0)
-    words = F.filter(words, lambda word: ~word.isin(_FILLERS))
-    pairs = "transform(words, (word, i) -> concat(word, ' ', get(words, i + 1)))"
     return (
-        texts.select(*keys, words.alias("words"))
-        .selectExpr(*keys, f"explode(concat(words, array_compact({pairs}))) AS term")
-        .groupBy(*keys, F.xxhash64("term").alias("term"))
+        texts.select(*keys, F.explode(_terms(_spelled(F.col("text")))).alias("term"))
+        .groupBy(*keys, "term")
         .agg((1 + F.log(F.count("*"))).alias("tf"))
     )
 
 
-def _best_templates(
-    passages: DataFrame, templates: Sequence[tuple[str, str]], least_cosine: float
-) -> DataFrame:
-    """Return the ``match`` of each ``passage`` whose nearest template is near enough."""
-    n_licenses = len({name for name, _ in templates})
+def _n_licenses(templates: Sequence[tuple[str, str]]) -> int:
+    return len({name for name, _ in templates})
+
+
+def _wordings(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
     numbered = [(number, *template) for number, template in enumerate(templates)]
-    wordings = literal_frame(
-        passages.sparkSession, numbered, "template int, license string, text string"
-    )
+    return literal_frame(spark, numbered, "template int, license string, text string")
+
+
+def _template_weights(wordings: DataFrame, n_licenses: int) -> DataFrame:
+    """Give each ``term`` of each template its ``idf`` and its weight in the ``unit`` vector."""
     n_using = F.size(F.collect_set("license").over(Window.partitionBy("term")))
     norm = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("template")))
-    postings = (
+    return (
         _term_frequencies(wordings.coalesce(1), "template", "license")
         .withColumn("idf", F.log(1 + n_licenses / n_using))
         .withColumn("weight", F.col("tf") * F.col("idf"))
         .withColumn("unit", F.col("weight") / norm)
+    )
+
+
+def _template_terms(wordings: DataFrame, n_licenses: int) -> list[set[_Term]]:
+    """Fetch the terms of each template."""
+    weights = _template_weights(wordings, n_licenses).select("template", "term", "unit")
+    shares = {(template, key): unit**2 for template, key, unit in weights.collect()}
+    text, vectors = _spelled(F.col("text")), []
+    for template, words, keys in wordings.select("template", _words(text), _terms(text)).collect():
+        telling = [word for word in words if word not in _FILLERS]
+        terms = zip(keys, [*zip(telling), *pairwise(telling)], strict=True)
+        vectors.append({_Term(key, own, shares[template, key]) for key, own in terms})
+    return vectors
+
+
+def _best_templates(
+    passages: DataFrame, templates: Sequence[tuple[str, str]], least_cosine: float
+) -> DataFrame:
+    """Return the ``match`` of each ``passage`` whose nearest template is near enough."""
+    n_licenses = _n_licenses(templates)
+    postings = (
+        _template_weights(_wordings(passages.sparkSession, templates), n_licenses)
         .groupBy("term", "idf")
         .agg(F.collect_list(F.struct("template", "license", "unit")).alias("postings"))
     )

@@ -1,5 +1,6 @@
 """Licence scans of small made-up source trees."""
 
+import random
 import re
 import textwrap
 from collections import Counter
@@ -7,10 +8,11 @@ from math import hypot, log
 
 import pytest
 
+from flowtide.llm import licenses
 from flowtide.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES
 from flowtide.llm.licenses import UNRECOGNISED, scan_licenses
 from flowtide.runtime import literal_frame
-from tests.llm.corpus import with_clashing_columns
+from tests.llm.corpus import edited, with_clashing_columns
 from tests.support import rows_of
 
 NOTICES = dict(reversed(TEMPLATES))
@@ -32,8 +34,39 @@ def header(notice: str) -> str:
 
 
 def test_every_template_is_recognised_in_a_comment_header(spark):
-    worded = [(name, text) for name, text in TEMPLATES if "licen" in text.lower() or len(text) > 70]
-    assert licenses_of(spark, [header(text) for _, text in worded]) == [name for name, _ in worded]
+    headers = [header(text) for _, text in TEMPLATES]
+    assert licenses_of(spark, headers) == [name for name, _ in TEMPLATES]
+
+
+def test_a_licence_named_only_by_its_initials_goes_before_the_inherited_one(spark):
+    tree = [
+        (1, "LICENSE", "MIT License"),
+        (2, "a.py", f"# Released under the GNU GPL v3.\n{CODE}"),
+        (3, "b.py", f"# This file is distributed under MPL 2.0.\n{CODE}"),
+        (4, "lib/COPYING", "Distributed under the terms of the GNU GPL, version 2 or later."),
+        (5, "lib/c.py", CODE),
+    ]
+    found = rows_of(scan_licenses(files(spark, tree)).select("doc_id", "license"))
+    assert found == [(1, "MIT"), (2, "GPL-3.0"), (3, "MPL-2.0"), (4, "GPL-2.0"), (5, "GPL-2.0")]
+
+
+def test_own_templates_may_use_any_words(spark):
+    tree = [(1, "f", f"{CODE}Frei für alle.")]
+    assert scan_licenses(files(spark, tree), [("A", "frei für alle")]).first().license == "A"
+
+
+def test_setting_passages_aside_changes_no_result(spark, monkeypatch):
+    # The notices are deliberately corrupted for the test, so that many lie near the least cosine.
+    rng, texts = random.Random(1), []
+    for _, wording in TEMPLATES * 3:
+        own = edited(rng, wording.split(), rng.randint(0, len(wording.split()) // 2))
+        texts.append("".join(w + ("\n\n" if rng.random() < 3 / len(own) else " ") for w in own))
+    tree = files(spark, [(n, f"{n}.py", text) for n, text in enumerate(texts)])
+    bounded = rows_of(scan_licenses(tree))
+    possible = licenses._possible_notices
+    monkeypatch.setattr(licenses, "_possible_notices", lambda *given: possible(*given[:2], 0.0))
+    assert bounded == rows_of(scan_licenses(tree))
+    assert 0 < sum(row[2] is None for row in bounded) < len(texts)
 
 
 def test_a_notice_is_found_among_other_comment_paragraphs(spark):
@@ -41,7 +74,8 @@ def test_a_notice_is_found_among_other_comment_paragraphs(spark):
     names = ["GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0"]
     paragraphs = [[about * 9, *re.split(r"\.\s(?=[TY])", NOTICES[name]), about] for name in names]
     texts = [" *\n".join(f" * {paragraph}\n" for paragraph in own) for own in paragraphs]
-    assert licenses_of(spark, texts) == names
+    interrupted = [f"\n\n{about}\n\n".join(own) for own in paragraphs]
+    assert licenses_of(spark, texts + interrupted) == names * 2
 
 
 def test_short_notices_are_found_anywhere_and_mere_mentions_are_not(spark):
