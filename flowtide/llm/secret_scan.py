@@ -2,7 +2,7 @@
 
 A credential has up to three parts: an identifier, a secret and an endpoint. Some patterns are
 telling enough to be reported alone. Others, such as a user name or a bare key-like string, are
-*weak*: they are reported only if a complementary part lies near them in the same scope. A secret
+*weak*: they are reported only if a complementary part lies anywhere in the same scope. A secret
 complements the other two roles, and they complement it.
 
 Everything here is built-in Spark functions. Texts are read once; only the positions of matches are
@@ -19,7 +19,7 @@ from flowtide.runtime import materialize
 
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
 
-# The most characters between two parts of one credential.
+# The most characters between two parts that are listed as each other's partners.
 REACH = 200
 
 # A scope ends at a blank line, a "---" line or a "[section]" line.
@@ -90,14 +90,18 @@ def scan_secrets(docs: DataFrame, parts: Sequence[Part] = PARTS, reach: int = RE
     """Return for every row ``doc_id`` and its ``findings``, by start, then as in ``parts``.
 
     A finding has ``kind``, ``role``, ``start`` and ``end`` in code points from 0, end exclusive;
-    ``weak``; and ``partners``, the starts of its complementary parts within ``reach``. Each kind
-    is matched leftmost and without overlap in the whole text. A null or empty text has no findings.
-    Every row is scanned on its own, also if its id is null or repeated.
+    ``weak``; and ``partners``, the starts of its complementary parts within ``reach``. The reach
+    has no say in what is reported, so a weak finding may list no partner. Each kind is matched
+    leftmost and without overlap in the whole text. A null or empty text has no findings. Every row
+    is scanned on its own, also if its id is null or repeated.
     """
     rows = materialize(_matches(docs, parts), "credential-parts")
     located = _located(rows.where("size(matches) > 0"), parts)
     partners = _partners(located, reach)
-    linked = located.join(partners, ["row", "part", "start"], "left")
+    scope, is_secret = Window.partitionBy("row", "scope"), F.col("role") == SECRET
+    has_both = F.bool_or(is_secret).over(scope) & F.bool_or(~is_secret).over(scope)
+    flagged = located.withColumn("complemented", has_both)
+    linked = flagged.join(partners, ["row", "part", "start"], "left")
 
     kinds = F.lit([[p.kind, f"weak_{p.kind}" if p.alone_if else p.kind] for p in parts])
     finding = F.struct(
@@ -106,7 +110,7 @@ def scan_secrets(docs: DataFrame, parts: Sequence[Part] = PARTS, reach: int = RE
         F.coalesce("partners", F.array()).alias("partners"),
     )
     reported = F.when(
-        ~F.col("weak") | F.col("partners").isNotNull(),
+        ~F.col("weak") | F.col("complemented"),
         F.struct("start", "part", finding.alias("finding")),
     )
     findings = F.sort_array(F.collect_list(reported))["finding"].alias("findings")

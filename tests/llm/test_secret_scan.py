@@ -33,15 +33,19 @@ def brute_force(text: str, reach: int) -> list[tuple]:
     found = [(p, m) for p in PARTS for m in re.finditer(p.pattern, text, re.A)]
     alone, findings = standalone_spans(text), []
     for part, match in sorted(found, key=lambda pair: pair[1].start()):
-        partners = {
-            other.start()
+        complements = [
+            other
             for other_part, other in found
             if (part.role == SECRET) != (other_part.role == SECRET)
-            and max(other.start() - match.end(), match.start() - other.end()) <= reach
             and all((border <= match.start()) == (border <= other.start()) for border in borders)
+        ]
+        partners = {
+            other.start()
+            for other in complements
+            if max(other.start() - match.end(), match.start() - other.end()) <= reach
         }
         weak = (part.kind, *match.span()) not in alone
-        if partners or not weak:
+        if complements or not weak:
             kind = f"weak_{part.kind}" if weak and part.alone_if else part.kind
             findings.append((kind, part.role, *match.span(), weak, sorted(partners)))
     return findings
@@ -74,7 +78,7 @@ def test_random_texts_equal_brute_force(spark, reach):
         assert list(map(tuple, row.findings)) == brute_force(texts[row.doc_id] or "", reach)
 
 
-def test_weak_parts_need_a_complement_nearby_in_their_scope(spark):
+def test_weak_parts_need_a_complement_in_their_scope(spark):
     assert kinds(
         spark,
         BARE_KEY,
@@ -88,12 +92,21 @@ def test_weak_parts_need_a_complement_nearby_in_their_scope(spark):
         "me@example.test at 192.0.2.7:22",
         "me@example.test at 192.0.2.7:22, token: madeup12",
     ) == [
-        *[[], ["access", "bare_key"], ["access"], ["access"]],
+        *[[], ["access", "bare_key"], ["access", "bare_key"], ["access"]],
         *[[], ["user", "host", "weak_assign"], [], ["url", "url_login", "email"]],
         *[[], ["email", "ip_address", "assign"]],
     ]
 
 
+def test_a_long_session_token_does_not_hide_the_secret_key(spark):
+    # The profile is made up for the test.
+    profile = (
+        f"[default]\naws_access_key_id = {ACCESS}\naws_session_token = {'MadeUp' * 150}\n"
+        f"aws_secret_access_key = {BARE_KEY}\n[other]\nchecksum = {BARE_KEY}\n"
+    )
+    assert kinds(spark, profile) == [["user", "access", "assign", "bare_key"]]
+
+
 def test_a_short_assignment_still_uses_up_its_text(spark):
     assert kinds(spark, "token=secret: madeup12", "secret: madeup12") == [[], ["assign"]]
 
