@@ -33,7 +33,8 @@ class Training:
         max_rows: The most labelled documents to learn from, chosen by a hash of their ids.
         max_features: The most word features in all of them together, at four bytes each.
         folds: The folds that give the out-of-fold probabilities.
-        least_evidence: The G statistic that a word needs; 15 is a chance of one in 10,000.
+        evidence_levels: The choices for the G statistic that a word needs; 15 is a chance of one
+            in 10,000. Each category takes the one with the least out-of-fold loss.
         penalty: The strength of the ridge penalty.
         seed: Fixes the sample and the folds.
     """
@@ -41,13 +42,15 @@ class Training:
     max_rows: int = 20_000
     max_features: int = 12_000_000
     folds: int = 3
-    least_evidence: float = 15.0
+    evidence_levels: tuple[float, ...] = (15.0, 10.0, 6.0, 3.0)
     penalty: float = 3.0
     seed: int = 0
 
     def __post_init__(self) -> None:
         if self.folds < 2 or self.penalty <= 0:
             raise ValueError("training needs two folds or more and a positive penalty")
+        if not self.evidence_levels:
+            raise ValueError("training needs an evidence level")
 
 
 @dataclass(frozen=True)
@@ -90,15 +93,15 @@ def fit_links(
 ) -> Iterator[Logistic]:
     """Yield a classifier per column of ``truths``, fitted on out-of-fold earlier probabilities."""
     earlier = np.zeros((len(words), 0))
-    settings = training.least_evidence, training.penalty
-    for position, labels in enumerate(truths.T, 1):
-        yield fit_logistic(words, earlier, labels, *settings)
-        if position < truths.shape[1]:
-            unseen = np.zeros(len(words))
-            for held_out in (folds == fold for fold in np.unique(folds)):
-                model = fit_logistic(words, earlier, np.where(held_out, np.nan, labels), *settings)
-                unseen[held_out] = model.probabilities(words, earlier)[held_out]
-            earlier = np.column_stack([earlier, unseen])
+    for labels in truths.T:
+        unseen = {
+            level: _out_of_fold(words, earlier, labels, folds, level, training.penalty)
+            for level in training.evidence_levels
+        }
+        losses = {level: _log_loss(found, labels) for level, found in unseen.items()}
+        best = min(losses, key=losses.get)
+        yield fit_logistic(words, earlier, labels, best, training.penalty)
+        earlier = np.column_stack([earlier, unseen[best]])
 
 
 def score_toxicity(docs: DataFrame, chain: Chain) -> DataFrame:
@@ -111,6 +114,22 @@ def score_toxicity(docs: DataFrame, chain: Chain) -> DataFrame:
     return docs.withColumn("scores", predict(F.make_valid_utf8("text")))
 
 
+def _out_of_fold(
+    words: WordSets, inputs: np.ndarray, labels: np.ndarray, folds: np.ndarray, *settings: float
+) -> np.ndarray:
+    """Return each row's probability by a model that was fitted without the row's fold."""
+    unseen = np.zeros(len(words))
+    for held_out in (folds == fold for fold in np.unique(folds)):
+        model = fit_logistic(words, inputs, np.where(held_out, np.nan, labels), *settings)
+        unseen[held_out] = model.probabilities(words, inputs)[held_out]
+    return unseen
+
+
+def _log_loss(probabilities: np.ndarray, labels: np.ndarray) -> float:
+    of_truth = np.concatenate([probabilities[labels == 1], 1 - probabilities[labels == 0]])
+    return -np.log(np.maximum(of_truth, 1e-15)).sum()
+
+
 def _sample(
     docs: DataFrame, labels: DataFrame, categories: Sequence[str], training: Training
 ) -> pa.Table:

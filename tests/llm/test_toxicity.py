@@ -41,6 +41,13 @@ def test_held_out_documents_are_classified(spark, data_dir):
     assert len(flagged & toxic) >= 0.7 * len(toxic) > 0 and len(flagged - toxic) <= 1
 
 
+def test_languages_with_few_labels_are_flagged_too(spark, data_dir):
+    labelled = read_labels(spark, data_dir).where("toxic = 1").select("doc_id")
+    flagged = toxicity_query(spark, data_dir).where("toxic").join(labelled, "doc_id")
+    languages = flagged.join(read_documents(spark, data_dir), "doc_id").select("lang").distinct()
+    assert rows_of(languages) == [("de",), ("en",), ("es",), ("fr",)]
+
+
 def test_query_scores_every_document(spark, odd_dir):
     rows = toxicity_query(spark, odd_dir).collect()
     assert len(rows) == read_documents(spark, odd_dir).count()
