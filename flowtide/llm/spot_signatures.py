@@ -2,7 +2,8 @@
 
 A spot signature is the chain of content words after a common word. Running prose is full of
 common words, while menus, tables and advertisements have few, so the signatures describe what a
-page says and ignore its frame. Everything here is built-in Spark functions.
+page says and ignore a short frame. A long stretch without common words, such as a list or prose in
+another language, is content too and is covered whole. Everything here is built-in Spark functions.
 """
 
 from collections.abc import Iterator
@@ -33,22 +34,24 @@ class SpotSignatures:
         anchors: The common words, in lower case. Chains start after them and skip them.
         chain_length: The content words in a chain; the end of the text may cut it short.
         distance: A chain takes every ``distance``-th content word.
+        long_stretch: Where so many content words stand in a row, a chain starts at each of them.
     """
 
     anchors: tuple[str, ...] = COMMON_WORDS
     chain_length: int = 3
     distance: int = 1
+    long_stretch: int = 16
 
     def __post_init__(self) -> None:
-        if self.chain_length < 1 or self.distance < 1:
-            raise ValueError("chain_length and distance must be at least 1")
+        if min(self.chain_length, self.distance, self.long_stretch) < 1:
+            raise ValueError("chain_length, distance and long_stretch must be at least 1")
 
     def of(self, text: Column) -> Column:
         """Return the sorted 64-bit hashes of the distinct signatures of a whole text.
 
-        Case and punctuation don't matter. If a text has no chain after a common word, a chain
-        starts at every word instead, so that texts in any language can be told apart. A text that
-        is null or has no letter or digit has no signatures.
+        Case and punctuation don't matter. A chain starts after each common word, and at every word
+        of a long stretch without one. If that gives none, a chain starts at every word of the text.
+        A text that is null or has no letter or digit has no signatures.
         """
         words = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
         chains = let(F.coalesce(words, F.array()), self._chains)
@@ -57,11 +60,21 @@ class SpotSignatures:
     def _chains(self, words: Column) -> Column:
         reach = self.chain_length * self.distance
         chain = f"(?=([^* ]++(?:[* ]++[^* ]++){{{self.distance - 1},{reach - 1}}}))"
-        marked = F.transform(words, lambda w: F.when(w.isin(*self.anchors), "*").otherwise(w))
-        spots = F.regexp_extract_all(F.array_join(marked, " "), F.lit(rf"\* {chain}"))
+        spots = F.regexp_extract_all(self._starred(words), F.lit(rf"\* {chain}"))
         everywhere = F.regexp_extract_all(F.concat_ws(" ", F.lit(""), words), F.lit(f" {chain}"))
         return let(spots, lambda found: F.when(F.size(found) > 0, found).otherwise(everywhere))
 
+    def _starred(self, words: Column) -> Column:
+        """Join the words, with a star for each common word and before all in a long stretch."""
+
+        def filled(stretch: Column) -> Column:
+            is_long = stretch.rlike(f"^(?: [^ ]++){{{self.long_stretch}}}")
+            return F.when(is_long, F.replace(stretch, F.lit(" "), F.lit(" * "))).otherwise(stretch)
+
+        marked = F.transform(words, lambda w: F.when(w.isin(*self.anchors), "*").otherwise(w))
+        stretches = F.split(F.concat_ws(" ", F.lit(""), marked), r" \*")
+        return F.array_join(F.transform(stretches, filled), " *")
+
     def _hash(self, chain: Column) -> Column:
         content = F.replace(chain, F.lit("* "))
         if self.distance > 1:
