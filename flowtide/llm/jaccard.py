@@ -65,6 +65,18 @@ def near_duplicate_groups(docs: DataFrame, width: int = WIDTH, percent: int = PE
     return components.toDF("doc_id", "n_shingles", "component_id")
 
 
+def counted_duplicate_groups(
+    docs: DataFrame, width: int = WIDTH, percent: int = PERCENT
+) -> DataFrame:
+    """Add to `near_duplicate_groups` ``n_links``: how many other rows each row links with."""
+
+    def count() -> DataFrame:
+        return shingle_join(docs, width, percent).components(count_links=True)
+
+    counted = materialize_result(docs.sparkSession, count, "counted-near-copies")
+    return counted.toDF("doc_id", "n_shingles", "component_id", "n_links")
+
+
 def drop_near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
     """Keep, unchanged, the document with the smallest id of each group of near duplicates.
 

@@ -21,11 +21,15 @@ WITH RECURSIVE split AS (
     SELECT a, b
     FROM intersections JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
     WHERE 100 * shared >= 75 * (x.n_shingles + y.n_shingles - shared)
+), degrees AS (
+    SELECT a AS doc_id, count(*) AS degree
+    FROM links JOIN documents ON b = documents.doc_id
+    GROUP BY a
 ), reached AS (
     SELECT doc_id, doc_id AS other FROM documents
     UNION
     SELECT doc_id, b FROM reached JOIN links ON a = other
 )
-SELECT doc_id, n_shingles, min(other) AS component_id
-FROM sizes JOIN reached USING (doc_id)
+SELECT doc_id, n_shingles, min(other) AS component_id, coalesce(degree, 0) AS n_links
+FROM sizes JOIN reached USING (doc_id) LEFT JOIN degrees USING (doc_id)
 GROUP BY ALL

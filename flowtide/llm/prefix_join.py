@@ -76,32 +76,20 @@ class PrefixJoin:
 
         Their number is quadratic in a cluster of near copies; `components` doesn't list them.
         """
-        postings = self._postings(self._sets)
-        pairs = self._group_pairs(postings.where(self._is_indexed()), postings, ["token"])
-        members = self._sets.select("group", "set_id")
-        return self._verified(self._expand(pairs, members, ["group"]))
+        return self._verified(self._candidates(self._sets))
 
     def link_counts(self) -> DataFrame:
         """Add to `membership` ``n_links``: how many other rows each links with, copies included."""
-        members = materialize(self.membership(), "membership")
-        weights = materialize(members.where("size > 0").groupBy("set_id").count(), "set-weights")
-        ends = self.links().selectExpr("stack(2, a, b, b, a) AS (owner, set_id)")
-        others = lookup_join(materialize(ends, "link-ends"), weights, ["set_id"], "inner")
-        totals = (
-            others.selectExpr("owner AS set_id", "count")
-            .unionByName(weights.selectExpr("set_id", "count - 1 AS count"))
-            .groupBy("set_id")
-            .agg(F.sum("count").alias("n_links"))
-        )
-        counted = lookup_join(members, materialize(totals, "link-counts"), ["set_id"])
-        return counted.select(*members.columns, F.expr("coalesce(n_links, 0) AS n_links"))
+        return self._with_link_counts(self._sets, "set_id")
 
-    def components(self) -> DataFrame:
+    def components(self, count_links: bool = False) -> DataFrame:
         """Return ``doc_id``, ``size`` and ``component``: the smallest id that links lead to.
 
         Sets are first compared with one leader per prefix item, which connects a cluster of near
         copies in linear time. Then every candidate pair is verified that is not yet connected.
+        ``count_links`` adds the ``n_links`` of `link_counts`, which compares connected pairs too.
         """
+        per_document = self._with_link_counts if count_links else self._per_document
 
         def connect() -> DataFrame:
             alone = self._sets.drop("shared").withColumn("component", F.col("set_id"))
@@ -109,10 +97,50 @@ class PrefixJoin:
             sets = materialize(relabel(alone, first), "led-sets")
             bridges = self._verified(self._pairs_across_components(sets)).select("a", "b")
             final = connected_components(bridges.union(first))
-            return self._per_document(relabel(alone, final), "component")
+            return per_document(relabel(alone, final), "component")
 
         return materialize_result(self._sets.sparkSession, connect, "document-components")
 
+    def _candidates(self, sets: DataFrame) -> DataFrame:
+        """Return all pairs of ``sets`` that pass the filters."""
+        postings = self._postings(sets)
+        pairs = self._group_pairs(postings.where(self._is_indexed()), postings, ["token"])
+        return self._expand(pairs, sets.select("group", "set_id"), ["group"])
+
+    def _with_link_counts(self, sets: DataFrame, label: str) -> DataFrame:
+        """Like `_per_document`, with each row's ``n_links``."""
+        counted = sets.select("digest", label).join(self._links_per_set(), "digest")
+        counted = materialize(counted, "link-counts")
+        labelled = lookup_join(self._linkable, counted, ["digest"], "inner").drop("digest")
+        alone = {label: F.col("doc_id"), "n_links": F.lit(0).cast("bigint")}
+        return self._loners.withColumns(alone).unionByName(labelled)
+
+    def _links_per_set(self) -> DataFrame:
+        """Return for each ``digest`` the ``n_links`` of a row with that set.
+
+        Sets that differ only in private items are of one kind and link with the same others, so
+        one of them is compared for all. Two sets of a kind overlap in just their shared items.
+        """
+        content = "concat_ws(',', size, xxhash64(1, shared), xxhash64(2, shared))"
+        sets = self._sets.selectExpr("digest", "size", "n_shared", f"unhex(md5({content})) AS kind")
+        copies = self._linkable.groupBy("digest").agg(F.count("*").alias("copies"))
+        sets = materialize(sets.join(copies, "digest"), "set-kinds")
+        kinds = sets.groupBy("kind").agg(F.min("digest").alias("digest"), F.sum("copies"))
+        kinds = kinds.withColumn("set_id", F.monotonically_increasing_id())
+        kinds = materialize(kinds.toDF("kind", "digest", "n_rows", "set_id"), "kinds")
+
+        models = self._sets.drop("set_id").join(kinds.select("digest", "set_id"), "digest")
+        links = self._verified(self._candidates(models), models)
+        ends = materialize(links.selectExpr("stack(2, a, b, b, a) AS (owner, set_id)"), "link-ends")
+        others = lookup_join(ends, kinds.select("set_id", "n_rows"), ["set_id"], "inner")
+        others = others.groupBy("owner").sum("n_rows").toDF("set_id", "n_others")
+        totals = materialize(kinds.drop("digest").join(others, "set_id", "left"), "kind-links")
+
+        within = f"if(100 * n_shared >= {self._percent} * (2 * size - n_shared), n_rows, copies)"
+        return lookup_join(sets, totals, ["kind"], "inner").selectExpr(
+            "digest", f"{within} - 1 + coalesce(n_others, 0) AS n_links"
+        )
+
     def _pairs_with_leaders(self) -> DataFrame:
         """Pair each set with the leaders of its prefix: the sets with the fewest earlier items."""
         postings = self._postings(self._sets)
@@ -212,11 +240,12 @@ class PrefixJoin:
         whole = with_members(half, "b", b_keys).where("a != b")
         return whole.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
-    def _verified(self, pairs: DataFrame) -> DataFrame:
+    def _verified(self, pairs: DataFrame, among: DataFrame | None = None) -> DataFrame:
         """Keep the pairs of set ids whose whole sets are similar enough."""
+        among = self._sets if among is None else among
         joined = materialize(pairs, "candidate-pairs")
         for side in "ab":
-            sets = _side(self._sets.select("set_id", "size", "shared"), side, ["set_id"])
+            sets = _side(among.select("set_id", "size", "shared"), side, ["set_id"])
             joined = lookup_join(joined, sets.withColumnRenamed("set_id", side), [side], "inner")
         # As a generator's output the intersection is computed once, not again for the filter.
         overlap = F.expr("explode(array(bigint(size(array_intersect(a_shared, b_shared)))))")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flowtide.llm import bpe
 from flowtide.llm.exact_dedup import find_copies
-from flowtide.llm.jaccard import near_duplicate_groups
+from flowtide.llm.jaccard import counted_duplicate_groups
 from flowtide.llm.language import fit_languages, identify_languages
 from flowtide.llm.mixing import ANY, Recipe, mix
 from flowtide.llm.secret_scan import scan_secrets
@@ -36,8 +36,8 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents that chains of 75% shingle similarity connect."""
-    return near_duplicate_groups(read_documents(spark, data_dir))
+    """Group the documents that chains of 75% shingle similarity connect, and count the links."""
+    return counted_duplicate_groups(read_documents(spark, data_dir))
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,6 +72,15 @@ def test_links_and_components_equal_brute_force(spark, seed, width, percent):
     assert_join_is_exact(join, {n: shingles(text, width) for n, text in texts.items()}, percent)
 
 
+def test_query_counts_the_links_of_copies_and_of_texts_with_private_endings(spark, tmp_path):
+    rng = random.Random(9)
+    base = words(rng, 44)
+    texts = [" ".join(base + words(rng, n)) for n in (0, 0, 1, 1, 1, 9, 9, 9, 30)] + [None]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    counted = rows_of(jaccard_join(spark, str(tmp_path)).select("doc_id", "n_links"))
+    assert counted == list(enumerate([7, 7, 7, 7, 7, 5, 5, 5, 0, 0]))
+
+
 def test_salted_joins_give_the_same_components(spark, as_if_large):
     texts = tangled_corpus(3)
     labels = smallest_reachable(texts, all_links({n: shingles(t) for n, t in texts.items()}, 75))
