@@ -102,7 +102,7 @@ class ResponseModel:
         """
         example = ["features", "residual"]
         residuals = self.predict(train).withColumn("residual", F.expr(f"{LABEL} - predicted"))
-        counted = residuals.repartition(boosting.partitions, *example).groupBy(example).count()
+        counted = residuals.groupBy(example).count().repartition(boosting.partitions, *example)
         with scratch_scope(train.sparkSession):
             examples = checkpoint(counted.sortWithinPartitions(example))
             if examples.isEmpty():

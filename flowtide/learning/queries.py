@@ -25,8 +25,11 @@ from flowtide.sources.formats import JSON
 from flowtide.sources.schemas import USAGE, USAGE_MEASURES
 from flowtide.sources.tables import read_table
 
-FIRST_BOOSTING = Boosting(trees=30)
-FURTHER_BOOSTING = Boosting(trees=240)
+# Fixed, not taken from the cluster, so that the same rows give the same trees everywhere.
+TRAINING_PARTITIONS = 32
+
+FIRST_BOOSTING = Boosting(trees=30, partitions=TRAINING_PARTITIONS)
+FURTHER_BOOSTING = Boosting(trees=240, partitions=TRAINING_PARTITIONS)
 
 _ROW_NAME = ("time_stamp", "source", "target", "subtarget")
 _SCORED_ROW = (*_ROW_NAME, f"{LABEL} AS actual", "split")

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import defaultdict
+from dataclasses import replace
 from statistics import mean
 
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from flowtide.learning import evaluation, queries
 from flowtide.learning.boosting import Boosting, ResponseModel
 from flowtide.learning.features import UNKNOWN_CODE, Codebook, complete_rows
-from flowtide.runtime import literal_frame
+from flowtide.runtime import checkpoint, literal_frame
 from flowtide.sources import schemas
 from flowtide.sources.tables import read_table
 from tests.brute_force import Folder
@@ -141,6 +142,22 @@ def test_the_trees_do_not_depend_on_the_clusters_size(spark, tmp_path):
     assert trees[0] == trees[1]
 
 
+@pytest.mark.parametrize("settings", [queries.FIRST_BOOSTING, queries.FURTHER_BOOSTING])
+def test_production_training_is_spread_over_many_tasks(spark, tmp_path, monkeypatch, settings):
+    loads = []
+
+    def recording(examples):
+        saved = checkpoint(examples)
+        loads.extend(n for _, n in saved.groupBy(F.spark_partition_id()).sum("count").collect())
+        return saved
+
+    monkeypatch.setattr("flowtide.learning.boosting.checkpoint", recording)
+    table = frame(spark, drifting_usage() * 2, schemas.USAGE)
+    empty = ResponseModel(Codebook.build(table, str(tmp_path)))
+    empty.boost(empty.with_features(table), replace(settings, trees=1))
+    assert sum(loads) == table.count() and max(loads) < sum(loads) / 10
+
+
 def test_error_histograms_by_hand(spark):
     pairs = [("test", 10, 10.0), ("test", 10, 13.0), ("test", 0, 10.0), ("train", -1, 4.0)]
     rows = literal_frame(spark, pairs, "split string, actual bigint, predicted double")
