@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from flowtide.llm.components import connected_components, relabel
 from flowtide.llm.expressions import let
+from flowtide.llm.link_counts import linked_rows
 from flowtide.operators.joins import lookup_join
 from flowtide.runtime import materialize, materialize_result
 
@@ -56,6 +57,7 @@ class PrefixJoin:
         self._linkable = documents.where("digest IS NOT NULL").select("doc_id", "size", "digest")
 
         least_overlap = f"({percent} * size + 99) div 100"
+        kind = "unhex(md5(concat_ws(',', size, xxhash64(1, shared), xxhash64(2, shared))))"
         self._sets = materialize(
             documents.where("digest IS NOT NULL")
             .groupBy("digest", "size")
@@ -63,6 +65,7 @@ class PrefixJoin:
             .withColumn("n_shared", F.size("shared").cast("bigint"))
             .withColumn("prefix", F.expr(f"slice(shared, 1, int(n_shared - {least_overlap} + 1))"))
             .withColumn("group", F.xxhash64("size", "n_shared", "prefix"))
+            .withColumn("kind", F.expr(kind))
             .withColumn("bitmap", _bitmap(F.col("shared"))),
             "distinct-sets",
         )
@@ -76,70 +79,68 @@ class PrefixJoin:
 
         Their number is quadratic in a cluster of near copies; `components` doesn't list them.
         """
-        return self._verified(self._candidates(self._sets))
+        postings = self._postings(self._sets)
+        pairs = self._group_pairs(postings.where(self._is_indexed()), postings, ["token"])
+        return self._verified(self._expand(pairs, self._sets.select("group", "set_id"), ["group"]))
 
     def link_counts(self) -> DataFrame:
         """Add to `membership` ``n_links``: how many other rows each links with, copies included."""
-        return self._with_link_counts(self._sets, "set_id")
+        return self._with_link_counts(self._connected_sets(), "set_id")
 
     def components(self, count_links: bool = False) -> DataFrame:
         """Return ``doc_id``, ``size`` and ``component``: the smallest id that links lead to.
 
         Sets are first compared with one leader per prefix item, which connects a cluster of near
         copies in linear time. Then every candidate pair is verified that is not yet connected.
-        ``count_links`` adds the ``n_links`` of `link_counts`, which compares connected pairs too.
+        ``count_links`` adds the ``n_links`` of `link_counts`, which compares connected sets too.
         """
         per_document = self._with_link_counts if count_links else self._per_document
+        return materialize_result(
+            self._sets.sparkSession,
+            lambda: per_document(self._connected_sets(), "component"),
+            "document-components",
+        )
+
+    def _connected_sets(self) -> DataFrame:
+        """Return the sets, without their items, each with its ``component``."""
+        alone = self._sets.drop("shared").withColumn("component", F.col("set_id"))
 
         def connect() -> DataFrame:
-            alone = self._sets.drop("shared").withColumn("component", F.col("set_id"))
             first = connected_components(self._verified(self._pairs_with_leaders()))
-            sets = materialize(relabel(alone, first), "led-sets")
+            sets = materialize(relabel(alone.drop("kind"), first), "led-sets")
             bridges = self._verified(self._pairs_across_components(sets)).select("a", "b")
-            final = connected_components(bridges.union(first))
-            return per_document(relabel(alone, final), "component")
+            return connected_components(bridges.union(first))
 
-        return materialize_result(self._sets.sparkSession, connect, "document-components")
-
-    def _candidates(self, sets: DataFrame) -> DataFrame:
-        """Return all pairs of ``sets`` that pass the filters."""
-        postings = self._postings(sets)
-        pairs = self._group_pairs(postings.where(self._is_indexed()), postings, ["token"])
-        return self._expand(pairs, sets.select("group", "set_id"), ["group"])
+        return relabel(alone, materialize_result(alone.sparkSession, connect, "set-components"))
 
     def _with_link_counts(self, sets: DataFrame, label: str) -> DataFrame:
-        """Like `_per_document`, with each row's ``n_links``."""
-        counted = sets.select("digest", label).join(self._links_per_set(), "digest")
-        counted = materialize(counted, "link-counts")
-        labelled = lookup_join(self._linkable, counted, ["digest"], "inner").drop("digest")
-        alone = {label: F.col("doc_id"), "n_links": F.lit(0).cast("bigint")}
-        return self._loners.withColumns(alone).unionByName(labelled)
-
-    def _links_per_set(self) -> DataFrame:
-        """Return for each ``digest`` the ``n_links`` of a row with that set.
+        """Like `_per_document` for connected ``sets``, with each row's ``n_links``.
 
         Sets that differ only in private items are of one kind and link with the same others, so
         one of them is compared for all. Two sets of a kind overlap in just their shared items.
         """
-        content = "concat_ws(',', size, xxhash64(1, shared), xxhash64(2, shared))"
-        sets = self._sets.selectExpr("digest", "size", "n_shared", f"unhex(md5({content})) AS kind")
+        kind = ["component", "kind"]
         copies = self._linkable.groupBy("digest").agg(F.count("*").alias("copies"))
-        sets = materialize(sets.join(copies, "digest"), "set-kinds")
-        kinds = sets.groupBy("kind").agg(F.min("digest").alias("digest"), F.sum("copies"))
-        kinds = kinds.withColumn("set_id", F.monotonically_increasing_id())
-        kinds = materialize(kinds.toDF("kind", "digest", "n_rows", "set_id"), "kinds")
-
-        models = self._sets.drop("set_id").join(kinds.select("digest", "set_id"), "digest")
-        links = self._verified(self._candidates(models), models)
-        ends = materialize(links.selectExpr("stack(2, a, b, b, a) AS (owner, set_id)"), "link-ends")
-        others = lookup_join(ends, kinds.select("set_id", "n_rows"), ["set_id"], "inner")
-        others = others.groupBy("owner").sum("n_rows").toDF("set_id", "n_others")
-        totals = materialize(kinds.drop("digest").join(others, "set_id", "left"), "kind-links")
+        sets = sets.select("digest", "set_id", "size", "n_shared", *kind).join(copies, "digest")
+        sets = materialize(sets, "set-kinds")
+        kinds = sets.groupBy(*kind, "n_shared").agg(
+            F.min("digest").alias("digest"), F.sum("copies").alias("n_rows")
+        )
+        kinds = materialize(kinds, "kinds")
+
+        partitions = F.transform(self._partitions, lambda one: F.xxhash64(one)).alias("partitions")
+        contents = self._sets.select("digest", "size", "shared", "prefix", partitions)
+        totals = kinds.join(linked_rows(kinds, contents, self._percent), "digest", "left")
+        totals = materialize(totals.select(*kind, "n_rows", "n_others"), "kind-links")
 
         within = f"if(100 * n_shared >= {self._percent} * (2 * size - n_shared), n_rows, copies)"
-        return lookup_join(sets, totals, ["kind"], "inner").selectExpr(
-            "digest", f"{within} - 1 + coalesce(n_others, 0) AS n_links"
+        counted = lookup_join(sets, totals, kind, "inner").selectExpr(
+            "digest", label, f"{within} - 1 + coalesce(n_others, 0) AS n_links"
         )
+        counted = materialize(counted, "link-counts")
+        labelled = lookup_join(self._linkable, counted, ["digest"], "inner").drop("digest")
+        alone = {label: F.col("doc_id"), "n_links": F.lit(0).cast("bigint")}
+        return self._loners.withColumns(alone).unionByName(labelled)
 
     def _pairs_with_leaders(self) -> DataFrame:
         """Pair each set with the leaders of its prefix: the sets with the fewest earlier items."""
@@ -240,12 +241,11 @@ class PrefixJoin:
         whole = with_members(half, "b", b_keys).where("a != b")
         return whole.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
-    def _verified(self, pairs: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    def _verified(self, pairs: DataFrame) -> DataFrame:
         """Keep the pairs of set ids whose whole sets are similar enough."""
-        among = self._sets if among is None else among
         joined = materialize(pairs, "candidate-pairs")
         for side in "ab":
-            sets = _side(among.select("set_id", "size", "shared"), side, ["set_id"])
+            sets = _side(self._sets.select("set_id", "size", "shared"), side, ["set_id"])
             joined = lookup_join(joined, sets.withColumnRenamed("set_id", side), [side], "inner")
         # As a generator's output the intersection is computed once, not again for the filter.
         overlap = F.expr("explode(array(bigint(size(array_intersect(a_shared, b_shared)))))")

@@ -104,6 +104,35 @@ def test_a_cluster_with_near_misses_costs_few_comparisons_per_text(spark, monkey
     assert sum(compared) < 3 * len(texts)
 
 
+def test_links_in_a_cluster_are_counted_without_a_row_per_pair(spark, monkeypatch):
+    rng, compared, verified = random.Random(10), [], PrefixJoin._verified
+    original = words(rng, 500)
+    texts = {n: " ".join(original[n : n + 300]) for n in range(40)}
+
+    def counting(join, pairs, *more):
+        compared.append(pairs.count())
+        return verified(join, pairs, *more)
+
+    monkeypatch.setattr(PrefixJoin, "_verified", counting)
+    join = shingle_join(documents(spark, texts))
+    join.components()
+    to_connect = sum(compared)
+    counted = rows_of(join.components(count_links=True).select("doc_id", "n_links"))
+    assert counted == [(n, len(texts) - 1) for n in texts]
+    assert sum(compared) == 2 * to_connect
+
+
+def test_links_are_counted_once_across_the_tiles_of_a_component(spark, monkeypatch):
+    monkeypatch.setattr("flowtide.llm.link_counts.TILE_ITEMS", 4000)
+    chain = words(random.Random(11), 6000)
+    texts = tangled_corpus(4)
+    texts |= {10_000 + n: " ".join(chain[100 * n : 100 * n + 3000]) for n in range(12)}
+    links = all_links({n: shingles(text) for n, text in texts.items()}, 75)
+    degrees = Counter(end for link in links for end in link)
+    counted = shingle_join(documents(spark, texts)).link_counts()
+    assert rows_of(counted.select("doc_id", "n_links")) == [(n, degrees[n]) for n in sorted(texts)]
+
+
 def test_the_threshold_is_inclusive(spark):
     base = words(random.Random(5), 104)
     other = words(random.Random(6), 104)
