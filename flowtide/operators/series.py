@@ -66,11 +66,15 @@ class Metric:
         """The flow columns that the formula needs."""
         return (self.column, "app_rsp_time") if self.measured_only else (self.column,)
 
+    @property
+    def operand(self) -> str:
+        """SQL for what one flow row contributes."""
+        return f"if({MEASURED}, {self.column}, NULL)" if self.measured_only else self.column
+
     @property
     def formula(self) -> str:
         """SQL for the metric's column."""
-        operand = f"if({MEASURED}, {self.column}, NULL)" if self.measured_only else self.column
-        return f"{self.rollup.value.format(operand)} AS {self.name}"
+        return f"{self.rollup.value.format(self.operand)} AS {self.name}"
 
     @property
     def is_point(self) -> str:
@@ -111,9 +115,16 @@ def hourly_metrics(flows: DataFrame, keys: Sequence[str], metrics: Sequence[Metr
     formulas = [F.expr(metric.formula) for metric in metrics]
     if all(metric.per_row for metric in metrics):
         return flows.select(*keys, "time_stamp", *formulas)
+    if any(metric.rollup is Rollup.DISTINCT for metric in metrics):
+        return _with_distinct_counts(flows, [*keys, "time_stamp"], metrics)
     return flows.groupBy(*keys, "time_stamp").agg(*formulas)
 
 
+def in_series_order(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sort each task's rows by series and time, so that files and shuffles of them compress."""
+    return rows.sortWithinPartitions(*keys, "time_stamp")
+
+
 def points_of(hourly: DataFrame, keys: Sequence[str], metric: Metric) -> DataFrame:
     """Take the points of one metric from a table of hourly metrics."""
     return hourly.where(metric.is_point).selectExpr(*keys, "time_stamp", f"{metric.name} AS value")
@@ -150,3 +161,21 @@ def pack_series(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     return points.groupBy(*keys).agg(
         F.expr("sort_array(collect_list(struct(time_stamp, value))) AS points")
     )
+
+
+def _with_distinct_counts(
+    flows: DataFrame, hour: Sequence[str], metrics: Sequence[Metric]
+) -> DataFrame:
+    """Aggregate by ``hour`` in one shuffle, where Spark's own plan takes two of nearly all rows.
+
+    For a second distinct count Spark would copy the rows and shuffle them again, so further counts
+    are taken from dense ranks. All steps can spill; no hour has to fit in memory.
+    """
+    flows = flows.repartition(*hour)
+    formulas = {metric: F.expr(metric.formula) for metric in metrics}
+    for metric in [metric for metric in formulas if metric.rollup is Rollup.DISTINCT][1:]:
+        operand = F.expr(metric.operand)
+        rank = F.dense_rank().over(Window.partitionBy(*hour).orderBy(operand.asc_nulls_last()))
+        flows = flows.withColumn(metric.name, F.when(operand.isNotNull(), rank).otherwise(0))
+        formulas[metric] = F.max(metric.name).cast("bigint").alias(metric.name)
+    return flows.groupBy(*hour).agg(*(formulas[metric] for metric in metrics))

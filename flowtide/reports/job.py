@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flowtide.operators.fits import FORECAST, VALID
-from flowtide.operators.series import Rollup, with_chart_columns
+from flowtide.operators.series import Rollup, in_series_order, with_chart_columns
 from flowtide.plans.report import Report
 from flowtide.reports.frames import ReportFrames, report_frames
 from flowtide.reports.inputs import ReportInputs, group_by_scan, hourly_table, report_points
@@ -48,9 +48,9 @@ class ReportTables:
         self.scores = RunTable(spark, f"{root}/scores", schemas.SCORE, keep_scores)
 
     def csv(self, output: str) -> SnapshotTable:
-        """Return the CSV copy of one of the four outputs."""
+        """Return the gzipped CSV copy of one of the four outputs."""
         table = getattr(self, output)
-        return SnapshotTable(table.spark, f"{table.folder.root}_csv", table.schema, CSV)
+        return SnapshotTable(table.spark, f"{table.folder.root}_csv", table.schema, CSV.gzipped())
 
     def next_run(self, settings: Settings) -> Run:
         """Name the coming run, one attempt after the last that delivered on its date."""
@@ -98,7 +98,7 @@ def run_report(
     run = tables.next_run(settings)
     with scratch_scope(warehouse.spark):
         if hourly is None:
-            hourly = hourly_table([report], inputs, settings)
+            hourly = in_series_order(hourly_table([report], inputs, settings), report.keys)
         _fit_and_deliver(tables, report_points(report, hourly), run, settings, started)
 
     minutes = literal_frame(warehouse.spark, [(_minutes_since(started),)], "minutes double")
@@ -136,7 +136,8 @@ def run_reports(
             if shared_table:
                 hourly = shared_table(group)
             elif len(group) > 1:
-                hourly = materialize(hourly_table(group, inputs, settings), "hourly-metrics")
+                ordered = in_series_order(hourly_table(group, inputs, settings), group[0].keys)
+                hourly = materialize(ordered, "hourly-metrics")
         except Exception:
             log.exception("the scan shared by %s failed; each tries alone", [r.name for r in group])
         return run_together(warehouse.spark, [partial(attempt, r, hourly) for r in group])

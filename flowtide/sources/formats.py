@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -28,6 +28,11 @@ class FileFormat:
     write_options: Mapping[str, str] = field(default_factory=dict)
     read_options: Mapping[str, str] = field(default_factory=dict)
 
+    def gzipped(self) -> "FileFormat":
+        """Return this text format with compressed files, which readers know by their ``.gz``."""
+        gzip = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+        return replace(self, write_options={**self.write_options, **gzip})
+
     def write(self, frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
         """Write ``frame`` to a new folder; an existing path is an error and is left alone."""
         writer = frame.write.format(self.name).options(**self.write_options)

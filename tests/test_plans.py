@@ -100,6 +100,14 @@ def test_requested_locations_restrict_the_flows_before_they_are_aggregated(spark
     assert rows_of(hourly.select("location").distinct()) == [("Remote Access",)]
 
 
+@pytest.mark.parametrize("subjects", [["users"], ["apps", "users", "bandwidth"]])
+def test_distinct_counts_shuffle_the_flows_once(spark, data_dir, plan_of, subjects):
+    group = [REPORTS[f"hourly_{subject}_per_source"] for subject in subjects]
+    inputs = ReportInputs(read_table(spark, data_dir, "datapoint"))
+    planned = steps(plan_of(hourly_table(group, inputs, Settings())))
+    assert (planned.count("Exchange"), planned.count("Expand")) == (1, 0)
+
+
 def test_the_duplicate_check_shuffles_no_wide_rows(spark, data_dir, plan_of):
     plan = plan_of(named_queries()["duplicate_hour_check"](spark, data_dir))
     widths = [int(width) for width in re.findall(r"Exchange\nInput \[(\d+)\]", plan)]

@@ -1,5 +1,6 @@
 """What a report run leaves in the warehouse: reruns, flags, failures and restarts."""
 
+import gzip
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -8,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowtide.history import scores
+from flowtide.operators.series import hourly_metrics
 from flowtide.plans.catalog import REPORTS
+from flowtide.plans.metrics import APPLICATIONS, BANDWIDTH, USERS
 from flowtide.reports import combinations, job, on_demand, queries, runs
 from flowtide.reports.frames import ReportFrames
 from flowtide.reports.inputs import ReportInputs
@@ -16,7 +19,7 @@ from flowtide.runtime import shared_folder
 from flowtide.settings import Settings
 from flowtide.sources import schemas
 from flowtide.sources.snapshots import SnapshotTable
-from tests.support import Stop, flow, flows_frame, frame, rows_of, stop, write_tables
+from tests.support import Stop, at, flow, flows_frame, frame, rows_of, stop, write_tables
 
 MONDAY, TUESDAY = date(2024, 1, 8), date(2024, 1, 9)
 SETTINGS = Settings(run_date=MONDAY, length_gate=20, horizon=4)
@@ -42,6 +45,28 @@ def runs_in(table) -> list[tuple]:
     return rows_of(table.read().select("run_date", "attempt").distinct())
 
 
+def unzipped_lines(folder: str | Path) -> list[str]:
+    files = sorted(Path(folder).glob("*.gz"))
+    return b"".join(gzip.decompress(file.read_bytes()) for file in files).decode().splitlines()
+
+
+def test_csv_copies_are_gzipped_in_series_order_under_a_header(spark, warehouse):
+    rows = [flow(hour, source=source) for hour in range(10) for source in "ba"]
+    tables = job.run_report(HOURLY, ReportInputs(flows_frame(spark, rows)), warehouse, SETTINGS)
+    header, *lines = (line.split(",") for line in unzipped_lines(*tables.csv("data").paths()))
+    assert header == ["source", "ds", "y", "time_stamp", "value"]
+    expected = [(source, at(hour)) for source in "ab" for hour in range(10)]
+    assert [(line[0], int(line[3])) for line in lines] == expected
+
+
+def test_distinct_counts_of_one_pass_skip_nulls_and_repeats(spark):
+    pairs = [("DNS", "a"), ("DNS", "a"), ("NTP", "b"), ("DNS", "c"), ("", "c"), ("DNS", "")]
+    rows = [flow(0, application=app, target_address=user) for app, user in pairs]
+    flows = flows_frame(spark, [*rows, flow(1, target_address="")]).replace("", None)
+    hourly = hourly_metrics(flows, ["source"], [APPLICATIONS, BANDWIDTH, USERS])
+    assert rows_of(hourly) == [("s1", at(0), 2, 6, 3), ("s1", at(1), 1, 1, 0)]
+
+
 def test_hourly_report_delivers_every_output(warehouse, inputs):
     tables = job.run_report(HOURLY, inputs, warehouse, SETTINGS)
     assert rows_of(tables.data.read().groupBy("source").count()) == [("long", 21), ("short", 20)]
