@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from flowtide.operators.fits import FitRules, prepare_row_fits
 from flowtide.operators.forecasting import predict_additive
 from flowtide.operators.joins import lookup_join
+from flowtide.operators.series import in_series_order
 from flowtide.plans.catalog import HOURLY_REPORTS
 from flowtide.plans.report import Report
 from flowtide.reports.combinations import SLASH_STAND_IN
@@ -48,9 +49,13 @@ def one_series(
     return report_frames(report, checkpoint(report_points(report, hourly)), settings)
 
 
-def write_json(frames: ReportFrames, folder: str) -> None:
-    """Write each of the four outputs as JSON records, in a subfolder of its name."""
-    writes = [partial(JSON.write, f, f"{folder}/{name}") for name, f in frames._asdict().items()]
+def write_json(frames: ReportFrames, folder: str, gzip: bool = False) -> None:
+    """Write each of the four outputs as JSON records, in a subfolder of its name.
+
+    Every record repeats its field names and series keys, so use ``gzip`` for many series.
+    """
+    write = (JSON.gzipped() if gzip else JSON).write
+    writes = [partial(write, f, f"{folder}/{name}") for name, f in frames._asdict().items()]
     run_together(frames.data.sparkSession, writes)
 
 
@@ -110,7 +115,7 @@ def _requested_points(wanted: DataFrame, inputs: ReportInputs, settings: Setting
         only = of_group.groupBy(*group[0].keys).agg(codes)
         points = stacked_points(group, hourly_table(group, inputs, settings, only))
         parts.append(points.where("find_in_set(report, asked_for) > 0").drop("asked_for"))
-    return union_all(parts)
+    return in_series_order(union_all(parts), _REQUESTED_SERIES)
 
 
 def _predict(points: DataFrame, settings: Settings) -> DataFrame:

@@ -266,11 +266,11 @@ def single_series_report(
 
 
 def answer_series_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer a batch of calls for one series each, and write the series' outputs as JSON."""
+    """Answer a batch of calls for one series each, and write their outputs as gzipped JSON."""
     requests = read_table(spark, data_dir, "series_request")
     inputs = report_inputs(spark, data_dir, HOURLY_REPORTS)
     answers, frames = on_demand.answer_requests(requests, inputs, Settings())
-    on_demand.write_json(frames, new_folder(spark, "requested-reports"))
+    on_demand.write_json(frames, new_folder(spark, "requested-reports"), gzip=True)
     return answers
 
 
