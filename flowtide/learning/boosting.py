@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtide.learning.features import FEATURES, LABEL, Codebook
+from flowtide.learning.trees import fit_trees
 from flowtide.runtime import checkpoint, literal_frame, run_together, scratch_scope
 from flowtide.sources.folder import Folder
 
@@ -23,7 +24,7 @@ class Boosting:
         trees: How many trees are added.
         max_depth: The most splits from a tree's root to a leaf.
         learning_rate: The share of the squared-error residual that each tree corrects.
-        partitions: How many tasks share the examples. Spark samples its split candidates per
+        partitions: The most tasks that share the examples. Split candidates are sampled per
             partition, so this is part of the model. Allow one per million examples or so.
         seed: Fixes that sample.
     """
@@ -44,8 +45,6 @@ class Boosting:
             maxDepth=self.max_depth,
             # Spark fits each tree to the loss gradient, which is twice the residual.
             stepSize=self.learning_rate / 2,
-            # Every task carries the trees since the last checkpoint.
-            checkpointInterval=5,
             seed=self.seed,
         )
 
@@ -107,7 +106,7 @@ class ResponseModel:
             examples = checkpoint(counted.sortWithinPartitions(example))
             if examples.isEmpty():
                 return self
-            ensemble = boosting.estimator().fit(examples)
+            ensemble = fit_trees(examples, boosting.estimator())
         return ResponseModel(self.codebook, (*self.ensembles, ensemble))
 
     def feature_importance(self, spark: SparkSession) -> DataFrame:
