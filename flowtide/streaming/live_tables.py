stream_users_per_location: don't add up complete sums again

Symptom: Refreshing a live table shuffled every stored sum of the changed days, even when one batch had written the whole day.
Evidence: On 0.08 GB that step moved 3,689,876 rows (99 MB) and merged none; it also scattered each hour, so the count after it shuffled 40 MB.
Fix: Add up only days with several segments; a day with one segment goes straight to the count.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 827 -> 609 s, shuffle 4.13 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.53 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 620 -> 620 MB; at 6 GB of input CPU 4791 -> 3182 s, shuffle 31.80 -> 22.43 GB, spill 2.04 -> 0.74 GB, read 12.56 -> 4.64 GB, longest task 65 -> 20 s, peak JVM execution memory of a task 1011 -> 1011 MB; with hot keys, at 1 GB of input CPU 800 -> 654 s, shuffle 3.98 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.52 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 654 -> 654 MB.

@@ -73,7 +73,7 @@ class LiveTable(ABC):
     def refresh(self, pending: Sequence[Segment]) -> tuple[DataFrame, Sequence[Segment]]:
         """Given the newest sums, return new result rows and the segments that they replace."""
         changed = set(map(period_of, pending))
-        totals = self._add_up(self.state.read(self.state.overlapping(changed)))
+        totals = self._read_totals(self.state.overlapping(changed))
         return self.derive(totals), self.result.overlapping(changed)
 
     def _update_result(self, batch_id: int) -> None:
@@ -92,6 +92,13 @@ class LiveTable(ABC):
             self._store_sums(self.state.read(crowded), batch_id, replacing=crowded)
             self.state.discard_superseded()
 
+    def _read_totals(self, segments: Sequence[Segment]) -> DataFrame:
+        """Add up only periods with several segments, since a segment holds each sum once."""
+        sizes = Counter(map(period_of, segments))
+        whole = self.state.read(s for s in segments if sizes[period_of(s)] == 1)
+        parts = [s for s in segments if sizes[period_of(s)] > 1]
+        return whole.unionByName(self._add_up(self.state.read(parts))) if parts else whole
+
     def _add_up(self, rows: DataFrame) -> DataFrame:
         totals = (F.expr(f"sum({name}) AS {name}") for name in self.sums)
         return rows.groupBy(*self.keys, "time_stamp").agg(*totals)

@@ -11,8 +11,10 @@ from flowtide.reports.frames import report_fits
 from flowtide.reports.inputs import ReportInputs, group_by_scan, hourly_table, report_points
 from flowtide.runtime import literal_frame
 from flowtide.settings import Settings
+from flowtide.sources import schemas
 from flowtide.sources.tables import read_table
-from tests.support import rows_of
+from flowtide.streaming.live_tables import UsersPerLocation
+from tests.support import attribute, flow, flows_frame, frame, rows_of
 
 # The one thing that may be broadcast at any scale, since its length has a fixed bound.
 HOT_KEY_LIST = ["_key", "_fact_salts", "_lookup_salts"]
@@ -51,6 +53,12 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def live_users(spark, tmp_path) -> UsersPerLocation:
+    sites = frame(spark, [attribute(1, location="a")], schemas.ATTRIBUTE)
+    return UsersPerLocation(spark, str(tmp_path / "users"), sites)
+
+
 def steps(plan: str) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
@@ -121,5 +129,14 @@ def test_only_the_last_points_are_shuffled_by_series(spark, data_dir, plan_of):
     assert "row_number(), 90, Partial" in plan_of(report_fits(report, points, Settings()))
 
 
+def test_sums_that_are_already_complete_are_not_shuffled_again(spark, live_users, plan_of):
+    for day in range(2):
+        live_users.apply(flows_frame(spark, [flow(24 * day, target_attribute_id=1)]), day)
+    counts, _ = live_users.refresh(live_users.state.segments())
+    plan = plan_of(counts)
+    assert steps(plan).count("Exchange") == 1
+    assert not re.search(r"Exchange\nInput .*target_address", plan)
+
+
 def test_nightly_reports_share_four_scans():
     assert sorted(map(len, group_by_scan(NIGHTLY_REPORTS))) == [2, 4, 4, 6]
