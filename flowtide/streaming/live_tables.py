stream_users_per_location: read three columns of the stream

Symptom: Every pass over a batch decoded all 16 flow columns, though the users table needs three.
Evidence: The stream's scan listed all 16, because Spark cannot prune behind a batch; on 0.08 GB its two passes took 10 JVM CPU seconds.
Fix: Select the time, endpoint and attribute id on the stream itself, before it is cut into batches.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 827 -> 609 s, shuffle 4.13 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.53 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 620 -> 620 MB; at 6 GB of input CPU 4791 -> 3182 s, shuffle 31.80 -> 22.43 GB, spill 2.04 -> 0.74 GB, read 12.56 -> 4.64 GB, longest task 65 -> 20 s, peak JVM execution memory of a task 1011 -> 1011 MB; with hot keys, at 1 GB of input CPU 800 -> 654 s, shuffle 3.98 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.52 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 654 -> 654 MB.

@@ -156,6 +156,11 @@ class UsersPerLocation(LiveTable):
         super().__init__(spark, root, days_per_segment)
         self._locations = with_known_size(attribute_locations(attributes), "locations")
 
+    def follow(self, flows: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Narrow the stream itself, since Spark cannot prune the scan behind a batch."""
+        needed = flows.select("time_stamp", "target_address", "target_attribute_id")
+        return super().follow(needed, interval)
+
     def contributions(self, flows: DataFrame) -> DataFrame:
         located = with_location(flows, self._locations, ["target_address"])
         return located.withColumn("n_rows", F.lit(1))

@@ -12,7 +12,7 @@ from flowtide.reports.inputs import ReportInputs, group_by_scan, hourly_table, r
 from flowtide.runtime import literal_frame
 from flowtide.settings import Settings
 from flowtide.sources import schemas
-from flowtide.sources.tables import read_table
+from flowtide.sources.tables import read_table, stream_table
 from flowtide.streaming.live_tables import UsersPerLocation
 from tests.support import attribute, flow, flows_frame, frame, rows_of
 
@@ -138,5 +138,16 @@ def test_sums_that_are_already_complete_are_not_shuffled_again(spark, live_users
     assert not re.search(r"Exchange\nInput .*target_address", plan)
 
 
+def test_live_users_read_three_columns_of_the_stream(
+    spark, data_dir, live_users, monkeypatch, capsys
+):
+    monkeypatch.setattr(live_users, "apply", lambda *_: None)
+    following = live_users.follow(stream_table(spark, data_dir, "datapoint"))
+    following.awaitTermination()
+    following.explain()
+    read = re.findall(r"(\w+):", re.search(r"ReadSchema: (.*)", capsys.readouterr().out)[1])
+    assert read == ["time_stamp", "target_address", "target_attribute_id"]
+
+
 def test_nightly_reports_share_four_scans():
     assert sorted(map(len, group_by_scan(NIGHTLY_REPORTS))) == [2, 4, 4, 6]
