stream_users_per_location: add up and gather by date in one shuffle

Symptom: After the location join, a batch was shuffled once to add it up and again to gather it by day, with nearly as many sums as flows.
Evidence: On 0.08 GB these two shuffles moved about 3.69 million rows each, 68 and 101 MB of the 279.
Fix: Count a batch per day, deal it into even date slices, and add up and write in the same task; only one row per day is broadcast. Small batches, mostly repeated rows, a hot endpoint-hour and sessions with 101 to 200 shuffle partitions keep both shuffles, as one would cost them memory, CPU or balance.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 827 -> 609 s, shuffle 4.13 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.53 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 620 -> 620 MB; at 6 GB of input CPU 4791 -> 3182 s, shuffle 31.80 -> 22.43 GB, spill 2.04 -> 0.74 GB, read 12.56 -> 4.64 GB, longest task 65 -> 20 s, peak JVM execution memory of a task 1011 -> 1011 MB; with hot keys, at 1 GB of input CPU 800 -> 654 s, shuffle 3.98 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.52 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 654 -> 654 MB.

@@ -81,16 +81,16 @@ class TimeStore(SnapshotTable):
         return newest_time(self.read(self.overlapping([newest]))) if newest else None
 
     def stage_by_date(
-        self, rows: DataFrame, days: int | None = None, **labels: object
+        self, rows: DataFrame, days: int | None = None, *, gather: bool = True, **labels: object
     ) -> list[Segment]:
         """Write rows to new segments of ``days`` days each, by default the store's own span.
 
         Segments are gathered by a shuffle that splits busy ones, or else every task would leave a
-        small file in each.
+        small file in each. Turn ``gather`` off for rows that are already dealt out by date.
         """
         days = days or self.days_per_segment
         rows = conform(rows, self.schema).withColumn("start", period_start(days=days))
-        gathered = rows.hint("rebalance", "start")
+        gathered = rows.hint("rebalance", "start") if gather else rows
         return self.stage(gathered, **labels, days=days, first_day=utc_date(days=days))
 
     def append(self, rows: DataFrame, **notes: int | None) -> None:

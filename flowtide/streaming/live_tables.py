@@ -18,6 +18,7 @@ from flowtide.functions.epoch import period_start, utc_date
 from flowtide.operators.joins import lookup_join
 from flowtide.operators.ranking import first_rows
 from flowtide.operators.series import MEASURED, attribute_locations, of_applications, with_location
+from flowtide.operators.slices import SLICE, DateSlices
 from flowtide.plans.catalog import NEXT48
 from flowtide.plans.metrics import BANDWIDTH_DIVISOR, BY_APPLICATION, BY_SOURCE
 from flowtide.runtime import scratch_scope, with_known_size
@@ -65,7 +66,7 @@ class LiveTable(ABC):
     def apply(self, flows: DataFrame, batch_id: int) -> None:
         """Take in one batch; after a stop at any step, the same call finishes the rest."""
         if is_new_batch(self.state, batch_id):
-            self._store_sums(self.contributions(flows), batch_id)
+            self._store_batch(flows, batch_id)
         with scratch_scope(self.state.spark):
             self._update_result(batch_id)
         self._compact_sums(batch_id)
@@ -76,6 +77,9 @@ class LiveTable(ABC):
         totals = self._read_totals(self.state.overlapping(changed))
         return self.derive(totals), self.result.overlapping(changed)
 
+    def _store_batch(self, flows: DataFrame, batch_id: int) -> None:
+        self._store_sums(self._add_up(self.contributions(flows)), batch_id)
+
     def _update_result(self, batch_id: int) -> None:
         applied = last_batch(self.result)
         pending = [s for s in self.state.segments() if int(s.label("batch")) > applied]
@@ -89,7 +93,7 @@ class LiveTable(ABC):
         sizes = Counter(map(period_of, self.state.segments()))
         crowded = self.state.overlapping(p for p in sizes if sizes[p] >= MOST_SEGMENTS_PER_PERIOD)
         if crowded:
-            self._store_sums(self.state.read(crowded), batch_id, replacing=crowded)
+            self._store_sums(self._add_up(self.state.read(crowded)), batch_id, replacing=crowded)
             self.state.discard_superseded()
 
     def _read_totals(self, segments: Sequence[Segment]) -> DataFrame:
@@ -99,14 +103,14 @@ class LiveTable(ABC):
         parts = [s for s in segments if sizes[period_of(s)] > 1]
         return whole.unionByName(self._add_up(self.state.read(parts))) if parts else whole
 
-    def _add_up(self, rows: DataFrame) -> DataFrame:
+    def _add_up(self, rows: DataFrame, *within: str) -> DataFrame:
         totals = (F.expr(f"sum({name}) AS {name}") for name in self.sums)
-        return rows.groupBy(*self.keys, "time_stamp").agg(*totals)
+        return rows.groupBy(*within, *self.keys, "time_stamp").agg(*totals)
 
     def _store_sums(
-        self, rows: DataFrame, batch_id: int, replacing: Iterable[Segment] = ()
+        self, sums: DataFrame, batch_id: int, replacing: Iterable[Segment] = (), gather: bool = True
     ) -> None:
-        staged = self.state.stage_by_date(self._add_up(rows), self._days, batch=batch_id)
+        staged = self.state.stage_by_date(sums, self._days, gather=gather, batch=batch_id)
         self.state.swap(replacing, staged, batch=batch_id, days=self._days)
 
 
@@ -178,6 +182,15 @@ class UsersPerLocation(LiveTable):
         untouched = self.result.read(outdated).where(~received)
         return counts.where(received).unionByName(untouched), outdated
 
+    def _store_batch(self, flows: DataFrame, batch_id: int) -> None:
+        """Add up and gather by date in one shuffle, since sums per endpoint are many."""
+        slices = DateSlices(flows, ["target_address"], self._days)
+        if slices.worthwhile:
+            sums = self._add_up(slices.deal(self.contributions(flows)), SLICE)
+            self._store_sums(sums, batch_id, gather=False)
+        else:
+            super()._store_batch(flows, batch_id)
+
 
 class RecentResponsePoints(_TrackedLiveTable):
     """The newest hourly mean response times of each series: the 48-hour report's input."""

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from flowtide.operators import fits, joins, multiset
+from flowtide.operators import fits, joins, multiset, slices
 from flowtide.sources.warehouse import Warehouse
 from tests.hostile import write_hostile_tables
 
@@ -102,6 +102,7 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
     monkeypatch.setattr(fits, "MOST_PACKED_POINTS", 100)
     monkeypatch.setattr(multiset, "COPIES_PER_TASK", 1)
+    monkeypatch.setattr(slices, "LEAST_ROWS_PER_SLICE", 1)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from flowtide.functions.epoch import HOUR_MS
 from flowtide.operators.forecasting import predict_additive
 from flowtide.plans.catalog import NIGHTLY_REPORTS, REPORTS
 from flowtide.queries import named_queries
@@ -138,6 +139,28 @@ def test_sums_that_are_already_complete_are_not_shuffled_again(spark, live_users
     assert not re.search(r"Exchange\nInput .*target_address", plan)
 
 
+def test_a_large_batch_is_added_up_and_gathered_in_one_shuffle(
+    spark, live_users, plan_of, monkeypatch
+):
+    written, stage = [], live_users.state.stage
+
+    def note_and_stage(rows, **labels):
+        written.append(steps(plan_of(rows)))
+        return stage(rows, **labels)
+
+    monkeypatch.setattr(live_users.state, "stage", note_and_stage)
+    n_rows = 150_000 * spark.sparkContext.defaultParallelism
+    flows = spark.range(n_rows).selectExpr(
+        f"id % 72 * {HOUR_MS} AS time_stamp",
+        "string(id) AS target_address",
+        "1L AS target_attribute_id",
+    )
+    live_users.apply(flows, 0)
+    assert [planned.count("Exchange") for planned in written] == [1]
+    counts = live_users.result.read()
+    assert rows_of(counts.selectExpr("count(*)", "sum(user_count)")) == [(72, n_rows)]
+
+
 def test_live_users_read_three_columns_of_the_stream(
     spark, data_dir, live_users, monkeypatch, capsys
 ):
